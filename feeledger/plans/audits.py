@@ -1,0 +1,130 @@
+"""Jobs that check exports, staged lines and posted ledgers."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feeledger.audits import exports, headers, ledgers, receipts, totals, uploads, values
+from feeledger.ingest.records import accepted, ledger_records
+from feeledger.schemas import LEDGER_TABLES, LEDGERS, MASTER_TABLES
+from feeledger.sources.tables import read_staging, read_table, read_tables
+
+
+def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the staged lines and add up five amounts, for each upload and overall."""
+    return totals.control_totals(read_staging(spark, data_dir))
+
+
+def posted_check_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add up the dues, concessions and scholarships in the posted financial ledger."""
+    return totals.posted_check_totals(read_table(spark, data_dir, "financialtran"))
+
+
+def reconcile_staged_posted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every staged cent of each upload into a ledger, or to the reason it gets lost."""
+    return totals.reconcile(read_staging(spark, data_dir), read_table(spark, data_dir, "branches"))
+
+
+def control_vs_posted_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each upload's control totals against the check sums of the headers it posts."""
+    return totals.control_vs_posted(read_staging(spark, data_dir), read_table(spark, data_dir, "entry_modes"))
+
+
+def unposted_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the money that an unknown mode or the wrong amount column keeps out of the ledgers."""
+    return totals.unposted_amounts(read_staging(spark, data_dir))
+
+
+def missing_receipt_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the collection headers without a receipt number, in which vouchers may have merged."""
+    return headers.missing_receipts(read_staging(spark, data_dir))
+
+
+def dropped_detail_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the amounts that reach a header but no detail row, and why."""
+    return headers.dropped_details(read_staging(spark, data_dir), read_table(spark, data_dir, "branches"))
+
+
+def mixed_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the headers whose lines disagree on mode, branch, academic year or voucher."""
+    return headers.mixed_headers(read_staging(spark, data_dir))
+
+
+def unbalanced_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the fund transfers that take out a different amount than they put in."""
+    return headers.unbalanced_transfers(read_staging(spark, data_dir))
+
+
+def receipt_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the receipt numbers that several students share, and say which look rounded."""
+    return receipts.receipt_collisions(read_staging(spark, data_dir))
+
+
+def duplicate_payment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find students who paid the same amount twice within three days, under two receipts."""
+    return receipts.duplicate_payments(read_staging(spark, data_dir))
+
+
+def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match each reversal to the entry it undoes, and say whether the amounts cancel."""
+    return receipts.match_reversals(read_staging(spark, data_dir))
+
+
+def header_detail_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find posted headers that lack or differ from their details, and details without a header."""
+    return ledgers.header_detail_faults(read_tables(spark, data_dir, LEDGER_TABLES))
+
+
+def detail_head_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find posted details that point to the wrong fee type, and name the right one."""
+    details = read_tables(spark, data_dir, [ledger.detail_table for ledger in LEDGERS])
+    return ledgers.detail_head_faults(details, read_table(spark, data_dir, "feetypes"))
+
+
+def import_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before importing, show each export's unknown branches and modes and its new master values."""
+    staged = accepted(ledger_records(read_table(spark, data_dir, "ledger_export")))
+    return exports.preflight(staged, **read_tables(spark, data_dir, ("branches", *MASTER_TABLES)))
+
+
+def export_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the date forms of each export, and how many dates may have day and month swapped."""
+    return exports.date_forms(read_table(spark, data_dir, "ledger_export"))
+
+
+def serial_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the runs of serial numbers that an upload lacks or repeats."""
+    return uploads.serial_gaps(read_staging(spark, data_dir))
+
+
+def upload_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the pairs of uploads that carry the same lines, which would be posted twice."""
+    return uploads.upload_overlap(read_staging(spark, data_dir))
+
+
+def late_entry_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each month's billed and paid totals changed as late lines arrived."""
+    return uploads.restatements(read_staging(spark, data_dir))
+
+
+def voucher_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what later uploads added to, removed from or changed in vouchers sent before."""
+    return uploads.voucher_changes(read_staging(spark, data_dir))
+
+
+def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile each staged text column: blanks, distinct values, commonest value, overlong values."""
+    return values.column_profile(read_staging(spark, data_dir))
+
+
+def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the accounts, roll numbers, vouchers, receipts and heads on an outsized share of lines."""
+    return values.heavy_keys(read_staging(spark, data_dir))
+
+
+def unknown_branch_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the staged branch names that match no branch, each with the nearest listed one."""
+    return values.unknown_branches(read_staging(spark, data_dir), read_table(spark, data_dir, "branches"))
+
+
+def fee_head_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the spellings of each fee head and name the main one."""
+    return values.head_spellings(read_staging(spark, data_dir))

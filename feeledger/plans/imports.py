@@ -1,0 +1,90 @@
+"""Jobs that read exports, stage them and store the staged lines."""
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feeledger.functions.amounts import gross_amount, total
+from feeledger.functions.dates import month_start
+from feeledger.ingest import multiline, records
+from feeledger.ingest.drill import recovery_drill
+from feeledger.ingest.importer import LEDGER_EXPORT, SIMPLE_EXPORT, import_exports, stage_uploads, upload_summary
+from feeledger.plans.workspace import export_folder, new_warehouse, publish_table
+from feeledger.sources import database, layout
+from feeledger.sources.exports import find_uploads
+from feeledger.sources.scratch import scratch_folder
+from feeledger.sources.tables import read_staging, read_table
+
+
+def import_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import all full exports end to end, and sum up what each upload staged and posted."""
+    warehouse = new_warehouse(spark, data_dir, *LEDGER_EXPORT.needs)
+    import_exports(export_folder(spark, data_dir, "ledger_export"), warehouse)
+    return upload_summary(warehouse.snapshot())
+
+
+def import_ledger_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop a full import halfway and restart it twice, showing what readers see after each run."""
+    warehouse = new_warehouse(spark, data_dir, *LEDGER_EXPORT.needs)
+    return recovery_drill(export_folder(spark, data_dir, "ledger_export"), warehouse)
+
+
+def import_simple(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import all simple exports end to end, and sum up what each upload staged and posted."""
+    warehouse = new_warehouse(spark, data_dir)
+    import_exports(export_folder(spark, data_dir, "simple_export"), warehouse, SIMPLE_EXPORT)
+    return upload_summary(warehouse.snapshot(), SIMPLE_EXPORT)
+
+
+def stage_ledger_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the full export files into typed staging rows, with dates, modes and receipts cleaned."""
+    draft = new_warehouse(spark, data_dir).begin()
+    staged = stage_uploads(draft, find_uploads(spark, export_folder(spark, data_dir, "ledger_export")), LEDGER_EXPORT)
+    draft.publish()
+    return records.accepted(staged)
+
+
+def stage_simple_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the simple export files into typed rows, giving those that fail a reason."""
+    draft = new_warehouse(spark, data_dir).begin()
+    staged = stage_uploads(draft, find_uploads(spark, export_folder(spark, data_dir, "simple_export")), SIMPLE_EXPORT)
+    draft.publish()
+    return staged.drop("line_text")
+
+
+def ledger_export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the lines of the full exports that cannot be staged, each with its reason."""
+    rejects = records.rejected(records.ledger_records(read_table(spark, data_dir, "ledger_export")))
+    return publish_table(new_warehouse(spark, data_dir).begin(), LEDGER_EXPORT.quarantine_table, rejects)
+
+
+def ledger_multiline_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the records of the full exports, joining lines that a quoted remark runs over."""
+    return multiline.multiline_records(read_table(spark, data_dir, "ledger_export"))
+
+
+def staging_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the staged lines by mode, date and student, and sum up the stored table by month."""
+    stored = layout.write_by_mode(read_staging(spark, data_dir), scratch_folder(spark, "staging-by-mode"))
+    return stored.groupBy("entrymode", month_start("trandate").alias("month_start")).agg(
+        F.count("*").alias("lines"),
+        F.count_distinct("admno").alias("accounts"),
+        F.min("trandate").alias("first_date"),
+        F.max("trandate").alias("last_date"),
+        total(gross_amount()).alias("amount"),
+    )
+
+
+def load_staging_database(spark: SparkSession, data_dir: str, target: database.Database | None = None) -> DataFrame:
+    """Load the staged lines into a new database table, and sum up each upload as read back."""
+    table = f"ledger_staging_{uuid.uuid4().hex[:12]}"
+    loaded = database.load_lines(read_staging(spark, data_dir), target or database.configured_database(spark), table)
+    return loaded.groupBy("upload_id").agg(
+        F.count("*").alias("lines"),
+        F.min("trandate").alias("first_date"),
+        F.max("trandate").alias("last_date"),
+        total(gross_amount()).alias("amount"),
+        F.sum(F.length("f_name")).alias("head_chars"),
+        F.sum(F.length("remarks")).alias("remark_chars"),
+    )

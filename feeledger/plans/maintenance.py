@@ -1,0 +1,58 @@
+"""Jobs that merge, correct and clean stored tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feeledger.functions.amounts import gross_amount, money
+from feeledger.maintenance import purge, receipts, students, vouchers
+from feeledger.plans.workspace import new_warehouse, publish_table
+from feeledger.schemas import LEDGER_TABLES, VOUCHER_KEY
+from feeledger.sources.tables import read_staging
+from feeledger.streaming.replay import in_deliveries
+
+
+def upsert_corrected_vouchers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the uploads in two deliveries, so that each voucher keeps only its latest version."""
+    warehouse = new_warehouse(spark, data_dir)
+    for delivery in in_deliveries(read_staging(spark, data_dir), 2):
+        vouchers.merge_vouchers(warehouse, delivery)
+    return warehouse.read(vouchers.CURRENT_LINES).select(
+        "upload_id", "sr_no", *VOUCHER_KEY, "entrymode", "f_name", money(gross_amount()).alias("amount")
+    )
+
+
+def student_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the uploads in two deliveries into one current record per student."""
+    warehouse = new_warehouse(spark, data_dir)
+    for delivery in in_deliveries(read_staging(spark, data_dir), 2):
+        students.merge_students(warehouse, delivery)
+    return students.current_students(warehouse)
+
+
+def student_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build each student's dated history of status, fee category and branch."""
+    return students.student_history(read_staging(spark, data_dir))
+
+
+def purge_double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the headers posted more than once, with their details, and log what was removed."""
+    return purge.purge_double_postings(new_warehouse(spark, data_dir, *LEDGER_TABLES))
+
+
+def backfill_missing_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the lines with blank receipts filled from their vouchers, and list each blank's fate."""
+    filled = receipts.backfill_receipts(read_staging(spark, data_dir))
+    stored = publish_table(new_warehouse(spark, data_dir).begin(), "ledger_staging", filled)
+    return stored.where(F.isnotnull("candidates")).select(
+        "upload_id",
+        "sr_no",
+        *VOUCHER_KEY,
+        "f_name",
+        "candidates",
+        F.nullif("receiptid", F.lit("")).alias("filled_receiptid"),
+    )
+
+
+def recover_rounded_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose the original number of each receipt that a spreadsheet rounded, with the evidence."""
+    return receipts.recover_rounded_receipts(read_staging(spark, data_dir))

@@ -1,0 +1,56 @@
+"""Jobs that learn from the staged lines."""
+
+import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feeledger.functions.amounts import gross_amount, money
+from feeledger.models import anomalies, blank_heads, bundles, forecast, late_payment, segments
+from feeledger.sources.tables import read_staging, read_table
+
+
+def late_payment_model(
+    spark: SparkSession,
+    data_dir: str,
+    learn_before: datetime.date = datetime.date(2023, 6, 1),
+    score_from: datetime.date = datetime.date(2023, 7, 1),
+    score_to: datetime.date = datetime.date(2024, 5, 31),
+) -> DataFrame:
+    """Learn from earlier bills how likely each later one is to see no payment within 30 days."""
+    return late_payment.score_bills(read_staging(spark, data_dir), learn_before, score_from, score_to)
+
+
+def collection_forecast(
+    spark: SparkSession, data_dir: str, first_month: datetime.date = datetime.date(2024, 1, 1)
+) -> DataFrame:
+    """Forecast each branch's monthly receipts for half a year, beside what was really received."""
+    branches = read_table(spark, data_dir, "branches")
+    return forecast.forecast_receipts(read_staging(spark, data_dir), branches, first_month)
+
+
+def blank_head_model(
+    spark: SparkSession, data_dir: str, learn_before: datetime.date = datetime.date(2024, 1, 1)
+) -> DataFrame:
+    """Learn fee heads from earlier named lines, and propose one for each blank or later line."""
+    lines = read_staging(spark, data_dir)
+    is_earlier = F.col("trandate") < learn_before
+    unlearnt = lines.where(~is_earlier | F.isnull("f_name") | (F.col("f_name") == ""))
+    return blank_heads.propose_heads(unlearnt, blank_heads.learn_heads(lines.where(is_earlier))).select(
+        "upload_id", "sr_no", "trandate", "f_name", money(gross_amount()).alias("amount"), "proposed_head"
+    )
+
+
+def payer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster accounts into four segments by payment, aid and fines."""
+    return segments.segment_payers(read_staging(spark, data_dir))
+
+
+def voucher_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank concessions, write-offs, refunds and journal entries by how unusual they are."""
+    return anomalies.score_vouchers(read_staging(spark, data_dir))
+
+
+def fee_head_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discover the fee structures in use: sets of heads that are often on one bill."""
+    return bundles.head_bundles(read_staging(spark, data_dir))

@@ -1,0 +1,106 @@
+"""Jobs that report on accounts, billing and the posted books."""
+
+import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feeledger.reports import accounts, billing, books, estimates, networks
+from feeledger.schemas import LEDGER_TABLES
+from feeledger.sources.tables import read_staging, read_table, read_tables
+
+YEAR_END = datetime.date(2024, 6, 30)
+
+
+def student_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Produce every account's statement, with the balance after each voucher."""
+    return accounts.statements(read_staging(spark, data_dir))
+
+
+def year_end_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close each account's academic years and carry the balance forward."""
+    return accounts.year_end_balances(read_staging(spark, data_dir))
+
+
+def payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allocate each account's credits to its charges, oldest first, and show how late they came."""
+    return accounts.allocate_payments(read_staging(spark, data_dir))
+
+
+def receivables_ageing(spark: SparkSession, data_dir: str, as_of: datetime.date = YEAR_END) -> DataFrame:
+    """Split what each account owes at the year end by how old the unpaid charges are."""
+    return accounts.age_receivables(read_staging(spark, data_dir), as_of)
+
+
+def top_debtors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the ten accounts that owe most in each branch and academic year."""
+    return accounts.top_debtors(read_staging(spark, data_dir))
+
+
+def fee_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break the control totals down by year, branch, department and program, with subtotals."""
+    return billing.fee_rollup(read_staging(spark, data_dir))
+
+
+def aid_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many students of each quota and fee category get aid, and how much."""
+    return billing.aid_summary(read_staging(spark, data_dir))
+
+
+def collection_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track month by month how much of a year's billing each branch has collected."""
+    return billing.collection_curve(read_staging(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each intake through later years: how many are still billed, and how many pay."""
+    return billing.cohort_retention(read_staging(spark, data_dir))
+
+
+def unbilled_heads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find students who were never billed a head that most of their program was."""
+    return billing.unbilled_heads(read_staging(spark, data_dir))
+
+
+def off_tariff_dues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find dues that differ from what most students of the same group are billed."""
+    return billing.off_tariff_dues(read_staging(spark, data_dir))
+
+
+def collection_day_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each branch's daily book of posted collections, with monthly and 30-day totals."""
+    return books.day_book(read_table(spark, data_dir, "commonfeecollection"), read_table(spark, data_dir, "branches"))
+
+
+def trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the posted debits and credits by year, branch and module, with subtotals."""
+    return books.trial_balance(**read_tables(spark, data_dir, ("financialtran", "financialtrandetail")))
+
+
+def head_demand_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set posted demand against posted collection for each year, branch and fee head."""
+    return books.demand_and_collection(read_tables(spark, data_dir, LEDGER_TABLES))
+
+
+def monetary_unit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a repeatable audit sample of posted collections, in proportion to their amounts."""
+    return books.monetary_unit_sample(read_table(spark, data_dir, "commonfeecollection"))
+
+
+def approx_paying_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the number of paying students by branch and month, with subtotals."""
+    return estimates.paying_students(read_staging(spark, data_dir))
+
+
+def approx_receipt_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the median and upper percentiles of posted collections by branch and year."""
+    return estimates.receipt_quantiles(read_table(spark, data_dir, "commonfeecollection"))
+
+
+def linked_student_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the accounts that shared roll numbers connect, to review them together."""
+    return networks.linked_accounts(read_staging(spark, data_dir))
+
+
+def suspense_transfer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace which accounts got money from the pooled account through chains of transfers."""
+    return networks.transfer_reach(read_staging(spark, data_dir))

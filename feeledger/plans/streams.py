@@ -1,0 +1,95 @@
+"""Jobs that replay stored history through a stream, with restarts, and return where it ends up."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feeledger import rules
+from feeledger.functions.amounts import total
+from feeledger.ingest.importer import LEDGER_EXPORT, SIMPLE_EXPORT
+from feeledger.operators.stack import stack
+from feeledger.plans.workspace import new_warehouse
+from feeledger.posting import simple
+from feeledger.reports.books import with_detail_totals
+from feeledger.schemas import AMOUNT_COLUMNS, LEDGER_TABLES, LEDGERS, LINE_CONTENT, Ledger
+from feeledger.sources.scratch import scratch_folder
+from feeledger.sources.tables import read_staging, read_table
+from feeledger.streaming import sightings, totals
+from feeledger.streaming.replay import replay_exports, replay_lines
+
+
+def import_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import full exports as they arrive in a folder, and list every header posted."""
+    warehouse = new_warehouse(spark, data_dir, *LEDGER_EXPORT.needs)
+    replay_exports(read_table(spark, data_dir, "ledger_export"), warehouse, LEDGER_EXPORT)
+    tables = warehouse.snapshot().read_all(LEDGER_TABLES)
+
+    def register(ledger: Ledger) -> DataFrame:
+        return with_detail_totals(tables, ledger).select(
+            "upload_id",
+            F.col(ledger.document).alias("document"),
+            "admno",
+            (F.col("rollno") if ledger.name == rules.COLLECTION else F.lit("")).alias("rollno"),
+            F.col(ledger.date).alias("trandate"),
+            "brid",
+            "amount",
+            "details",
+            "detail_amount",
+        )
+
+    return stack("ledger", {ledger.name: register(ledger) for ledger in LEDGERS})
+
+
+def import_simple_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import simple exports as they arrive in a folder, and sum up both tables by date."""
+    warehouse = new_warehouse(spark, data_dir)
+    replay_exports(read_table(spark, data_dir, "simple_export"), warehouse, SIMPLE_EXPORT)
+    tables = warehouse.snapshot()
+    dated = {
+        table: tables.read(table).select(F.col(date).alias("entry_date"), "upload_id", "amount")
+        for table, date in ((simple.FINANCIAL_TABLE, "trans_date"), (simple.COLLECTION_TABLE, "paid_date"))
+    }
+    return (
+        stack("table_name", dated)
+        .groupBy("table_name", "entry_date")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("upload_id").alias("uploads"),
+            total("amount").alias("amount"),
+        )
+    )
+
+
+def stream_daily_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each branch's daily collections current, booking late lines on their own date."""
+    warehouse = new_warehouse(spark, data_dir)
+    columns = ("uploaded_at", "trandate", "entrymode", "branch_name", *rules.COLLECTION_AMOUNTS)
+    replay_lines(read_staging(spark, data_dir), columns, lambda lines: totals.track_daily_collections(lines, warehouse))
+    return warehouse.read(totals.DAILY_COLLECTIONS)
+
+
+def stream_student_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every account's balance and last payment current."""
+    warehouse = new_warehouse(spark, data_dir)
+    columns = ("trandate", "entrymode", "admno", *AMOUNT_COLUMNS)
+    replay_lines(read_staging(spark, data_dir), columns, lambda lines: totals.track_student_balances(lines, warehouse))
+    return warehouse.read(totals.STUDENT_BALANCES)
+
+
+def stream_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass on each line once, however often and however late it is resent."""
+    return _replayed(read_staging(spark, data_dir), LINE_CONTENT, sightings.distinct_lines)
+
+
+def stream_reversed_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise an alert once a receipt and its reversal within 30 days have both arrived."""
+    columns = ("trandate", "entrymode", "admno", "receiptid", "f_name", "paid_amount")
+    return _replayed(read_staging(spark, data_dir), columns, sightings.reversed_receipts)
+
+
+def _replayed(lines: DataFrame, columns: Sequence[str], transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    folder = scratch_folder(lines.sparkSession, "stream")
+    output, checkpoint = f"{folder}/output", f"{folder}/checkpoint"
+    replay_lines(lines, columns, lambda stream: sightings.append_to_folder(transform(stream), output, checkpoint))
+    return lines.sparkSession.read.schema(transform(lines).schema).parquet(output)
