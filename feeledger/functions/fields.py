@@ -38,8 +38,9 @@ def csv_values(record: Column) -> Column:
     """All values of a record, however many, unquoted. An unclosed quote runs to the end."""
 
     def unquoted(field: Column) -> Column:
-        inner = F.regexp_replace(field, _QUOTED_FIELD, "$1")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+        after = F.regexp_replace(field, _QUOTED_FIELD, "")
+        return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA))
     return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, ","))

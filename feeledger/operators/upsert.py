@@ -44,11 +44,12 @@ def upsert(
 
 
 def claim_new_uploads(draft: Draft, lines: DataFrame, log: str) -> DataFrame | None:
-    """The lines of uploads that the `log` table does not list yet, or None if there are none.
+    """The lines of uploads that the `log` table does not list yet, or None if it lists them all.
 
     Those uploads are added to the log, so once the draft is published they are not taken again.
     """
-    if draft.has(log):
+    first_run = not draft.has(log)
+    if not first_run:
         lines = lookup_join(lines, draft.read(log), ["upload_id"], "left_anti")
     claimed = draft.append(log, lines.select("upload_id").distinct())
-    return None if claimed.isEmpty() else lines
+    return lines if first_run or not claimed.isEmpty() else None

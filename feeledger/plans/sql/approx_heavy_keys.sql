@@ -1,0 +1,8 @@
+-- uses: lines
+SELECT *
+FROM (
+  SELECT column_name, key_value, count(*) AS lines, (SELECT count(*) FROM ledger_staging) AS total_lines
+  FROM lines UNPIVOT (key_value FOR column_name IN (admno, rollno, voucherno, receiptid, f_name))
+  GROUP BY column_name, key_value
+)
+WHERE 1000 * lines >= total_lines

@@ -1,0 +1,2 @@
+-- uses: synced_fee_types
+SELECT * FROM synced_fee_types

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feeledger.ingest.importer import ExportFormat
+from feeledger.ingest.importer import ExportFormat, import_uploads
 from feeledger.sources.archive import restore_exports
 from feeledger.sources.filesystem import Location
 from feeledger.sources.scratch import scratch_folder
@@ -45,6 +45,8 @@ def replay_exports(archive: DataFrame, warehouse: Warehouse, export_format: Expo
     exports = Location(spark, restore_exports(archive, scratch_folder(spark, "exports"))).children()
     inbox = Location(spark, scratch_folder(spark, "arriving-exports"))
     inbox.make_folder()
+    if not exports:
+        import_uploads([], warehouse, export_format)
     for turn in range(deliveries):
         for export in exports[turn::deliveries]:
             export.move_to(inbox / export.name)
