@@ -1,7 +1,18 @@
 """Importing, posting, auditing and reporting on student fee ledgers with Spark."""
 
-from feeledger.ingest.importer import LEDGER_EXPORT, SIMPLE_EXPORT, import_exports, upload_summary
+from feeledger.ingest.formats import LEDGER_EXPORT, MULTILINE_LEDGER_EXPORT, SIMPLE_EXPORT
+from feeledger.ingest.importer import import_exports, upload_summary
+from feeledger.sources.tables import adopt_tables
 from feeledger.sources.warehouse import Warehouse
 from feeledger.streaming.imports import watch_exports
 
-__all__ = ["LEDGER_EXPORT", "SIMPLE_EXPORT", "Warehouse", "import_exports", "upload_summary", "watch_exports"]
+__all__ = [
+    "LEDGER_EXPORT",
+    "MULTILINE_LEDGER_EXPORT",
+    "SIMPLE_EXPORT",
+    "Warehouse",
+    "adopt_tables",
+    "import_exports",
+    "upload_summary",
+    "watch_exports",
+]

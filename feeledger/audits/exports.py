@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from feeledger import rules
 from feeledger.functions import dates, fields
 from feeledger.functions.amounts import gross_amount, total
-from feeledger.ingest.records import ledger_fields
+from feeledger.ingest.records import POSITION, accepted, ledger_fields, type_ledger_fields
 from feeledger.operators.joins import lookup_join
 from feeledger.operators.stack import stack
+from feeledger.schemas import AMOUNT_COLUMNS
 
 MONTH_FIRST_FORMS = ("M/d/yyyy", "M/d/yy")
 
@@ -79,3 +80,25 @@ def date_forms(lines: DataFrame) -> DataFrame:
             F.max(date).alias("last_date"),
         )
     )
+
+
+def repairs(lines: DataFrame) -> DataFrame:
+    """Each value that staging changes: as `written` in the file and as `staged`.
+
+    These are modes given their proper casing, receipts written out from exponent form, and amounts
+    rounded to cents. Spelling the same number or date another way is no change.
+    """
+    texts = ("entrymode", "receiptid")
+    records = ledger_fields(lines).withColumn("written", F.array(*texts, *AMOUNT_COLUMNS))
+    values = accepted(type_ledger_fields(records, "written")).select(
+        *POSITION, F.array(*texts).alias("texts"), F.array(*AMOUNT_COLUMNS).alias("amounts"), F.posexplode("written")
+    )
+    written, place = F.col("col"), F.col("pos")
+    text, amount = F.get("texts", place), F.get("amounts", place - len(texts))
+    changed = F.coalesce(text != written, fields.parse_amount(written, "decimal(38,27)") != amount)
+    return values.where(changed).select(
+        *POSITION,
+        F.get(F.lit([*texts, *AMOUNT_COLUMNS]), place).alias("field"),
+        written.alias("written"),
+        F.coalesce(text, amount.cast("string")).alias("staged"),
+    )

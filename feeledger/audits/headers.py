@@ -7,14 +7,17 @@ from feeledger import rules
 from feeledger.functions.amounts import money, total
 from feeledger.functions.modes import has_mode
 from feeledger.operators.blanks import fill_blanks
-from feeledger.posting.headers import HEADER_KEY, collection_lines, head_totals, posted_lines
+from feeledger.operators.joins import lookup_join
+from feeledger.posting.headers import GROUPING, HEADER_KEY, head_totals, lead_line, ledger_lines, posted_lines
 from feeledger.posting.lookups import with_branch
+from feeledger.schemas import COLLECTION_LEDGER
+from feeledger.sources.scratch import materialize
 
 
 def missing_receipts(lines: DataFrame) -> DataFrame:
     """The collection headers without a receipt number, and how many vouchers each has swallowed."""
     return (
-        collection_lines(lines)
+        ledger_lines(lines, COLLECTION_LEDGER)
         .where(F.col("receiptid") == "")
         .groupBy("upload_id", "admno", "rollno", "trandate")
         .agg(
@@ -27,42 +30,41 @@ def missing_receipts(lines: DataFrame) -> DataFrame:
 
 
 def dropped_details(lines: DataFrame, branches: DataFrame) -> DataFrame:
-    """The fee heads that count in a header but get no detail row, with the cause."""
-    reason = F.when(~F.col("branch_known"), "unknown_branch").when(F.col("f_name") == "", "blank_head")
+    """The fee heads that count in a header but get no detail row, with the cause.
+
+    Only the few headers that lose something are broken down by head.
+    """
+    keyed, unknown_branch, blank_head = posted_lines(lines), ~F.col("branch_known"), F.col("f_name") == ""
+    headers = keyed.groupBy(*GROUPING).agg(lead_line(through="branch_name"), F.some(blank_head).alias("has_blank"))
+    affected = (
+        with_branch(headers, F.col("lead.branch_name"), branches)
+        .where(unknown_branch | F.col("has_blank"))
+        .select(*HEADER_KEY, "branch_known", "lead.branch_name")
+    )
+    reason = F.when(unknown_branch, "unknown_branch").otherwise("blank_head")
     return (
-        with_branch(head_totals(posted_lines(lines)), F.col("lead.branch_name"), branches)
-        .select(
-            *HEADER_KEY,
-            "f_name",
-            reason.alias("reason"),
-            F.col("lead.branch_name").alias("branch_name"),
-            "lines",
-            "first_sr_no",
-            F.col("head_amount").alias("amount"),
-        )
-        .where(F.isnotnull("reason"))
+        head_totals(keyed, materialize(affected, "affected-headers"))
+        .where(unknown_branch | blank_head)
+        .select(*HEADER_KEY, "f_name", reason.alias("reason"), "branch_name", "lines", "first_sr_no", "amount")
     )
 
 
 def mixed_headers(lines: DataFrame) -> DataFrame:
-    """The headers whose lines disagree on mode, branch, academic year or voucher."""
+    """The headers whose lines disagree on mode, branch, academic year or voucher.
+
+    The mixed headers are found first, so that only their lines pay for the distinct counts.
+    """
     counted = {"branch_count": "branch_name", "year_count": "acadyear", "voucher_count": "voucherno"}
-    # The few modes fit in a bit mask, which keeps both aggregations on the fast hash path.
-    mode_names = F.lit(sorted(rules.POSTED_MODES))
-    mode_bit = F.call_function("shiftleft", F.lit(1), F.array_position(mode_names, F.col("entrymode")).cast("int") - 1)
-    modes = F.filter(mode_names, lambda _, place: F.getbit("modes", place) == 1)
+    keyed, compared = posted_lines(lines), F.struct("entrymode", *counted.values())
+    mixed = keyed.groupBy(*GROUPING).agg((F.min(compared) != F.max(compared)).alias("mixed")).where("mixed")
     return (
-        posted_lines(lines)
-        .groupBy(*HEADER_KEY, *counted.values())
-        .agg(F.bit_or(mode_bit).alias("modes"), F.count("*").alias("lines"))
+        lookup_join(keyed, materialize(mixed, "mixed-headers"), GROUPING, "left_semi")
         .groupBy(*HEADER_KEY)
         .agg(
-            F.bit_or("modes").alias("modes"),
+            F.sort_array(F.collect_set("entrymode")).alias("modes"),
             *[F.count_distinct(column).alias(name) for name, column in counted.items()],
-            F.sum("lines").alias("lines"),
+            F.count("*").alias("lines"),
         )
-        .where(F.greatest(F.bit_count("modes"), *counted) > 1)
-        .withColumn("modes", modes)
     )
 
 

@@ -8,7 +8,7 @@ from feeledger.functions.amounts import collection_amount, total
 from feeledger.functions.fields import looks_rounded
 from feeledger.functions.modes import has_mode
 from feeledger.operators.blanks import fill_blanks
-from feeledger.operators.running import with_preceding
+from feeledger.operators.running import max_before, with_running
 
 DUPLICATE_WITHIN_DAYS = 3
 
@@ -50,7 +50,7 @@ def duplicate_payments(lines: DataFrame, within_days: int = DUPLICATE_WITHIN_DAY
     )
     order = ("trandate", "receiptid")
     return (
-        with_preceding(payments, ["admno", "amount"], order, maxima={"earlier": F.struct(*order)})
+        with_running(payments, ["admno", "amount"], order, earlier=max_before(F.struct(*order)))
         .select(
             *payments.columns,
             F.col("earlier.receiptid").alias("earlier_receiptid"),

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from feeledger import rules
 from feeledger.functions.amounts import gross_amount, money, total
-from feeledger.functions.modes import concession_type, ledger_of
+from feeledger.functions.modes import has_mode
 from feeledger.operators.blanks import fill_blanks
-from feeledger.posting.headers import GROUPING, financial_lines, lead_line, with_header_key
+from feeledger.posting.headers import GROUPING, header_totals, lead_line, ledger_lines, with_header_key
 from feeledger.posting.lookups import with_branch, with_mode_code
-from feeledger.schemas import AMOUNT_COLUMNS, LEDGER_CONTROL_SUMS
+from feeledger.schemas import AMOUNT_COLUMNS, FINANCIAL_LEDGER, LEDGER_CONTROL_SUMS, LEDGERS
 
 CHECK_MEASURES = ("due", "concession", "scholarship")
 
@@ -60,15 +60,7 @@ def control_vs_posted(lines: DataFrame, entry_modes: DataFrame) -> DataFrame:
         .agg(*[total(f"{measure}_amount").alias(measure) for measure in CHECK_MEASURES])
         .unpivot("upload_id", list(CHECK_MEASURES), "measure", "control_total")
     )
-    headers = (
-        financial_lines(lines)
-        .groupBy(*GROUPING)
-        .agg(
-            lead_line(through="entrymode"),
-            F.sum("amount").alias("amount"),
-            concession_type(F.sum("concession_amount"), F.sum("scholarship_amount")).alias("typeofconcession"),
-        )
-    )
+    headers = header_totals(ledger_lines(lines, FINANCIAL_LEDGER), lead_through="entrymode")
     posted = (
         with_mode_code(headers, entry_modes)
         .groupBy("upload_id", check_measure().alias("measure"))
@@ -118,22 +110,17 @@ def reconcile(lines: DataFrame, branches: DataFrame) -> DataFrame:
 
 def unposted_amounts(lines: DataFrame) -> DataFrame:
     """The money that no ledger takes, by upload, mode and column, with the reason."""
-    ledger = F.col("ledger")
-
-    def unposted(column: str) -> Column:
-        taker = rules.COLLECTION if column in rules.COLLECTION_AMOUNTS else rules.FINANCIAL
-        return F.when(~ledger.eqNullSafe(taker) & (F.col(column) != 0), F.col(column))
-
-    strays = (
-        lines.fillna("", ["entrymode"])
-        .withColumn("ledger", ledger_of(F.col("entrymode")))
-        .withColumns({column: unposted(column) for column in AMOUNT_COLUMNS})
-        .dropna(how="all", subset=AMOUNT_COLUMNS)
-        .withColumn("reason", F.when(ledger.isNull(), "unrouted").otherwise("other_family"))
-    )
+    has_stray = is_stray = F.lit(False)
+    for ledger in LEDGERS:
+        elsewhere = ~has_mode(*ledger.modes)
+        has_stray |= elsewhere & (F.greatest(*map(F.abs, ledger.amounts)) > 0)
+        is_stray |= elsewhere & F.col("amount_column").isin(*ledger.amounts)
+    reason = F.when(has_mode(*rules.POSTED_MODES), "other_family").otherwise("unrouted")
     return (
-        strays.unpivot(["upload_id", "entrymode", "reason", "sr_no"], list(AMOUNT_COLUMNS), "amount_column", "amount")
-        .where(F.isnotnull("amount"))
-        .groupBy("upload_id", "entrymode", "amount_column", "reason")
+        lines.fillna("", ["entrymode"])
+        .where(has_stray)
+        .unpivot(["upload_id", "entrymode", "sr_no"], list(AMOUNT_COLUMNS), "amount_column", "amount")
+        .where(is_stray & (F.col("amount") != 0))
+        .groupBy("upload_id", "entrymode", "amount_column", reason.alias("reason"))
         .agg(F.count("*").alias("lines"), total("amount").alias("amount"), F.min("sr_no").alias("first_sr_no"))
     )

@@ -1,12 +1,13 @@
 """Whether uploads are complete, how they overlap, and what later ones changed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeledger.functions.amounts import gross_amount, money, total
 from feeledger.functions.dates import month_number, month_start
 from feeledger.operators.blanks import fill_blanks
-from feeledger.operators.running import with_preceding
+from feeledger.operators.joins import lookup_join
+from feeledger.operators.running import max_before, sum_before, with_running
 from feeledger.schemas import LINE_CONTENT, VOUCHER_KEY
 from feeledger.sources.scratch import materialize
 
@@ -16,12 +17,12 @@ SERIAL_BLOCK = 10_000
 def serial_gaps(lines: DataFrame, block: int = SERIAL_BLOCK) -> DataFrame:
     """The runs of serial numbers that each upload lacks or uses more than once."""
     first, last, repeated = F.col("from_sr_no"), F.col("to_sr_no"), F.col("repeated")
-    runs = with_preceding(
+    runs = with_running(
         _serial_runs(lines, block),
         series=["upload_id"],
         order=["from_sr_no"],
-        sums={"repeated_before": F.when(repeated, last - first + 1)},
-        maxima={"reached": last},
+        repeated_before=sum_before(F.when(repeated, last - first + 1)),
+        reached=max_before(last),
     ).fillna(0, ["reached"])
     missing = runs.where(first - F.col("reached") > 1).select(
         "upload_id",
@@ -104,26 +105,22 @@ def restatements(lines: DataFrame) -> DataFrame:
 def voucher_changes(lines: DataFrame) -> DataFrame:
     """The fee heads that each upload added to, removed from or changed in a voucher sent before.
 
-    A head's amount is the new side of its own version and the old side of the next. Vouchers sent
-    only once are neither, so they never reach the comparison.
+    Only vouchers sent more than once are broken down by head. A head's amount is then the new side
+    of its own version and the old side of the next.
     """
     upload, amount = F.col("upload_id"), F.col("amount")
-    voucher = Window.partitionBy("admno", "voucherno", "trandate")
+    numbered = fill_blanks(lines.where(F.col("voucherno") != ""))
+    resent = numbered.groupBy(*VOUCHER_KEY).agg((F.min(upload) < F.max(upload)).alias("resent")).where("resent")
+    others = Window.partitionBy(*VOUCHER_KEY).rangeBetween(Window.unboundedPreceding, -1)
     versions = (
-        fill_blanks(lines.where(F.col("voucherno") != ""))
+        lookup_join(numbered, materialize(resent, "resent-vouchers"), VOUCHER_KEY, "left_semi")
         .groupBy(*VOUCHER_KEY, upload, "f_name")
         .agg(total(gross_amount()).alias("amount"))
-        .withColumn("resent", F.min(upload).over(voucher) < F.max(upload).over(voucher))
-        .where("resent")
-        .withColumns(
-            {
-                "previous": F.max(upload).over(voucher.orderBy(upload).rangeBetween(Window.unboundedPreceding, -1)),
-                "next": F.min(upload).over(voucher.orderBy(upload.desc()).rangeBetween(Window.unboundedPreceding, -1)),
-            }
-        )
+        .withColumn("previous", F.max(upload).over(others.orderBy(upload)))
+        .withColumn("next", F.min(upload).over(others.orderBy(upload.desc())))
     )
 
-    def side(is_new: bool, earlier: str, later: str):
+    def side(is_new: bool, earlier: str, later: str) -> Column:
         return F.struct(
             F.lit(is_new).alias("is_new"), F.col(earlier).alias("previous_upload_id"), F.col(later).alias("upload_id")
         )

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from feeledger.functions.amounts import gross_amount, total
 from feeledger.operators.blanks import fill_blanks
 from feeledger.operators.components import with_component
+from feeledger.operators.frequent import frequent_values
 from feeledger.operators.joins import fan_out, lookup_join
+from feeledger.operators.stack import listing
 from feeledger.posting.lookups import branch_ids
 from feeledger.schemas import TEXT_COLUMNS, TEXT_WIDTHS
 from feeledger.sources.scratch import materialize
@@ -36,32 +38,17 @@ def column_profile(lines: DataFrame) -> DataFrame:
             F.sum(F.when(F.length(value) > widths[F.col("column_name")], rows)).alias("too_long"),
         )
     )
-    names = lines.sparkSession.range(1, numPartitions=1).select(F.explode(F.map_keys(widths)).alias("column_name"))
+    names = listing(lines.sparkSession, "column_name", "string", TEXT_COLUMNS)
     return names.join(profiles, "column_name", "left").fillna(0)
 
 
 def heavy_keys(lines: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """The values that stand on at least `share` of all lines in one of the key columns.
 
-    A fixed-size sketch per column names the candidates and a second scan counts only those, so
-    the billions of ordinary vouchers and receipts are never shuffled.
+    The counts are estimates from one scan, so the ordinary vouchers and receipts are never shuffled.
     """
-    keys = fill_blanks(lines.select(*KEY_COLUMNS))
-    total_lines = keys.count()
-    hashed = keys.select([F.xxhash64(name).alias(name) for name in KEY_COLUMNS])
-    sketches = hashed.freqItems(list(KEY_COLUMNS), support=share / 2).first()
-    candidates = [
-        F.when(F.xxhash64(name).isin(hashes), F.col(name)).alias(name)
-        for name, hashes in zip(KEY_COLUMNS, sketches, strict=True)
-    ]
-    return (
-        keys.select(candidates)
-        .unpivot([], list(KEY_COLUMNS), "column_name", "key_value")
-        .where(F.isnotnull("key_value"))
-        .groupBy("column_name", "key_value")
-        .agg(F.count("*").alias("lines"))
-        .withColumn("total_lines", F.lit(total_lines).cast("bigint"))
-        .where(F.try_divide("lines", "total_lines") >= share)
+    return frequent_values(fill_blanks(lines.select(*KEY_COLUMNS)), share).toDF(
+        "column_name", "key_value", "lines", "total_lines"
     )
 
 

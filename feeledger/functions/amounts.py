@@ -21,11 +21,6 @@ def collection_amount() -> Column:
     return added(rules.COLLECTION_AMOUNTS)
 
 
-def financial_amount() -> Column:
-    """What a line adds to a financial header. Signs come from the file."""
-    return added(rules.FINANCIAL_AMOUNTS)
-
-
 def gross_amount() -> Column:
     """All nine amounts of a line together."""
     return added(AMOUNT_COLUMNS)

@@ -8,19 +8,22 @@ from pyspark.sql import functions as F
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 MALFORMED = "malformed"
 
-_CSV_OPTIONS = {"escape": '"', "lineSep": "\n", "columnNameOfCorruptRecord": MALFORMED}
+_CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": MALFORMED}
+_SAFE_RECORD_BYTES = 20_000
+_PARSER_MARKERS = ("\x00", "\uffff")
 _FIELD_AFTER_COMMA = r',((?:"(?:[^"]++|"")*+)?[^,]*+)'
 _QUOTED_FIELD = r'^"((?:[^"]++|"")*+)"?'
 
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_DECIMAL = rf"^{_MANTISSA}(?:[eE][+-]?[0-9]++)?\z"
-# Zero times any power of ten, or a number too tiny to matter. A cast refuses or stalls on these.
-_VANISHING = r"^[+-]?[0.]++[eE]|[eE]-0*+[0-9]{5}"
+# Exponents of five or more digits would stall a cast. Such a number is either too large or 0.
+_DECIMAL = rf"^{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})?\z"
+_VANISHING = rf"^(?:[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?[0-9]++|{_MANTISSA}[eE]-0*+[0-9]{{5,}})\z"
 
 
 def without_carriage_return(line: Column) -> Column:
     """A physical line without the carriage return that a CRLF file ends it with."""
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    all_but_last_byte = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
+    return F.when(line.endswith("\r"), all_but_last_byte).otherwise(line)
 
 
 def is_blank(text: Column) -> Column:
@@ -28,10 +31,23 @@ def is_blank(text: Column) -> Column:
     return F.trim(text) == ""
 
 
-def csv_record(line: Column, names: Sequence[str]) -> Column:
-    """A line as a struct of text fields, plus `malformed`, set if it has too few or too many."""
+def csv_record(text: Column, names: Sequence[str]) -> Column:
+    """A record as a struct of text fields, plus `malformed`, set if it has too few or too many.
+
+    Spark's CSV parser fails the job on a record of very many fields, and misreads a few rare
+    characters and a final opening quote. Records that may be such are split by pattern instead.
+    """
+
+    def named(values: Column) -> Column:
+        malformed = F.when(F.size(values) != len(names), text).alias(MALFORMED)
+        return F.struct(*[F.get(values, place).alias(name) for place, name in enumerate(names)], malformed)
+
     schema = ", ".join(f"`{name}` string" for name in (*names, MALFORMED))
-    return F.from_csv(line, schema, _CSV_OPTIONS)
+    awkward = (F.octet_length(text) > _SAFE_RECORD_BYTES) | text.endswith(',"')
+    for character in _PARSER_MARKERS:
+        awkward |= text.contains(character)
+    by_pattern = F.transform(F.array(csv_values(text)), named)[0]
+    return F.when(awkward, by_pattern).otherwise(F.from_csv(text, schema, _CSV_OPTIONS))
 
 
 def csv_values(record: Column) -> Column:
@@ -55,8 +71,8 @@ def parse_serial(text: Column) -> Column:
 def parse_decimal(text: Column, decimal_type: str) -> Column:
     """A decimal number rounded half away from zero, or null if it is none or does not fit."""
     number = F.trim(text)
-    value = F.when(number.rlike(_VANISHING), "0").otherwise(number)
-    return F.when(number.rlike(_DECIMAL), value).try_cast(decimal_type)
+    value = F.when(number.rlike(_DECIMAL), number.try_cast(decimal_type))
+    return F.coalesce(value, F.when(number.rlike(_VANISHING), F.lit(0).cast(decimal_type)))
 
 
 def parse_amount(text: Column, decimal_type: str) -> Column:

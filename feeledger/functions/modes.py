@@ -24,11 +24,6 @@ def has_mode(*modes: str) -> Column:
     return F.col("entrymode").isin(*modes)
 
 
-def ledger_of(mode: Column) -> Column:
-    """The ledger that takes lines of this mode, null if none does."""
-    return F.coalesce(*[F.when(mode.isin(*modes), ledger) for ledger, modes in rules.LEDGER_MODES.items()])
-
-
 def inactive_flag(mode: Column) -> Column:
     """0 for an ordinary collection, 1 for a reversal, null for a transfer."""
     return F.when(mode.isin(*rules.ORDINARY_MODES), 0).when(mode.isin(*rules.REVERSAL_MODES), 1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feeledger.functions.amounts import money, total
 from feeledger.ingest.importer import import_uploads
-from feeledger.operators.stack import stack
+from feeledger.operators.stack import listing, stack
 from feeledger.schemas import COLLECTION_LEDGER, LEDGER_TABLES, MASTER_TABLES
 from feeledger.sources.exports import find_uploads
 from feeledger.sources.warehouse import Snapshot, Warehouse
@@ -57,7 +57,7 @@ def table_sizes(snapshot: Snapshot) -> DataFrame:
         },
     )
     sizes = rows.groupBy("table_name").agg(F.count("*").alias("row_count"), total("amount").alias("amount"))
-    names = snapshot.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(tables))).alias("table_name"))
+    names = listing(snapshot.spark, "table_name", "string", tables)
     return (
         names.join(sizes, "table_name", "left")
         .fillna(0)

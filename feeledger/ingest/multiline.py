@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from feeledger import rules
 from feeledger.functions import fields
+from feeledger.ingest.records import split_fields, type_ledger_fields
 from feeledger.operators.joins import lookup_join
+from feeledger.schemas import LEDGER_FIELDS
 from feeledger.sources.scratch import materialize
 
 BLOCK_LINES = 20_000
@@ -25,6 +27,7 @@ def join_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
     body = lines.where(line_no > rules.PREAMBLE_LINES).select(
         "upload_id",
+        "uploaded_at",
         (line_no - line_no % block_lines).alias("block"),
         line_no,
         text.alias("text"),
@@ -40,12 +43,13 @@ def join_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
 
     stands_alone = (F.col("first_line") == line_no) & F.isnull("toggle")
     single = placed.where(stands_alone).select(
-        "upload_id", "first_line", line_no.alias("last_line"), F.lit(True).alias("closed"), "text"
+        "upload_id", "uploaded_at", "first_line", line_no.alias("last_line"), F.lit(True).alias("closed"), "text"
     )
     joined = (
         placed.where(~stands_alone)
         .groupBy("upload_id", "first_line")
         .agg(
+            F.min("uploaded_at").alias("uploaded_at"),
             F.max(line_no).alias("last_line"),
             (F.count("toggle") % 2 == 0).alias("closed"),
             F.array_join(F.array_sort(F.collect_list(F.struct(line_no, "text")))["text"], "\n").alias("text"),
@@ -56,7 +60,14 @@ def join_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
 
 def multiline_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """One row per rebuilt record with its untyped `fields`, however many it has."""
-    return join_lines(lines, block_lines).withColumn("fields", fields.csv_values(F.col("text"))).drop("text")
+    records = join_lines(lines, block_lines)
+    return records.withColumn("fields", fields.csv_values(F.col("text"))).drop("uploaded_at", "text")
+
+
+def multiline_ledger_records(lines: DataFrame) -> DataFrame:
+    """The rebuilt records of full exports, typed and validated, each placed at its first line."""
+    records = join_lines(lines).withColumnsRenamed({"first_line": "line_no", "text": "line_text"})
+    return type_ledger_fields(split_fields(records, LEDGER_FIELDS))
 
 
 def _open_at_block_start(body: DataFrame) -> DataFrame:

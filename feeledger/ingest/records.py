@@ -1,11 +1,11 @@
 """Validating and typing export records.
 
-The input is always physical lines: `upload_id`, `line_no` and `line_text`. A record that fails
-never fails its upload; it gets a `reason` and keeps its text for the quarantine.
+The input is always lines: `upload_id`, `uploaded_at`, `line_no` and `line_text`. A record that
+fails never fails its upload; it gets a `reason` and keeps its text for the quarantine.
 """
 
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -31,46 +31,44 @@ def skip_preamble(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("line_no").between(1, rules.PREAMBLE_LINES))
 
 
-def split_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add one text column per field, and `malformed`, to every line that is not blank."""
-    text, last = F.col("line_text"), F.col(names[-1])
-    records = lines.withColumn("line_text", fields.without_carriage_return(text)).where(~fields.is_blank(text))
-    # The CSV parser takes a quote that opens the last field and also ends the line for its value.
-    only_opened = (last == '"') & text.endswith(',"')
+def nonblank_lines(lines: DataFrame) -> DataFrame:
+    """The lines that hold a record, without their final carriage return."""
+    text = F.col("line_text")
+    return lines.withColumn("line_text", fields.without_carriage_return(text)).where(~fields.is_blank(text))
+
+
+def split_fields(records: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Add one text column per field, `''` if empty, and whether the record is `malformed`."""
     return (
-        records.select("*", _expanded(fields.csv_record(text, names)))
-        .withColumns(
-            {
-                names[-1]: F.when(only_opened, "").otherwise(last),
-                fields.MALFORMED: F.col(fields.MALFORMED).isNotNull(),
-            }
-        )
+        records.select("*", _expanded(fields.csv_record(F.col("line_text"), list(names))))
+        .withColumn(fields.MALFORMED, F.isnotnull(fields.MALFORMED))
         .fillna("", list(names))
     )
 
 
 def ledger_fields(lines: DataFrame) -> DataFrame:
     """The records of full exports as 27 untyped fields."""
-    return split_fields(skip_preamble(lines), list(LEDGER_FIELDS))
+    return split_fields(nonblank_lines(skip_preamble(lines)), LEDGER_FIELDS)
 
 
 def ledger_records(lines: DataFrame) -> DataFrame:
     """The records of full exports, typed and cleaned, each with a `reason` if it is rejected."""
-    typed = {
-        "sr_no": fields.parse_serial(F.col("sr_no")),
-        "trandate": dates.parse_date(F.col("trandate")),
-        "entrymode": canonical_mode(F.col("entrymode")),
-        "receiptid": fields.expand_receipt(F.col("receiptid")),
-        **{name: fields.parse_amount(F.col(name), LINE_AMOUNT) for name in AMOUNT_COLUMNS},
-    }
-    faults = {
-        "fields": F.col(fields.MALFORMED),
-        "sr_no": _any_null(["sr_no"]),
-        "date": _any_null(["trandate"]),
-        "amount": _any_null(AMOUNT_COLUMNS),
-    }
-    records = ledger_fields(lines).withColumn("trandate", dates.without_time(F.col("trandate")))
-    return _validated(records, typed, faults, LEDGER_FIELDS)
+    return type_ledger_fields(ledger_fields(lines))
+
+
+def type_ledger_fields(records: DataFrame, *kept: str) -> DataFrame:
+    """Type, clean and validate records split into the 27 fields. `kept` columns are passed on."""
+    records = _with_parsed(
+        records,
+        sr_no=fields.parse_serial(F.col("sr_no")),
+        trandate=dates.without_time(F.col("trandate")),
+        entrymode=canonical_mode(F.col("entrymode")),
+        receiptid=fields.expand_receipt(F.col("receiptid")),
+    )
+    records = _with_parsed(records, trandate=dates.parse_date(F.col("trandate")))
+    records = _with_parsed(records, **{name: fields.parse_amount(F.col(name), LINE_AMOUNT) for name in AMOUNT_COLUMNS})
+    faults = {"sr_no": F.isnull("sr_no"), "date": F.isnull("trandate"), "amount": _any(map(F.isnull, AMOUNT_COLUMNS))}
+    return _with_reason(records, faults, [*LEDGER_FIELDS, *kept])
 
 
 def simple_records(lines: DataFrame) -> DataFrame:
@@ -83,17 +81,17 @@ def simple_records(lines: DataFrame) -> DataFrame:
     lines = lines.withColumn("line_text", F.when(marked, F.substr(text, F.lit(2))).otherwise(text))
 
     date_texts = {name: F.trim(name) for name, kind in SIMPLE_FIELDS.items() if kind == "date"}
-    typed = {
+    records = _with_parsed(
+        split_fields(nonblank_lines(lines), SIMPLE_FIELDS),
         **{name: dates.date_in_form(date, rules.ISO_DATE_FORM) for name, date in date_texts.items()},
         **{f"{name}_given": date != "" for name, date in date_texts.items()},
         **{name: fields.parse_amount(F.col(name), SIMPLE_AMOUNT) for name in SIMPLE_AMOUNT_COLUMNS},
-    }
+    )
     faults = {
-        "fields": F.col(fields.MALFORMED),
-        "date": reduce(operator.or_, [F.col(f"{name}_given") & F.isnull(name) for name in date_texts]),
-        "amount": _any_null(SIMPLE_AMOUNT_COLUMNS),
+        "date": _any(F.col(f"{name}_given") & F.isnull(name) for name in date_texts),
+        "amount": _any(map(F.isnull, SIMPLE_AMOUNT_COLUMNS)),
     }
-    return _validated(split_fields(lines, list(SIMPLE_FIELDS)), typed, faults, SIMPLE_FIELDS)
+    return _with_reason(records, faults, SIMPLE_FIELDS)
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -106,31 +104,27 @@ def rejected(records: DataFrame) -> DataFrame:
     return records.where(F.isnotnull("reason")).select(*POSITION, "reason", "line_text")
 
 
-def _validated(
-    records: DataFrame, typed: Mapping[str, Column], faults: Mapping[str, Column], layout: Iterable[str]
-) -> DataFrame:
-    """Apply `typed`, then give each record its first fault. It keeps either its fields or its text."""
-    untouched = [name for name in records.columns if name not in typed]
-    passed = F.isnull("reason")
-    return (
-        records.select(*untouched, _expanded(F.struct(*[value.alias(name) for name, value in typed.items()])))
-        .withColumn("reason", F.coalesce(*[F.when(fault, reason) for reason, fault in faults.items()]))
-        .select(
-            *POSITION,
-            "reason",
-            F.when(~passed, F.col("line_text")).alias("line_text"),
-            *[F.when(passed, F.col(name)).alias(name) for name in layout],
-        )
-    )
+def _with_reason(records: DataFrame, faults: Mapping[str, Column], layout: Iterable[str]) -> DataFrame:
+    """Give each record its first fault as `reason`. Only faulty records keep their text."""
+    faults = {"fields": F.col(fields.MALFORMED), **faults}
+    reason = F.coalesce(*[F.when(fault, name) for name, fault in faults.items()])
+    kept_text = F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text")
+    return records.withColumn("reason", reason).select(*POSITION, "uploaded_at", "reason", kept_text, *layout)
+
+
+def _with_parsed(records: DataFrame, **parsed: Column) -> DataFrame:
+    untouched = [name for name in records.columns if name not in parsed]
+    return records.select(*untouched, _expanded(F.struct(*[value.alias(name) for name, value in parsed.items()])))
 
 
 def _expanded(struct: Column) -> Column:
-    """A struct's fields as columns, computed once.
+    """A struct's fields as columns, computed once and in a step of their own.
 
-    Were they plainly selected, each later filter on one of them would repeat the parsing.
+    Were they plainly selected, each later filter would repeat the parsing, and all steps would be
+    generated as one method too large for the JVM to compile, which is three times slower.
     """
     return F.inline(F.array(struct))
 
 
-def _any_null(names: Iterable[str]) -> Column:
-    return reduce(operator.or_, map(F.isnull, names))
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions)

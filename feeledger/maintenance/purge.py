@@ -1,10 +1,11 @@
 """Removing headers that were posted more than once."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.operators.joins import Lookup, lookup_join
-from feeledger.operators.stack import stack
 from feeledger.schemas import LEDGERS, Ledger
 from feeledger.sources.scratch import materialize
 from feeledger.sources.warehouse import Draft, Warehouse
@@ -45,22 +46,22 @@ def purge_double_postings(warehouse: Warehouse) -> DataFrame:
 
     Both ledgers, their archives and the log are published together.
     """
-    draft = warehouse.begin()
-    log = draft.append(PURGE_LOG, stack("ledger", {ledger.name: _purge(draft, ledger) for ledger in LEDGERS}))
-    draft.publish()
-    return log
+    with warehouse.change() as draft:
+        logs = draft.concurrently(*[partial(_purge, draft, ledger) for ledger in LEDGERS])
+        return draft.append(PURGE_LOG, reduce(DataFrame.union, logs))
 
 
 def _purge(draft: Draft, ledger: Ledger) -> DataFrame:
     doubles = materialize(double_postings(draft.read(ledger.header_table), ledger), "double-postings")
-    removed = Lookup(doubles.select("id"))
+    removed, any_removed = Lookup(doubles.select("id")), not doubles.isEmpty()
     writes = {}
     for table, key in ((ledger.header_table, "id"), (ledger.detail_table, ledger.parent_id)):
         rows = draft.read(table)
         writes[archive_table(table)] = removed.join(rows, [key], "left_semi", id=key)
-        if removed.count:
+        if any_removed:
             writes[table] = removed.join(rows, [key], "left_anti", id=key)
             draft.clear(table)
     archived_details = draft.append_all(writes)[archive_table(ledger.detail_table)]
     counts = archived_details.groupBy(F.col(ledger.parent_id).alias("id")).agg(F.count("*").alias("details_removed"))
-    return doubles.join(counts, "id", "left").fillna(0, ["details_removed"])
+    log = doubles.join(counts, "id", "left").fillna(0, ["details_removed"])
+    return log.select(F.lit(ledger.name).alias("ledger"), "*")

@@ -7,7 +7,7 @@ from feeledger import rules
 from feeledger.functions.fields import looks_rounded
 from feeledger.functions.modes import has_mode
 from feeledger.operators.joins import lookup_join
-from feeledger.operators.running import with_preceding
+from feeledger.operators.running import max_before, min_after, with_running
 from feeledger.schemas import VOUCHER_KEY
 from feeledger.sources.scratch import materialize
 
@@ -63,16 +63,19 @@ def recover_rounded_receipts(lines: DataFrame) -> DataFrame:
         "receipt-entries",
     )
     intact = entries.where(~rounded)
-    same_voucher = _only_receipt(intact.where(F.col("voucherno") != ""), [*VOUCHER_KEY, "stem"], "same_voucher")
-    counterpart_key = ["admno", "reverses", "stem"]
-    counterpart = _only_receipt(intact.withColumn("reverses", ~F.col("reverses")), counterpart_key, "counterpart")
-
-    damaged = entries.where(rounded)
-    wanted = counterpart.join(damaged.select(counterpart_key).distinct(), counterpart_key, "left_semi")
-    damaged = lookup_join(damaged, materialize(wanted, "counterparts"), counterpart_key)
-    damaged = lookup_join(damaged, materialize(_from_neighbours(entries), "neighbours"), ["voucherno", "reverses", "stem"])
+    voucher_key, student_key = [*VOUCHER_KEY, "stem"], ["admno", "reverses", "stem"]
+    neighbours = materialize(_from_neighbours(entries), "neighbours")
+    damaged = materialize(lookup_join(entries.where(rounded), neighbours, ["voucherno", "reverses", "stem"]), "damaged")
+
+    # Only intact entries of a damaged entry's student and series can be evidence for it.
+    related = materialize(lookup_join(intact, damaged.select("admno", "stem").distinct(), ["admno", "stem"], "inner"), "related")
+    same_voucher = _only_receipt(related.where(F.col("voucherno") != ""), voucher_key, "same_voucher")
+    recovered = damaged.select(*student_key, F.col("both_neighbours").alias("receiptid"))
+    other_side = related.select(recovered.columns).union(recovered).withColumn("reverses", ~F.col("reverses"))
+    counterpart = _only_receipt(other_side, student_key, "counterpart")
+
     evidence = ("same_voucher", "both_neighbours", "counterpart", "nearest_neighbour")
-    return damaged.join(same_voucher, [*VOUCHER_KEY, "stem"], "left").select(
+    return lookup_join(lookup_join(damaged, counterpart, student_key), same_voucher, voucher_key).select(
         *VOUCHER_KEY,
         receipt,
         "lines",
@@ -115,20 +118,19 @@ def _from_neighbours(entries: DataFrame) -> DataFrame:
                 "serial": F.regexp_extract("voucherno", numbered_voucher, 2).try_cast("bigint"),
             }
         )
-        .withColumns({"lead": F.col("number") - serial, "countdown": -serial})
+        .withColumn("lead", F.col("number") - serial)
     )
-    for side, place in (("before", "serial"), ("after", "countdown")):
-        intact = F.when(lead.isNotNull(), F.struct(F.col(place).alias("place"), lead))
-        vouchers = with_preceding(vouchers, ["stem", "letters"], [place, "voucherno"], maxima={side: intact})
-
-    def seen(side: str, place: str) -> Column:
-        distance = F.col(place) - F.col(side)["place"]
-        return F.when(distance.isNotNull(), F.struct(distance.alias("distance"), F.col(side)["lead"].alias("lead")))
-
-    guess = (serial + F.least(seen("before", "serial"), seen("after", "countdown"))["lead"]).cast("string")
-    return (
-        vouchers.withColumn("nearest_neighbour", guess)
-        .where(F.col("rounded") & (_to_six_digits(F.col("nearest_neighbour")) == F.col("stem")))
-        .withColumn("both_neighbours", F.when(F.col("before.lead") == F.col("after.lead"), F.col("nearest_neighbour")))
-        .select("voucherno", "reverses", "stem", "both_neighbours", "nearest_neighbour")
+    intact = F.when(lead.isNotNull(), F.struct(serial, lead))
+    placed = with_running(
+        vouchers, ["stem", "letters"], ["serial", "voucherno"], before=max_before(intact), after=min_after(intact)
+    )
+    after_is_nearer = F.col("after.serial") - serial < serial - F.col("before.serial")
+    nearest_lead = F.when(after_is_nearer, F.col("after.lead")).otherwise(F.coalesce("before.lead", "after.lead"))
+    guess = (serial + nearest_lead).cast("string")
+    return placed.where(F.col("rounded") & (_to_six_digits(guess) == F.col("stem"))).select(
+        "voucherno",
+        "reverses",
+        "stem",
+        F.when(F.col("before.lead") == F.col("after.lead"), guess).alias("both_neighbours"),
+        guess.alias("nearest_neighbour"),
     )

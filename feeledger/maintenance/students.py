@@ -27,9 +27,8 @@ def merge_students(warehouse: Warehouse, lines: DataFrame) -> None:
             for name in ATTRIBUTES
         ],
     )
-    draft = warehouse.begin()
-    upsert(draft, STUDENTS, sightings, _newest_values, account_bucket())
-    draft.publish()
+    with warehouse.change() as draft:
+        upsert(draft, STUDENTS, sightings, _newest_values, account_bucket())
 
 
 def _newest_values(sightings: DataFrame) -> DataFrame:

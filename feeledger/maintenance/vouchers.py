@@ -10,7 +10,7 @@ from feeledger.operators.stack import stack
 from feeledger.operators.upsert import claim_new_uploads, parts_of
 from feeledger.schemas import VOUCHER_KEY
 from feeledger.sources.scratch import materialize
-from feeledger.sources.warehouse import Warehouse
+from feeledger.sources.warehouse import Draft, Warehouse
 
 CURRENT_LINES = "current_lines"
 MERGED_UPLOADS = "merged_uploads"
@@ -23,11 +23,14 @@ def merge_vouchers(warehouse: Warehouse, lines: DataFrame) -> None:
     number cannot be matched and all stay. The table is kept by quarter: only the keys of the
     quarters that the uploads touch are read, and only quarters that lose a line are rewritten.
     """
-    draft = warehouse.begin()
-    claimed = claim_new_uploads(draft, lines, MERGED_UPLOADS)
-    if claimed is None:
-        return
-    incoming, quarter = fill_blanks(claimed), quarter_label("trandate")
+    with warehouse.change() as draft:
+        new_lines = claim_new_uploads(draft, lines, MERGED_UPLOADS)
+        if new_lines is not None:
+            _merge(draft, new_lines)
+
+
+def _merge(draft: Draft, lines: DataFrame) -> None:
+    incoming, quarter = fill_blanks(lines), quarter_label("trandate")
     stored = draft.read(CURRENT_LINES, parts_of(incoming, quarter)) if draft.has(CURRENT_LINES) else incoming.limit(0)
 
     resent = materialize(_resent_vouchers(stored, incoming), "resent-vouchers")
@@ -39,7 +42,6 @@ def merge_vouchers(warehouse: Warehouse, lines: DataFrame) -> None:
     is_current = F.col("upload_id") == F.coalesce("latest_upload", "upload_id")
     current = lookup_join(incoming, resent.drop("stored_upload"), VOUCHER_KEY).where(is_current)
     draft.append(CURRENT_LINES, current.select(lines.columns), quarter)
-    draft.publish()
 
 
 def _resent_vouchers(stored: DataFrame, incoming: DataFrame) -> DataFrame:

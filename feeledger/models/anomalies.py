@@ -10,7 +10,7 @@ from feeledger.functions.amounts import gross_amount, total
 from feeledger.functions.modes import has_mode
 from feeledger.operators.blanks import fill_blanks
 from feeledger.operators.joins import lookup_join, salted_join
-from feeledger.operators.running import with_preceding
+from feeledger.operators.running import sum_before, with_running
 from feeledger.sources.scratch import materialize
 
 # Concessions, write-offs, refunds and journal entries.
@@ -22,8 +22,6 @@ _VOUCHER = ("upload_id", "voucherno", "admno", "trandate", "entrymode")
 # Peers that all have the same amount still tolerate a quarter more or less.
 _LEAST_SPREAD = 0.25
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
-# An amount far below its peers is odd, but it costs less than one as far above.
-_WEIGHT_BELOW = 0.5
 
 
 def score_vouchers(lines: DataFrame) -> DataFrame:
@@ -68,9 +66,8 @@ def score_vouchers(lines: DataFrame) -> DataFrame:
         F.round(F.sqrt(sum(F.col(name) ** 2 for name in scores)), 4).alias("score"),
         strongest["signal"].alias("main_signal"),
     )
-    ranked = with_preceding(
-        scored.withColumn("lower_score", -F.col("score")), [], ["lower_score", *_VOUCHER], sums={"ahead": F.lit(1)}
-    )
+    order = ["lower_score", *_VOUCHER]
+    ranked = with_running(scored.withColumn("lower_score", -F.col("score")), [], order, ahead=sum_before(F.lit(1)))
     return ranked.select((F.col("ahead") + 1).alias("review_rank"), *scored.columns)
 
 
@@ -95,5 +92,6 @@ def _with_deviation(rows: DataFrame, value: Column, peers: Sequence[str], name:
         usual = F.coalesce("_of_peers", usual)
     spread = F.greatest((usual[2] - usual[0]) / _QUARTILE_RANGE_IN_DEVIATIONS, F.lit(_LEAST_SPREAD))
     deviation = (F.col("_value") - usual[1]) / spread
-    weighted = F.greatest(deviation, -deviation * _WEIGHT_BELOW, F.lit(0.0))
+    # An amount far below its peers is odd too, but it gives nothing away and counts for far less.
+    weighted = F.greatest(deviation, F.log1p(-deviation), F.lit(0.0))
     return compared.withColumn(name, F.round(weighted, 4)).drop("_value", "_of_mode", "_of_peers")

@@ -1,8 +1,6 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by randomised contraction, after Bögeholz, Brand and Todor (ICDE 2020)."""
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.operators.joins import Lookup
@@ -12,19 +10,15 @@ from feeledger.sources.scratch import materialize
 def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add `component`, equal for rows whose `node` values are connected through `links`.
 
-    `links` has the columns `a` and `b`. The label is one of the component's nodes, not any
-    particular one. In each pass every node merges into its neighbour of lowest hash, so even a
-    long chain needs only logarithmically many passes, each over a smaller graph than the last.
+    `links` has the columns `a` and `b`. The label is one of the component's nodes. In each pass
+    every node merges into its neighbour of lowest hash, so even a long chain needs only
+    logarithmically many passes, each over a smaller graph than the last.
     """
     merges: list[Lookup] = []
-    links = links.where(F.col("a") != F.col("b"))
-    for seed in count():
-        links = materialize(links, "links")
-        if links.isEmpty():
-            break
-        merge = Lookup(materialize(_lowest_neighbours(links, seed), "merges"))
-        merges.append(merge)
-        links = _contracted(links, merge)
+    links = materialize(links.where(F.col("a") != F.col("b")), "links")
+    while not links.isEmpty():
+        merges.append(Lookup(materialize(_lowest_neighbours(links), "merges")))
+        links = materialize(_contracted(links, merges[-1]), "links")
 
     if not merges:
         return rows.withColumn("component", F.col(node))
@@ -36,9 +30,9 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str):
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(end).alias("rank"), F.col(end).alias("node"))
 
     return (
         links.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("lowest"))

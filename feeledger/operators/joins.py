@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
+from feeledger.operators.frequent import frequent_values
+
 BROADCAST_LIMIT_SETTING = "spark.feeledger.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -25,28 +27,22 @@ def measure(rows: DataFrame) -> tuple[int, int]:
     return count, total or 0
 
 
-def broadcast_limit(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
 class Lookup:
     """A table with few rows per key, measured once and then joined as often as needed.
 
     It is broadcast if it is small. If not, the join is shuffled with its hot keys salted. Measuring
-    reads the table, so store it first if it is costly to compute.
+    reads the table, so store it first if it is costly to compute. It is skipped if the table is
+    known to take `at_most` so many bytes and those already fit.
     """
 
-    def __init__(self, table: DataFrame):
+    def __init__(self, table: DataFrame, at_most: int | None = None):
         self.table = table
-        self.count, size = measure(table)
-        self.small = size <= broadcast_limit(table)
+        self.size = at_most if at_most is not None and _fits(table, at_most) else measure(table)[1]
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "left", **renamed: str) -> DataFrame:
         """Join `rows` to the lookup, whose columns can be renamed on the way as `old="new"`."""
         table = self.table.withColumnsRenamed(renamed) if renamed else self.table
-        if self.small:
-            return rows.join(F.broadcast(table), list(keys), how)
-        return salted_join(rows, table, keys, how)
+        return _sized_join(rows, table, self.size, keys, how)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -57,33 +53,46 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An inner, left, semi or anti join that spreads each hot key of `rows` over many tasks.
 
-    A frequent-items sketch names the keys that could overfill a task; it holds at most twice as
-    many as there are salts. Their rows are salted by the input partition they come from, which
-    also spreads exact copies, and only their lookup rows are repeated for every salt.
+    A key is hot if it would fill half a task, so there are only a few per salt. Its rows are salted
+    by the input partition they come from, which also spreads exact copies, and only its lookup
+    rows are repeated for every salt.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
     salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys])
-    (hot_hashes,) = rows.select(key_hash.alias("key")).freqItems(["key"], support=0.5 / salts).first()
+    hot_hashes = [hot.value for hot in frequent_values(rows.select(key_hash.alias("key")), 0.5 / salts).collect()]
+    if not hot_hashes:
+        return rows.join(lookup, list(keys), how)
     is_hot = key_hash.isin(hot_hashes)
     salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.spark_partition_id(), salts)).otherwise(0))
     repeated = lookup.withColumn("_salt", _each_below(F.when(is_hot, salts).otherwise(1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def fan_out(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+def fan_out(rows: DataFrame, entries: DataFrame) -> DataFrame:
     """Repeat each row for every entry of a short list, such as the branches.
 
     The list travels in packs of about a thousand entries, so its length never decides the size of
     a row. Reduce `rows` to distinct values first: the result is as large as both multiplied.
     """
-    packs = max(1, math.ceil(lookup.count() / _PACK_ROWS))
-    packed = lookup.groupBy(F.pmod(F.hash(*lookup.columns), packs).alias("_pack")).agg(
-        F.collect_list(F.struct(*lookup.columns)).alias("_entries")
+    count, size = measure(entries)
+    packs = max(1, math.ceil(count / _PACK_ROWS))
+    packed = entries.groupBy(F.pmod(F.hash(*entries.columns), packs).alias("_pack")).agg(
+        F.collect_list(F.struct(*entries.columns)).alias("_entries")
     )
     addressed = rows.withColumn("_pack", _each_below(F.lit(packs)))
-    return lookup_join(addressed, packed, ["_pack"], "inner").select(*rows.columns, F.inline("_entries"))
+    return _sized_join(addressed, packed, size, ["_pack"], "inner").select(*rows.columns, F.inline("_entries"))
+
+
+def _fits(table: DataFrame, size: int) -> bool:
+    return size <= int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _sized_join(rows: DataFrame, lookup: DataFrame, size: int, keys: Sequence[str], how: str) -> DataFrame:
+    if _fits(lookup, size):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
 
 
 def _each_below(count: Column) -> Column:

@@ -1,8 +1,9 @@
 """Running aggregates over series that may be too long for one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feeledger.sources.scratch import materialize
@@ -11,56 +12,68 @@ _SLICE = "_slice"
 _SERIES = "_series"
 
 
-def with_preceding(
-    rows: DataFrame,
-    series: Sequence[str],
-    order: Sequence[str],
-    sums: Mapping[str, Column] | None = None,
-    maxima: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Give each row sums and maxima over the earlier rows of its series.
+@dataclass(frozen=True)
+class Running:
+    """An aggregate of `value` over the rows on one side of each row, and how to merge two of them."""
 
-    This is a window partitioned by `series`, ordered by `order` and ending before the current
-    row, except that no task sees a whole series. Rows are cut into balanced ranges, each range is
-    accumulated alone, and the subtotals of a series' earlier ranges are carried in.
+    value: Column
+    aggregate: Callable[[Column], Column]
+    merge: Callable[[Column, Column], Column]
+    looks_ahead: bool = False
 
-    `order` must be unique within a series. With no `series` columns the table is one series. Over
-    no rows a sum is 0 and a maximum is null.
-    """
-    sums, maxima = dict(sums or {}), dict(maxima or {})
-    values = sums | maxima
-    aggregate = {name: F.sum if name in sums else F.max for name in values}
+    def window(self, partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        direction = F.desc if self.looks_ahead else F.asc
+        return Window.partitionBy(*partition).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def sum_before(value: Column) -> Running:
+    """The sum over all earlier rows, 0 if there are none."""
+    return Running(value, F.sum, lambda one, other: F.zeroifnull(one) + F.zeroifnull(other))
+
+
+def max_before(value: Column) -> Running:
+    """The maximum over all earlier rows, null if there are none."""
+    return Running(value, F.max, F.greatest)
+
+
+def min_after(value: Column) -> Running:
+    """The minimum over all later rows, null if there are none."""
+    return Running(value, F.min, F.least, looks_ahead=True)
 
+
+def with_running(rows: DataFrame, series: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
+    """Add running aggregates, as a window partitioned by `series` and ordered by `order` would.
+
+    Unlike in such a window, no task sees a whole series. Rows are cut into balanced ranges, each
+    range is accumulated alone, and the subtotals of the series' other ranges are carried in.
+
+    `order` must be unique within a series. With no `series` columns the table is one series.
+    """
     # Range bounds come from a sample, so the cut is stored: both readers below must see the same.
     ranged = rows.repartitionByRange(*series, *order).withColumn(_SLICE, F.spark_partition_id())
     if not series:
         ranged, series = ranged.withColumn(_SERIES, F.lit(0)), [_SERIES]
-    sliced = materialize(ranged, "ranges")
+    sliced, piece = materialize(ranged, "ranges"), [_SLICE, *series]
 
-    # A cut runs through at most one series, so fewer rows than there are ranges get a carry.
-    earlier_slices = Window.partitionBy(*series).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    def each(value: Callable[[str, Running], Column]) -> list[Column]:
+        return [value(name, running).alias(name) for name, running in columns.items()]
+
+    # A cut runs through at most one series, so at most two pieces per range get a carry.
+    carry = each(lambda name, running: running.aggregate(F.col(name)).over(running.window(series, [_SLICE])))
     carried = (
-        sliced.groupBy(_SLICE, *series)
-        .agg(*[aggregate[name](value).alias(name) for name, value in values.items()])
+        sliced.groupBy(*piece)
+        .agg(*each(lambda _, running: running.aggregate(running.value)))
         .select(
-            F.struct(_SLICE, *series).alias("_piece"),
-            F.count("*").over(earlier_slices).alias("_earlier"),
-            F.struct(*[aggregate[name](name).over(earlier_slices).alias(name) for name in values]).alias("_carry"),
+            F.struct(*piece).alias("_piece"),
+            F.struct(*carry).alias("_carry"),
+            F.count("*").over(Window.partitionBy(*series)).alias("_pieces"),
         )
-        .where(F.col("_earlier") > 0)
+        .where(F.col("_pieces") > 1)
     )
 
-    earlier_rows = Window.partitionBy(_SLICE, *series).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-    def combined(name: str) -> Column:
-        local, carry = F.col("_local")[name], F.col("_carry")[name]
-        if name in sums:
-            return F.coalesce(local, F.lit(0)) + F.coalesce(carry, F.lit(0))
-        return F.greatest(local, carry)
-
-    local = F.struct(*[aggregate[name](value).over(earlier_rows).alias(name) for name, value in values.items()])
+    local = each(lambda _, running: running.aggregate(running.value).over(running.window(piece, order)))
     return (
-        sliced.withColumns({"_local": local, "_piece": F.struct(_SLICE, *series)})
+        sliced.withColumns({"_local": F.struct(*local), "_piece": F.struct(*piece)})
         .join(F.broadcast(carried), "_piece", "left")
-        .select(*rows.columns, *[combined(name).alias(name) for name in values])
+        .select(*rows.columns, *each(lambda name, running: running.merge(F.col("_local")[name], F.col("_carry")[name])))
     )

@@ -1,12 +1,17 @@
-"""Putting tables of the same shape under each other."""
+"""Assembling report tables from parts."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def stack(label: str, tables: Mapping[str, DataFrame] | Mapping[int, DataFrame]) -> DataFrame:
     """All rows of the tables, with a first column `label` that says which one each is from."""
     return reduce(DataFrame.unionByName, [rows.select(F.lit(key).alias(label), "*") for key, rows in tables.items()])
+
+
+def listing(spark: SparkSession, column: str, kind: str, values: Sequence) -> DataFrame:
+    """A one-column table of given values, to left-join a report to so that none lacks its row."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values)).cast(f"array<{kind}>")).alias(column))

@@ -48,8 +48,9 @@ def claim_new_uploads(draft: Draft, lines: DataFrame, log: str) -> DataFrame | N
 
     Those uploads are added to the log, so once the draft is published they are not taken again.
     """
-    first_run = not draft.has(log)
-    if not first_run:
+    if draft.has(log):
         lines = lookup_join(lines, draft.read(log), ["upload_id"], "left_anti")
-    claimed = draft.append(log, lines.select("upload_id").distinct())
-    return lines if first_run or not claimed.isEmpty() else None
+        if lines.isEmpty():
+            return None
+    draft.append(log, lines.select("upload_id").distinct())
+    return lines

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feeledger.audits import exports, headers, ledgers, receipts, totals, uploads, values
-from feeledger.ingest.records import accepted, ledger_records
-from feeledger.schemas import LEDGER_TABLES, LEDGERS, MASTER_TABLES
+from feeledger.audits import exports, headers, ledgers, lookups, receipts, totals, uploads, values
+from feeledger.ingest.records import accepted, ledger_records, simple_records
+from feeledger.schemas import LEDGER_TABLES, LEDGERS, LOOKUP_TABLES, MASTER_TABLES, SIMPLE_CONTROL_SUMS
 from feeledger.sources.tables import read_staging, read_table, read_tables
 
 
@@ -13,6 +13,12 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.control_totals(read_staging(spark, data_dir))
 
 
+def simple_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the simple exports' accepted records and add up their amounts, per upload and overall."""
+    records = accepted(simple_records(read_table(spark, data_dir, "simple_export")))
+    return totals.control_totals(records, SIMPLE_CONTROL_SUMS)
+
+
 def posted_check_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up the dues, concessions and scholarships in the posted financial ledger."""
     return totals.posted_check_totals(read_table(spark, data_dir, "financialtran"))
@@ -90,6 +96,16 @@ def export_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.date_forms(read_table(spark, data_dir, "ledger_export"))
 
 
+def export_repair_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every mode, receipt number and amount that staging changes, before and after."""
+    return exports.repairs(read_table(spark, data_dir, "ledger_export"))
+
+
+def lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the branches, modules and modes that are unlisted or listed twice, and the lines affected."""
+    return lookups.lookup_faults(read_staging(spark, data_dir), **read_tables(spark, data_dir, LOOKUP_TABLES))
+
+
 def serial_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of serial numbers that an upload lacks or repeats."""
     return uploads.serial_gaps(read_staging(spark, data_dir))

@@ -9,8 +9,11 @@ from feeledger.functions.amounts import gross_amount, total
 from feeledger.functions.dates import month_start
 from feeledger.ingest import multiline, records
 from feeledger.ingest.drill import recovery_drill
-from feeledger.ingest.importer import LEDGER_EXPORT, SIMPLE_EXPORT, import_exports, stage_uploads, upload_summary
-from feeledger.plans.workspace import export_folder, new_warehouse, publish_table
+from feeledger.ingest.formats import LEDGER_EXPORT, MULTILINE_LEDGER_EXPORT, SIMPLE_EXPORT, ExportFormat
+from feeledger.ingest.importer import import_exports, stage_uploads, upload_summary
+from feeledger.operators.blanks import fill_blanks
+from feeledger.plans.workspace import export_folder, new_warehouse, published
+from feeledger.schemas import SIMPLE_FIELDS
 from feeledger.sources import database, layout
 from feeledger.sources.exports import find_uploads
 from feeledger.sources.scratch import scratch_folder
@@ -39,24 +42,31 @@ def import_simple(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_ledger_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the full export files into typed staging rows, with dates, modes and receipts cleaned."""
-    draft = new_warehouse(spark, data_dir).begin()
-    staged = stage_uploads(draft, find_uploads(spark, export_folder(spark, data_dir, "ledger_export")), LEDGER_EXPORT)
-    draft.publish()
-    return records.accepted(staged)
+    return records.accepted(_staged(spark, data_dir, "ledger_export", LEDGER_EXPORT))
+
+
+def stage_multiline_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the full export files, keeping remarks whole where they run over several lines."""
+    return records.accepted(_staged(spark, data_dir, "ledger_export", MULTILINE_LEDGER_EXPORT))
 
 
 def stage_simple_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the simple export files into typed rows, giving those that fail a reason."""
-    draft = new_warehouse(spark, data_dir).begin()
-    staged = stage_uploads(draft, find_uploads(spark, export_folder(spark, data_dir, "simple_export")), SIMPLE_EXPORT)
-    draft.publish()
-    return staged.drop("line_text")
+    """Read the simple export files into typed rows, giving those that fail a reason instead."""
+    kept = [F.when(F.isnull("reason"), F.col(name)).alias(name) for name in SIMPLE_FIELDS]
+    return _staged(spark, data_dir, "simple_export", SIMPLE_EXPORT).select(*records.POSITION, "reason", *kept)
+
+
+def _staged(spark: SparkSession, data_dir: str, archive: str, export_format: ExportFormat) -> DataFrame:
+    warehouse, uploads = new_warehouse(spark, data_dir), find_uploads(spark, export_folder(spark, data_dir, archive))
+    with warehouse.change() as draft:
+        stage_uploads(draft, uploads, export_format)
+    return warehouse.read(export_format.records_table).drop("uploaded_at")
 
 
 def ledger_export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines of the full exports that cannot be staged, each with its reason."""
     rejects = records.rejected(records.ledger_records(read_table(spark, data_dir, "ledger_export")))
-    return publish_table(new_warehouse(spark, data_dir).begin(), LEDGER_EXPORT.quarantine_table, rejects)
+    return published(LEDGER_EXPORT.quarantine_table, rejects)
 
 
 def ledger_multiline_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +89,8 @@ def staging_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_staging_database(spark: SparkSession, data_dir: str, target: database.Database | None = None) -> DataFrame:
     """Load the staged lines into a new database table, and sum up each upload as read back."""
     table = f"ledger_staging_{uuid.uuid4().hex[:12]}"
-    loaded = database.load_lines(read_staging(spark, data_dir), target or database.configured_database(spark), table)
+    lines = fill_blanks(read_staging(spark, data_dir))
+    loaded = database.load_table(lines, target or database.configured_database(spark), table)
     return loaded.groupBy("upload_id").agg(
         F.count("*").alias("lines"),
         F.min("trandate").alias("first_date"),

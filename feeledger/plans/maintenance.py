@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feeledger.functions.amounts import gross_amount, money
-from feeledger.maintenance import purge, receipts, students, vouchers
-from feeledger.plans.workspace import new_warehouse, publish_table
+from feeledger.maintenance import dates, purge, receipts, students, vouchers
+from feeledger.plans.workspace import new_warehouse, published
 from feeledger.schemas import LEDGER_TABLES, VOUCHER_KEY
 from feeledger.sources.tables import read_staging
 from feeledger.streaming.replay import in_deliveries
@@ -42,7 +42,7 @@ def purge_double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_missing_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lines with blank receipts filled from their vouchers, and list each blank's fate."""
     filled = receipts.backfill_receipts(read_staging(spark, data_dir))
-    stored = publish_table(new_warehouse(spark, data_dir).begin(), "ledger_staging", filled)
+    stored = published("ledger_staging", filled)
     return stored.where(F.isnotnull("candidates")).select(
         "upload_id",
         "sr_no",
@@ -56,3 +56,8 @@ def backfill_missing_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_rounded_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the original number of each receipt that a spreadsheet rounded, with the evidence."""
     return receipts.recover_rounded_receipts(read_staging(spark, data_dir))
+
+
+def recover_bad_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a date for each voucher dated 1970-01-01 or after its upload, from its neighbours."""
+    return dates.recover_dates(read_staging(spark, data_dir))

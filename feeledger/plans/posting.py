@@ -1,87 +1,106 @@
 """Jobs that top up the masters and post the ledgers."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feeledger.ingest.records import accepted, simple_records
 from feeledger.operators.stack import stack
-from feeledger.plans.workspace import new_warehouse, publish_table
+from feeledger.plans.workspace import new_warehouse, published
 from feeledger.posting import ledgers, masters, simple
 from feeledger.reports.books import monthly_postings
-from feeledger.schemas import COLLECTION_LEDGER, FINANCIAL_LEDGER, LEDGER_TABLES, LEDGERS, LOOKUP_TABLES, MASTER_TABLES
-from feeledger.sources.tables import read_staging, read_table
-from feeledger.sources.warehouse import Draft
+from feeledger.schemas import (
+    COLLECTION_LEDGER,
+    FINANCIAL_LEDGER,
+    LEDGER_TABLES,
+    LEDGERS,
+    LOOKUP_TABLES,
+    MASTER_TABLES,
+    Ledger,
+)
+from feeledger.sources.scratch import materialize
+from feeledger.sources.tables import read_staging, read_table, read_tables
 
 
 def sync_fee_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every branch every staged fee category, and return the master with new rows marked."""
-    draft = new_warehouse(spark, data_dir, "branches", "feecategory").begin()
-    return _synced(draft, "feecategory", masters.sync_fee_categories, read_staging(spark, data_dir))
+    warehouse = new_warehouse(spark, data_dir, "branches", "feecategory")
+    known = warehouse.read("feecategory")
+    with warehouse.change() as draft:
+        added = masters.sync_fee_categories(draft, read_staging(spark, data_dir))
+    return _marked(known, added)
 
 
 def sync_fee_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every branch every staged fee head, and return the master with new rows marked."""
-    draft = new_warehouse(spark, data_dir, "branches", "fee_modules", "feetypes").begin()
-    return _synced(draft, "feetypes", masters.sync_fee_types, read_staging(spark, data_dir))
+    warehouse = new_warehouse(spark, data_dir, "branches", "fee_modules", "feetypes")
+    known = warehouse.read("feetypes")
+    with warehouse.change() as draft:
+        added = masters.sync_fee_types(draft, read_staging(spark, data_dir))
+    return _marked(known, added)
 
 
-def _synced(draft: Draft, master: str, sync: Callable[[Draft, DataFrame], DataFrame], lines: DataFrame) -> DataFrame:
-    known = draft.read(master)
-    added = sync(draft, lines)
-    draft.publish()
+def _marked(known: DataFrame, added: DataFrame) -> DataFrame:
     return known.withColumn("added", F.lit(False)).unionByName(added.withColumn("added", F.lit(True)))
 
 
 def post_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post receipts, journal entries, refunds, their reversals and transfers as collection headers."""
-    draft = new_warehouse(spark, data_dir, *LOOKUP_TABLES).begin()
-    headers = ledgers.post_collections(read_staging(spark, data_dir), **draft.read_all(LOOKUP_TABLES))
-    return publish_table(draft, COLLECTION_LEDGER.header_table, headers)
+    return _posted_headers(spark, data_dir, COLLECTION_LEDGER)
 
 
 def post_collection_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top up the fee heads, then post one detail for each head of each collection header."""
-    tables = ("branches", "fee_modules", "feetypes")
-    draft, lines = new_warehouse(spark, data_dir, *tables).begin(), read_staging(spark, data_dir)
-    masters.sync_fee_types(draft, lines)
-    details = ledgers.post_collection_details(lines, **draft.read_all(tables))
-    return publish_table(draft, COLLECTION_LEDGER.detail_table, details)
+    return _posted_details(spark, data_dir, COLLECTION_LEDGER, "branches")
 
 
 def post_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post dues, scholarships, concessions and their reversals as financial headers."""
-    draft = new_warehouse(spark, data_dir, *LOOKUP_TABLES).begin()
-    headers = ledgers.post_financials(read_staging(spark, data_dir), **draft.read_all(LOOKUP_TABLES))
-    return publish_table(draft, FINANCIAL_LEDGER.header_table, headers)
+    return _posted_headers(spark, data_dir, FINANCIAL_LEDGER)
 
 
 def post_financial_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top up the fee heads, then post one detail for each head of each financial header."""
-    tables = (*LOOKUP_TABLES, "feetypes")
-    draft, lines = new_warehouse(spark, data_dir, *tables).begin(), read_staging(spark, data_dir)
-    masters.sync_fee_types(draft, lines)
-    details = ledgers.post_financial_details(lines, **draft.read_all(tables))
-    return publish_table(draft, FINANCIAL_LEDGER.detail_table, details)
+    return _posted_details(spark, data_dir, FINANCIAL_LEDGER, "branches", "entry_modes")
+
+
+def _posted_headers(spark: SparkSession, data_dir: str, ledger: Ledger) -> DataFrame:
+    lookups = read_tables(spark, data_dir, LOOKUP_TABLES)
+    headers = ledgers.build_headers(read_staging(spark, data_dir), ledger, **lookups)
+    return published(ledger.header_table, ledgers.in_layout(headers, ledger, *ledger.key, *ledger.header_columns))
+
+
+def _posted_details(spark: SparkSession, data_dir: str, ledger: Ledger, *parent_lookups: str) -> DataFrame:
+    warehouse = new_warehouse(spark, data_dir, *parent_lookups, "fee_modules", "feetypes")
+    lines = read_staging(spark, data_dir)
+    with warehouse.change() as draft:
+        parents, _ = draft.concurrently(
+            lambda: materialize(ledgers.build_parents(lines, ledger, **draft.read_all(parent_lookups)), "headers"),
+            lambda: masters.sync_fee_types(draft, lines),
+        )
+        details = ledgers.build_details(lines, ledger, parents, draft.read("fee_modules"), draft.read("feetypes"))
+        draft.append(ledger.detail_table, ledgers.in_layout(details, ledger, *ledger.key, *ledger.detail_columns))
+    return warehouse.read(ledger.detail_table)
 
 
 def append_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post the staged lines on top of the existing ledgers, and sum those up by branch and month."""
     warehouse = new_warehouse(spark, data_dir, *LOOKUP_TABLES, *MASTER_TABLES, *LEDGER_TABLES)
-    highest_before = ledgers.highest_header_id(warehouse.snapshot())
+    before = warehouse.snapshot()
     ledgers.append_postings(warehouse, read_staging(spark, data_dir))
     grown = warehouse.snapshot().read_all(LEDGER_TABLES)
-    return stack("ledger", {ledger.name: monthly_postings(grown, ledger, highest_before) for ledger in LEDGERS})
+    return stack(
+        "ledger",
+        {ledger.name: monthly_postings(grown, ledger, ledgers.highest_header_id(before, ledger)) for ledger in LEDGERS},
+    )
 
 
 def simple_financial_trans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post the simple exports' dues, scholarships and concessions per mode, date and student."""
     rows = simple.financial_trans(accepted(simple_records(read_table(spark, data_dir, "simple_export"))))
-    return publish_table(new_warehouse(spark, data_dir).begin(), simple.FINANCIAL_TABLE, rows)
+    return published(simple.FINANCIAL_TABLE, rows)
 
 
 def simple_fee_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post the simple exports' other records per receipt, student, roll number and payment date."""
     rows = simple.fee_collections(accepted(simple_records(read_table(spark, data_dir, "simple_export"))))
-    return publish_table(new_warehouse(spark, data_dir).begin(), simple.COLLECTION_TABLE, rows)
+    return published(simple.COLLECTION_TABLE, rows)

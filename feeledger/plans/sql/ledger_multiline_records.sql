@@ -1,21 +1,7 @@
-WITH counted AS (
-  SELECT upload_id, line_no, regexp_replace(line_text, '\r$', '') AS text, len(string_split(text, '"')) - 1 AS quotes
-  FROM ledger_export
-  WHERE line_no > 6
-), started AS (
-  SELECT *, (sum(quotes) OVER (PARTITION BY upload_id ORDER BY line_no) - quotes) % 2 = 0 AS starts FROM counted
-), placed AS (
-  SELECT *, max(line_no) FILTER (starts) OVER (PARTITION BY upload_id ORDER BY line_no) AS first_line FROM started
-), records AS (
-  SELECT upload_id, first_line, max(line_no) AS last_line, sum(quotes) % 2 = 0 AS closed,
-    string_agg(text, chr(10) ORDER BY line_no) AS record
-  FROM placed
-  GROUP BY ALL
-)
-SELECT * EXCLUDE (record),
+-- uses: joined_lines
+SELECT * EXCLUDE (uploaded_at, record),
   list_transform(
     regexp_extract_all(',' || record, ',((?:"(?:[^"]|"")*)?[^,]*)', 1),
     lambda x: replace(regexp_extract(x, '^"((?:[^"]|"")*)', 1), '""', '"') || regexp_replace(x, '^"([^"]|"")*"?', '')
   ) AS fields
-FROM records
-WHERE trim(record, ' ') <> ''
+FROM joined_lines

@@ -1,12 +1,12 @@
+-- uses: record_texts
 -- The records of the full exports as lists of fields, with their date, amounts and first fault.
 WITH split AS (
-  SELECT upload_id, uploaded_at, line_no, regexp_replace(line_text, '\r$', '') AS text,
+  SELECT *,
     list_transform(
       regexp_extract_all(',' || text, ',((?:"(?:[^"]|"")*)?[^,]*)', 1),
       lambda x: if(starts_with(x, '"'), replace(regexp_extract(x, '^"((?:[^"]|"")*)', 1), '""', '"'), x)
     ) AS f
-  FROM ledger_export
-  WHERE line_no NOT BETWEEN 1 AND 6 AND trim(text, ' ') <> ''
+  FROM record_texts
 ), shaped AS (
   SELECT *, split_part(trim(f[2], ' '), ' ', 1) AS d, regexp_split_to_array(d, '[-/.]') AS p,
     CASE

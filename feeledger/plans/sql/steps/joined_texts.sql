@@ -1,0 +1,3 @@
+-- uses: joined_lines
+-- Joined records in the shape of `record_texts`.
+SELECT upload_id, uploaded_at, first_line AS line_no, record AS text FROM joined_lines

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feeledger import rules
 from feeledger.functions.amounts import total
-from feeledger.ingest.importer import LEDGER_EXPORT, SIMPLE_EXPORT
+from feeledger.ingest.formats import LEDGER_EXPORT, SIMPLE_EXPORT
 from feeledger.operators.stack import stack
 from feeledger.plans.workspace import new_warehouse
 from feeledger.posting import simple

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feeledger.sources.archive import restore_exports
 from feeledger.sources.scratch import scratch_folder
-from feeledger.sources.tables import read_table
-from feeledger.sources.warehouse import Draft, Warehouse
+from feeledger.sources.tables import adopt_tables, read_table
+from feeledger.sources.warehouse import Warehouse
 
 
 def new_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
     """A warehouse that holds only the named tables of the data folder."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse")).adopt(data_dir, tables)
+    return adopt_tables(Warehouse(spark, scratch_folder(spark, "warehouse")), data_dir, tables)
 
 
 def export_folder(spark: SparkSession, data_dir: str, archive: str) -> str:
@@ -18,8 +18,9 @@ def export_folder(spark: SparkSession, data_dir: str, archive: str) -> str:
     return restore_exports(read_table(spark, data_dir, archive), scratch_folder(spark, "exports"))
 
 
-def publish_table(draft: Draft, table: str, rows: DataFrame) -> DataFrame:
-    """Append rows to a table, publish the draft, and return the table."""
-    draft.append(table, rows)
-    draft.publish()
-    return draft.read(table)
+def published(table: str, rows: DataFrame) -> DataFrame:
+    """Publish rows as the only table of a new warehouse, and return them as read back."""
+    warehouse = Warehouse(rows.sparkSession, scratch_folder(rows.sparkSession, "warehouse"))
+    with warehouse.change() as draft:
+        draft.append(table, rows)
+    return warehouse.read(table)

@@ -4,35 +4,45 @@ Both ledgers share one key here. `document` is the receipt number of a collectio
 number of a financial entry, which has no roll number in its key.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feeledger import rules
-from feeledger.functions.amounts import collection_amount, financial_amount, money
-from feeledger.functions.modes import has_mode, ledger_of
+from feeledger.functions.amounts import added, total
+from feeledger.functions.modes import concession_type, has_mode
 from feeledger.operators.blanks import fill_blanks
+from feeledger.operators.joins import lookup_join
+from feeledger.schemas import COLLECTION_LEDGER, FINANCIAL_LEDGER, Ledger
 
 HEADER_KEY = ("ledger", "upload_id", "document", "admno", "rollno", "trandate")
 
+# The same key with its most varied columns first, which settles most comparisons of a sort at once.
+GROUPING = ("admno", "document", "trandate", "upload_id", "rollno", "ledger")
+
 # A header takes its mode, branch, module and years from the first of its lines in this order.
 LEAD_ORDER = ("sr_no", "entrymode", "branch_name", "f_name", "acadyear", "financialyear")
 
-# Sorting on the most varied column first settles most comparisons on its prefix alone.
-GROUPING = ("admno", "document", "trandate", "upload_id", "rollno", "ledger")
 
-_SUMS = ("amount", "concession_amount", "scholarship_amount")
+def _posted_columns(ledger: Ledger) -> dict[str, Column]:
+    return {
+        "ledger": F.lit(ledger.name),
+        "document": F.col(ledger.staged_document),
+        "rollno": F.col("rollno") if "rollno" in ledger.key else F.lit(""),
+        "amount": added(ledger.amounts),
+    }
+
+
+def ledger_lines(lines: DataFrame, ledger: Ledger) -> DataFrame:
+    """The staged lines that one ledger takes, with their header key and the `amount` they post."""
+    return fill_blanks(lines.where(has_mode(*ledger.modes))).withColumns(_posted_columns(ledger))
 
 
 def with_header_key(lines: DataFrame) -> DataFrame:
-    """Add the header key and the posted `amount` to staged lines. `ledger` is null if none applies."""
-    is_collection = has_mode(*rules.COLLECTION_MODES)
+    """All staged lines with the key and `amount` of their own ledger; null if none takes them."""
+    collection, financial = _posted_columns(COLLECTION_LEDGER), _posted_columns(FINANCIAL_LEDGER)
+    is_collection, is_financial = has_mode(*rules.COLLECTION_MODES), has_mode(*rules.FINANCIAL_MODES)
     return fill_blanks(lines).withColumns(
-        {
-            "ledger": ledger_of(F.col("entrymode")),
-            "document": F.when(is_collection, F.col("receiptid")).otherwise(F.col("voucherno")),
-            "rollno": F.when(is_collection, F.col("rollno")).otherwise(""),
-            "amount": F.when(is_collection, collection_amount()).otherwise(financial_amount()),
-        }
+        {name: F.when(is_collection, collection[name]).when(is_financial, financial[name]) for name in collection}
     )
 
 
@@ -41,53 +51,26 @@ def posted_lines(lines: DataFrame) -> DataFrame:
     return with_header_key(lines.where(has_mode(*rules.POSTED_MODES)))
 
 
-def collection_lines(lines: DataFrame) -> DataFrame:
-    """Receipts, journal entries, refunds, their reversals and transfers, with key and amount."""
-    return fill_blanks(lines.where(has_mode(*rules.COLLECTION_MODES))).withColumns(
-        {"ledger": F.lit(rules.COLLECTION), "document": F.col("receiptid"), "amount": collection_amount()}
-    )
-
-
-def financial_lines(lines: DataFrame) -> DataFrame:
-    """Dues, scholarships, concessions and their reversals, with key and amount."""
-    return fill_blanks(lines.where(has_mode(*rules.FINANCIAL_MODES))).withColumns(
-        {
-            "ledger": F.lit(rules.FINANCIAL),
-            "document": F.col("voucherno"),
-            "rollno": F.lit(""),
-            "amount": financial_amount(),
-        }
-    )
-
-
 def lead_line(through: str = LEAD_ORDER[-1]) -> Column:
     """Aggregate: the group's lead line as a struct `lead`, cut off after the field `through`."""
     return F.min(F.struct(*LEAD_ORDER[: LEAD_ORDER.index(through) + 1])).alias("lead")
 
 
-def header_totals(keyed: DataFrame) -> DataFrame:
-    """One row per header, with its lead line and sums."""
-    return keyed.groupBy(*GROUPING).agg(lead_line(), *[money(F.sum(name)).alias(name) for name in _SUMS])
-
+def header_totals(keyed: DataFrame, lead_through: str = LEAD_ORDER[-1]) -> DataFrame:
+    """One row per header, with its `lead` line, its `amount` and its `typeofconcession`."""
+    return keyed.groupBy(*GROUPING).agg(
+        lead_line(lead_through),
+        total("amount").alias("amount"),
+        concession_type(F.sum("concession_amount"), F.sum("scholarship_amount")).alias("typeofconcession"),
+    )
 
-def head_totals(keyed: DataFrame) -> DataFrame:
-    """One row per header and fee head, with the columns of `header_totals` beside the head's own.
 
-    Lines are combined per head before any shuffle, so however many lines a header has, the window
-    over it sees only one row for each of its fee heads.
-    """
-    header = Window.partitionBy(*GROUPING)
-    per_head = keyed.groupBy(*GROUPING, "f_name").agg(
-        lead_line(), F.count("*").alias("lines"), *[F.sum(name).alias(name) for name in _SUMS]
-    )
-    return per_head.select(
-        *HEADER_KEY,
-        "f_name",
-        "lines",
-        F.col("lead.sr_no").alias("first_sr_no"),
-        money(F.col("amount")).alias("head_amount"),
-        F.min("lead").over(header).alias("lead"),
-        *[money(F.sum(name).over(header)).alias(name) for name in _SUMS],
+def head_totals(keyed: DataFrame, headers: DataFrame) -> DataFrame:
+    """One row per fee head of each of the given stored headers, carrying that header's columns."""
+    return (
+        lookup_join(keyed.select(*GROUPING, "f_name", "sr_no", "amount"), headers, GROUPING, "inner")
+        .groupBy(*headers.columns, "f_name")
+        .agg(F.count("*").alias("lines"), F.min("sr_no").alias("first_sr_no"), total("amount").alias("amount"))
     )
 
 

@@ -1,24 +1,16 @@
 """Building the collection and financial ledgers: one header per document, one detail per fee head."""
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feeledger import rules
-from feeledger.functions.modes import concession_type, inactive_flag
-from feeledger.operators.stack import stack
+from feeledger.functions.modes import inactive_flag
 from feeledger.operators.upsert import claim_new_uploads
-from feeledger.posting import masters
-from feeledger.posting.headers import (
-    GROUPING,
-    collection_lines,
-    financial_lines,
-    head_totals,
-    header_totals,
-    posted_lines,
-    transaction_token,
-)
-from feeledger.posting.lookups import with_branch, with_head_id, with_mode_code, with_module
-from feeledger.schemas import COLLECTION_LEDGER, FINANCIAL_LEDGER, LEDGERS
+from feeledger.posting import lookups
+from feeledger.posting.headers import HEADER_KEY, head_totals, header_totals, ledger_lines, transaction_token
+from feeledger.posting.masters import sync_fee_types
+from feeledger.schemas import LEDGERS, LOOKUP_TABLES, Ledger
 from feeledger.sources.scratch import materialize
 from feeledger.sources.warehouse import Draft, Snapshot, Warehouse
 
@@ -28,176 +20,104 @@ POSTED_UPLOADS = "posted_uploads"
 _PLACE_BITS = 33
 
 
-def post_collections(
-    lines: DataFrame, branches: DataFrame, fee_modules: DataFrame, entry_modes: DataFrame
-) -> DataFrame:
-    """One collection header per upload, receipt, student, roll number and date."""
-    headers = _placed(header_totals(collection_lines(lines)), branches)
-    return _collection_headers(_with_header_codes(headers, fee_modules, entry_modes))
-
-
-def post_collection_details(
-    lines: DataFrame, branches: DataFrame, fee_modules: DataFrame, feetypes: DataFrame
+def build_headers(
+    lines: DataFrame, ledger: Ledger, branches: DataFrame, fee_modules: DataFrame, entry_modes: DataFrame
 ) -> DataFrame:
-    """One detail per collection header and fee head. `feetypes` must be topped up already."""
-    heads = _placed(head_totals(collection_lines(lines)), branches)
-    return _collection_details(_with_detail_codes(heads, fee_modules, feetypes))
+    """The headers that staged lines post to a ledger, with branch, module and mode looked up."""
+    return _resolved(header_totals(ledger_lines(lines, ledger)), branches, fee_modules, entry_modes)
 
 
-def post_financials(
-    lines: DataFrame, branches: DataFrame, fee_modules: DataFrame, entry_modes: DataFrame
-) -> DataFrame:
-    """One financial header per upload, voucher, date and student."""
-    headers = _placed(header_totals(financial_lines(lines)), branches)
-    return _financial_headers(_with_header_codes(headers, fee_modules, entry_modes))
+def _resolved(totals: DataFrame, branches: DataFrame, fee_modules: DataFrame, entry_modes: DataFrame) -> DataFrame:
+    headers = lookups.with_branch(totals, F.col("lead.branch_name"), branches)
+    headers = lookups.with_module(headers, F.col("lead.f_name"), fee_modules)
+    from_lead = {
+        "acadyear": F.col("lead.acadyear"),
+        "financialyear": F.col("lead.financialyear"),
+        "inactive": inactive_flag(F.col("lead.entrymode")),
+    }
+    return lookups.with_mode_code(headers, entry_modes).withColumns(from_lead).drop("lead")
 
 
-def post_financial_details(
-    lines: DataFrame, branches: DataFrame, fee_modules: DataFrame, entry_modes: DataFrame, feetypes: DataFrame
+def build_parents(
+    lines: DataFrame, ledger: Ledger, branches: DataFrame, entry_modes: DataFrame | None = None
 ) -> DataFrame:
-    """One detail per financial header and fee head. `feetypes` must be topped up already."""
-    heads = with_mode_code(_placed(head_totals(financial_lines(lines)), branches), entry_modes)
-    return _financial_details(_with_detail_codes(heads, fee_modules, feetypes))
-
-
-def _placed(totals: DataFrame, branches: DataFrame) -> DataFrame:
-    return with_branch(totals, F.col("lead.branch_name"), branches).withColumn("transid", transaction_token())
-
-
-def _with_header_codes(rows: DataFrame, fee_modules: DataFrame, entry_modes: DataFrame) -> DataFrame:
-    return with_mode_code(with_module(rows, F.col("lead.f_name"), fee_modules), entry_modes)
-
-
-def _with_detail_codes(heads: DataFrame, fee_modules: DataFrame, feetypes: DataFrame) -> DataFrame:
-    return with_head_id(with_module(heads, F.col("f_name"), fee_modules, "head_moduleid"), feetypes)
-
-
-def _collection_headers(headers: DataFrame, *extra: Column | str) -> DataFrame:
-    """Resolved headers in the layout of the collection ledger."""
-    return headers.where(F.col("ledger") == rules.COLLECTION).select(
-        *extra,
-        *_collection_key(),
-        "transid",
-        "moduleid",
-        "amount",
-        "brid",
-        F.col("lead.acadyear").alias("acadamicyear"),
-        F.col("lead.financialyear").alias("financialyear"),
-        "entrymode",
-        inactive_flag(F.col("lead.entrymode")).alias("inactive"),
-    )
+    """Only as much of the headers as their details need. Financial details need `entry_modes`."""
+    totals = header_totals(ledger_lines(lines, ledger), lead_through="branch_name")
+    parents = lookups.with_branch(totals, F.col("lead.branch_name"), branches)
+    if entry_modes is not None:
+        parents = lookups.with_mode_code(parents, entry_modes)
+    return parents.select(*_inherited(ledger))
 
 
-def _collection_details(heads: DataFrame, *extra: Column | str) -> DataFrame:
-    """Resolved heads in the layout of the collection ledger. A head with no fee type has no row."""
-    return heads.where((F.col("ledger") == rules.COLLECTION) & F.isnotnull("headid")).select(
-        *extra,
-        *_collection_key(),
-        F.col("f_name").alias("headname"),
-        "transid",
-        F.col("head_moduleid").alias("moduleid"),
-        "headid",
-        "brid",
-        F.col("head_amount").alias("amount"),
-    )
-
-
-def _financial_headers(headers: DataFrame, *extra: Column | str) -> DataFrame:
-    """Resolved headers in the layout of the financial ledger."""
-    return headers.where(F.col("ledger") == rules.FINANCIAL).select(
-        *extra,
-        *_financial_key(),
-        "transid",
-        "moduleid",
-        "amount",
-        "crdr",
-        F.col("lead.acadyear").alias("acadyear"),
-        "entrymode",
-        "brid",
-        concession_type(F.col("concession_amount"), F.col("scholarship_amount")).alias("typeofconcession"),
-    )
+def _inherited(ledger: Ledger) -> list[Column | str]:
+    side = [F.col("crdr").alias("crcd")] if "crcd" in ledger.detail_columns else []
+    return [*HEADER_KEY, "branch_known", "brid", *side]
 
 
-def _financial_details(heads: DataFrame, *extra: Column | str) -> DataFrame:
-    """Resolved heads in the layout of the financial ledger. A head with no fee type has no row."""
-    return heads.where((F.col("ledger") == rules.FINANCIAL) & F.isnotnull("headid")).select(
-        *extra,
-        *_financial_key(),
-        F.col("f_name").alias("head_name"),
-        "transid",
-        F.col("head_moduleid").alias("moduleid"),
-        F.col("head_amount").alias("amount"),
-        "headid",
-        F.col("crdr").alias("crcd"),
-        "brid",
-    )
-
+def build_details(
+    lines: DataFrame, ledger: Ledger, parents: DataFrame, fee_modules: DataFrame, feetypes: DataFrame
+) -> DataFrame:
+    """The details under the stored result of `build_parents`, whose columns they carry.
 
-def _collection_key() -> list[Column | str]:
-    receipt, paid = F.col("document").alias("displayreceiptno"), F.col("trandate").alias("paiddate")
-    return ["upload_id", receipt, "admno", "rollno", paid]
+    `feetypes` must be topped up already. A blank head, or any head of an unknown branch, has no
+    fee type: its money stays in the header but it gets no detail.
+    """
+    named = ledger_lines(lines.where(F.col("f_name") != ""), ledger)
+    heads = head_totals(named, parents.where("branch_known"))
+    return lookups.with_head_id(lookups.with_module(heads, F.col("f_name"), fee_modules), feetypes)
 
 
-def _financial_key() -> list[Column | str]:
-    return ["upload_id", F.col("document").alias("voucherno"), "trandate", "admno"]
+def in_layout(rows: DataFrame, ledger: Ledger, *columns: Column | str) -> DataFrame:
+    """Select columns of built headers or details by the names that their ledger gives them."""
+    names = {"document": ledger.document, "trandate": ledger.date, "acadyear": ledger.year, "f_name": ledger.head_name}
+    return rows.withColumn("transid", transaction_token()).withColumnsRenamed(names).select(*columns)
 
 
 def post_lines(draft: Draft, lines: DataFrame) -> None:
-    """Top up both masters, then append the lines' headers and details to the four ledger tables.
+    """Top up the fee heads, then append the lines' headers and details to the four ledger tables."""
+    _, *headers = draft.concurrently(
+        partial(sync_fee_types, draft, lines), *[partial(_new_headers, draft, lines, ledger) for ledger in LEDGERS]
+    )
 
-    The lines are grouped once for all four. Each head's row carries its header's values and id, so
-    details need no join to find their parent, and the lead line's head stands for the header.
-    """
-    masters.sync_masters(draft, lines)
-    heads = _placed(head_totals(posted_lines(lines)), draft.read("branches"))
-    heads = _with_header_codes(heads, draft.read("fee_modules"), draft.read("entry_modes"))
-    heads = _with_detail_codes(heads, draft.read("fee_modules"), draft.read("feetypes"))
-    heads = _with_header_ids(heads, highest_header_id(draft))
-    headers = heads.where(F.col("f_name") == F.col("lead.f_name"))
-    draft.append_all(
-        {
-            COLLECTION_LEDGER.header_table: _collection_headers(headers, "id"),
-            COLLECTION_LEDGER.detail_table: _collection_details(heads, F.col("id").alias(COLLECTION_LEDGER.parent_id)),
-            FINANCIAL_LEDGER.header_table: _financial_headers(headers, "id"),
-            FINANCIAL_LEDGER.detail_table: _financial_details(heads, F.col("id").alias(FINANCIAL_LEDGER.parent_id)),
-        }
+    def append_headers(ledger: Ledger, new: DataFrame) -> None:
+        draft.append(ledger.header_table, in_layout(new, ledger, "id", *ledger.key, *ledger.header_columns))
+
+    def append_details(ledger: Ledger, new: DataFrame) -> None:
+        parents = new.select(F.col("id").alias(ledger.parent_id), *_inherited(ledger))
+        details = build_details(lines, ledger, parents, draft.read("fee_modules"), draft.read("feetypes"))
+        stored = in_layout(details, ledger, ledger.parent_id, "upload_id", *ledger.detail_columns)
+        draft.append(ledger.detail_table, stored.drop("transid"))
+
+    draft.concurrently(
+        *[
+            partial(append, ledger, new)
+            for ledger, new in zip(LEDGERS, headers, strict=True)
+            for append in (append_headers, append_details)
+        ]
     )
 
 
-def append_postings(warehouse: Warehouse, lines: DataFrame) -> bool:
-    """Post and publish the staged uploads not posted before. Returns whether there were any."""
-    draft = warehouse.begin()
-    new_lines = claim_new_uploads(draft, lines, POSTED_UPLOADS)
-    if new_lines is None:
-        return False
-    post_lines(draft, new_lines)
-    draft.publish()
-    return True
+def append_postings(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Post and publish those of the staged uploads that have not been posted this way before."""
+    with warehouse.change() as draft:
+        new_lines = claim_new_uploads(draft, lines, POSTED_UPLOADS)
+        if new_lines is not None:
+            post_lines(draft, new_lines)
 
 
-def highest_header_id(tables: Snapshot) -> int:
+def highest_header_id(tables: Snapshot, ledger: Ledger) -> int:
     """The highest id that a header has or a detail points to, so that orphans stay orphans."""
-    id_columns = {
-        table: column
-        for ledger in LEDGERS
-        for table, column in ((ledger.header_table, "id"), (ledger.detail_table, ledger.parent_id))
-        if tables.has(table)
-    }
-    if not id_columns:
+    if not tables.has(ledger.header_table):
         return 0
-    ids = stack("table_name", {t: tables.read(t).select(F.col(c).alias("id")) for t, c in id_columns.items()})
-    return max(ids.agg(F.max("id")).first()[0] or 0, 0)
-
-
-def _with_header_ids(heads: DataFrame, above: int) -> DataFrame:
-    """Give the heads of each header one unused `id`, without a global sort or a further shuffle.
-
-    A header is identified by the partition and place of its first row. Those are stored, so that
-    all four tables see the same, and then packed end to end so that ids stay small.
-    """
-    first_row = F.min("row").over(Window.partitionBy(*GROUPING))
-    heads = materialize(heads.withColumn("row", F.monotonically_increasing_id()).withColumn("row", first_row), "heads")
-    partition = F.shiftright("row", _PLACE_BITS)
-    place = F.col("row").bitwiseAND((1 << _PLACE_BITS) - 1)
-    stride = (heads.agg(F.max(place)).first()[0] or 0) + 1
-    return heads.withColumn("id", partition * stride + place + (above + 1))
+    ids = tables.read(ledger.header_table).select("id").union(tables.read(ledger.detail_table).select(ledger.parent_id))
+    return ids.agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
+
+
+def _new_headers(draft: Draft, lines: DataFrame, ledger: Ledger) -> DataFrame:
+    """The lines' headers under unused ids, stored so that headers and details see the same ones."""
+    totals = header_totals(ledger_lines(lines, ledger)).withColumn("row", F.monotonically_increasing_id())
+    headers = materialize(_resolved(totals, **draft.read_all(LOOKUP_TABLES)), "headers")
+    # Partitions are packed end to end, which keeps ids small without a global sort.
+    partition, place = F.shiftright("row", _PLACE_BITS), F.col("row").bitwiseAND((1 << _PLACE_BITS) - 1)
+    stride = (headers.agg(F.max(place)).first()[0] or 0) + 1
+    return headers.withColumn("id", partition * stride + place + (highest_header_id(draft, ledger) + 1))

@@ -71,8 +71,5 @@ def with_mode_code(headers: DataFrame, entry_modes: DataFrame) -> DataFrame:
 
 
 def with_head_id(heads: DataFrame, feetypes: DataFrame) -> DataFrame:
-    """Add `headid`, the fee type of `f_name` at the header's branch; null if no detail is posted."""
-    postable = F.col("branch_known") & (F.col("f_name") != "")
-    return lookup_join(heads, head_ids(feetypes), ["f_name", "brid"]).withColumn(
-        "headid", F.when(postable, F.col("headid"))
-    )
+    """Add `headid`, the fee type of `f_name` at `brid`, and drop the heads that have none."""
+    return lookup_join(heads, head_ids(feetypes), ["f_name", "brid"], "inner")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.operators.joins import fan_out
-from feeledger.operators.running import with_preceding
+from feeledger.operators.running import sum_before, with_running
 from feeledger.posting.lookups import with_module
 from feeledger.sources.warehouse import Draft
 
@@ -48,11 +48,12 @@ def missing_fee_types(lines: DataFrame, branches: DataFrame, fee_modules: DataFr
 
     # New heads follow known ones, so one order yields both the sequence numbers and the ids.
     last_branch = F.col("br_id") == branches.agg(F.max("id")).scalar()
-    counted = with_preceding(
+    counted = with_running(
         pairs.withColumn("ends_new_head", unnumbered & last_branch),
         series=[],
         order=["unnumbered", "seq_id", "sort_name", "f_name", "br_id"],
-        sums={"rows_before": missing.cast("int"), "heads_before": F.col("ends_new_head").cast("int")},
+        rows_before=sum_before(missing.cast("int")),
+        heads_before=sum_before(F.col("ends_new_head").cast("int")),
     )
     return with_module(counted.where(missing), F.col("f_name"), fee_modules, "fee_headtype").select(
         (F.col("rows_before") + highest.id + 1).alias("id"),
@@ -75,8 +76,3 @@ def sync_fee_types(draft: Draft, lines: DataFrame) -> DataFrame:
     """Append the missing rows to the stored fee head master and return them."""
     missing = missing_fee_types(lines, draft.read("branches"), draft.read("fee_modules"), draft.read("feetypes"))
     return draft.append("feetypes", missing)
-
-
-def sync_masters(draft: Draft, lines: DataFrame) -> None:
-    """Top up both stored masters."""
-    draft.concurrently(lambda: sync_fee_categories(draft, lines), lambda: sync_fee_types(draft, lines))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feeledger.functions.amounts import added, debit_and_credit, money, net_amount, share, total
 from feeledger.operators.blanks import fill_blanks
-from feeledger.operators.running import with_preceding
+from feeledger.operators.running import sum_before, with_running
 
 TOP_DEBTORS = 10
 
@@ -37,7 +37,8 @@ def statements(lines: DataFrame) -> DataFrame:
     order = ("trandate", "voucherno", "entrymode")
     movement = F.col("debit") - F.col("credit")
     entries = _with_net(lines).groupBy("admno", *order).agg(*debit_and_credit(F.col("net")))
-    return with_preceding(entries, ["admno"], order, sums={"entries": F.lit(1), "brought_forward": movement}).select(
+    earlier = {"entries": sum_before(F.lit(1)), "brought_forward": sum_before(movement)}
+    return with_running(entries, ["admno"], order, **earlier).select(
         "admno",
         *order,
         (F.col("entries") + 1).alias("entry_no"),

@@ -8,7 +8,7 @@ from feeledger.functions.dates import month_number, month_start
 from feeledger.functions.modes import has_mode
 from feeledger.operators.blanks import fill_blanks
 from feeledger.operators.joins import lookup_join
-from feeledger.operators.running import with_preceding
+from feeledger.operators.running import sum_before, with_running
 from feeledger.operators.subtotals import with_subtotals
 from feeledger.sources.scratch import materialize
 
@@ -51,7 +51,7 @@ def aid_summary(lines: DataFrame) -> DataFrame:
             total(aid).alias("all_aid"),
         )
     )
-    ranked = with_preceding(histogram, group, ["aid"], sums={"below": aided})
+    ranked = with_running(histogram, group, ["aid"], below=sum_before(aided))
     summary = materialize(
         ranked.groupBy(*group).agg(
             F.sum(accounts).alias("accounts"),

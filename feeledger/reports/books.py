@@ -10,7 +10,7 @@ from feeledger import rules
 from feeledger.functions.amounts import money, total
 from feeledger.functions.dates import month_start
 from feeledger.operators.joins import lookup_join, salted_join
-from feeledger.operators.running import with_preceding
+from feeledger.operators.running import sum_before, with_running
 from feeledger.operators.stack import stack
 from feeledger.operators.subtotals import with_subtotals
 from feeledger.schemas import COLLECTION_LEDGER, FINANCIAL_LEDGER, Ledger
@@ -140,7 +140,7 @@ def monetary_unit_sample(
     size = F.abs("amount")
     headers = collections.select("id", "admno", "paiddate", "amount")
     return (
-        with_preceding(headers, [], ["id"], sums={"before": size})
+        with_running(headers, [], ["id"], before=sum_before(size))
         .withColumn("running_total", money(F.col("before") + size))
         .withColumn("hits", points_up_to("running_total") - points_up_to("before"))
         .where(F.col("hits") > 0)

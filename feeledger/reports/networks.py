@@ -11,7 +11,7 @@ from feeledger.functions.amounts import net_amount, total
 from feeledger.functions.modes import has_mode
 from feeledger.operators.blanks import fill_blanks
 from feeledger.operators.components import with_component
-from feeledger.operators.joins import Lookup, lookup_join
+from feeledger.operators.joins import Lookup, lookup_join, measure
 from feeledger.sources.scratch import materialize
 
 # Levels of a search are merged into one table when there are this many, to keep plans short.
@@ -64,18 +64,20 @@ def transfer_reach(lines: DataFrame, source: str = rules.POOLED_ACCOUNT) -> Data
     giving = legs.where(F.col("moved") < 0)
     receiving = legs.where((F.col("moved") > 0) & (F.col("admno") != source))
 
+    # No step's table is larger than the legs, so if those can be broadcast none needs measuring.
+    _, size = measure(legs)
     levels: list[DataFrame] = []
     gifts = giving.where(F.col("admno") == source)
     for hops in count(1):
-        opened = gifts.groupBy(*voucher).agg(F.min("admno").alias("via_admno"))
-        arrivals = lookup_join(receiving, opened, voucher, "inner").select("admno", F.lit(hops).alias("hops"), "via_admno")
-        level = Lookup(materialize(_first_arrivals([*levels, arrivals], hops), "transfer-level"))
-        levels.append(level.table)
-        if level.count == 0:
+        opened = Lookup(gifts.groupBy(*voucher).agg(F.min("admno").alias("via_admno")), at_most=size)
+        arrivals = opened.join(receiving, voucher, "inner").select("admno", F.lit(hops).alias("hops"), "via_admno")
+        level = materialize(_first_arrivals([*levels, arrivals], hops), "transfer-level")
+        levels.append(level)
+        if level.isEmpty():
             return reduce(DataFrame.union, levels)
         if len(levels) == _LEVELS_KEPT_APART:
-            levels = [materialize(reduce(DataFrame.union, levels), "transfer-levels")]
-        gifts = level.join(giving, ["admno"], "left_semi")
+            levels = [materialize(reduce(DataFrame.union, levels).hint("rebalance"), "transfer-levels")]
+        gifts = Lookup(level.select("admno"), at_most=size).join(giving, ["admno"], "left_semi")
 
 
 def _first_arrivals(arrivals: list[DataFrame], hops: int) -> DataFrame:

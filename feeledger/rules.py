@@ -10,7 +10,6 @@ TRANSFER_MODE = "Fundtransfer"
 COLLECTION_MODES = (*ORDINARY_MODES, *REVERSAL_MODES, TRANSFER_MODE)
 FINANCIAL_MODES = ("DUE", "SCHOLARSHIP", "CONCESSION", "REVDUE", "REVSCHOLARSHIP", "REVCONCESSION")
 POSTED_MODES = COLLECTION_MODES + FINANCIAL_MODES
-LEDGER_MODES = {COLLECTION: COLLECTION_MODES, FINANCIAL: FINANCIAL_MODES}
 
 # The entry mode table lists both reversals of aid under one name.
 AID_REVERSAL_MODES = ("REVSCHOLARSHIP", "REVCONCESSION")

@@ -38,6 +38,7 @@ LEDGER_FIELDS = {
     "fund_transfer_amount": LINE_AMOUNT,
     "remarks": "string",
 }
+STAGING_COLUMNS = ("upload_id", "uploaded_at", *LEDGER_FIELDS)
 AMOUNT_COLUMNS = tuple(name for name, kind in LEDGER_FIELDS.items() if kind == LINE_AMOUNT)
 TEXT_COLUMNS = tuple(name for name, kind in LEDGER_FIELDS.items() if kind == "string")
 
@@ -84,9 +85,15 @@ SIMPLE_CONTROL_SUMS = dict(zip(LEDGER_CONTROL_SUMS, SIMPLE_AMOUNT_COLUMNS, stric
 
 @dataclass(frozen=True)
 class Ledger:
-    """The two tables of a ledger, and what it calls the columns that both ledgers have."""
+    """One of the two ledgers: the lines it takes, its tables, and its names for their columns.
+
+    `key` identifies a header; `header_columns` and `detail_columns` are what follows it.
+    """
 
     name: str
+    modes: tuple[str, ...]
+    amounts: tuple[str, ...]
+    staged_document: str
     header_table: str
     detail_table: str
     document: str
@@ -94,10 +101,16 @@ class Ledger:
     year: str
     parent_id: str
     head_name: str
+    key: tuple[str, ...]
+    header_columns: tuple[str, ...]
+    detail_columns: tuple[str, ...]
 
 
 COLLECTION_LEDGER = Ledger(
     name=rules.COLLECTION,
+    modes=rules.COLLECTION_MODES,
+    amounts=rules.COLLECTION_AMOUNTS,
+    staged_document="receiptid",
     header_table="commonfeecollection",
     detail_table="commonfeecollectionheadwise",
     document="displayreceiptno",
@@ -105,9 +118,15 @@ COLLECTION_LEDGER = Ledger(
     year="acadamicyear",
     parent_id="receiptid",
     head_name="headname",
+    key=("upload_id", "displayreceiptno", "admno", "rollno", "paiddate"),
+    header_columns=("transid", "moduleid", "amount", "brid", "acadamicyear", "financialyear", "entrymode", "inactive"),
+    detail_columns=("headname", "transid", "moduleid", "headid", "brid", "amount"),
 )
 FINANCIAL_LEDGER = Ledger(
     name=rules.FINANCIAL,
+    modes=rules.FINANCIAL_MODES,
+    amounts=rules.FINANCIAL_AMOUNTS,
+    staged_document="voucherno",
     header_table="financialtran",
     detail_table="financialtrandetail",
     document="voucherno",
@@ -115,6 +134,9 @@ FINANCIAL_LEDGER = Ledger(
     year="acadyear",
     parent_id="financialtranid",
     head_name="head_name",
+    key=("upload_id", "voucherno", "trandate", "admno"),
+    header_columns=("transid", "moduleid", "amount", "crdr", "acadyear", "entrymode", "brid", "typeofconcession"),
+    detail_columns=("head_name", "transid", "moduleid", "amount", "headid", "crcd", "brid"),
 )
 LEDGERS = (COLLECTION_LEDGER, FINANCIAL_LEDGER)
 LEDGER_TABLES = tuple(table for ledger in LEDGERS for table in (ledger.header_table, ledger.detail_table))

@@ -1,7 +1,7 @@
-"""Bulk-loading staged lines into a relational database over JDBC."""
+"""Bulk-loading tables into a relational database over JDBC."""
 
+import secrets
 import tempfile
-import uuid
 from collections.abc import Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -9,13 +9,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feeledger.operators.blanks import fill_blanks
 from feeledger.schemas import TEXT_WIDTHS
 from feeledger.sources.settings import is_local
 
 URL_SETTING = "spark.feeledger.jdbc.url"
 BATCH_ROWS = 50_000
 
+_USUAL_WIDTH = 255
 _WIDEST_VARCHAR = 8_000
 _LOAD_ATTEMPTS = 3
 
@@ -42,36 +42,36 @@ def configured_database(spark: SparkSession) -> Database:
 def embedded_database(spark: SparkSession, folder: str) -> Database:
     """A Derby database inside a local session's own process. No other process can reach it."""
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-    return Database(f"jdbc:derby:{folder}/fees;create=true")
+    return Database(f"jdbc:derby:{folder}/fees;create=true", connections=4)
 
 
-def load_lines(lines: DataFrame, database: Database, table: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
-    """Append staged lines to a table, creating it if need be, and return them as read back.
+def load_table(rows: DataFrame, database: Database, table: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
+    """Append rows to a table in batches, creating it if need be, and return them as read back.
 
     A new table gets exact decimals and text columns as wide as the longest value. Rows carry the
     `load_id` of their load, because a task that is lost just after its commit is run again: if the
     database holds a different number of rows than were sent, they are taken out and loaded anew.
     """
-    spark = lines.sparkSession
-    lines = fill_blanks(lines)
-    measured = lines.agg(F.count("*").alias("lines"), *[F.max(F.octet_length(c)).alias(c) for c in TEXT_WIDTHS]).first()
-    widths = {name: max(declared, measured[name] or 0) for name, declared in TEXT_WIDTHS.items()}
-    options = {"batchsize": str(batch_rows), **database.properties}
+    spark = rows.sparkSession
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    sent, *longest = rows.agg(F.count("*"), *[F.max(F.octet_length(name)) for name in texts]).first()
+    widths = {name: max(TEXT_WIDTHS.get(name, _USUAL_WIDTH), most or 0) for name, most in zip(texts, longest, strict=True)}
     varchars = [f"{name} VARCHAR({width})" for name, width in widths.items() if width <= _WIDEST_VARCHAR]
+    options = {"batchsize": str(batch_rows), **database.properties}
     if varchars:
         options["createTableColumnTypes"] = ", ".join(varchars)
 
     for _ in range(_LOAD_ATTEMPTS):
-        load_id = uuid.uuid4().int >> 65
+        load_id = secrets.randbits(63)
         stamps = {"load_id": F.lit(load_id).cast("bigint"), "load_slice": F.spark_partition_id()}
-        _insert(lines.repartition(database.connections).withColumns(stamps), database, table, options)
-        if _count_load(spark, database, table, load_id) == measured["lines"]:
-            return read_lines(spark, database, table).where(F.col("load_id") == load_id).drop(*stamps)
+        _insert(rows.repartition(database.connections).withColumns(stamps), database, table, options)
+        if _count_load(spark, database, table, load_id) == sent:
+            return read_loaded(spark, database, table).where(F.col("load_id") == load_id).drop(*stamps)
         _delete_load(spark, database, table, load_id)
-    raise RuntimeError(f"{table} did not hold the {measured['lines']} lines sent, in {_LOAD_ATTEMPTS} attempts")
+    raise RuntimeError(f"{table} did not hold the {sent} rows sent, in {_LOAD_ATTEMPTS} attempts")
 
 
-def read_lines(spark: SparkSession, database: Database, table: str) -> DataFrame:
+def read_loaded(spark: SparkSession, database: Database, table: str) -> DataFrame:
     """A loaded table, read over all connections in the even slices it was written in."""
     return spark.read.jdbc(
         database.url,

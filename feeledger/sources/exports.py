@@ -53,21 +53,15 @@ def find_uploads(spark: SparkSession, path: str, upload_id: int | None = None) -
     """The uploads in a folder, or the one that `path` is. `upload_id` numbers a file of any name."""
     place = Location(spark, str(path)).absolute()
     if not place.exists():
-        raise FileNotFoundError(place.path)
+        raise FileNotFoundError(f"there is no file or folder {place.path}")
     if upload_id is not None:
         return [Upload(upload_id, place.path)]
     return distinct_uploads([place] if place.is_file() else place.children())
 
 
-def upload_ids(spark: SparkSession, uploads: Sequence[Upload]) -> DataFrame:
-    """The numbers of the uploads as a table, so that even an empty file has a row in reports."""
-    numbers = F.lit([upload.upload_id for upload in uploads]).cast("array<bigint>")
-    return spark.range(1, numPartitions=1).select(F.explode(numbers).alias("upload_id"))
-
-
 @contextmanager
 def open_lines(spark: SparkSession, uploads: Sequence[Upload]) -> Iterator[DataFrame]:
-    """The lines of the uploads as `upload_id`, `line_no` and `line_text`, to be used in the block.
+    """The uploads as `upload_id`, `uploaded_at`, `line_no` and `line_text`, for use in the block.
 
     A large file is read by many tasks and its text is never shuffled: a first scan counts the
     lines of each split, which tells the second where each split starts. Both must split the files
@@ -82,6 +76,7 @@ def _numbered_lines(spark: SparkSession, uploads: Sequence[Upload]) -> DataFrame
     text = spark.read.text([upload.path for upload in uploads], lineSep="\n", recursiveFileLookup=True)
     lines = text.select(
         *[F.col(f"_metadata.{name}").alias(name) for name in _SPLIT],
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("uploaded_at"),
         F.col("value").alias("line_text"),
     ).withColumn("position", F.monotonically_increasing_id())
     first_line = F.regexp_extract("file_path", r"/first_line=(-?[0-9]+)/[^/]*$", 1).try_cast("bigint")
@@ -94,7 +89,7 @@ def _numbered_lines(spark: SparkSession, uploads: Sequence[Upload]) -> DataFrame
     start = F.col("first_line") + F.sum("lines").over(in_file_order) - F.col("lines")
     offsets = splits.select(*_SPLIT, "upload_id", (start - F.col("first_position")).alias("offset"))
     return lookup_join(lines, materialize(offsets, "splits"), _SPLIT, "inner").select(
-        "upload_id", (F.col("position") + F.col("offset")).alias("line_no"), "line_text"
+        "upload_id", "uploaded_at", (F.col("position") + F.col("offset")).alias("line_no"), "line_text"
     )
 
 

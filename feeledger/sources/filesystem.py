@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -50,6 +53,17 @@ class Location:
         system, path = self._open()
         system.mkdirs(path)
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[Location]:
+        """A new folder of a unique name inside this one, removed again when the block ends."""
+        folder = self / f"temporary-{uuid.uuid4().hex}"
+        folder.make_folder()
+        try:
+            yield folder
+        finally:
+            system, path = folder._open()
+            system.delete(path, True)
+
     def move_to(self, target: Location) -> None:
         """Rename in one step, refusing to replace anything."""
         system, path = self._open()

@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feeledger.sources.filesystem import Location
 from feeledger.sources.settings import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
@@ -22,18 +28,28 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _parent(spark: SparkSession) -> str:
+    return _scope.get() or f"{_shared_folder(spark)}/feeledger-{spark.sparkContext.applicationId}"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """The path of a new, unused folder. All folders of one application share a parent."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/feeledger-{application}/{label}-{uuid.uuid4().hex}"
+    """The path of a new, unused folder. Outside a `scratch_scope` it stays, as results may read it."""
+    return f"{_parent(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Write rows to a folder that does not exist yet, and return the written table."""
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends. Use no result of it later."""
+    with Location(spark, _parent(spark)).temporary_folder() as folder:
+        token = _scope.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once and store them, so that later steps neither repeat nor change them."""
-    return write_table(rows, scratch_folder(rows.sparkSession, label))
+    folder = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,10 +1,21 @@
-"""Asking about the session, and changing its settings for one piece of work only."""
+"""Starting a session, and changing its settings for one piece of work only."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# An import plans many queries: keep their compiled code, and skip tracing each column to its line.
+_DEFAULTS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The running session, or a new one. Master, memory and partitions come from the launcher."""
+    return SparkSession.builder.appName("feeledger").config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in the session's own process, so that they see its local disk."""

@@ -1,22 +1,53 @@
-"""A data folder: one Parquet file or folder per table, named `<table>.parquet`."""
+"""Reading a data folder: either a warehouse, or one Parquet file or folder `<table>.parquet` each."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-
-def table_path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+from feeledger.schemas import STAGING_COLUMNS
+from feeledger.sources.warehouse import Warehouse
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """The named tables; from a warehouse, all as of the same version."""
+    snapshot = Warehouse(spark, data_dir).snapshot()
+    if snapshot.version:
+        return snapshot.read_all(names)
+    return {name: spark.read.parquet(_plain_path(data_dir, name)) for name in names}
 
 
-def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in names}
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_tables(spark, data_dir, [name])[name]
 
 
 def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed export lines that most jobs start from."""
+    """The typed export lines that most jobs start from: in a warehouse, those that were imported."""
+    snapshot = Warehouse(spark, data_dir).snapshot()
+    if snapshot.has("ledger_records"):
+        return snapshot.read("ledger_records").where(F.isnull("reason")).select(*STAGING_COLUMNS)
     return read_table(spark, data_dir, "ledger_staging")
+
+
+def adopt_tables(warehouse: Warehouse, data_dir: str, names: Iterable[str]) -> Warehouse:
+    """Start the named tables of a warehouse as shallow copies of those in a data folder.
+
+    Their files are read where they lie and never changed. Tables that the warehouse already has
+    stay as they are.
+    """
+    spark, draft = warehouse.spark, warehouse.begin()
+    source = Warehouse(spark, data_dir).snapshot()
+    missing = [name for name in names if not draft.has(name)]
+    for name in missing:
+        if source.version:
+            draft.adopt(name, source.schema(name), source.folders(name))
+        else:
+            path = _plain_path(data_dir, name)
+            draft.adopt(name, spark.read.parquet(path).schema, [path])
+    if missing:
+        draft.publish()
+    return warehouse
+
+
+def _plain_path(data_dir: str, name: str) -> str:
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from functools import partial
 from typing import Any
 
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feeledger.sources.filesystem import Location
-from feeledger.sources.tables import table_path
+from feeledger.sources.scratch import scratch_scope
 
 _PART = "part"
 _WHOLE = ""
@@ -67,19 +69,26 @@ class Warehouse:
         """Start a change on top of what was last published."""
         return Draft(self, self._latest_manifest())
 
-    def adopt(self, data_dir: str, tables: Iterable[str]) -> Warehouse:
-        """Start the named tables as shallow copies of those in a data folder.
+    @contextmanager
+    def change(self) -> Iterator[Draft]:
+        """A draft that is published if the block ends well and wrote anything.
 
-        Their files are read where they lie and never changed. Tables that the warehouse already
-        has stay as they are.
+        Intermediate tables made inside the block are removed either way.
         """
         draft = self.begin()
-        missing = [table for table in tables if not draft.has(table)]
-        for table in missing:
-            draft.adopt(table, table_path(data_dir, table))
-        if missing:
-            draft.publish()
-        return self
+        with scratch_scope(self.spark):
+            yield draft
+            if draft.changed:
+                draft.publish()
+
+    def unused_folders(self) -> list[str]:
+        """Folders that the latest version does not read: replaced, left by a stop, or in the making."""
+        snapshot = self.snapshot()
+        used = {folder for table in snapshot.table_names() for folder in snapshot.folders(table)}
+        writes = [write for table in self.root.children() for write in table.children() if write.path not in used]
+        split = {folder.rpartition("/")[0] for folder in used}
+        leaves = [leaf for write in writes for leaf in (write.children() if write.path in split else [write])]
+        return [leaf.path for leaf in leaves if leaf.path not in used]
 
     def stream_checkpoint(self, stream: str) -> str:
         """Where a stream that feeds these tables keeps its progress, so both stay together."""
@@ -130,14 +139,13 @@ class Snapshot:
 class Draft(Snapshot):
     """A change in the making. It reads its own writes; nobody else does until `publish`."""
 
-    def _start(self, table: str, schema: StructType) -> None:
-        self._tables[table] = {"schema": schema.jsonValue(), "adopted": [], "folders": {}}
+    changed = False
 
-    def adopt(self, table: str, path: str) -> None:
-        """Make existing Parquet data the table's content, without copying it."""
-        absolute = Location(self.spark, path).absolute().path
-        self._start(table, self.spark.read.parquet(absolute).schema)
-        self._tables[table]["adopted"].append(absolute)
+    def adopt(self, table: str, schema: StructType, paths: Sequence[str] = ()) -> None:
+        """Start a table, either empty or with existing Parquet data that is not copied."""
+        adopted = [Location(self.spark, path).absolute().path for path in paths]
+        self._tables[table] = {"schema": schema.jsonValue(), "adopted": adopted, "folders": {}}
+        self.changed = True
 
     def append(self, table: str, rows: DataFrame, part: Column | None = None) -> DataFrame:
         """Add rows to a table and return them as stored.
@@ -146,7 +154,7 @@ class Draft(Snapshot):
         labels each row with letters and digits, so that rows can be read and replaced by label.
         """
         if not self.has(table):
-            self._start(table, rows.schema)
+            self.adopt(table, rows.schema)
         schema = self.schema(table)
         rows = rows.select([F.col(field.name).cast(field.dataType.simpleString()) for field in schema])
         folder = f"{table}/{self.version + 1:08d}-{uuid.uuid4().hex}"
@@ -158,6 +166,7 @@ class Draft(Snapshot):
             rows.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART).parquet(target.path)
             written = {f"{folder}/{child.name}": child.name.partition("=")[2] for child in target.children()}
         self._tables[table]["folders"].update(written)
+        self.changed = True
         if self._warehouse.on_write:
             self._warehouse.on_write(table)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(target.path)
@@ -172,12 +181,13 @@ class Draft(Snapshot):
         if self._warehouse.writers == 1:
             return [step() for step in steps]
         with ThreadPoolExecutor(self._warehouse.writers) as pool:
-            running = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
+            running = [pool.submit(copy_context().run, inheritable_thread_target(self.spark)(step)) for step in steps]
         return [step.result() for step in running]
 
     def clear(self, table: str, parts: Collection[str] | None = None) -> None:
         """Take all rows, or those of some parts, out of a table. Earlier snapshots keep them."""
         entry = self._entry(table)
+        self.changed = True
         if parts is None:
             entry.update(adopted=[], folders={})
         elif entry["adopted"] or _WHOLE in entry["folders"].values():
@@ -185,6 +195,11 @@ class Draft(Snapshot):
         else:
             entry["folders"] = {folder: part for folder, part in entry["folders"].items() if part not in parts}
 
+    def mark_batch(self, stream: str, batch_id: int) -> None:
+        """Record that this draft holds a stream's batch."""
+        self.stream_batches[stream] = batch_id
+        self.changed = True
+
     def publish(self) -> None:
         """Make every write of this draft visible at once."""
         version = self.version + 1
@@ -195,4 +210,4 @@ class Draft(Snapshot):
             pending.move_to(self._warehouse.manifests / f"{version:08d}.json")
         except FileExistsError as taken:
             raise ConcurrentPublish(f"version {version} was published by another job") from taken
-        self.version = version
+        self.version, self.changed = version, False

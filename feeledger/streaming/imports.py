@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from feeledger.ingest.importer import LEDGER_EXPORT, UPLOADS_PER_COMMIT, ExportFormat, import_uploads
+from feeledger.ingest.formats import LEDGER_EXPORT, ExportFormat
+from feeledger.ingest.importer import UPLOADS_PER_COMMIT, import_uploads
 from feeledger.sources.exports import distinct_uploads
 from feeledger.sources.filesystem import Location
 from feeledger.sources.warehouse import Warehouse

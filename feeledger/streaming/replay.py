@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feeledger.ingest.importer import ExportFormat, import_uploads
+from feeledger.ingest.formats import ExportFormat
+from feeledger.ingest.importer import import_uploads
 from feeledger.sources.archive import restore_exports
 from feeledger.sources.filesystem import Location
 from feeledger.sources.scratch import scratch_folder

@@ -42,13 +42,12 @@ def publish_each_batch(
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        draft = warehouse.begin()
-        last = draft.stream_batches.get(name, -1)
-        if batch_id < last:
-            raise RuntimeError(f"the checkpoint of {name} is at batch {batch_id}, behind its table at {last}")
-        if batch_id > last:
-            apply(draft, batch)
-            draft.stream_batches[name] = batch_id
-            draft.publish()
+        with warehouse.change() as draft:
+            last = draft.stream_batches.get(name, -1)
+            if batch_id < last:
+                raise RuntimeError(f"the checkpoint of {name} is at batch {batch_id}, behind its table at {last}")
+            if batch_id > last:
+                apply(draft, batch)
+                draft.mark_batch(name, batch_id)
 
     return start(stream.writeStream.foreachBatch(publish), warehouse.stream_checkpoint(name), every)
