@@ -52,7 +52,8 @@ def segment_payers(lines: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         .select("point", "accounts"),
         "payer-cells",
     ).withColumn("features", array_to_vector(F.col("point")))
-    fits = [KMeans(k=segments, weightCol="accounts", seed=seed, maxIter=30).fit(cells) for seed in range(_STARTS)]
+    k_means = KMeans(k=segments, weightCol="accounts", maxIter=30, solver="row")
+    fits = [k_means.setSeed(seed).fit(cells) for seed in range(_STARTS)]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     centres = sorted(centre.tolist() for centre in best.clusterCenters())
     distances = F.array(

@@ -13,7 +13,9 @@ BROADCAST_LIMIT_SETTING = "spark.feeledger.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _FIELD_OVERHEAD_BYTES = 16
-_MAX_SALTS = 1000
+_LEAST_HOT_SHARE = 0.0005
+# Salts are hashed to tasks, so each task needs several for the load to even out.
+_SALTS_PER_TASK = 8
 _PACK_ROWS = 1000
 
 
@@ -53,18 +55,19 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An inner, left, semi or anti join that spreads each hot key of `rows` over many tasks.
 
-    A key is hot if it would fill half a task, so there are only a few per salt. Its rows are salted
+    A key is hot if it would fill half a task, so there are at most two thousand. Its rows are salted
     by the input partition they come from, which also spreads exact copies, and only its lookup
     rows are repeated for every salt.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys])
-    hot_hashes = [hot.value for hot in frequent_values(rows.select(key_hash.alias("key")), 0.5 / salts).collect()]
-    if not hot_hashes:
+    hot = frequent_values(rows.select(key_hash.alias("key")), max(0.5 / tasks, _LEAST_HOT_SHARE)).collect()
+    if not hot:
         return rows.join(lookup, list(keys), how)
-    is_hot = key_hash.isin(hot_hashes)
+    salts = math.ceil(_SALTS_PER_TASK * tasks * max(key.estimate / key.total for key in hot))
+    is_hot = key_hash.isin([key.value for key in hot])
     salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.spark_partition_id(), salts)).otherwise(0))
     repeated = lookup.withColumn("_salt", _each_below(F.when(is_hot, salts).otherwise(1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -53,10 +53,7 @@ def load_table(rows: DataFrame, database: Database, table: str, batch_rows: int
     database holds a different number of rows than were sent, they are taken out and loaded anew.
     """
     spark = rows.sparkSession
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    sent, *longest = rows.agg(F.count("*"), *[F.max(F.octet_length(name)) for name in texts]).first()
-    widths = {name: max(TEXT_WIDTHS.get(name, _USUAL_WIDTH), most or 0) for name, most in zip(texts, longest, strict=True)}
-    varchars = [f"{name} VARCHAR({width})" for name, width in widths.items() if width <= _WIDEST_VARCHAR]
+    sent, varchars = _count_and_varchars(rows)
     options = {"batchsize": str(batch_rows), **database.properties}
     if varchars:
         options["createTableColumnTypes"] = ", ".join(varchars)
@@ -84,6 +81,22 @@ def read_loaded(spark: SparkSession, database: Database, table: str) -> DataFram
     )
 
 
+def _count_and_varchars(rows: DataFrame) -> tuple[int, list[str]]:
+    """The number of rows, and definitions for the text columns that can be a VARCHAR.
+
+    A column with very long values keeps the database's unlimited text type. So does one with
+    nulls, which Spark sends as that type and some databases then refuse for any other.
+    """
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    needed = [F.max(F.coalesce(F.octet_length(name), F.lit(_WIDEST_VARCHAR + 1))) for name in texts]
+    count, *widths = rows.agg(F.count("*"), *needed).first()
+    return count, [
+        f"{name} VARCHAR({max(width or 0, TEXT_WIDTHS.get(name, _USUAL_WIDTH))})"
+        for name, width in zip(texts, widths, strict=True)
+        if (width or 0) <= _WIDEST_VARCHAR
+    ]
+
+
 def _insert(rows: DataFrame, database: Database, table: str, options: dict[str, str]) -> None:
     rows.write.jdbc(database.url, table, mode="append", properties=options)
 

@@ -4,10 +4,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from feeledger import LEDGER_EXPORT, Warehouse, adopt_tables
 from feeledger.operators.joins import BROADCAST_LIMIT_SETTING
 from feeledger.sources.settings import session_settings
-
-pytest.register_assert_rewrite("tests.support")
+from tests.messy_tables import messy_tables
+from tests.sample_exports import LOOKUPS
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +45,29 @@ def as_if_large(spark):
     }
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("messy"), messy_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def lookups_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("lookups"), LOOKUPS)
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def seeded(warehouse, lookups_dir) -> Warehouse:
+    """A warehouse that holds the sample lookups and masters."""
+    return adopt_tables(warehouse, lookups_dir, LEDGER_EXPORT.needs)

@@ -14,7 +14,7 @@ BLANKS = ["", None]
 MODES = [*rules.POSTED_MODES, *["DUE", "RCPT"] * 6, "REVRCPT", "Fundtransfer", "OPENING", "due", "a/b=%c " * 50, *BLANKS]
 HEADS = ["Tuition Fee"] * 4 + ["Mess Fee", "Mess Fine", "library fine", "Émile's \"Fee\"", "émile", "𝔉ee", "ﬁne", " "]
 BRANCHES = ["North"] * 4 + ["South", "Zero", "north", "Nörth ", *BLANKS]
-ACCOUNTS = [rules.POOLED_ACCOUNT] * 4 + ["A1", "A2", "a1", "A1|x", "𝔄", "￮", *BLANKS]
+ACCOUNTS = [rules.POOLED_ACCOUNT] * 4 + ["A1", "A2", "a1", "A1|x", "𝔄", "\uffee", *BLANKS]
 RECEIPTS = ["R1", "R2", "R3", " ", "451000000000", "451000000001", *BLANKS]
 VOUCHERS = ["V1", "V2", "V10", *BLANKS]
 YEARS = ["2022-2023", "2023-2024", "2023-2024", "x" * 16, *BLANKS]
@@ -103,7 +103,11 @@ def _staged_lines(rng: random.Random) -> list[dict]:
         for date in DATES
     ]
     part_payments = [line(entrymode="RCPT", admno=f"M{n}", paid_amount=35 * n) for n in range(5)]
-    return lines + lines[:30] + resent + music_class + part_payments + [line(remarks="long " * 8000)]
+    transfer = [
+        line(entrymode="Fundtransfer", voucherno="T1", admno=admno, fund_transfer_amount=moved)
+        for admno, moved in ((rules.POOLED_ACCOUNT, -1), ("A1", 1))
+    ]
+    return lines + lines[:30] + resent + music_class + part_payments + transfer + [line(remarks="long " * 8000)]
 
 
 def _ledger_record(rng: random.Random) -> list[str]:

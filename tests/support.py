@@ -1,6 +1,8 @@
 """Building small tables and comparing results."""
 
+import contextlib
 import datetime
+import io
 from collections import Counter
 from decimal import Decimal
 from pathlib import Path
@@ -11,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from feeledger.schemas import AMOUNT_COLUMNS, LEDGER_FIELDS, MONEY, TEXT_COLUMNS
+from feeledger.sources.warehouse import Warehouse
 
 _ARROW_TYPES = {
     "int": pa.int32(),
@@ -134,3 +137,35 @@ def run_sql(sql: str, data_dir) -> tuple[list[str], list[tuple]]:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         result = connection.sql(sql)
         return result.columns, result.fetchall()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+class Crash(Exception):
+    pass
+
+
+def crashing(warehouse: Warehouse, table_name: str) -> Warehouse:
+    """The same warehouse, but any job dies as soon as it has written rows for one table."""
+
+    def on_write(written: str) -> None:
+        if written == table_name:
+            raise Crash
+
+    return Warehouse(warehouse.spark, warehouse.root.path, on_write=on_write)
+
+
+def connected_groups(nodes, links) -> dict:
+    """Each node's set of all nodes that links connect it to."""
+    groups = {node: {node} for node in nodes}
+    for one, other in links:
+        smaller, larger = sorted((groups[one], groups[other]), key=len)
+        if smaller is not larger:
+            larger |= smaller
+            groups.update(dict.fromkeys(smaller, larger))
+    return groups

@@ -4,22 +4,11 @@ import pytest
 
 from feeledger.plans.catalog import JOBS
 from feeledger.plans.sql import stated_jobs, statement
-from tests.messy_tables import messy_tables
-from tests.support import assert_same_rows, run_sql, write_tables
+from tests.support import assert_same_rows, run_sql
 
 pytestmark = pytest.mark.parametrize("job", stated_jobs())
 
 
-@pytest.fixture(scope="module")
-def messy_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("messy"), messy_tables(seed=1))
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
-
-
 def compare(spark, job: str, data_dir: str) -> int:
     columns, expected = run_sql(statement(job), data_dir)
     result = JOBS[job](spark, data_dir)
