@@ -62,9 +62,10 @@ def unknown_branches(lines: DataFrame, branches: DataFrame) -> DataFrame:
         .join(listed, "branch_name", "left_anti"),
         "unknown-branches",
     )
+    named = unknown.select("branch_name").where(F.col("branch_name") != "")
     distance = F.levenshtein(F.lower("branch_name"), F.lower("nearest_name")).alias("distance")
     nearest = (
-        fan_out(unknown.select("branch_name").where(F.col("branch_name") != ""), listed.toDF("nearest_name", "nearest_id"))
+        fan_out(named, listed.toDF("nearest_name", "nearest_id"))
         .select("*", distance)
         .groupBy("branch_name")
         .agg(F.max(F.struct(-F.col("distance"), "nearest_id", "nearest_name", "distance")).alias("best"))

@@ -48,14 +48,12 @@ def recovery_drill(exports: str, warehouse: Warehouse) -> DataFrame:
 def table_sizes(snapshot: Snapshot) -> DataFrame:
     """The rows and money that a reader finds in both masters and the four ledger tables."""
     tables = MASTER_TABLES + LEDGER_TABLES
-    rows = stack(
-        "table_name",
-        {
-            table: snapshot.read(table).select(money(F.col("amount") if table in LEDGER_TABLES else F.lit(0)).alias("amount"))
-            for table in tables
-            if snapshot.has(table)
-        },
-    )
+
+    def amounts(table: str) -> DataFrame:
+        amount = F.col("amount") if table in LEDGER_TABLES else F.lit(0)
+        return snapshot.read(table).select(money(amount).alias("amount"))
+
+    rows = stack("table_name", {table: amounts(table) for table in tables if snapshot.has(table)})
     sizes = rows.groupBy("table_name").agg(F.count("*").alias("row_count"), total("amount").alias("amount"))
     names = listing(snapshot.spark, "table_name", "string", tables)
     return (

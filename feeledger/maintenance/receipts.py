@@ -28,14 +28,19 @@ def backfill_receipts(lines: DataFrame) -> DataFrame:
         .fillna("")
         .distinct()
         .groupBy(*VOUCHER_KEY)
-        .agg(F.count_if(has_receipt).alias("candidates"), F.max(receipt).alias("offer"), F.every(has_receipt).alias("whole"))
+        .agg(
+            F.count_if(has_receipt).alias("candidates"),
+            F.max(receipt).alias("offer"),
+            F.every(has_receipt).alias("whole"),
+        )
         .where(~F.col("whole") & (F.col("candidates") > 0))
         .drop("whole")
     )
     candidates = F.when(is_collection & ~has_receipt, F.coalesce("candidates", F.lit(0)))
     return (
         lookup_join(lines.fillna(""), materialize(offers, "receipt-offers"), VOUCHER_KEY)
-        .withColumns({"candidates": candidates, "receiptid": F.when(candidates == 1, F.col("offer")).otherwise(receipt)})
+        .withColumn("candidates", candidates)
+        .withColumn("receiptid", F.when(F.col("candidates") == 1, F.col("offer")).otherwise(receipt))
         .select(*lines.columns, "candidates")
     )
 
@@ -68,7 +73,8 @@ def recover_rounded_receipts(lines: DataFrame) -> DataFrame:
     damaged = materialize(lookup_join(entries.where(rounded), neighbours, ["voucherno", "reverses", "stem"]), "damaged")
 
     # Only intact entries of a damaged entry's student and series can be evidence for it.
-    related = materialize(lookup_join(intact, damaged.select("admno", "stem").distinct(), ["admno", "stem"], "inner"), "related")
+    affected = damaged.select("admno", "stem").distinct()
+    related = materialize(lookup_join(intact, affected, affected.columns, "inner"), "related")
     same_voucher = _only_receipt(related.where(F.col("voucherno") != ""), voucher_key, "same_voucher")
     recovered = damaged.select(*student_key, F.col("both_neighbours").alias("receiptid"))
     other_side = related.select(recovered.columns).union(recovered).withColumn("reverses", ~F.col("reverses"))

@@ -1,6 +1,6 @@
 """Who each student is now, and who they were when."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeledger.operators.blanks import fill_blanks
@@ -18,14 +18,14 @@ def merge_students(warehouse: Warehouse, lines: DataFrame) -> None:
     Each attribute is stored with the date, upload and serial of the line it came from. So a late
     or blank value never replaces a newer one, and merging the same lines again changes nothing.
     """
+
+    def sighting(name: str) -> Column:
+        value = F.col(name)
+        return F.when(value != "", F.struct("trandate", "upload_id", "sr_no", value.alias("value"))).alias(name)
+
+    date = F.col("trandate")
     sightings = lines.where(F.col("admno") != "").select(
-        "admno",
-        F.col("trandate").alias("first_date"),
-        F.col("trandate").alias("last_date"),
-        *[
-            F.when(F.col(name) != "", F.struct("trandate", "upload_id", "sr_no", F.col(name).alias("value"))).alias(name)
-            for name in ATTRIBUTES
-        ],
+        "admno", date.alias("first_date"), date.alias("last_date"), *map(sighting, ATTRIBUTES)
     )
     with warehouse.change() as draft:
         upsert(draft, STUDENTS, sightings, _newest_values, account_bucket())

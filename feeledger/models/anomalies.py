@@ -53,7 +53,8 @@ def score_vouchers(lines: DataFrame) -> DataFrame:
 
     one_student = ~F.col("admno").isin("", rules.POOLED_ACCOUNT)
     vouchers = _with_deviation(vouchers, _log_size("amount"), ["branch_name"], "branch_score")
-    vouchers = _with_deviation(vouchers, F.when(one_student, _log_size("amount") - _log_size("billed")), [], "student_score")
+    against_billed = F.when(one_student, _log_size("amount") - _log_size("billed"))
+    vouchers = _with_deviation(vouchers, against_billed, [], "student_score")
 
     scores = [f"{signal}_score" for signal in SIGNALS]
     strongest = F.greatest(*[F.struct(F.col(f"{s}_score").alias("score"), F.lit(s).alias("signal")) for s in SIGNALS])

@@ -34,7 +34,7 @@ def forecast_receipts(
     """
     month, paid = F.col("month"), F.col("paid")
     origin = F.lit(first_month.replace(day=1))
-    in_view = (F.col("trandate") >= F.add_months(origin, -history)) & (F.col("trandate") < F.add_months(origin, horizon))
+    in_view = F.col("trandate").between(F.add_months(origin, -history), F.date_sub(F.add_months(origin, horizon), 1))
     monthly = materialize(
         lines.where(in_view)
         .groupBy("branch_name", (month_number("trandate") - month_number(origin)).alias("month"))

@@ -8,15 +8,7 @@ from feeledger.operators.stack import stack
 from feeledger.plans.workspace import new_warehouse, published
 from feeledger.posting import ledgers, masters, simple
 from feeledger.reports.books import monthly_postings
-from feeledger.schemas import (
-    COLLECTION_LEDGER,
-    FINANCIAL_LEDGER,
-    LEDGER_TABLES,
-    LEDGERS,
-    LOOKUP_TABLES,
-    MASTER_TABLES,
-    Ledger,
-)
+from feeledger.schemas import COLLECTION_LEDGER, FINANCIAL_LEDGER, LEDGER_TABLES, LEDGERS, LOOKUP_TABLES, Ledger
 from feeledger.sources.scratch import materialize
 from feeledger.sources.tables import read_staging, read_table, read_tables
 
@@ -84,7 +76,7 @@ def _posted_details(spark: SparkSession, data_dir: str, ledger: Ledger, *parent_
 
 def append_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post the staged lines on top of the existing ledgers, and sum those up by branch and month."""
-    warehouse = new_warehouse(spark, data_dir, *LOOKUP_TABLES, *MASTER_TABLES, *LEDGER_TABLES)
+    warehouse = new_warehouse(spark, data_dir, *LOOKUP_TABLES, "feetypes", *LEDGER_TABLES)
     before = warehouse.snapshot()
     ledgers.append_postings(warehouse, read_staging(spark, data_dir))
     grown = warehouse.snapshot().read_all(LEDGER_TABLES)

@@ -6,7 +6,9 @@ WITH years AS (
   GROUP BY ALL
   HAVING bool_or(entrymode = 'DUE')
 ), members AS (
-  SELECT admno, min(acadyear) AS cohort, count(*) OVER (PARTITION BY min(acadyear)) AS cohort_size FROM years GROUP BY admno
+  SELECT admno, min(acadyear) AS cohort, count(*) OVER (PARTITION BY min(acadyear)) AS cohort_size
+  FROM years
+  GROUP BY admno
 )
 SELECT cohort, acadyear, cohort_size, count(*) AS billed, count(*) FILTER (paid > 0) AS paying,
   count(*) / cohort_size AS retention

@@ -9,7 +9,8 @@ WITH months AS (
   GROUP BY branch_name, acadyear, month_start
   WINDOW so_far AS (PARTITION BY branch_name, acadyear ORDER BY month_start)
 )
-SELECT *, CASE WHEN due_to_date > 0 THEN CAST(paid_to_date AS DOUBLE) / CAST(due_to_date AS DOUBLE) END AS collected_share,
+SELECT *,
+  CASE WHEN due_to_date > 0 THEN CAST(paid_to_date AS DOUBLE) / CAST(due_to_date AS DOUBLE) END AS collected_share,
   (
     SELECT CAST(sum(paid) AS DECIMAL(29, 2)) FROM months e
     WHERE e.branch_name = m.branch_name AND e.month_start + INTERVAL 1 YEAR = m.month_start

@@ -1,7 +1,9 @@
 -- uses: post_financials
 WITH control AS (
   SELECT upload_id, unnest(['due', 'concession', 'scholarship']) AS measure, unnest(sums) AS control_total
-  FROM (SELECT upload_id, [sum(due_amount), sum(concession_amount), sum(scholarship_amount)] AS sums FROM lines GROUP BY ALL)
+  FROM (
+    SELECT upload_id, [sum(due_amount), sum(concession_amount), sum(scholarship_amount)] AS sums FROM lines GROUP BY ALL
+  )
 ), posted AS (
   SELECT upload_id, amount, CASE
     WHEN entrymode = 0 AND crdr = 'D' THEN 'due'

@@ -17,7 +17,8 @@ WITH new_categories AS (
   WHERE reason IS NULL
 ), readings AS (
   SELECT run, unnest([
-    'feecategory', 'feetypes', 'commonfeecollection', 'commonfeecollectionheadwise', 'financialtran', 'financialtrandetail'
+    'feecategory', 'feetypes', 'commonfeecollection', 'commonfeecollectionheadwise',
+    'financialtran', 'financialtrandetail'
   ]) AS table_name
   FROM (SELECT unnest([1, 2, 3]) AS run)
 ), seen AS (

@@ -1,7 +1,8 @@
 -- uses: simple_financial_trans, simple_fee_collection
 SELECT u.*,
   (SELECT count(*) FROM simple_financial_trans t WHERE t.upload_id = u.upload_id) AS financial_rows,
-  (SELECT CAST(coalesce(sum(amount), 0) AS DECIMAL(29, 2)) FROM simple_financial_trans t WHERE t.upload_id = u.upload_id)
+  (SELECT CAST(coalesce(sum(amount), 0) AS DECIMAL(29, 2)) FROM simple_financial_trans t
+    WHERE t.upload_id = u.upload_id)
     AS financial_amount,
   (SELECT count(*) FROM simple_fee_collection t WHERE t.upload_id = u.upload_id) AS collection_rows,
   (SELECT CAST(coalesce(sum(amount), 0) AS DECIMAL(29, 2)) FROM simple_fee_collection t WHERE t.upload_id = u.upload_id)

@@ -1,5 +1,6 @@
 -- uses: lines
-SELECT *, CAST(sum(due) OVER so_far AS DECIMAL(29, 2)) AS due_known, CAST(sum(paid) OVER so_far AS DECIMAL(29, 2)) AS paid_known
+SELECT *, CAST(sum(due) OVER so_far AS DECIMAL(29, 2)) AS due_known,
+  CAST(sum(paid) OVER so_far AS DECIMAL(29, 2)) AS paid_known
 FROM (
   SELECT month_start, CAST(date_trunc('month', uploaded_at) AS DATE) AS arrival_month,
     CAST(date_diff('month', month_start, arrival_month) AS INT) AS lag_months, count(*) AS lines,

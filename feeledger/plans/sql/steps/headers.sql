@@ -4,7 +4,8 @@ SELECT ledger, upload_id, document, admno, rollno, trandate, sums.amount, sums.t
   l.acadyear, l.financialyear, l.branch_name, l.entrymode AS mode_name, m.moduleid, code.entrymodeno,
   coalesce(code.crdr, '') AS crdr,
   (SELECT max(id) FROM branches b WHERE b.branch_name = l.branch_name AND b.branch_name <> '') AS known_brid,
-  left(sha256(concat_ws('|', strlen(document), strlen(admno), ledger, upload_id, document, admno, rollno, trandate)), 32)
+  left(sha256(concat_ws('|', strlen(document), strlen(admno),
+    ledger, upload_id, document, admno, rollno, trandate)), 32)
     AS transid
 FROM (
   SELECT ledger, upload_id, document, admno, rollno, trandate, CAST(sum(amount) AS DECIMAL(29, 2)) AS amount,

@@ -11,7 +11,8 @@ WITH split AS (
 ), typed AS (
   SELECT *,
     list_transform([f[2], f[6]], lambda x:
-      CASE WHEN regexp_full_match(x, ' *\d{4}-\d\d?-\d\d? *') AND trim(x) >= '0001' THEN TRY_CAST(x AS DATE) END) AS dates,
+      CASE WHEN regexp_full_match(x, ' *\d{4}-\d\d?-\d\d? *') AND trim(x) >= '0001'
+        THEN TRY_CAST(x AS DATE) END) AS dates,
     list_transform(f[7:11], lambda x: TRY_CAST(CASE
       WHEN trim(x, ' ') = '' THEN '0'
       WHEN regexp_full_match(x, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') THEN x END AS DECIMAL(15, 2))) AS amounts

@@ -16,7 +16,8 @@ WITH amounts AS (
     USING (voucherno, admno, trandate, previous_upload_id)
 )
 SELECT voucherno, admno, trandate, upload_id, f_name, previous_upload_id,
-  CASE WHEN earlier.amount IS NULL THEN 'added' WHEN later.amount IS NULL THEN 'removed' ELSE 'changed' END AS change_kind,
+  CASE WHEN earlier.amount IS NULL THEN 'added' WHEN later.amount IS NULL THEN 'removed' ELSE 'changed' END
+    AS change_kind,
   earlier.amount AS old_amount, later.amount AS new_amount
 FROM earlier
 FULL JOIN later USING (voucherno, admno, trandate, upload_id, f_name, previous_upload_id)

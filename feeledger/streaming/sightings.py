@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feeledger.functions.modes import has_mode
 from feeledger.operators.blanks import fill_blanks
 from feeledger.schemas import LINE_CONTENT
-from feeledger.sources.settings import session_settings
+from feeledger.sources.settings import is_local, session_settings
 from feeledger.streaming.runs import start
 
 REVERSED_WITHIN_DAYS = 30
@@ -76,6 +76,10 @@ def reversed_receipts(lines: DataFrame, within_days: int = REVERSED_WITHIN_DAYS)
 def append_to_folder(stream: DataFrame, output: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Append a stream's rows to a Parquet folder, exactly once across restarts."""
     spark = stream.sparkSession
-    unset = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # State partitions are never coalesced, and one machine gains nothing from 200 stores.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     with session_settings(spark, unset):
         return start(stream.writeStream.format("parquet").option("path", output), checkpoint, every)

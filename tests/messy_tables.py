@@ -11,22 +11,23 @@ from feeledger.schemas import AMOUNT_COLUMNS
 from tests.support import line
 
 BLANKS = ["", None]
-MODES = [*rules.POSTED_MODES, *["DUE", "RCPT"] * 6, "REVRCPT", "Fundtransfer", "OPENING", "due", "a/b=%c " * 50, *BLANKS]
+ODD_MODES = ["OPENING", "due", "a/b=%c " * 50, *BLANKS]
+MODES = [*rules.POSTED_MODES, *["DUE", "RCPT"] * 6, "REVRCPT", "Fundtransfer", *ODD_MODES]
 HEADS = ["Tuition Fee"] * 4 + ["Mess Fee", "Mess Fine", "library fine", "Émile's \"Fee\"", "émile", "𝔉ee", "ﬁne", " "]
 BRANCHES = ["North"] * 4 + ["South", "Zero", "north", "Nörth ", *BLANKS]
 ACCOUNTS = [rules.POOLED_ACCOUNT] * 4 + ["A1", "A2", "a1", "A1|x", "𝔄", "\uffee", *BLANKS]
 RECEIPTS = ["R1", "R2", "R3", " ", "451000000000", "451000000001", *BLANKS]
 VOUCHERS = ["V1", "V2", "V10", *BLANKS]
 YEARS = ["2022-2023", "2023-2024", "2023-2024", "x" * 16, *BLANKS]
-DATES = ["1970-01-01", "2023-06-30", "2023-07-01", "2024-03-31", "2024-04-01", "2024-05-31", "2024-06-03", "2024-06-30", "2034-07-01"]
+DATES = "1970-01-01 2023-06-30 2023-07-01 2024-03-31 2024-04-01 2024-05-31 2024-06-03 2024-06-30 2034-07-01".split()
 AMOUNTS = [0, 0, 0, 0, 0, 0, None, None, 100, -100, "0.01", "9999999999.99"]
 UPLOADS = {7: "2024-05-16 23:59:59", 8: "2024-05-16", 20: "2024-06-02", 300: "2025-01-01"}
 
-DATE_TEXTS = [
-    "2024-7-1", "2024/07/01", " 1-7-2024 ", "1.7.2024 10:00", "7/1/2024", "7/7/24", "01-JUL-2024", "1-jul-69", "1-Jul-70",
-    "2/29/00", "12/31/99", "1500-03-01", "13/7/2024", "2023-02-29", "1-July-2024", "0000-00-00", "2024-07-01T10", "",
-]
-AMOUNT_TEXTS = ["0"] * 60 + ["", " ", "12", " +1.005 ", "-.005", "5.", "1.5e2", '"7"'] * 6 + ["1E+10", '"1,000"', "NaN", "1d"]
+USUAL_DATES = ["2024-7-1", "2024/07/01", " 1-7-2024 ", "1.7.2024 10:00", "7/1/2024", "7/7/24", "01-JUL-2024"]
+DISTANT_DATES = ["1-jul-69", "1-Jul-70", "2/29/00", "12/31/99", "1500-03-01"]
+BAD_DATES = ["13/7/2024", "2023-02-29", "1-July-2024", "0000-00-00", "2024-07-01T10", ""]
+BAD_AMOUNTS = ["1E+10", '"1,000"', "NaN", "1d"]
+AMOUNT_TEXTS = ["0"] * 60 + ["", " ", "12", " +1.005 ", "-.005", "5.", "1.5e2", '"7"'] * 6 + BAD_AMOUNTS
 RECEIPT_TEXTS = ["", "R1", "4.51E+11", " 4.515E+2 ", "4.51e+11", "RE+7", "1E+38", "-2.5E+0"]
 REMARK_TEXTS = [""] * 8 + ['"a, ""b"""', "back\\slash\\", "5\" nail", '"never closed', '"', "a\rb", " padded ", "#"]
 
@@ -96,8 +97,9 @@ def _staged_lines(rng: random.Random) -> list[dict]:
             )
         )
     resent = [copy | {"upload_id": upload} for upload in UPLOADS for copy in rng.sample(lines[:60], 40)]
+    music_bill = {"entrymode": "DUE", "acadyear": YEARS[0], "program": "Music", "due_amount": 10}
     music_class = [
-        line(entrymode="DUE", acadyear=YEARS[0], program="Music", admno=f"M{n}", f_name=head, trandate=date, due_amount=10)
+        line(admno=f"M{n}", f_name=head, trandate=date, **music_bill)
         for head, billed in (("Tuition Fee", 5), ("Piano", 4), ("Harp", 3))
         for n in range(billed)
         for date in DATES
@@ -111,12 +113,13 @@ def _staged_lines(rng: random.Random) -> list[dict]:
 
 
 def _ledger_record(rng: random.Random) -> list[str]:
+    categories = ["Regular", "New", ""]
     return [
         rng.choice([str(rng.randint(1, 9))] * 20 + [" 007 ", "", "-1", "1.0", "1" * 19, "٣"]),
-        rng.choice(DATE_TEXTS[:8] * 3 + DATE_TEXTS),
+        rng.choice(USUAL_DATES * 4 + DISTANT_DATES + BAD_DATES),
         *[rng.choice(["2024-2025", ""]) for _ in range(3)],
         rng.choice([*rules.POSTED_MODES, "rcpt", "FUNDTRANSFER", "RevDue", " DUE", "ſcholarship", "OPENING", ""]),
-        *[_quoted(rng.choice(values)) for values in (VOUCHERS, ["N1", ""], ACCOUNTS, ["Active"], ["Regular", "New", ""])],
+        *[_quoted(rng.choice(values)) for values in (VOUCHERS, ["N1", ""], ACCOUNTS, ["Active"], categories)],
         *[_quoted(rng.choice(BRANCHES)), "Law", '""', "2024"],
         rng.choice(RECEIPT_TEXTS),
         _quoted(rng.choice(HEADS + BLANKS)),
@@ -126,7 +129,8 @@ def _ledger_record(rng: random.Random) -> list[str]:
 
 
 def _simple_record(rng: random.Random) -> list[str]:
-    dates = ["2024-07-01", "2024-7-2", " 2024-07-03 ", "", " "] * 5 + ["2024-07-01 10:00", "7/1/2024", "2024-02-30", "2024"]
+    good_dates = ["2024-07-01", "2024-7-2", " 2024-07-03 ", "", " "]
+    dates = good_dates * 5 + ["2024-07-01 10:00", "7/1/2024", "2024-02-30", "2024"]
     return [
         rng.choice(["DUE", '"DUE"', "SCHOLARSHIP", "CONCESSION", "REVDUE", "due", "RCPT", "\ufeffDUE", ""]),
         rng.choice(dates),
@@ -177,13 +181,13 @@ def _posted_ledgers(rng: random.Random) -> dict:
             "headid": rng.choice([3, 9, 10, 11, 12, 999]),
             "crcd": rng.choice(["D", "C", "d", *BLANKS]),
             "brid": rng.choice([0, 2, 5]),
-            **dict.fromkeys(("financialtranid", "receiptid"), rng.choice([4, rng.randint(1, 200), rng.randint(1, 200)])),
+            **dict.fromkeys(("financialtranid", "receiptid"), rng.choice([4, *rng.sample(range(1, 201), 2)])),
             **dict.fromkeys(("head_name", "headname"), rng.choice(HEADS + BLANKS)),
         }
 
     def headers() -> list[dict]:
         distinct = [header() for _ in range(100)]
-        return [rng.choice(distinct) | {"id": number, "transid": f"t{number}"} for number in rng.sample(range(180), 150)]
+        return [rng.choice(distinct) | {"id": n, "transid": f"t{n}"} for n in rng.sample(range(180), 150)]
 
     return {
         "financialtran": headers(),

@@ -29,9 +29,10 @@ def edit_distance(one: str, other: str) -> int:
 
 def test_linked_accounts(spark, either_size):
     rng = random.Random(1)
-    uses = [(f"A{rng.randrange(90)}", rng.choice([f"N{rng.randrange(70)}"] * 6 + ["HUB", "", None])) for _ in range(140)]
+    rolls = [f"N{n}" for n in range(70)] + ["HUB", "", None] * 12
+    uses = [(f"A{rng.randrange(90)}", rng.choice(rolls)) for _ in range(140)]
     uses += [("", "N1"), (None, "N2"), ("", "N3")]
-    lines = [line(admno=admno, rollno=rollno, due_amount=3, paid_amount=1, refund_amount=None) for admno, rollno in uses]
+    lines = [line(admno=admno, rollno=roll, due_amount=3, paid_amount=1, refund_amount=None) for admno, roll in uses]
     counts = Counter(admno for admno, _ in uses if admno)
     links = [(a, b) for (a, roll), (b, other) in combinations(uses, 2) if a and b and roll and roll == other]
     expected = [
@@ -42,13 +43,14 @@ def test_linked_accounts(spark, either_size):
 
 
 def transfers(legs) -> list[dict]:
-    return [line(entrymode="Fundtransfer", voucherno=v, admno=admno, fund_transfer_amount=moved) for v, admno, moved in legs]
+    return [line(entrymode="Fundtransfer", voucherno=v, admno=a, fund_transfer_amount=moved) for v, a, moved in legs]
 
 
 def test_transfer_reach(spark, either_size):
     rng = random.Random(2)
     accounts = ["SUSPENSE", "", None, *[f"A{n}" for n in range(40)]]
-    legs = [(rng.choice([f"V{n // 4}"] * 9 + [""]), rng.choice(accounts), rng.choice([-5, -5, 5, 5, None])) for n in range(300)]
+    amounts = [-5, -5, 5, 5, None]
+    legs = [(rng.choice([f"V{n // 4}"] * 9 + [""]), rng.choice(accounts), rng.choice(amounts)) for n in range(300)]
     legs += [(voucher, "SUSPENSE", -50) for voucher in ("V1", "V2", "V3")]
     sums: dict = defaultdict(int)
     for voucher, admno, moved in legs:
@@ -102,8 +104,9 @@ def test_head_bundles(spark, bills):
     rng = random.Random(bills)
     heads, weights = ["Tuition", "exam", "Émile", "Mess", "Lab", "Bus", "Rare"], [20, 12, 8, 4, 2, 1, 0.1]
     baskets = [rng.choices(heads, weights, k=rng.randint(1, 6)) for _ in range(bills)]
-    lines = [line(entrymode="DUE", voucherno=f"V{n}" if n else None, f_name=h) for n, b in enumerate(baskets) for h in b]
+    billed = [(f"V{n}" if n else None, head) for n, basket in enumerate(baskets) for head in basket]
+    lines = [line(entrymode="DUE", voucherno=voucher, f_name=head) for voucher, head in billed]
     lines += [line(entrymode="DUE", voucherno="blank", f_name=""), line(entrymode="RCPT", f_name="Lab")]
     counts = Counter(s for basket in baskets for size in range(2, 7) for s in combinations(sorted(set(basket)), size))
-    expected = [(bundle, count, count / bills) for bundle, count in counts.items() if count >= 2 and 100 * count >= bills]
+    expected = [(bundle, n, n / bills) for bundle, n in counts.items() if n >= 2 and 100 * n >= bills]
     assert_same_rows(head_bundles(staged(spark, lines)).collect(), expected)

@@ -72,7 +72,8 @@ def test_amounts_round_half_away_from_zero(spark):
         "0E+99": "0",
         "7E-2000000000": "0",
     }
-    invalid = ["9999999999.995", "1E+10", "1E+2147483647", "1,000", "(5)", "NaN", "1d", "-", ".", "1e", "\t1", "1\r", "٣"]
+    too_large = ["9999999999.995", "1E+10", "1E+2147483647"]
+    invalid = [*too_large, "1,000", "(5)", "NaN", "1d", "-", ".", "1e", "\t1", "1\r", "٣"]
     expected = {text: Decimal(value) for text, value in valid.items()} | dict.fromkeys(invalid)
     check(spark, lambda text: fields.parse_amount(text, "decimal(12,2)"), expected)
 
@@ -89,9 +90,14 @@ def test_only_upper_case_exponent_receipts_are_written_out(spark):
 
 
 def test_dates_in_every_form(spark):
-    third_of_february = ["2024-2-3", "2024/02/03", "3-2-2024", "03.2.2024", "2/3/2024", "2/3/24", "3-FEB-2024", "03-feb-24"]
-    others = {" 2024-02-03 9:30 AM": "2024-02-03", "1-Jan-69": "2069-01-01", "1/1/70": "1970-01-01", "2/29/96": "1996-02-29"}
-    invalid = ["", "25/4/2024", "2023-02-29", "3-2-24", "3-February-2024", "2024-02-03T09", "0000-01-01", "45325", "2024-2"]
+    third_of_february = "2024-2-3 2024/02/03 3-2-2024 03.2.2024 2/3/2024 2/3/24 3-FEB-2024 03-feb-24".split()
+    others = {
+        " 2024-02-03 9:30 AM": "2024-02-03",
+        "1-Jan-69": "2069-01-01",
+        "1/1/70": "1970-01-01",
+        "2/29/96": "1996-02-29",
+    }
+    invalid = ["", *"25/4/2024 2023-02-29 3-2-24 3-February-2024 2024-02-03T09 0000-01-01 45325 2024-2".split()]
     expected = dict.fromkeys(third_of_february, day("2024-02-03")) | {text: day(date) for text, date in others.items()}
     check(spark, lambda text: dates.parse_date(dates.without_time(text)), expected | dict.fromkeys(invalid))
 
@@ -104,7 +110,8 @@ def test_modes_take_their_spelling_from_ascii_casing_only(spark):
 @pytest.mark.parametrize(
     ("function", "expected"),
     [
-        (modes.module_of, {"Mess Fine": "academicmisc", "Messaging": "hostel", "library fine": "academic", "": "academic"}),
+        (modes.module_of, {"Mess Fine": "academicmisc", "Messaging": "hostel"}),
+        (modes.module_of, {"library fine": "academic", "": "academic"}),
         (modes.inactive_flag, {"RCPT": 0, "REVJV": 1, "Fundtransfer": None}),
         (modes.listed_mode, {"REVCONCESSION": "SCHOLARSHIPREV/REVCONCESSION", "REVDUE": "REVDUE"}),
     ],

@@ -29,8 +29,10 @@ def test_full_import(spark, seeded, inbox, mark, line_end):
     snapshot = seeded.snapshot()
     tables = snapshot.read_all(LEDGER_TABLES)
 
-    assert tuples(snapshot.read("ledger_quarantine"), "line_no", "reason") == [(23, "date"), (24, "amount"), (25, "fields")]
-    assert tuples(upload_summary(snapshot)) == [(1, 16, 3, 1385, 728.5, 55, 207, 15, 5, 800.5, 6, 785.5, 7, 1672, 7, 1592)]
+    quarantined = tuples(snapshot.read("ledger_quarantine"), "line_no", "reason")
+    assert quarantined == [(23, "date"), (24, "amount"), (25, "fields")]
+    control, posted = (16, 3, 1385, 728.5, 55, 207, 15), (5, 800.5, 6, 785.5, 7, 1672, 7, 1592)
+    assert tuples(upload_summary(snapshot)) == [(1, *control, *posted)]
     assert (snapshot.read("feecategory").count(), snapshot.read("feetypes").count()) == (2 + 6, 2 + 23)
     assert tuples(snapshot.read("feetypes").select("seq_id", "f_name", "fee_headtype").distinct()) == [
         (5, "Tuition Fee", 1),
@@ -42,7 +44,8 @@ def test_full_import(spark, seeded, inbox, mark, line_end):
         (14, "Mess Fine", 2),
     ]
     collections = with_detail_totals(tables, COLLECTION_LEDGER)
-    assert tuples(collections, "displayreceiptno", "amount", "brid", "moduleid", "entrymode", "inactive", "details") == [
+    columns = ("displayreceiptno", "amount", "brid", "moduleid", "entrymode", "inactive", "details")
+    assert tuples(collections, *columns) == [
         ("", 100, 4, 2, 4, 0, 2),
         ("302000000000", Decimal("625.50"), 3, 1, 2, 0, 2),
         ("R3", -40, 3, 1, 8, None, 1),
@@ -85,7 +88,8 @@ def test_simple_import(warehouse, inbox):
 def test_a_remark_over_several_lines_can_be_kept_whole(seeded, inbox):
     (inbox / "1.csv").write_text(LEDGER_FILE.replace("month first", '"month\n\nfirst, ""always"""'))
     import_exports(str(inbox), seeded, MULTILINE_LEDGER_EXPORT)
-    assert tuples(seeded.read("ledger_records").where("sr_no = 3"), "line_no", "remarks") == [(9, 'month\n\nfirst, "always"')]
+    record = seeded.read("ledger_records").where("sr_no = 3")
+    assert tuples(record, "line_no", "remarks") == [(9, 'month\n\nfirst, "always"')]
     assert tuples(seeded.read("ledger_uploads"), "total_records", "rejected") == [(16, 3)]
 
 

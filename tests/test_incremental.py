@@ -34,7 +34,8 @@ def merge_in_a_muddle(merge, warehouse, lines, table_name: str) -> None:
 
 def test_current_lines(spark, warehouse, messy_dir):
     merge_in_a_muddle(merge_vouchers, warehouse, read_staging(spark, messy_dir), CURRENT_LINES)
-    current = warehouse.read(CURRENT_LINES).select("upload_id", "sr_no", *VOUCHER_KEY, "entrymode", "f_name", gross_amount())
+    columns = ("upload_id", "sr_no", *VOUCHER_KEY, "entrymode", "f_name", gross_amount())
+    current = warehouse.read(CURRENT_LINES).select(*columns)
     assert_same_rows(current.collect(), run_sql(statement("upsert_corrected_vouchers"), messy_dir)[1])
 
 
@@ -81,7 +82,8 @@ def test_a_purge_loses_no_row_and_a_second_finds_nothing(warehouse, messy_dir):
     log = purge_double_postings(warehouse)
     assert purge_double_postings(warehouse).isEmpty()
     for name in LEDGER_TABLES:
-        assert tuples(warehouse.read(name).unionByName(warehouse.read(archive_table(name)))) == tuples(before.read(name))
+        kept, archived = warehouse.read(name), warehouse.read(archive_table(name))
+        assert tuples(kept.unionByName(archived)) == tuples(before.read(name))
     for ledger in LEDGERS:
         removed = [row.id for row in log.where(F.col("ledger") == ledger.name).collect()]
         assert removed and warehouse.read(ledger.detail_table).where(F.col(ledger.parent_id).isin(removed)).isEmpty()
@@ -122,7 +124,9 @@ def test_a_reversal_may_arrive_long_before_its_receipt(spark, tmp_path, deliver)
         return line(entrymode=mode, receiptid="R1", admno=None, trandate=date, paid_amount=None)
 
     output, checkpoint = str(tmp_path / "alerts"), str(tmp_path / "progress")
-    reversals = [entry("REVRCPT", date) for date in ("2023-12-31", "2024-01-01", "2024-01-31", "2024-02-01", "2034-01-01")]
+    dates = ("2023-12-31", "2024-01-01", "2024-01-31", "2024-02-01", "2034-01-01")
+    reversals = [entry("REVRCPT", date) for date in dates]
     for delivery in (reversals, [entry("RCPT", "2024-01-01")] * 2, [entry("RCPT", "2024-01-01"), *reversals]):
-        sightings.append_to_folder(sightings.reversed_receipts(deliver(*delivery)), output, checkpoint).awaitTermination()
+        alerts = sightings.reversed_receipts(deliver(*delivery))
+        sightings.append_to_folder(alerts, output, checkpoint).awaitTermination()
     assert tuples(spark.read.parquet(output), "reversed_date") == [(day("2024-01-01"),), (day("2024-01-31"),)]

@@ -15,6 +15,7 @@ from feeledger.models.segments import SHARES, segment_payers
 from feeledger.plans import models
 from feeledger.plans.catalog import JOBS
 from feeledger.plans.sql import stated_jobs
+from feeledger.schemas import VOUCHER_KEY
 from feeledger.sources.tables import read_staging, read_table
 from tests.support import assert_same_rows, day, line, run_sql, staged, tuples
 
@@ -55,7 +56,8 @@ def test_a_bills_score_ignores_everything_from_its_date_on(spark, sample):
         return dict(score_bills(known, day("2023-06-01"), bill_date, bill_date).select("admno", "score").collect())
 
     with_hindsight = scores(lines)
-    assert with_hindsight and with_hindsight == pytest.approx(scores(lines.where((F.col("trandate") < bill_date) | own_dues)))
+    on_the_day = scores(lines.where((F.col("trandate") < bill_date) | own_dues))
+    assert with_hindsight and with_hindsight == pytest.approx(on_the_day)
 
 
 def test_the_forecast_beats_the_mean_without_seeing_the_future(spark, sample):
@@ -79,7 +81,8 @@ def test_most_later_heads_are_guessed_right_without_looking(spark, sample):
 
     hidden = lines.where("trandate >= '2024-01-01'").withColumn("f_name", F.lit(""))
     blind = propose_heads(hidden, learn_heads(lines.where("trandate < '2024-01-01'")))
-    assert tuples(blind, "upload_id", "sr_no", "proposed_head") == tuples(proposals, "upload_id", "sr_no", "proposed_head")
+    columns = ("upload_id", "sr_no", "proposed_head")
+    assert tuples(blind, *columns) == tuples(proposals, *columns)
 
 
 def test_with_nothing_to_learn_from_no_head_is_proposed(spark):
@@ -99,11 +102,12 @@ def test_segments_are_tight_and_settled(spark, sample):
 def test_profiles_are_clipped_and_equal_ones_share_a_segment(spark):
     lines = [line(admno=admno, due_amount=10, paid_amount=30, concession_amount=-1) for admno in ("A", "B", "")]
     lines += [line(admno="C", due_amount=8, f_name="Late Fine"), line(admno="C", scholarship_amount=2), line(admno="D")]
-    assert tuples(segment_payers(staged(spark, lines))) == [("A", 1, 0, 0, 1), ("B", 1, 0, 0, 1), ("C", 0, 0.25, 0.5, 0)]
+    segments = tuples(segment_payers(staged(spark, lines)))
+    assert segments == [("A", 1, 0, 0, 1), ("B", 1, 0, 0, 1), ("C", 0, 0.25, 0.5, 0)]
 
 
 def test_planted_vouchers_rank_first_for_the_right_reason(spark):
-    def concession(voucher: str, amount: int, branch: str = "North", head: str = "Tuition", billed: int = 0) -> list[dict]:
+    def concession(voucher: str, amount: int, branch="North", head="Tuition", billed=0) -> list[dict]:
         student = {"admno": voucher, "branch_name": branch, "f_name": head}
         return [
             line(entrymode="CONCESSION", voucherno=voucher, concession_amount=amount, **student),
@@ -116,7 +120,7 @@ def test_planted_vouchers_rank_first_for_the_right_reason(spark):
         lines += concession(f"N{n}", 970 + n) + concession(f"S{n}", 45 + n % 10, branch="South", head="Library")
     ranked = tuples(score_vouchers(staged(spark, lines)), "review_rank", "voucherno", "main_signal", "score")
     assert [rank for rank, *_ in ranked] == list(range(1, 125))
-    assert {(voucher, signal) for _, voucher, signal, _ in ranked[:3]} == {(s, s) for s in ("branch", "head", "student")}
+    assert {row[1:3] for row in ranked[:3]} == {(signal, signal) for signal in ("branch", "head", "student")}
     assert ranked[2][3] > 5 * ranked[3][3]
 
 
@@ -125,7 +129,7 @@ def test_receipts_rounded_on_purpose_are_recovered(spark, sample):
     held_out = receipt.rlike("^[0-9]{12}$") & ~looks_rounded(receipt) & (F.pmod(F.xxhash64("voucherno"), 20) == 0)
     rounded = F.round(receipt.try_cast("bigint"), -6).cast("string")
     lines = read_staging(spark, sample).fillna("")
-    truth = lines.where(held_out).select("voucherno", "admno", "trandate", rounded.alias("receiptid"), receipt.alias("true"))
+    truth = lines.where(held_out).select(*VOUCHER_KEY, rounded.alias("receiptid"), receipt.alias("true"))
     proposals = recover_rounded_receipts(lines.withColumn("receiptid", F.when(held_out, rounded).otherwise(receipt)))
     rows = truth.distinct().join(proposals, truth.columns[:4], "left").collect()
     assert len(rows) > 100
@@ -157,7 +161,8 @@ def test_each_kind_of_evidence_for_a_receipt(spark, as_if_large):
 
 def test_dates_wiped_on_purpose_are_recovered(spark, sample):
     key = ["upload_id", "voucherno", "admno"]
-    lines = read_staging(spark, sample).where("voucherno <> '' AND trandate BETWEEN '2000-01-01' AND uploaded_at").fillna("")
+    soundly_dated = "voucherno <> '' AND trandate BETWEEN '2000-01-01' AND uploaded_at"
+    lines = read_staging(spark, sample).where(soundly_dated).fillna("")
     held_out = F.pmod(F.xxhash64("voucherno"), 30) == 0
     proposals = recover_dates(lines.withColumn("trandate", F.when(held_out, EPOCH).otherwise(F.col("trandate"))))
     rows = lines.where(held_out).select(*key, F.col("trandate").alias("true")).distinct().join(proposals, key).collect()

@@ -19,7 +19,8 @@ def skewed(spark, rows: int = 6000):
     """Rows of which half share the key 0 and a few have none."""
     number = F.col("id")
     key = F.when(number % 2 == 0, 0).when(number % 101 != 0, number % 500)
-    return spark.range(rows, numPartitions=10).select(number, key.alias("key"), F.nullif(number * 7 % 13, F.lit(3)).alias("value"))
+    value = F.nullif(number * 7 % 13, F.lit(3))
+    return spark.range(rows, numPartitions=10).select(number, key.alias("key"), value.alias("value"))
 
 
 @pytest.mark.parametrize("series", [["key"], []])
@@ -28,7 +29,8 @@ def test_running_aggregates_equal_a_window(spark, as_if_large, series):
     ordered = Window.partitionBy(*series).orderBy("id")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     after = ordered.rowsBetween(1, Window.unboundedFollowing)
-    expected = rows.select("*", F.zeroifnull(F.sum(value).over(before)), F.max(value).over(before), F.min("id").over(after))
+    total = F.zeroifnull(F.sum(value).over(before))
+    expected = rows.select("*", total, F.max(value).over(before), F.min("id").over(after))
     actual = with_running(rows, series, ["id"], a=sum_before(value), b=max_before(value), c=min_after(F.col("id")))
     assert tuples(actual) == tuples(expected)
 

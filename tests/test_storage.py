@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from feeledger.operators.blanks import fill_blanks
 from feeledger.sources import database, layout
@@ -24,7 +25,7 @@ def test_layout_by_mode(spark, messy_dir, tmp_path):
     for mode in ("DUE", "due", ""):
         found = layout.read_by_mode(spark, str(folder), mode)
         assert "(mode_folder" in plan_of(found).partition("PartitionFilters")[2].partition("\n")[0]
-        assert tuples(found) == [row for row in tuples(fill_blanks(lines)) if row[lines.columns.index("entrymode")] == mode]
+        assert tuples(found) == tuples(fill_blanks(lines).where(F.col("entrymode") == mode))
 
 
 def test_database_round_trip_of_staged_lines(spark, embedded, messy_dir):
