@@ -7,7 +7,7 @@ from feeledger.functions.dates import quarter_label
 from feeledger.operators.blanks import fill_blanks
 from feeledger.operators.joins import lookup_join
 from feeledger.operators.stack import stack
-from feeledger.operators.upsert import claim_new_uploads, parts_of
+from feeledger.operators.upsert import log_uploads, parts_of, unlogged_uploads
 from feeledger.schemas import VOUCHER_KEY
 from feeledger.sources.scratch import materialize
 from feeledger.sources.warehouse import Draft, Warehouse
@@ -24,9 +24,9 @@ def merge_vouchers(warehouse: Warehouse, lines: DataFrame) -> None:
     quarters that the uploads touch are read, and only quarters that lose a line are rewritten.
     """
     with warehouse.change() as draft:
-        new_lines = claim_new_uploads(draft, lines, MERGED_UPLOADS)
+        new_lines = unlogged_uploads(draft, lines, MERGED_UPLOADS)
         if new_lines is not None:
-            _merge(draft, new_lines)
+            draft.concurrently(lambda: _merge(draft, new_lines), lambda: log_uploads(draft, new_lines, MERGED_UPLOADS))
 
 
 def _merge(draft: Draft, lines: DataFrame) -> None:

@@ -43,14 +43,14 @@ def upsert(
     draft.append(table, changes, part)
 
 
-def claim_new_uploads(draft: Draft, lines: DataFrame, log: str) -> DataFrame | None:
-    """The lines of uploads that the `log` table does not list yet, or None if it lists them all.
+def unlogged_uploads(draft: Draft, lines: DataFrame, log: str) -> DataFrame | None:
+    """The lines of uploads that the `log` table does not list yet, or None if it lists them all."""
+    if not draft.has(log):
+        return lines
+    lines = lookup_join(lines, draft.read(log), ["upload_id"], "left_anti")
+    return None if lines.isEmpty() else lines
 
-    Those uploads are added to the log, so once the draft is published they are not taken again.
-    """
-    if draft.has(log):
-        lines = lookup_join(lines, draft.read(log), ["upload_id"], "left_anti")
-        if lines.isEmpty():
-            return None
+
+def log_uploads(draft: Draft, lines: DataFrame, log: str) -> None:
+    """List the lines' uploads in the `log` table, so that once published they are not taken again."""
     draft.append(log, lines.select("upload_id").distinct())
-    return lines

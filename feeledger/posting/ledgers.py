@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.functions.modes import inactive_flag
-from feeledger.operators.upsert import claim_new_uploads
+from feeledger.operators.upsert import log_uploads, unlogged_uploads
 from feeledger.posting import lookups
 from feeledger.posting.headers import HEADER_KEY, head_totals, header_totals, ledger_lines, transaction_token
 from feeledger.posting.masters import sync_fee_types
@@ -74,35 +74,28 @@ def in_layout(rows: DataFrame, ledger: Ledger, *columns: Column | str) -> DataFr
 
 
 def post_lines(draft: Draft, lines: DataFrame) -> None:
-    """Top up the fee heads, then append the lines' headers and details to the four ledger tables."""
-    _, *headers = draft.concurrently(
-        partial(sync_fee_types, draft, lines), *[partial(_new_headers, draft, lines, ledger) for ledger in LEDGERS]
-    )
+    """Top up the fee heads, then append the lines' headers and details to the four ledger tables.
 
-    def append_headers(ledger: Ledger, new: DataFrame) -> None:
-        draft.append(ledger.header_table, in_layout(new, ledger, "id", *ledger.key, *ledger.header_columns))
-
-    def append_details(ledger: Ledger, new: DataFrame) -> None:
-        parents = new.select(F.col("id").alias(ledger.parent_id), *_inherited(ledger))
-        details = build_details(lines, ledger, parents, draft.read("fee_modules"), draft.read("feetypes"))
-        stored = in_layout(details, ledger, ledger.parent_id, "upload_id", *ledger.detail_columns)
-        draft.append(ledger.detail_table, stored.drop("transid"))
-
-    draft.concurrently(
-        *[
-            partial(append, ledger, new)
-            for ledger, new in zip(LEDGERS, headers, strict=True)
-            for append in (append_headers, append_details)
-        ]
+    Uploads that were posted before are left out, whether they came as files or as staged lines.
+    """
+    lines = unlogged_uploads(draft, lines, POSTED_UPLOADS)
+    if lines is None:
+        return
+    *headers, _, _ = draft.concurrently(
+        *[partial(_new_headers, draft, lines, ledger) for ledger in LEDGERS],
+        partial(sync_fee_types, draft, lines),
+        partial(log_uploads, draft, lines, POSTED_UPLOADS),
     )
+    writes = []
+    for ledger, new in zip(LEDGERS, headers, strict=True):
+        writes += [partial(_append_headers, draft, ledger, new), partial(_append_details, draft, ledger, new, lines)]
+    draft.concurrently(*writes)
 
 
 def append_postings(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Post and publish those of the staged uploads that have not been posted this way before."""
+    """Post staged lines of whole uploads, and publish all tables together."""
     with warehouse.change() as draft:
-        new_lines = claim_new_uploads(draft, lines, POSTED_UPLOADS)
-        if new_lines is not None:
-            post_lines(draft, new_lines)
+        post_lines(draft, lines)
 
 
 def highest_header_id(tables: Snapshot, ledger: Ledger) -> int:
@@ -121,3 +114,14 @@ def _new_headers(draft: Draft, lines: DataFrame, ledger: Ledger) -> DataFrame:
     partition, place = F.shiftright("row", _PLACE_BITS), F.col("row").bitwiseAND((1 << _PLACE_BITS) - 1)
     stride = (headers.agg(F.max(place)).first()[0] or 0) + 1
     return headers.withColumn("id", partition * stride + place + (highest_header_id(draft, ledger) + 1))
+
+
+def _append_headers(draft: Draft, ledger: Ledger, headers: DataFrame) -> None:
+    draft.append(ledger.header_table, in_layout(headers, ledger, "id", *ledger.key, *ledger.header_columns))
+
+
+def _append_details(draft: Draft, ledger: Ledger, headers: DataFrame, lines: DataFrame) -> None:
+    parents = headers.select(F.col("id").alias(ledger.parent_id), *_inherited(ledger))
+    details = build_details(lines, ledger, parents, draft.read("fee_modules"), draft.read("feetypes"))
+    stored = in_layout(details, ledger, ledger.parent_id, "upload_id", *ledger.detail_columns)
+    draft.append(ledger.detail_table, stored.drop("transid"))

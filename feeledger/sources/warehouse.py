@@ -19,7 +19,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from feeledger.sources.filesystem import Location
 from feeledger.sources.scratch import scratch_scope
@@ -147,6 +147,13 @@ class Draft(Snapshot):
         self._tables[table] = {"schema": schema.jsonValue(), "adopted": adopted, "folders": {}}
         self.changed = True
 
+    def add_column(self, table: str, name: str, kind: DataType) -> None:
+        """Give a table a column if it lacks it. The rows that it already holds have null there."""
+        schema = self.schema(table)
+        if name not in schema.names:
+            self._entry(table)["schema"] = schema.add(name, kind).jsonValue()
+            self.changed = True
+
     def append(self, table: str, rows: DataFrame, part: Column | None = None) -> DataFrame:
         """Add rows to a table and return them as stored.
 

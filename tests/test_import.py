@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from feeledger import MULTILINE_LEDGER_EXPORT, SIMPLE_EXPORT, import_exports, upload_summary, watch_exports
 from feeledger.plans import audits
+from feeledger.posting.ledgers import append_postings
 from feeledger.reports.books import with_detail_totals
 from feeledger.schemas import COLLECTION_LEDGER, FINANCIAL_LEDGER, LEDGER_TABLES, LEDGERS
+from feeledger.sources.tables import adopt_tables, read_staging
 from tests.sample_exports import LEDGER_FILE, SIMPLE_FILE
 from tests.support import Crash, crashing, day, tuples
 
@@ -119,6 +121,15 @@ def test_a_crash_shows_nothing_and_a_rerun_posts_each_upload_once(seeded, inbox)
         assert details.join(parents, parents.columns, "left_anti").isEmpty()
 
 
+def test_an_import_adds_to_ledgers_taken_over_and_is_not_posted_again_from_staging(spark, seeded, messy_dir, inbox):
+    old_headers = adopt_tables(seeded, messy_dir, LEDGER_TABLES).read("financialtran").count()
+    (inbox / "1.csv").write_text(LEDGER_FILE)
+    import_exports(str(inbox), seeded)
+    append_postings(seeded, read_staging(spark, seeded.root.path))
+    assert tuples(upload_summary(seeded.snapshot()), "financial_headers", "financial_details") == [(7, 7)]
+    assert tuples(seeded.read("financialtran").groupBy("upload_id").count()) == [(None, old_headers), (1, 7)]
+
+
 def test_a_full_import_needs_its_lookups(warehouse, inbox):
     with pytest.raises(LookupError, match="branches"):
         import_exports(str(inbox), warehouse)
