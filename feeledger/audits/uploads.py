@@ -105,19 +105,17 @@ def restatements(lines: DataFrame) -> DataFrame:
 def voucher_changes(lines: DataFrame) -> DataFrame:
     """The fee heads that each upload added to, removed from or changed in a voucher sent before.
 
-    Only vouchers sent more than once are broken down by head. A head's amount is then the new side
-    of its own version and the old side of the next.
+    Only vouchers sent more than once are broken down by head. Each of their lines then counts on
+    the new side of its own version and on the old side of the next.
     """
-    upload, amount = F.col("upload_id"), F.col("amount")
-    numbered = fill_blanks(lines.where(F.col("voucherno") != ""))
-    resent = numbered.groupBy(*VOUCHER_KEY).agg((F.min(upload) < F.max(upload)).alias("resent")).where("resent")
-    others = Window.partitionBy(*VOUCHER_KEY).rangeBetween(Window.unboundedPreceding, -1)
-    versions = (
-        lookup_join(numbered, materialize(resent, "resent-vouchers"), VOUCHER_KEY, "left_semi")
-        .groupBy(*VOUCHER_KEY, upload, "f_name")
-        .agg(total(gross_amount()).alias("amount"))
-        .withColumn("previous", F.max(upload).over(others.orderBy(upload)))
-        .withColumn("next", F.min(upload).over(others.orderBy(upload.desc())))
+    version = (*VOUCHER_KEY, "upload_id")
+    numbered = fill_blanks(lines.where(F.col("voucherno") != "")).withColumn("amount", gross_amount())
+    by_upload = Window.partitionBy(*VOUCHER_KEY).orderBy("upload_id")
+    resent = (
+        numbered.select(*version)
+        .distinct()
+        .withColumns({"previous": F.lag("upload_id").over(by_upload), "next": F.lead("upload_id").over(by_upload)})
+        .dropna(how="all", subset=["previous", "next"])
     )
 
     def side(is_new: bool, earlier: str, later: str) -> Column:
@@ -125,17 +123,18 @@ def voucher_changes(lines: DataFrame) -> DataFrame:
             F.lit(is_new).alias("is_new"), F.col(earlier).alias("previous_upload_id"), F.col(later).alias("upload_id")
         )
 
-    old, new = F.col("old_amount"), F.col("new_amount")
-    kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    key = (*VOUCHER_KEY, "upload_id", "f_name", "previous_upload_id")
     sides = F.array(side(True, "previous", "upload_id"), side(False, "upload_id", "next"))
+    is_new, amount, old, new = map(F.col, ("is_new", "amount", "old_amount", "new_amount"))
+    kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    key = (*version, "f_name", "previous_upload_id")
     return (
-        versions.select(*VOUCHER_KEY, "f_name", amount, F.inline(sides))
+        lookup_join(numbered, materialize(resent, "resent-vouchers"), version, "inner")
+        .select(*VOUCHER_KEY, "f_name", amount, F.inline(sides))
         .dropna(subset=["upload_id", "previous_upload_id"])
         .groupBy(*key)
         .agg(
-            F.max(F.when(~F.col("is_new"), amount)).alias("old_amount"),
-            F.max(F.when(F.col("is_new"), amount)).alias("new_amount"),
+            money(F.sum(F.when(~is_new, amount))).alias("old_amount"),
+            money(F.sum(F.when(is_new, amount))).alias("new_amount"),
         )
         .where(~old.eqNullSafe(new))
         .select(*key, kind.alias("change_kind"), old, new)

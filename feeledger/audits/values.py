@@ -84,10 +84,12 @@ def head_spellings(lines: DataFrame) -> DataFrame:
         lines.where(F.col("f_name") != "")
         .groupBy("f_name")
         .agg(F.count("*").alias("lines"))
-        .withColumn("plain", F.regexp_replace(F.lower("f_name"), r"\p{IsWhite_Space}", "")),
+        .withColumn("plain", F.regexp_replace(F.lower("f_name"), r"\p{IsWhite_Space}", ""))
+        .withColumn("form", F.md5("plain")),
         "head-names",
     )
-    grouped = with_component(names, "plain", _one_edit_links(names.select("plain").distinct()))
+    forms = names.groupBy("form").agg(F.min("plain").alias("plain"))
+    grouped = with_component(names, "form", _one_edit_links(forms))
     groups = grouped.groupBy("component").agg(
         F.min(F.struct(-F.col("lines"), "f_name"))["f_name"].alias("main_name"), F.count("*").alias("spellings")
     )
@@ -95,18 +97,23 @@ def head_spellings(lines: DataFrame) -> DataFrame:
 
 
 def _one_edit_links(forms: DataFrame) -> DataFrame:
-    """Enough links to connect all `plain` forms that are one edit apart, without comparing pairs.
+    """Enough links to connect each `form` to those one edit from it, without comparing pairs.
 
-    Each form is written once per character with that character left out. If the remainder is a
-    form itself, the two differ by an insertion. Forms with the same remainder at the same place
-    differ by a substitution; there is at most one per letter, and each is linked to the lowest.
+    Two texts are that close if they have the same text before and after one place, which holds a
+    character or nothing. At most one text per letter fits such a frame, and each is linked to the
+    lowest. Both sides are hashed by a running XOR, so a name's cost is linear in its length.
     """
-    plain, place = F.col("plain"), F.col("place")
-    shortened = (
-        forms.where(plain != "")
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(plain))))
-        .withColumn("remainder", F.overlay(plain, F.lit(""), place, 1))
+    place, letter = F.col("place"), F.col("letter")
+    ended = F.split(F.concat("plain", F.lit(" ")), "")
+    letters = forms.select("form", F.length("plain").alias("size"), ended.alias("letters")).select(
+        "form", "size", F.posexplode("letters").alias("place", "letter")
     )
-    insertions = shortened.join(forms.toDF("remainder"), "remainder", "left_semi").select(plain, "remainder")
-    substitutions = shortened.select(plain, F.min(plain).over(Window.partitionBy("remainder", place)))
-    return insertions.union(substitutions).toDF("a", "b")
+    from_start, from_end = F.xxhash64(place, letter), F.xxhash64(F.col("size") - place, letter)
+    name = Window.partitionBy("form")
+    before = F.bit_xor(from_start).over(name.orderBy(place)).bitwiseXOR(from_start)
+    rest = F.bit_xor(from_end).over(name.orderBy(place.desc()))
+    frames = letters.withColumns({"before": before, "rest": rest}).withColumn(
+        "after", F.explode(F.array("rest", F.col("rest").bitwiseXOR(from_end)))
+    )
+    lowest = F.min("form").over(Window.partitionBy(place, "before", "after"))
+    return frames.select(F.col("form").alias("a"), lowest.alias("b"))

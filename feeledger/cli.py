@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feeledger.ingest.formats import LEDGER_EXPORT, MULTILINE_LEDGER_EXPORT, SIMPLE_EXPORT
 from feeledger.ingest.importer import UPLOADS_PER_COMMIT, import_uploads, upload_summary
+from feeledger.maintenance.retract import retract_uploads
 from feeledger.plans.catalog import JOBS
 from feeledger.schemas import LEDGER_TABLES
 from feeledger.sources.database import Database, load_table
@@ -34,7 +35,7 @@ def import_files(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse, export_format = Warehouse(spark, args.warehouse), FORMATS[args.format]
     offered = find_uploads(spark, args.exports, args.upload_id)
     new = [upload.upload_id for upload in import_uploads(offered, warehouse, export_format, args.uploads_per_commit)]
-    print(f"{len(new)} imported, {len(offered) - len(new)} already published")
+    print(f"{len(new)} imported, {len(offered) - len(new)} skipped as done before")
     if new:
         summary = upload_summary(warehouse.snapshot(), export_format).where(F.col("upload_id").isin(new))
         summary.orderBy("upload_id").show(len(new), truncate=False)
@@ -45,6 +46,12 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     watch_exports(args.exports, Warehouse(spark, args.warehouse), FORMATS[args.format], args.every).awaitTermination()
 
 
+def retract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take published uploads back out of a warehouse."""
+    retract_uploads(Warehouse(spark, args.warehouse), args.upload_ids, FORMATS[args.format])
+    print(f"{len(set(args.upload_ids))} retracted")
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made job on a warehouse or data folder, and show or store its result."""
     with scratch_scope(spark):
@@ -98,8 +105,10 @@ def _parser() -> argparse.ArgumentParser:
     importing.add_argument("--uploads-per-commit", type=int, default=UPLOADS_PER_COMMIT)
     watching = command("watch", watch, "exports", "warehouse")
     watching.add_argument("--every", help="keep looking this often, as in '5 minutes', instead of stopping when done")
-    for reader in (importing, watching):
-        reader.add_argument("--format", choices=FORMATS, default="ledger")
+    retracting = command("retract", retract, "warehouse")
+    retracting.add_argument("upload_ids", type=int, nargs="+")
+    for handler in (importing, watching, retracting):
+        handler.add_argument("--format", choices=FORMATS, default="ledger")
 
     for producer in (command("run", run, "job", "data"), command("read", read, "table", "data")):
         target = producer.add_mutually_exclusive_group()

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeledger.operators.blanks import fill_blanks
-from feeledger.operators.upsert import account_bucket, upsert
+from feeledger.operators.upsert import hash_bucket, upsert
 from feeledger.sources.warehouse import Warehouse
 
 STUDENTS = "students"
@@ -28,7 +28,7 @@ def merge_students(warehouse: Warehouse, lines: DataFrame) -> None:
         "admno", date.alias("first_date"), date.alias("last_date"), *map(sighting, ATTRIBUTES)
     )
     with warehouse.change() as draft:
-        upsert(draft, STUDENTS, sightings, _newest_values, account_bucket())
+        upsert(draft, STUDENTS, sightings, _newest_values, hash_bucket(draft, STUDENTS, "admno"))
 
 
 def _newest_values(sightings: DataFrame) -> DataFrame:

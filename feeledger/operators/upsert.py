@@ -9,12 +9,13 @@ from feeledger.operators.joins import lookup_join
 from feeledger.sources.scratch import materialize
 from feeledger.sources.warehouse import Draft
 
-ACCOUNT_BUCKETS = 16
 
-
-def account_bucket() -> Column:
-    """The part label of tables that hold one row per account."""
-    return F.pmod(F.xxhash64("admno"), ACCOUNT_BUCKETS).cast("string")
+def hash_bucket(draft: Draft, table: str, key: str) -> Column:
+    """A part label that spreads a table by key, over one bucket per core of the cluster that made it."""
+    counter = f"{table}.buckets"
+    if counter not in draft.counters:
+        draft.set_counter(counter, draft.spark.sparkContext.defaultParallelism)
+    return F.pmod(F.xxhash64(key), draft.counters[counter]).cast("string")
 
 
 def parts_of(rows: DataFrame, part: Column) -> set[str]:

@@ -99,21 +99,33 @@ def append_postings(warehouse: Warehouse, lines: DataFrame) -> None:
 
 
 def highest_header_id(tables: Snapshot, ledger: Ledger) -> int:
-    """The highest id that a header has or a detail points to, so that orphans stay orphans."""
+    """An id that no header of the ledger exceeds, nor any detail's, so that orphans stay orphans.
+
+    Only a ledger that was never posted to here is scanned. After that a counter knows, which also
+    keeps the ids of removed headers from being used again.
+    """
+    if _id_counter(ledger) in tables.counters:
+        return tables.counters[_id_counter(ledger)]
     if not tables.has(ledger.header_table):
         return 0
     ids = tables.read(ledger.header_table).select("id").union(tables.read(ledger.detail_table).select(ledger.parent_id))
     return ids.agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
 
 
+def _id_counter(ledger: Ledger) -> str:
+    return f"{ledger.header_table}.highest_id"
+
+
 def _new_headers(draft: Draft, lines: DataFrame, ledger: Ledger) -> DataFrame:
     """The lines' headers under unused ids, stored so that headers and details see the same ones."""
     totals = header_totals(ledger_lines(lines, ledger)).withColumn("row", F.monotonically_increasing_id())
     headers = materialize(_resolved(totals, **draft.read_all(LOOKUP_TABLES)), "headers")
-    # Partitions are packed end to end, which keeps ids small without a global sort.
-    partition, place = F.shiftright("row", _PLACE_BITS), F.col("row").bitwiseAND((1 << _PLACE_BITS) - 1)
-    stride = (headers.agg(F.max(place)).first()[0] or 0) + 1
-    return headers.withColumn("id", partition * stride + place + (highest_header_id(draft, ledger) + 1))
+    # Each partition gets a block of ids as long as the largest, which needs no global sort.
+    partition, place = F.shiftright("row", _PLACE_BITS), F.col("row").bitwiseAND((1 << _PLACE_BITS) - 1) + 1
+    blocks, block_size = headers.agg(F.zeroifnull(F.max(partition + 1)), F.zeroifnull(F.max(place))).first()
+    highest = highest_header_id(draft, ledger)
+    draft.set_counter(_id_counter(ledger), highest + blocks * block_size)
+    return headers.withColumn("id", highest + partition * block_size + place)
 
 
 def _append_headers(draft: Draft, ledger: Ledger, headers: DataFrame) -> None:

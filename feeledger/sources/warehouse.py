@@ -55,7 +55,7 @@ class Warehouse:
     def _latest_manifest(self) -> dict:
         published = self.manifests.children()
         if not published:
-            return {"version": 0, "tables": {}, "stream_batches": {}}
+            return {"version": 0, "tables": {}, "counters": {}}
         return json.loads(published[-1].read_text())
 
     def snapshot(self) -> Snapshot:
@@ -101,7 +101,7 @@ class Snapshot:
     def __init__(self, warehouse: Warehouse, manifest: dict):
         self.spark = warehouse.spark
         self.version: int = manifest["version"]
-        self.stream_batches: dict[str, int] = manifest["stream_batches"]
+        self.counters: dict[str, int] = manifest["counters"]
         self._warehouse = warehouse
         self._tables: dict[str, dict] = manifest["tables"]
 
@@ -130,7 +130,10 @@ class Snapshot:
         return entry["adopted"] + written
 
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
-        return self.spark.read.schema(self.schema(table)).parquet(*self.folders(table, parts))
+        return self._read(table, self.folders(table, parts))
+
+    def _read(self, table: str, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema(table)).parquet(*paths)
 
     def read_all(self, tables: Iterable[str]) -> dict[str, DataFrame]:
         return {table: self.read(table) for table in tables}
@@ -202,15 +205,31 @@ class Draft(Snapshot):
         else:
             entry["folders"] = {folder: part for folder, part in entry["folders"].items() if part not in parts}
 
-    def mark_batch(self, stream: str, batch_id: int) -> None:
-        """Record that this draft holds a stream's batch."""
-        self.stream_batches[stream] = batch_id
+    def delete(self, table: str, condition: Column) -> None:
+        """Take the rows that meet a condition out of a table, rewriting only folders that have any."""
+        entry = self._entry(table)
+        if any(entry["folders"].values()):
+            raise ValueError(f"{table} is stored in parts")
+        folder = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1)
+        affected = {name for (name,) in self.read(table).where(condition).select(folder).distinct().collect()}
+        if affected <= entry["folders"].keys():
+            rows = self._read(table, [(self._warehouse.root / name).path for name in affected])
+            entry["folders"] = {name: _WHOLE for name in entry["folders"] if name not in affected}
+        else:
+            rows = self.read(table)
+            self.clear(table)
+        if affected:
+            self.append(table, rows.where(~condition.eqNullSafe(True)))
+
+    def set_counter(self, name: str, value: int) -> None:
+        """Publish a number together with the tables, such as the last id used or batch applied."""
+        self.counters[name] = value
         self.changed = True
 
     def publish(self) -> None:
         """Make every write of this draft visible at once."""
         version = self.version + 1
-        manifest = {"version": version, "tables": self._tables, "stream_batches": self.stream_batches}
+        manifest = {"version": version, "tables": self._tables, "counters": self.counters}
         pending = self._warehouse.manifests / f"_pending-{uuid.uuid4().hex}"
         pending.create_text(json.dumps(manifest))
         try:

@@ -40,14 +40,15 @@ def publish_each_batch(
     A batch's number is published together with its changes, so a batch that Spark repeats after a
     crash is recognised and skipped.
     """
+    counter = f"{name}.last_batch"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with warehouse.change() as draft:
-            last = draft.stream_batches.get(name, -1)
+            last = draft.counters.get(counter, -1)
             if batch_id < last:
                 raise RuntimeError(f"the checkpoint of {name} is at batch {batch_id}, behind its table at {last}")
             if batch_id > last:
                 apply(draft, batch)
-                draft.mark_batch(name, batch_id)
+                draft.set_counter(counter, batch_id)
 
     return start(stream.writeStream.foreachBatch(publish), warehouse.stream_checkpoint(name), every)

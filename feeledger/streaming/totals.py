@@ -13,7 +13,7 @@ from feeledger.functions.amounts import collection_amount, money, net_amount, to
 from feeledger.functions.dates import quarter_label
 from feeledger.functions.modes import has_mode
 from feeledger.operators.blanks import fill_blanks
-from feeledger.operators.upsert import account_bucket, upsert
+from feeledger.operators.upsert import hash_bucket, upsert
 from feeledger.sources.warehouse import Draft, Warehouse
 from feeledger.streaming.runs import publish_each_batch
 
@@ -62,7 +62,7 @@ def track_student_balances(lines: DataFrame, warehouse: Warehouse, every: str |
     )
 
     def book(draft: Draft, batch: DataFrame) -> None:
-        upsert(draft, STUDENT_BALANCES, batch, _per_account, account_bucket())
+        upsert(draft, STUDENT_BALANCES, batch, _per_account, hash_bucket(draft, STUDENT_BALANCES, "admno"))
 
     return publish_each_batch(movements, warehouse, STUDENT_BALANCES, book, every)
 

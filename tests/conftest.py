@@ -1,15 +1,17 @@
 import os
+import re
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from feeledger import LEDGER_EXPORT, Warehouse, adopt_tables
 from feeledger.operators.joins import BROADCAST_LIMIT_SETTING
 from feeledger.sources.settings import session_settings
 from tests.messy_tables import messy_tables
 from tests.sample_exports import LOOKUPS
-from tests.support import write_tables
+from tests.support import plan_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,7 +37,23 @@ def data_root() -> Path:
 
 
 @pytest.fixture
-def as_if_large(spark):
+def scalable_plans(monkeypatch):
+    """Fail on any plan written or collected that pairs all rows, or gives Python one row at a time."""
+
+    def checked(action):
+        def run(target, *arguments, **options):
+            plan = plan_of(target if isinstance(target, DataFrame) else target._df)
+            assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+            return action(target, *arguments, **options)
+
+        return run
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked(DataFrameWriter.parquet))
+    monkeypatch.setattr(DataFrame, "collect", checked(DataFrame.collect))
+
+
+@pytest.fixture
+def as_if_large(spark, scalable_plans):
     """Make small tables take the paths of large ones: no broadcasts, and many partitions."""
     settings = {
         BROADCAST_LIMIT_SETTING: "0",

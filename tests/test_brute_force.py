@@ -87,6 +87,13 @@ def test_head_spellings(spark, either_size):
     assert_same_rows(head_spellings(staged(spark, lines)).collect(), expected)
 
 
+def test_very_long_heads_are_compared_whole(spark):
+    text = "Fee" * 30_000
+    names = [text + "a" + text, text + text, text + "bb" + text]
+    groups = head_spellings(staged(spark, [line(f_name=name) for name in names]))
+    assert tuples(groups.selectExpr("length(f_name) - 180000", "spellings")) == [(0, 2), (1, 2), (2, 1)]
+
+
 def test_unknown_branches(spark, either_size):
     branches = [(1, "North"), (7, "North"), (3, "Forth"), (4, "ÉCOLE 😀"), (9, ""), (10, None)]
     names = ["north", "Worth", "école", " ", "x" * 300, "north"]

@@ -12,7 +12,7 @@ def test_init_import_and_check(spark, lookups_dir, tmp_path, capsys):
     root, export, output = str(tmp_path / "warehouse"), tmp_path / "april.csv", str(tmp_path / "checks")
     export.write_text(LEDGER_FILE)
     main(["init", lookups_dir, root])
-    for report in ("1 imported, 0 already published", "0 imported, 1 already published"):
+    for report in ("1 imported, 0 skipped", "0 imported, 1 skipped"):
         main(["import", str(export), root, "--upload-id", "4"])
         assert report in capsys.readouterr().out
     main(["run", "posted_check_totals", root, "--output", output])

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from feeledger import MULTILINE_LEDGER_EXPORT, SIMPLE_EXPORT, import_exports, upload_summary, watch_exports
+from feeledger.maintenance.retract import retract_uploads
 from feeledger.plans import audits
 from feeledger.posting.ledgers import append_postings
 from feeledger.reports.books import with_detail_totals
@@ -130,6 +131,23 @@ def test_an_import_adds_to_ledgers_taken_over_and_is_not_posted_again_from_stagi
     assert tuples(seeded.read("financialtran").groupBy("upload_id").count()) == [(None, old_headers), (1, 7)]
 
 
+def test_a_retracted_upload_leaves_every_table_and_stays_out(seeded, inbox):
+    for upload in (1, 2, 3):
+        (inbox / f"{upload}.csv").write_text(LEDGER_FILE)
+    import_exports(str(inbox), seeded, uploads_per_commit=2)
+    before = seeded.snapshot()
+    with pytest.raises(LookupError, match="upload 4"):
+        retract_uploads(seeded, [2, 4])
+    retract_uploads(seeded, [2])
+    assert import_exports(str(inbox), seeded) == []
+
+    after = seeded.snapshot()
+    assert tuples(after.read("ledger_retracted"), "upload_id", "total_records") == [(2, 16)]
+    for name in ("ledger_uploads", "ledger_records", "ledger_quarantine", *LEDGER_TABLES):
+        assert tuples(after.read(name)) == tuples(before.read(name).where("upload_id <> 2"))
+        assert before.folders(name)[-1] in after.folders(name)
+
+
 def test_a_full_import_needs_its_lookups(warehouse, inbox):
     with pytest.raises(LookupError, match="branches"):
         import_exports(str(inbox), warehouse)

@@ -67,6 +67,10 @@ def test_an_adopted_table_grows_without_changing_its_source(spark, warehouse, tm
     with pytest.raises(ValueError, match="parts"):
         copy.begin().clear("a", {"0"})
 
+    with copy.change() as draft:
+        draft.delete("a", F.nullif("id", F.lit(0)) == 1)
+    assert (tuples(copy.read("a")), tuples(warehouse.read("a"))) == ([(0,), (5,)], [(0,), (1,)])
+
 
 def test_a_scope_removes_only_the_scratch_tables_made_in_it(spark):
     def file_of(rows) -> Path:
