@@ -2,12 +2,16 @@
 
 import secrets
 import tempfile
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from feeledger.schemas import TEXT_WIDTHS
 from feeledger.sources.settings import is_local
@@ -17,7 +21,7 @@ BATCH_ROWS = 50_000
 
 _USUAL_WIDTH = 255
 _WIDEST_VARCHAR = 8_000
-_LOAD_ATTEMPTS = 3
+_STAMPS = ("load_id", "load_slice", "load_attempt")
 
 
 @dataclass(frozen=True)
@@ -48,24 +52,21 @@ def embedded_database(spark: SparkSession, folder: str) -> Database:
 def load_table(rows: DataFrame, database: Database, table: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Append rows to a table in batches, creating it if need be, and return them as read back.
 
-    A new table gets exact decimals and text columns as wide as the longest value. Rows carry the
-    `load_id` of their load, because a task that is lost just after its commit is run again: if the
-    database holds a different number of rows than were sent, they are taken out and loaded anew.
+    A new table gets exact decimals and text columns as wide as the longest value. A task that is
+    lost just after its commit is run again, so rows carry their `load_id`, `load_slice` and
+    `load_attempt`, and all but one attempt at each slice is deleted afterwards.
     """
-    spark = rows.sparkSession
+    spark, load_id = rows.sparkSession, secrets.randbits(63)
     sent, varchars = _count_and_varchars(rows)
     options = {"batchsize": str(batch_rows), **database.properties}
     if varchars:
         options["createTableColumnTypes"] = ", ".join(varchars)
 
-    for _ in range(_LOAD_ATTEMPTS):
-        load_id = secrets.randbits(63)
-        stamps = {"load_id": F.lit(load_id).cast("bigint"), "load_slice": F.spark_partition_id()}
-        _insert(rows.repartition(database.connections).withColumns(stamps), database, table, options)
-        if _count_load(spark, database, table, load_id) == sent:
-            return read_loaded(spark, database, table).where(F.col("load_id") == load_id).drop(*stamps)
-        _delete_load(spark, database, table, load_id)
-    raise RuntimeError(f"{table} did not hold the {sent} rows sent, in {_LOAD_ATTEMPTS} attempts")
+    _insert(_stamped(rows.repartition(database.connections), load_id), database, table, options)
+    held = _drop_repeated_attempts(spark, database, table, load_id)
+    if held != sent:
+        raise RuntimeError(f"{table} holds {held} rows of load {load_id}, but {sent} were sent")
+    return read_loaded(spark, database, table).where(F.col("load_id") == load_id).drop(*_STAMPS)
 
 
 def read_loaded(spark: SparkSession, database: Database, table: str) -> DataFrame:
@@ -97,20 +98,34 @@ def _count_and_varchars(rows: DataFrame) -> tuple[int, list[str]]:
     ]
 
 
-def _insert(rows: DataFrame, database: Database, table: str, options: dict[str, str]) -> None:
-    rows.write.jdbc(database.url, table, mode="append", properties=options)
+def _stamped(rows: DataFrame, load_id: int) -> DataFrame:
+    def stamp(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get()
+        for batch in batches:
+            for name, value in zip(_STAMPS, (load_id, task.partitionId(), task.taskAttemptId()), strict=True):
+                batch = batch.append_column(name, pa.repeat(pa.scalar(value, pa.int64()), len(batch)))
+            yield batch
 
+    return rows.mapInArrow(stamp, StructType([*rows.schema, *[StructField(name, LongType()) for name in _STAMPS]]))
 
-def _count_load(spark: SparkSession, database: Database, table: str, load_id: int) -> int:
-    with _statement(spark, database) as (statement, quote):
-        result = statement.executeQuery(f"SELECT COUNT(*) FROM {table} WHERE {quote}load_id{quote} = {load_id}")
-        result.next()
-        return result.getLong(1)
+
+def _insert(rows: DataFrame, database: Database, table: str, options: dict[str, str]) -> None:
+    rows.write.jdbc(database.url, table, mode="append", properties=options)
 
 
-def _delete_load(spark: SparkSession, database: Database, table: str, load_id: int) -> None:
+def _drop_repeated_attempts(spark: SparkSession, database: Database, table: str, load_id: int) -> int:
+    """Keep the fullest attempt at each slice of a load, and return how many rows those hold."""
     with _statement(spark, database) as (statement, quote):
-        statement.executeUpdate(f"DELETE FROM {table} WHERE {quote}load_id{quote} = {load_id}")
+        load, part, attempt = (f"{quote}{name}{quote}" for name in _STAMPS)
+        of_load = f"FROM {table} WHERE {load} = {load_id}"
+        result = statement.executeQuery(f"SELECT {part}, COUNT(*), {attempt} {of_load} GROUP BY {part}, {attempt}")
+        slices = defaultdict(list)
+        while result.next():
+            slices[result.getLong(1)].append((result.getLong(2), result.getLong(3)))
+        repeated = [str(number) for attempts in slices.values() for _, number in sorted(attempts)[:-1]]
+        if repeated:
+            statement.executeUpdate(f"DELETE {of_load} AND {attempt} IN ({', '.join(repeated)})")
+    return sum(max(attempts)[0] for attempts in slices.values())
 
 
 @contextmanager

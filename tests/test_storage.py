@@ -38,14 +38,14 @@ def test_database_round_trip_keeps_nulls(spark, embedded, messy_dir):
     assert tuples(database.load_table(headers, embedded, "headers")) == tuples(headers)
 
 
-def test_rows_committed_twice_by_a_retried_task_are_loaded_anew(spark, embedded, monkeypatch):
-    database.load_table(spark.range(3), embedded, "numbers")
-    insert, repeats = database._insert, [1, 2]
+def test_rows_committed_twice_by_retried_tasks_are_kept_once(spark, embedded, monkeypatch):
+    database.load_table(spark.range(2), embedded, "numbers")
+    insert = database._insert
 
-    def insert_twice_at_first(*arguments):
-        for _ in range(repeats.pop()):
-            insert(*arguments)
+    def insert_twice(*arguments):
+        insert(*arguments)
+        insert(*arguments)
 
-    monkeypatch.setattr(database, "_insert", insert_twice_at_first)
-    database.load_table(spark.range(3, 6), embedded, "numbers")
-    assert tuples(database.read_loaded(spark, embedded, "numbers"), "id") == [(n,) for n in range(6)]
+    monkeypatch.setattr(database, "_insert", insert_twice)
+    database.load_table(spark.range(20).select((F.col("id") % 2).alias("id")), embedded, "numbers")
+    assert tuples(database.read_loaded(spark, embedded, "numbers").groupBy("id").count()) == [(0, 11), (1, 11)]
