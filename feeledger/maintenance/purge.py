@@ -57,9 +57,9 @@ def _purge(draft: Draft, ledger: Ledger) -> DataFrame:
     writes = {}
     for table, key in ((ledger.header_table, "id"), (ledger.detail_table, ledger.parent_id)):
         rows = draft.read(table)
-        writes[archive_table(table)] = removed.join(rows, [key], "left_semi", id=key)
+        writes[archive_table(table)] = removed.named(key).join(rows, [key], "left_semi")
         if any_removed:
-            writes[table] = removed.join(rows, [key], "left_anti", id=key)
+            writes[table] = removed.named(key).join(rows, [key], "left_anti")
             draft.clear(table)
     archived_details = draft.append_all(writes)[archive_table(ledger.detail_table)]
     counts = archived_details.groupBy(F.col(ledger.parent_id).alias("id")).agg(F.count("*").alias("details_removed"))

@@ -24,9 +24,9 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
         return rows.withColumn("component", F.col(node))
     final = merges.pop()
     for merge in reversed(merges):
-        onward = final.join(merge.table, ["into"], into="onward", node="into")
+        onward = final.named("into", "onward").join(merge.table, ["into"])
         final = Lookup(materialize(onward.select("node", F.coalesce("onward", "into").alias("into")), "merges"))
-    labelled = final.join(rows, [node], node=node, into="component")
+    labelled = final.named(node, "component").join(rows, [node])
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
@@ -42,9 +42,10 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 
 
 def _contracted(links: DataFrame, merge: Lookup) -> DataFrame:
-    merged = merge.join(merge.join(links, ["a"], node="a", into="new_a"), ["b"], node="b", into="new_b")
+    for end in ("a", "b"):
+        links = merge.named(end, f"new_{end}").join(links, [end])
     return (
-        merged.where(F.col("new_a") != F.col("new_b"))
+        links.where(F.col("new_a") != F.col("new_b"))
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()
     )

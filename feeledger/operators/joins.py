@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,10 +42,15 @@ class Lookup:
         self.table = table
         self.size = at_most if at_most is not None and _fits(table, at_most) else measure(table)[1]
 
-    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "left", **renamed: str) -> DataFrame:
-        """Join `rows` to the lookup, whose columns can be renamed on the way as `old="new"`."""
-        table = self.table.withColumnsRenamed(renamed) if renamed else self.table
-        return _sized_join(rows, table, self.size, keys, how)
+    def named(self, *columns: str) -> "Lookup":
+        """The same lookup with other names for its columns, not measured again."""
+        renamed = copy(self)
+        renamed.table = self.table.toDF(*columns)
+        return renamed
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+        """Join `rows`, as the left side, to the lookup."""
+        return _sized_join(rows, self.table, self.size, keys, how)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -1,20 +1,22 @@
 """The results of the ready-made jobs, stated a second time in plain DuckDB SQL.
 
-`<job>.sql` says what a job must return, with no regard for scale, over views named like the tables.
-The tests compare each job with it. A first line `-- uses: a, b as c` puts other statements, or the
-shared ones in `steps/`, in front as common table expressions.
+`<job>.sql`, beside the job, says what it must return, with no regard for scale, over views named
+like the tables. The tests compare each job with it. A first line `-- uses: a, b as c` puts other
+statements, such as the shared steps in this folder, in front as common table expressions.
 """
 
 import re
+from functools import cache
 from importlib.resources import files
 
-_FOLDER = files(__package__)
+from feeledger.plans.catalog import JOBS
+
 _USES = re.compile(r"-- uses: (.*)\n")
 
 
 def stated_jobs() -> list[str]:
     """The jobs whose result SQL can state."""
-    return sorted(entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir() if entry.name.endswith(".sql"))
+    return sorted(JOBS.keys() & _texts().keys())
 
 
 def statement(job: str) -> str:
@@ -27,10 +29,20 @@ def statement(job: str) -> str:
     return f"WITH {definitions}\nSELECT * FROM (\n{body})"
 
 
+@cache
+def _texts() -> dict[str, str]:
+    return {
+        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
+        for folder in files("feeledger.plans").iterdir()
+        if folder.is_dir()
+        for file in folder.iterdir()
+        if file.name.endswith(".sql")
+    }
+
+
 def _load(name: str, steps: dict[str, str]) -> str:
     """One file's query, after adding everything that it uses to `steps`."""
-    own = _FOLDER / f"{name}.sql"
-    text = (own if own.is_file() else _FOLDER / "steps" / own.name).read_text(encoding="utf-8")
+    text = _texts()[name]
     uses = _USES.match(text)
     for use in uses[1].split(", ") if uses else ():
         source, _, alias = use.partition(" as ")

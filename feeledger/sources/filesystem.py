@@ -68,10 +68,9 @@ class Location:
         """Rename in one step, refusing to replace anything."""
         system, path = self._open()
         _, target_path = target._open()
-        if system.exists(target_path):
-            raise FileExistsError(target.path)
-        if not system.rename(path, target_path):
-            raise OSError(f"could not move {self.path} to {target.path}")
+        if system.exists(target_path) or not system.rename(path, target_path):
+            failure = FileExistsError if system.exists(target_path) else OSError
+            raise failure(f"could not move {self.path} to {target.path}")
 
     def read_text(self) -> str:
         system, path = self._open()

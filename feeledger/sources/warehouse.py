@@ -8,6 +8,7 @@ Whatever a stopped job wrote is in no manifest and is never read.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -26,6 +27,7 @@ from feeledger.sources.scratch import scratch_scope
 
 _PART = "part"
 _WHOLE = ""
+_WRITE_NAME = re.compile("[0-9]{8}-[0-9a-f]{32}")
 
 
 class ConcurrentPublish(RuntimeError):
@@ -85,10 +87,13 @@ class Warehouse:
         """Folders that the latest version does not read: replaced, left by a stop, or in the making."""
         snapshot = self.snapshot()
         used = {folder for table in snapshot.table_names() for folder in snapshot.folders(table)}
-        writes = [write for table in self.root.children() for write in table.children() if write.path not in used]
-        split = {folder.rpartition("/")[0] for folder in used}
-        leaves = [leaf for write in writes for leaf in (write.children() if write.path in split else [write])]
-        return [leaf.path for leaf in leaves if leaf.path not in used]
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        written = []
+        for table in self.root.children():
+            for folder in table.children():
+                if _WRITE_NAME.fullmatch(folder.name):
+                    written += folder.children() if folder.path in partly_used else [folder]
+        return [folder.path for folder in written if folder.path not in used]
 
     def stream_checkpoint(self, stream: str) -> str:
         """Where a stream that feeds these tables keeps its progress, so both stay together."""

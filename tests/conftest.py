@@ -3,12 +3,12 @@ import re
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
 from feeledger import LEDGER_EXPORT, Warehouse, adopt_tables
 from feeledger.operators.joins import BROADCAST_LIMIT_SETTING
-from feeledger.sources.settings import session_settings
+from feeledger.sources.settings import session_settings, start_session
 from tests.messy_tables import messy_tables
 from tests.sample_exports import LOOKUPS
 from tests.support import plan_of, write_tables
@@ -16,15 +16,16 @@ from tests.support import plan_of, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
-        .getOrCreate()
+    session = start_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "6g",
+            "spark.sql.session.timeZone": "UTC",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

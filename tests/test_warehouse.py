@@ -46,6 +46,7 @@ def test_a_table_keeps_its_own_columns_and_types(spark, warehouse):
 
 
 def test_one_part_is_replaced_and_the_others_keep_their_files(spark, warehouse):
+    (warehouse.root / "notes" / "not-a-table").make_folder()
     with warehouse.change() as draft:
         draft.append("a", spark.range(4), parity())
     before = warehouse.snapshot()
