@@ -1,9 +1,10 @@
 """Forecasting each branch's monthly receipts."""
 
 import datetime
+from math import fsum
 from statistics import mean, median
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from feeledger.functions.amounts import total
@@ -17,6 +18,8 @@ HORIZON_MONTHS = 6
 # How much a month counts in a branch's share, relative to the month after it.
 _MONTHLY_DECAY = 0.85
 _GROWTH_LIMITS = (0.5, 2.0)
+# No day counts for more than this many times the 99th percentile of days.
+_SPIKE_FACTOR = 1.5
 
 
 def forecast_receipts(
@@ -35,32 +38,45 @@ def forecast_receipts(
     month, paid = F.col("month"), F.col("paid")
     origin = F.lit(first_month.replace(day=1))
     in_view = F.col("trandate").between(F.add_months(origin, -history), F.date_sub(F.add_months(origin, horizon), 1))
-    monthly = materialize(
+    daily = materialize(
         lines.where(in_view)
-        .groupBy("branch_name", (month_number("trandate") - month_number(origin)).alias("month"))
+        .groupBy("branch_name", "trandate")
         .agg(total("paid_amount").alias("paid"))
-        .join(branch_ids(branches), "branch_name", "left_semi"),
-        "monthly-receipts",
+        .join(branch_ids(branches), "branch_name", "left_semi")
+        .withColumn("month", month_number("trandate") - month_number(origin)),
+        "daily-receipts",
     )
-    past = monthly.where(month < 0).withColumn("paid", F.greatest(paid, F.lit(0)))
-    totals = {when: float(amount) for when, amount in past.groupBy(month).agg(F.sum(paid)).collect()}
+    received = F.greatest(paid.cast("double"), F.lit(0.0))
+    weight = F.sum(received * F.pow(F.lit(_MONTHLY_DECAY), -month))
+    past = daily.where(month < 0)
+    days = past.groupBy("trandate", month).agg(F.sum(received).alias("received"), weight.alias("weight")).collect()
+    totals = _monthly_without_spikes(sorted(days))
     expected = F.lit([_seasonal_total(totals, ahead) for ahead in range(horizon)])
-    all_weight = sum(amount * _MONTHLY_DECAY**-when for when, amount in totals.items()) or 1.0
     return (
         past.groupBy("branch_name")
-        .agg((F.sum(paid * F.pow(F.lit(_MONTHLY_DECAY), -month)) / all_weight).alias("share"))
+        .agg((weight / (fsum(day.weight for day in days) or 1.0)).alias("share"))
         .select("*", F.posexplode(expected).alias("month", "expected"))
-        .join(monthly, ["branch_name", "month"], "left")
+        .join(daily.groupBy("branch_name", month).agg(total(paid).alias("actual")), ["branch_name", "month"], "left")
         .select(
             "branch_name",
             F.add_months(origin, month).alias("month_start"),
-            paid.alias("actual"),
+            "actual",
             F.round(F.col("share") * F.col("expected"), 2).alias("forecast"),
         )
         .fillna(0, ["actual"])
     )
 
 
+def _monthly_without_spikes(days: list[Row]) -> dict[int, float]:
+    """Receipts per month, with a freak day such as a migration counted as merely a very busy one."""
+    busiest_first = sorted((day.received for day in days if day.received), reverse=True) or [0.0]
+    ceiling = _SPIKE_FACTOR * busiest_first[len(busiest_first) // 100]
+    totals: dict[int, float] = {}
+    for day in days:
+        totals[day.month] = totals.get(day.month, 0.0) + min(day.received, ceiling)
+    return totals
+
+
 def _seasonal_total(totals: dict[int, float], ahead: int) -> float:
     """All branches' expected receipts in month `ahead`, from `totals` of the months before 0."""
     if not totals:

@@ -74,6 +74,16 @@ def test_the_forecast_beats_the_mean_without_seeing_the_future(spark, sample):
     assert_same_rows(blind.drop("actual").collect(), forecasts.drop("actual").collect())
 
 
+def test_one_freak_day_hardly_moves_the_forecast(spark, sample):
+    lines, branches = read_staging(spark, sample), read_table(spark, sample, "branches")
+    factor = F.when(F.col("trandate") == day("2023-01-16"), 500).otherwise(1)
+    usual, spiked = (
+        forecast_receipts(history, branches, day("2024-01-01")).agg(F.sum("forecast")).first()[0]
+        for history in (lines, lines.withColumn("paid_amount", F.col("paid_amount") * factor))
+    )
+    assert spiked != usual and spiked == pytest.approx(usual, rel=0.05)
+
+
 def test_most_later_heads_are_guessed_right_without_looking(spark, sample):
     lines = read_staging(spark, sample)
     proposals = models.blank_head_model(spark, sample).where("trandate >= '2024-01-01'")
