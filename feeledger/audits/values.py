@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeledger.functions.amounts import gross_amount, total
+from feeledger.functions.fields import plain_form
 from feeledger.operators.blanks import fill_blanks
 from feeledger.operators.components import with_component
 from feeledger.operators.frequent import frequent_values
@@ -84,7 +85,7 @@ def head_spellings(lines: DataFrame) -> DataFrame:
         lines.where(F.col("f_name") != "")
         .groupBy("f_name")
         .agg(F.count("*").alias("lines"))
-        .withColumn("plain", F.regexp_replace(F.lower("f_name"), r"\p{IsWhite_Space}", ""))
+        .withColumn("plain", plain_form(F.col("f_name")))
         .withColumn("form", F.md5("plain")),
         "head-names",
     )

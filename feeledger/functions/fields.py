@@ -31,6 +31,11 @@ def is_blank(text: Column) -> Column:
     return F.trim(text) == ""
 
 
+def plain_form(name: Column) -> Column:
+    """A name in lower case and without any white space, for comparing spellings."""
+    return F.regexp_replace(F.lower(name), r"\p{IsWhite_Space}", "")
+
+
 def csv_record(text: Column, names: Sequence[str]) -> Column:
     """A record as a struct of text fields, plus `malformed`, set if it has too few or too many.
 

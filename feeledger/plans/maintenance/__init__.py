@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feeledger.functions.amounts import gross_amount, money
-from feeledger.maintenance import dates, purge, receipts, students, vouchers
+from feeledger.maintenance import dates, names, purge, receipts, students, vouchers
 from feeledger.plans.workspace import new_warehouse, published
 from feeledger.schemas import LEDGER_TABLES, VOUCHER_KEY
-from feeledger.sources.tables import read_staging
+from feeledger.sources.tables import read_staging, read_table
 from feeledger.streaming.replay import in_deliveries
 
 
@@ -61,3 +61,12 @@ def recover_rounded_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_bad_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a date for each voucher dated 1970-01-01 or after its upload, from its neighbours."""
     return dates.recover_dates(read_staging(spark, data_dir))
+
+
+def standardize_staged_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the lines with misspelt heads, branches and accounts corrected, and list the corrections."""
+    lines, branches = read_staging(spark, data_dir), read_table(spark, data_dir, "branches")
+    with new_warehouse(spark, data_dir).change() as draft:
+        corrections = draft.append("name_corrections", names.propose_corrections(lines, branches))
+        draft.append("ledger_staging", names.apply_corrections(lines, corrections))
+    return corrections

@@ -14,8 +14,8 @@ from feeledger.operators.components import with_component
 from feeledger.operators.joins import Lookup, lookup_join, measure
 from feeledger.sources.scratch import materialize
 
-# Levels of a search are merged into one table when there are this many, to keep plans short.
-_LEVELS_KEPT_APART = 16
+# After this many hops, the accounts reached leave the search, so later hops see only what is left.
+_HOPS_BETWEEN_PRUNINGS = 8
 
 
 def linked_accounts(lines: DataFrame) -> DataFrame:
@@ -66,17 +66,20 @@ def transfer_reach(lines: DataFrame, source: str = rules.POOLED_ACCOUNT) -> Data
 
     # No step's table is larger than the legs, so if those can be broadcast none needs measuring.
     _, size = measure(legs)
-    levels: list[DataFrame] = []
+    settled: list[DataFrame] = []
+    recent: list[DataFrame] = []
     gifts = giving.where(F.col("admno") == source)
     for hops in count(1):
         opened = Lookup(gifts.groupBy(*voucher).agg(F.min("admno").alias("via_admno")), at_most=size)
         arrivals = opened.join(receiving, voucher, "inner").select("admno", F.lit(hops).alias("hops"), "via_admno")
-        level = materialize(_first_arrivals([*levels, arrivals], hops), "transfer-level")
-        levels.append(level)
+        level = materialize(_first_arrivals([*recent, arrivals], hops), "transfer-level")
+        recent.append(level)
         if level.isEmpty():
-            return reduce(DataFrame.union, levels)
-        if len(levels) == _LEVELS_KEPT_APART:
-            levels = [materialize(reduce(DataFrame.union, levels).hint("rebalance"), "transfer-levels")]
+            return reduce(DataFrame.union, settled + recent)
+        if len(recent) == _HOPS_BETWEEN_PRUNINGS:
+            settled.append(materialize(reduce(DataFrame.union, recent).hint("rebalance"), "transfer-levels"))
+            reached, recent = Lookup(settled[-1].select("admno"), at_most=size), []
+            receiving = materialize(reached.join(receiving, ["admno"], "left_anti"), "transfer-legs")
         gifts = Lookup(level.select("admno"), at_most=size).join(giving, ["admno"], "left_semi")
 
 

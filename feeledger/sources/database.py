@@ -1,7 +1,6 @@
 """Bulk-loading tables into a relational database over JDBC."""
 
 import secrets
-import tempfile
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -14,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from feeledger.schemas import TEXT_WIDTHS
+from feeledger.sources.filesystem import Location
+from feeledger.sources.scratch import scratch_folder
 from feeledger.sources.settings import is_local
 
 URL_SETTING = "spark.feeledger.jdbc.url"
@@ -38,9 +39,11 @@ def configured_database(spark: SparkSession) -> Database:
     url = spark.conf.get(URL_SETTING, None)
     if url:
         return Database(url)
-    if not is_local(spark):
+    folder = Location(spark, scratch_folder(spark, "database")).absolute()
+    if not (is_local(spark) and folder.path.startswith("file:")):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-    return embedded_database(spark, tempfile.mkdtemp(prefix="feeledger-database-"))
+    folder.make_folder()
+    return embedded_database(spark, folder.path.removeprefix("file:"))
 
 
 def embedded_database(spark: SparkSession, folder: str) -> Database:

@@ -54,6 +54,7 @@ def test_a_record_of_countless_fields_is_malformed_and_a_long_field_is_whole(spa
     commas = "x," * 50_000
     check(spark, lambda text: fields.csv_record(text, ["a", "b"])["malformed"].isNotNull(), {commas: True})
     check(spark, lambda text: fields.csv_record(text, ["a", "b"])["b"], {f'1,"{commas}"': commas})
+    check(spark, lambda text: fields.csv_record(text, ["a", "b"])["b"], {'1,"' + 'x""' * 50_000: 'x"' * 50_000})
 
 
 def test_amounts_round_half_away_from_zero(spark):
