@@ -8,7 +8,9 @@ from feeledger.functions.amounts import collection_amount, total
 from feeledger.functions.fields import looks_rounded
 from feeledger.functions.modes import has_mode
 from feeledger.operators.blanks import fill_blanks
+from feeledger.operators.joins import lookup_join
 from feeledger.operators.running import max_before, with_running
+from feeledger.sources.scratch import materialize
 
 DUPLICATE_WITHIN_DAYS = 3
 
@@ -17,19 +19,18 @@ _RECEIPTED_MODES = rules.ORDINARY_MODES + rules.REVERSAL_MODES
 
 def receipt_collisions(lines: DataFrame) -> DataFrame:
     """The receipt numbers that several accounts share. Transfers rightly do and are left out."""
+    receipted = fill_blanks(lines.where(has_mode(*_RECEIPTED_MODES) & (F.col("receiptid") != "")))
+    shared = receipted.groupBy("receiptid").agg((F.min("admno") < F.max("admno")).alias("shared")).where("shared")
     return (
-        fill_blanks(lines.where(has_mode(*_RECEIPTED_MODES) & (F.col("receiptid") != "")))
-        .groupBy("receiptid", "admno", "voucherno", "trandate")
-        .agg(F.sum(collection_amount()).alias("amount"))
+        lookup_join(receipted, materialize(shared, "shared-receipts"), ["receiptid"], "left_semi")
         .groupBy("receiptid")
         .agg(
             F.count_distinct("admno").alias("accounts"),
             F.count_distinct("voucherno").alias("vouchers"),
             F.min("trandate").alias("first_date"),
             F.max("trandate").alias("last_date"),
-            total("amount").alias("amount"),
+            total(collection_amount()).alias("amount"),
         )
-        .where(F.col("accounts") > 1)
         .withColumn("looks_rounded", looks_rounded(F.col("receiptid")))
     )
 
@@ -48,9 +49,10 @@ def duplicate_payments(lines: DataFrame, within_days: int = DUPLICATE_WITHIN_DAY
         .drop("upload_id")
         .distinct()
     )
-    order = ("trandate", "receiptid")
+    order = ("amount", "trandate", "receiptid")
     return (
-        with_running(payments, ["admno", "amount"], order, earlier=max_before(F.struct(*order)))
+        with_running(payments, ["admno"], order, earlier=max_before(F.struct(*order)))
+        .where(F.col("earlier.amount") == F.col("amount"))
         .select(
             *payments.columns,
             F.col("earlier.receiptid").alias("earlier_receiptid"),

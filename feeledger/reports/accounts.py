@@ -78,11 +78,11 @@ def allocate_payments(lines: DataFrame) -> DataFrame:
     ends = (
         _daily_movements(lines)
         .withColumns({side: F.when(F.col(side) > 0, money(F.sum(side).over(by_date))) for side in sides})
-        .unpivot(["admno", "trandate"], list(sides), "side", "end")
+        .select("admno", "trandate", F.posexplode(F.array(*sides)).alias("side", "end"))
         .where(F.isnotnull("end"))
     )
     downwards = Window.partitionBy("admno").orderBy(F.col("end").desc())
-    is_debit, date = F.col("side") == "debit", F.col("trandate")
+    is_debit, date = F.col("side") == sides.index("debit"), F.col("trandate")
     return (
         ends.select(
             "admno",

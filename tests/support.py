@@ -1,8 +1,6 @@
 """Building small tables and comparing results."""
 
-import contextlib
 import datetime
-import io
 from collections import Counter
 from decimal import Decimal
 from pathlib import Path
@@ -140,10 +138,8 @@ def run_sql(sql: str, data_dir) -> tuple[list[str], list[tuple]]:
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The physical plan as text."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """The physical plan as text. Capturing what `explain` prints would not work across threads."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 class Crash(Exception):

@@ -60,5 +60,10 @@ def test_filters_reach_the_scan(spark, sample, job, pushed):
     assert pushed in re.search("PushedFilters: .*", plan)[0] and "remarks" not in plan
 
 
+@pytest.mark.parametrize("job", ["payment_allocation", "receivables_ageing", "student_history", "year_end_balances"])
+def test_all_windows_over_an_account_share_one_shuffle_after_the_aggregation(spark, sample, job):
+    assert shuffles(plan_of(JOBS[job](spark, sample))) == 2
+
+
 def test_top_debtors_are_cut_before_the_shuffle(spark, sample):
     assert "row_number(), 10, Partial" in plan_of(JOBS["top_debtors"](spark, sample))
