@@ -12,7 +12,7 @@ from feeledger.ingest.importer import UPLOADS_PER_COMMIT, import_uploads, upload
 from feeledger.maintenance.retract import retract_uploads
 from feeledger.plans.catalog import JOBS
 from feeledger.schemas import LEDGER_TABLES
-from feeledger.sources.database import Database, load_table
+from feeledger.sources.database import Database, copy_tables, load_table
 from feeledger.sources.exports import find_uploads
 from feeledger.sources.scratch import scratch_scope
 from feeledger.sources.settings import start_session
@@ -24,9 +24,16 @@ FORMATS = {"ledger": LEDGER_EXPORT, "multiline": MULTILINE_LEDGER_EXPORT, "simpl
 
 
 def init(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Start a warehouse from the lookup and master tables of a data folder."""
+    """Start a warehouse from the lookup and master tables of a data folder or a JDBC URL."""
+    warehouse = Warehouse(spark, args.warehouse)
     tables = (*LEDGER_EXPORT.needs, *(LEDGER_TABLES if args.with_ledgers else ()))
-    adopt_tables(Warehouse(spark, args.warehouse), args.data, tables)
+    sources = dict(args.source)
+    if sources.keys() - tables:
+        raise ValueError(f"a source can be given only for {', '.join(tables)}")
+    if args.data.startswith("jdbc:"):
+        copy_tables(warehouse, Database(args.data), {table: sources.get(table, table) for table in tables})
+    else:
+        adopt_tables(warehouse, args.data, tables)
     status(spark, args)
 
 
@@ -99,6 +106,14 @@ def _parser() -> argparse.ArgumentParser:
 
     starting = command("init", init, "data", "warehouse")
     starting.add_argument("--with-ledgers", action="store_true", help="also take over the four posted ledger tables")
+    starting.add_argument(
+        "--source",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "FROM"),
+        help="read TABLE from another table or an aliased subquery of the database",
+    )
 
     importing = command("import", import_files, "exports", "warehouse")
     importing.add_argument("--upload-id", type=int, help="the number of a single export that is not named after one")

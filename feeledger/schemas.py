@@ -143,3 +143,30 @@ LEDGER_TABLES = tuple(table for ledger in LEDGERS for table in (ledger.header_ta
 
 LOOKUP_TABLES = ("branches", "fee_modules", "entry_modes")
 MASTER_TABLES = ("feecategory", "feetypes")
+
+# The columns of the tables that a warehouse can start from. A ledger table's first is a header id.
+TABLE_SCHEMAS = {
+    "branches": "id bigint, branch_name string",
+    "fee_modules": "moduleid bigint, module_name string",
+    "entry_modes": "entry_modename string, crdr string, entrymodeno int",
+    "feecategory": "fee_category string, br_id bigint",
+    "feetypes": (
+        "id bigint, fee_category int, f_name string, collection_id int, br_id bigint, seq_id int, "
+        "fee_type_ledger string, fee_headtype bigint"
+    ),
+    "financialtran": (
+        f"id bigint, moduleid bigint, transid string, admno string, amount {MONEY}, crdr string, trandate date, "
+        "acadyear string, entrymode int, voucherno string, brid bigint, typeofconcession int"
+    ),
+    "financialtrandetail": (
+        f"financialtranid bigint, moduleid bigint, amount {MONEY}, headid bigint, crcd string, brid bigint, "
+        "head_name string"
+    ),
+    "commonfeecollection": (
+        f"id bigint, moduleid bigint, transid string, admno string, rollno string, amount {MONEY}, brid bigint, "
+        "acadamicyear string, financialyear string, displayreceiptno string, entrymode int, paiddate date, inactive int"
+    ),
+    "commonfeecollectionheadwise": (
+        f"receiptid bigint, moduleid bigint, headid bigint, headname string, brid bigint, amount {MONEY}"
+    ),
+}

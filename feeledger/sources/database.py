@@ -1,4 +1,4 @@
-"""Bulk-loading tables into a relational database over JDBC."""
+"""Moving tables out of and into a relational database over JDBC."""
 
 import secrets
 from collections import defaultdict
@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from feeledger.schemas import TEXT_WIDTHS
+from feeledger.schemas import LEDGER_TABLES, TABLE_SCHEMAS, TEXT_WIDTHS
 from feeledger.sources.filesystem import Location
 from feeledger.sources.scratch import scratch_folder
 from feeledger.sources.settings import is_local
+from feeledger.sources.warehouse import Warehouse
 
 URL_SETTING = "spark.feeledger.jdbc.url"
 BATCH_ROWS = 50_000
@@ -52,6 +53,32 @@ def embedded_database(spark: SparkSession, folder: str) -> Database:
     return Database(f"jdbc:derby:{folder}/fees;create=true", connections=4)
 
 
+def copy_tables(warehouse: Warehouse, database: Database, sources: Mapping[str, str]) -> None:
+    """Start lookup, master or ledger tables of a warehouse as copies from a database.
+
+    `sources` gives for each the table or aliased subquery to read. Tables that the warehouse
+    already has stay as they are.
+    """
+    with warehouse.change() as draft:
+        for name, source in sources.items():
+            if not draft.has(name):
+                draft.append(name, fetch_table(warehouse.spark, database, name, source))
+
+
+def fetch_table(spark: SparkSession, database: Database, name: str, source: str) -> DataFrame:
+    """`source` in the columns and types of the table `name`. Ledgers are read in ranges of ids."""
+    schema, properties = StructType.fromDDL(TABLE_SCHEMAS[name]), dict(database.properties)
+    rows = spark.read.jdbc(database.url, source, properties=properties)
+    if name in LEDGER_TABLES:
+        key = {column.lower(): column for column in rows.columns}[schema[0].name]
+        with _statement(spark, database) as (statement, quote):
+            bounds = statement.executeQuery(f"SELECT MIN({quote}{key}{quote}), MAX({quote}{key}{quote}) FROM {source}")
+            bounds.next()
+            lowest, highest = bounds.getLong(1), bounds.getLong(2)
+        rows = spark.read.jdbc(database.url, source, key, lowest, highest, database.connections, properties=properties)
+    return rows.select([F.col(column.name).cast(column.dataType).alias(column.name) for column in schema])
+
+
 def load_table(rows: DataFrame, database: Database, table: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Append rows to a table in batches, creating it if need be, and return them as read back.
 

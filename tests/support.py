@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from feeledger.schemas import AMOUNT_COLUMNS, LEDGER_FIELDS, MONEY, TEXT_COLUMNS
+from feeledger.schemas import AMOUNT_COLUMNS, LEDGER_FIELDS, MONEY, TABLE_SCHEMAS, TEXT_COLUMNS
 from feeledger.sources.warehouse import Warehouse
 
 _ARROW_TYPES = {
@@ -33,29 +33,7 @@ LAYOUTS = {
     "ledger_export": _EXPORT,
     "simple_export": _EXPORT,
     "ledger_staging": {"upload_id": "bigint", "uploaded_at": "timestamp_ntz", **LEDGER_FIELDS},
-    "branches": _layout("id bigint, branch_name string"),
-    "fee_modules": _layout("moduleid bigint, module_name string"),
-    "entry_modes": _layout("entry_modename string, crdr string, entrymodeno int"),
-    "feecategory": _layout("fee_category string, br_id bigint"),
-    "feetypes": _layout(
-        "id bigint, fee_category int, f_name string, collection_id int, br_id bigint, seq_id int, "
-        "fee_type_ledger string, fee_headtype bigint"
-    ),
-    "financialtran": _layout(
-        f"id bigint, moduleid bigint, transid string, admno string, amount {MONEY}, crdr string, trandate date, "
-        "acadyear string, entrymode int, voucherno string, brid bigint, typeofconcession int"
-    ),
-    "financialtrandetail": _layout(
-        f"financialtranid bigint, moduleid bigint, amount {MONEY}, headid bigint, crcd string, brid bigint, "
-        "head_name string"
-    ),
-    "commonfeecollection": _layout(
-        f"id bigint, moduleid bigint, transid string, admno string, rollno string, amount {MONEY}, brid bigint, "
-        "acadamicyear string, financialyear string, displayreceiptno string, entrymode int, paiddate date, inactive int"
-    ),
-    "commonfeecollectionheadwise": _layout(
-        f"receiptid bigint, moduleid bigint, headid bigint, headname string, brid bigint, amount {MONEY}"
-    ),
+    **{name: _layout(columns) for name, columns in TABLE_SCHEMAS.items()},
 }
 
 

@@ -4,6 +4,9 @@ import pytest
 
 from feeledger.cli import main
 from feeledger.plans.catalog import JOBS
+from feeledger.schemas import TABLE_SCHEMAS
+from feeledger.sources.database import embedded_database
+from feeledger.sources.tables import read_table
 from tests.sample_exports import LEDGER_FILE
 from tests.support import tuples
 
@@ -21,6 +24,17 @@ def test_init_import_and_check(spark, lookups_dir, tmp_path, capsys):
     assert "too short" in capsys.readouterr().out
 
 
+def test_tables_move_to_a_database_and_back_into_a_warehouse(spark, messy_dir, tmp_path):
+    url, root = embedded_database(spark, str(tmp_path)).url, str(tmp_path / "warehouse")
+    for name in TABLE_SCHEMAS:
+        main(["read", name, messy_dir, "--database", url, name.replace("fee_modules", "mods")])
+    renamed = '(SELECT CAST("moduleid" AS SMALLINT) AS ModuleID, "module_name" FROM mods) m'
+    main(["init", url, root, "--with-ledgers", "--source", "fee_modules", renamed])
+    for name in TABLE_SCHEMAS:
+        copied, original = read_table(spark, root, name), read_table(spark, messy_dir, name)
+        assert copied.dtypes == original.dtypes and tuples(copied) == tuples(original)
+
+
 def test_every_job_is_listed_on_one_line(capsys):
     main(["jobs"])
     assert [text.split()[0] for text in capsys.readouterr().out.splitlines()] == list(JOBS)
