@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,5 +148,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"there is no job {args.job}; `feeledger jobs` lists them")
     try:
         args.action(start_session(), args)
-    except (ConcurrentPublish, FileNotFoundError, LookupError, ValueError) as problem:
+    except (AnalysisException, ConcurrentPublish, FileNotFoundError, LookupError, ValueError) as problem:
         parser.exit(1, f"feeledger: {problem}\n")

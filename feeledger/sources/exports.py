@@ -19,7 +19,8 @@ from feeledger.sources.filesystem import Location
 from feeledger.sources.scratch import materialize
 from feeledger.sources.settings import session_settings
 
-_UPLOAD_NAME = re.compile(r"(?:[^0-9]*[^0-9-][-_=]?)??(-?[0-9]{1,18})(?:\.[A-Za-z][A-Za-z0-9]*)*")
+# Any words, then the one number, then any extensions. A dash after a word is no minus sign.
+_UPLOAD_NAME = re.compile(r"(?:[^0-9]*[^0-9-][-_=]?)??(-?[0-9]{1,19})(?:\.[A-Za-z][A-Za-z0-9]*)*")
 _SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 _SPLIT = ("file_path", "file_block_start")
 
@@ -40,15 +41,6 @@ def upload_at(place: Location) -> Upload:
     return Upload(int(named[1]), place.path)
 
 
-def distinct_uploads(places: Sequence[Location]) -> list[Upload]:
-    """The uploads at these places, earliest first. Two of one number would hide each other."""
-    uploads = sorted(map(upload_at, places))
-    repeated = [number for number, count in Counter(u.upload_id for u in uploads).items() if count > 1]
-    if repeated:
-        raise ValueError(f"several exports carry the upload numbers {repeated}")
-    return uploads
-
-
 def find_uploads(spark: SparkSession, path: str, upload_id: int | None = None) -> list[Upload]:
     """The uploads in a folder, or the one that `path` is. `upload_id` numbers a file of any name."""
     place = Location(spark, str(path)).absolute()
@@ -56,7 +48,11 @@ def find_uploads(spark: SparkSession, path: str, upload_id: int | None = None) -
         raise FileNotFoundError(f"there is no file or folder {place.path}")
     if upload_id is not None:
         return [Upload(upload_id, place.path)]
-    return distinct_uploads([place] if place.is_file() else place.children())
+    uploads = sorted(map(upload_at, [place] if place.is_file() else place.children()))
+    repeated = [number for number, count in Counter(upload.upload_id for upload in uploads).items() if count > 1]
+    if repeated:
+        raise ValueError(f"several exports carry the upload numbers {repeated}")
+    return uploads
 
 
 @contextmanager

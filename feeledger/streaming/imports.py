@@ -1,15 +1,19 @@
 """Watching a folder and importing each export that arrives in it."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from feeledger.ingest.formats import LEDGER_EXPORT, ExportFormat
 from feeledger.ingest.importer import UPLOADS_PER_COMMIT, import_uploads
-from feeledger.sources.exports import distinct_uploads
+from feeledger.sources.exports import Upload, upload_at
 from feeledger.sources.filesystem import Location
 from feeledger.sources.warehouse import Warehouse
 from feeledger.streaming.runs import NEVER_TOO_OLD, start
 
+_log = logging.getLogger(__name__)
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -30,7 +34,7 @@ def watch_exports(
 
     def import_batch(files: DataFrame, _batch_id: int) -> None:
         names = {path.removeprefix(f"{inbox.path}/").partition("/")[0] for (path,) in files.collect()}
-        import_uploads(distinct_uploads([inbox / name for name in names]), warehouse, export_format)
+        import_uploads(_importable([inbox / name for name in sorted(names)]), warehouse, export_format)
 
     arrivals = (
         warehouse.spark.readStream.format("binaryFile")
@@ -41,3 +45,17 @@ def watch_exports(
     )
     checkpoint = warehouse.stream_checkpoint(f"{export_format.name}_exports")
     return start(arrivals.writeStream.foreachBatch(import_batch), checkpoint, every)
+
+
+def _importable(places: list[Location]) -> list[Upload]:
+    """The uploads among new arrivals. A stray file is only logged: it would fail every restart."""
+    uploads: dict[int, Upload] = {}
+    for place in places:
+        try:
+            upload = upload_at(place)
+        except ValueError as problem:
+            _log.warning("skipped: %s", problem)
+            continue
+        if uploads.setdefault(upload.upload_id, upload) != upload:
+            _log.warning("skipped: %s has the number of %s", upload.path, uploads[upload.upload_id].path)
+    return list(uploads.values())

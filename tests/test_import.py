@@ -169,3 +169,11 @@ def test_a_watched_folder_imports_whole_uploads_once_across_a_crash(warehouse, i
         watch_exports(str(inbox), warehouse, SIMPLE_EXPORT).awaitTermination()
     summary = upload_summary(warehouse.snapshot(), SIMPLE_EXPORT)
     assert tuples(summary, "upload_id", "total_records", "financial_amount") == [(3, 6, 1350), (9, 12, 2700)]
+
+
+def test_stray_files_do_not_stop_the_watch(warehouse, inbox, caplog):
+    for name in ("5.csv", "copy of 5.csv", "notes.txt"):
+        (inbox / name).write_text(SIMPLE_FILE)
+    watch_exports(str(inbox), warehouse, SIMPLE_EXPORT).awaitTermination()
+    assert tuples(warehouse.read("simple_uploads"), "upload_id", "total_records") == [(5, 6)]
+    assert "copy of 5.csv" in caplog.text and "notes.txt" in caplog.text
