@@ -27,10 +27,10 @@ _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 def score_vouchers(lines: DataFrame) -> DataFrame:
     """Every reviewed voucher with a `score`, its `main_signal` and its `review_rank`, 1 first.
 
-    Three robust deviations, on a log scale, compare it with vouchers of its mode: `branch_score`
-    its amount with those of its branch, `head_score` its oddest line with those of that fee head,
-    and `student_score` how large it is against all that the student was ever billed. The score is
-    the length of the three together.
+    Three robust deviations, on a log scale, compare it with vouchers of its mode and main fee head:
+    `branch_score` its amount with those of its branch, `head_score` its oddest line with all lines
+    of that head, and `student_score` its share of all that the student was billed. The score is the
+    length of the three together.
     """
     heads = materialize(
         fill_blanks(lines.where(has_mode(*REVIEWED_MODES)))
@@ -43,7 +43,7 @@ def score_vouchers(lines: DataFrame) -> DataFrame:
         .groupBy(*_VOUCHER)
         .agg(
             F.min("lead")["branch_name"].alias("branch_name"),
-            F.max(F.struct("head_score", "f_name"))["f_name"].alias("f_name"),
+            F.max(F.struct(F.abs("amount"), "f_name"))["f_name"].alias("f_name"),
             total("amount").alias("amount"),
             F.max("head_score").alias("head_score"),
         )
@@ -52,9 +52,9 @@ def score_vouchers(lines: DataFrame) -> DataFrame:
     vouchers = materialize(salted_join(vouchers, billed, ["admno"]).fillna(0, ["billed"]), "reviewed-vouchers")
 
     one_student = ~F.col("admno").isin("", rules.POOLED_ACCOUNT)
-    vouchers = _with_deviation(vouchers, _log_size("amount"), ["branch_name"], "branch_score")
+    vouchers = _with_deviation(vouchers, _log_size("amount"), ["f_name", "branch_name"], "branch_score")
     against_billed = F.when(one_student, _log_size("amount") - _log_size("billed"))
-    vouchers = _with_deviation(vouchers, against_billed, [], "student_score")
+    vouchers = _with_deviation(vouchers, against_billed, ["f_name"], "student_score")
 
     scores = [f"{signal}_score" for signal in SIGNALS]
     strongest = F.greatest(*[F.struct(F.col(f"{s}_score").alias("score"), F.lit(s).alias("signal")) for s in SIGNALS])
@@ -79,20 +79,22 @@ def _log_size(amount: str) -> Column:
 def _with_deviation(rows: DataFrame, value: Column, peers: Sequence[str], name: str) -> DataFrame:
     """Add how far `value` lies from the median of its mode and `peers`, in robust deviations.
 
-    Too few peers give way to the whole mode. Values are rounded first: they then take only a few
-    thousand distinct values, so exact quartiles need little memory however large a group is.
+    With too few peers, the last of those columns is ignored, and so on up to the whole mode. Values
+    are rounded first: they then take only a few thousand distinct values, so exact quartiles need
+    little memory however large a group is.
     """
-    rows = rows.withColumn("_value", F.round(value, 2))
+    valued = rows.withColumn("_value", F.round(value, 2))
     quartiles = F.percentile("_value", [0.25, 0.5, 0.75])
-    of_mode = rows.groupBy("entrymode").agg(quartiles.alias("_of_mode"))
-    compared, usual = rows.join(F.broadcast(of_mode), "entrymode"), F.col("_of_mode")
-    if peers:
-        group = ["entrymode", *peers]
-        of_peers = rows.groupBy(*group).agg(F.when(F.count("_value") >= FEWEST_PEERS, quartiles).alias("_of_peers"))
+    # One row for each of the four reviewed modes.
+    of_mode = valued.groupBy("entrymode").agg(quartiles.alias("_usual"))
+    compared, usual = valued.join(F.broadcast(of_mode), "entrymode"), F.col("_usual")
+    for depth in range(1, len(peers) + 1):
+        group = ["entrymode", *peers[:depth]]
+        of_peers = valued.groupBy(*group).agg(F.when(F.count("_value") >= FEWEST_PEERS, quartiles).alias("_nearer"))
         compared = lookup_join(compared, materialize(of_peers.dropna(), "peer-quartiles"), group)
-        usual = F.coalesce("_of_peers", usual)
+        compared = compared.withColumn("_usual", F.coalesce("_nearer", usual)).drop("_nearer")
     spread = F.greatest((usual[2] - usual[0]) / _QUARTILE_RANGE_IN_DEVIATIONS, F.lit(_LEAST_SPREAD))
     deviation = (F.col("_value") - usual[1]) / spread
     # An amount far below its peers is odd too, but it gives nothing away and counts for far less.
     weighted = F.greatest(deviation, F.log1p(-deviation), F.lit(0.0))
-    return compared.withColumn(name, F.round(weighted, 4)).drop("_value", "_of_mode", "_of_peers")
+    return compared.withColumn(name, F.round(weighted, 4)).drop("_value", "_usual")

@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from feeledger.functions.fields import looks_rounded
+from feeledger.functions.modes import has_mode
 from feeledger.maintenance.dates import EPOCH, recover_dates
 from feeledger.maintenance.receipts import recover_rounded_receipts
-from feeledger.models.anomalies import score_vouchers
+from feeledger.models.anomalies import REVIEWED_MODES, score_vouchers
 from feeledger.models.blank_heads import learn_heads, propose_heads
 from feeledger.models.forecast import forecast_receipts
 from feeledger.models.late_payment import score_bills
@@ -15,7 +16,7 @@ from feeledger.models.segments import SHARES, segment_payers
 from feeledger.plans import models
 from feeledger.plans.catalog import JOBS
 from feeledger.plans.sql import stated_jobs
-from feeledger.schemas import VOUCHER_KEY
+from feeledger.schemas import AMOUNT_COLUMNS, VOUCHER_KEY
 from feeledger.sources.tables import read_staging, read_table
 from tests.support import assert_same_rows, day, line, run_sql, staged, tuples
 
@@ -124,16 +125,26 @@ def test_planted_vouchers_rank_first_for_the_right_reason(spark):
             line(entrymode="DUE", due_amount=billed or 20 * amount, **student),
         ]
 
-    lines = concession("branch", 1000, branch="South") + concession("head", 1000, head="Library")
-    lines += concession("student", 1000, billed=900) + [line(entrymode="JV", voucherno=None, admno=None)]
+    lines = concession("branch", 1000, branch="South") + concession("student", 1000, billed=900)
+    lines += concession("head", 600) + concession("head", 400, head="Library")
+    lines += [line(entrymode="JV", voucherno=None, admno=None)]
     for n in range(60):
-        lines += concession(f"N{n}", 970 + n) + concession(f"S{n}", 45 + n % 10, branch="South", head="Library")
+        lines += concession(f"N{n}", 970 + n) + concession(f"S{n}", 45 + n % 10, branch="South")
+        lines += concession(f"L{n}", 45 + n % 10, head="Library")
     ranked = tuples(score_vouchers(staged(spark, lines)), "review_rank", "voucherno", "main_signal", "score")
-    assert [rank for rank, *_ in ranked] == list(range(1, 125))
+    assert [rank for rank, *_ in ranked] == list(range(1, 185))
     assert {row[1:3] for row in ranked[:3]} == {(signal, signal) for signal in ("branch", "head", "student")}
     assert ranked[2][3] > 5 * ranked[3][3]
 
 
+def test_vouchers_given_an_extra_zero_reach_the_top_of_the_sample(spark, sample):
+    planted = has_mode(*REVIEWED_MODES) & (F.pmod(F.xxhash64("voucherno"), 50) == 1)
+    inflated = {name: F.col(name) * F.when(planted, 10).otherwise(1) for name in AMOUNT_COLUMNS}
+    ranked = score_vouchers(read_staging(spark, sample).withColumns(inflated))
+    ranks = np.array(ranked.where(planted).select("review_rank").collect())
+    assert len(ranks) > 10 and (ranks <= 0.05 * ranked.count()).mean() > 0.85
+
+
 def test_receipts_rounded_on_purpose_are_recovered(spark, sample):
     receipt = F.col("receiptid")
     held_out = receipt.rlike("^[0-9]{12}$") & ~looks_rounded(receipt) & (F.pmod(F.xxhash64("voucherno"), 20) == 0)
