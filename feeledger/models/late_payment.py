@@ -9,80 +9,62 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeledger import rules
-from feeledger.functions.amounts import net_amount, total
+from feeledger.functions.amounts import total
 from feeledger.functions.modes import has_mode
 from feeledger.operators.blanks import fill_blanks
 from feeledger.sources.scratch import materialize
 
 GRACE_DAYS = 30
 
-_LONGEST_WAIT = 120
 _HASHED_FEATURES = 512
-_CATEGORIES = ("main_head", "month", "last_outcome")
-_NUMBERS = (
-    "log_due",
-    "log_heads",
-    "no_history",
-    "late_rate",
-    "mean_log_wait",
-    "quiet_days",
-    "owed_before",
-    "late_rate_if_full_bill",
-    "wait_if_full_bill",
-)
+_CATEGORIES = ("main_head", "last_outcome")
+_HABITS = ("late_rate", "mean_log_wait")
+_NUMBERS = ("log_due", "log_heads", "no_history", *_HABITS, *[f"{name}_if_full_bill" for name in _HABITS])
+
+# Anyone pays a single fine on the spot, so it says less about a payer than a bill of several heads.
+_SINGLE_HEAD_WEIGHT = 0.2
+# Every account starts with this much of a bill paid after the usual wait, to steady short histories.
+_PRIOR_WEIGHT = 0.4
+_USUAL_LOG_WAIT = 2.5
 
 
 def bills(lines: DataFrame) -> DataFrame:
     """One row per account and day billed: `due`, whether it went `late`, and the model's inputs.
 
-    The inputs use only the bill's own lines and earlier days. An earlier bill counts once its
-    whole grace period lies before this one's date, so its outcome was known by then.
+    The inputs use only the bill's own lines and earlier bills. One counts once its whole grace
+    period lies before this one's date, so its outcome was known by then.
     """
-    is_due = has_mode("DUE")
+    is_due, day = has_mode("DUE"), F.unix_date("bill_date")
     days = (
-        fill_blanks(lines.where(~F.col("admno").isin("", rules.POOLED_ACCOUNT)))
+        fill_blanks(lines.where(has_mode("DUE", "RCPT") & ~F.col("admno").isin("", rules.POOLED_ACCOUNT)))
         .groupBy("admno", F.col("trandate").alias("bill_date"))
         .agg(
             total("due_amount", is_due).alias("due"),
             F.count_if(is_due).alias("heads"),
             F.max(F.when(is_due, F.struct("due_amount", "f_name")))["f_name"].alias("main_head"),
-            F.some(has_mode("RCPT") & (F.col("paid_amount") > 0)).alias("paid"),
-            F.sum(net_amount()).alias("net"),
+            F.some(~is_due & (F.col("paid_amount") > 0)).alias("paid"),
         )
-        .withColumn("day", F.unix_date("bill_date"))
     )
-    day, is_bill, late = F.col("day"), F.col("due") > 0, F.col("late")
     account = Window.partitionBy("admno")
-    before = account.orderBy(day).rangeBetween(Window.unboundedPreceding, -1)
-    decided = account.orderBy(day).rangeBetween(Window.unboundedPreceding, -GRACE_DAYS - 1)
-    pay_day = F.when(F.col("paid"), day)
-    wait = F.least(F.min(pay_day).over(account.orderBy(day.desc())) - day, F.lit(GRACE_DAYS + 1))
-    full_bill = (F.col("heads") > 1).cast("int")
-    # Single fines are paid on the spot by anyone, so bills of several heads say more about a payer.
-    weight = F.when(is_bill, full_bill + 0.25)
-    evidence = F.sum(weight).over(decided) + 0.5
+    next_payment = F.min(F.when(F.col("paid"), day)).over(account.orderBy(F.desc("bill_date")))
+    decided = account.orderBy("day").rangeBetween(Window.unboundedPreceding, -GRACE_DAYS - 1)
+    full_bill = F.col("heads") > 1
+    weight = F.when(full_bill, 1.0).otherwise(_SINGLE_HEAD_WEIGHT)
+    evidence = F.sum(weight).over(decided) + _PRIOR_WEIGHT
     inputs = {
-        "month": F.month("bill_date").cast("string"),
-        "last_outcome": F.last(F.when(is_bill, late), ignorenulls=True).over(decided).cast("string"),
         "log_due": F.log1p("due"),
         "log_heads": F.log1p("heads"),
         "no_history": evidence.isNull().cast("double"),
-        "late_rate": F.sum(weight * late.cast("int")).over(decided) / evidence,
-        "mean_log_wait": F.sum(weight * (F.log1p("wait") - 2.5)).over(decided) / evidence,
-        "quiet_days": F.least(day - F.max(pay_day).over(before), F.lit(_LONGEST_WAIT)) / _LONGEST_WAIT,
-        "owed_before": F.log1p(F.greatest(F.sum("net").over(before), F.lit(0))),
+        "last_outcome": F.last("late").over(decided).cast("string"),
+        "late_rate": F.sum(weight * F.col("late").cast("int")).over(decided) / evidence,
+        "mean_log_wait": F.sum(weight * (F.log1p("wait") - _USUAL_LOG_WAIT)).over(decided) / evidence,
     }
     return (
-        days.withColumn("wait", wait)
-        .withColumn("late", F.col("wait") > GRACE_DAYS)
+        days.withColumn("wait", F.least(next_payment - day, F.lit(GRACE_DAYS + 1)))
+        .where(F.col("due") > 0)
+        .withColumns({"late": F.col("wait") > GRACE_DAYS, "day": day})
         .withColumns(inputs)
-        .where(is_bill)
-        .withColumns(
-            {
-                "late_rate_if_full_bill": F.col("late_rate") * full_bill,
-                "wait_if_full_bill": F.col("mean_log_wait") * full_bill,
-            }
-        )
+        .withColumns({f"{name}_if_full_bill": F.when(full_bill, F.col(name)) for name in _HABITS})
         .select("admno", "bill_date", "due", "late", *_CATEGORIES, *_NUMBERS)
         .fillna(0, list(_NUMBERS))
     )
