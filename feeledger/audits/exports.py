@@ -57,7 +57,8 @@ def date_forms(lines: DataFrame) -> DataFrame:
 
     The lines need `uploaded_at`. Records count even if another of their fields is faulty.
     """
-    readings = {form: dates.date_in_form(F.col("text"), form) for form in (*rules.DATE_FORMS, DAY_FIRST_SLASH_FORM)}
+    forms = (*rules.LEDGER_DIALECT.date_forms, DAY_FIRST_SLASH_FORM)
+    readings = {form: dates.date_in_form(F.col("text"), form) for form in forms}
     form = F.coalesce(*[F.when(date.isNotNull(), form) for form, date in readings.items()], F.lit("unreadable"))
     date, records = F.col("date"), F.col("records")
     swappable = F.col("date_form").isin(*MONTH_FIRST_FORMS) & (F.day(date) <= 12) & (F.day(date) != F.month(date))
@@ -90,7 +91,7 @@ def repairs(lines: DataFrame) -> DataFrame:
     """
     texts = ("entrymode", "receiptid")
     records = ledger_fields(lines).withColumn("written", F.array(*texts, *AMOUNT_COLUMNS))
-    values = accepted(type_ledger_fields(records, "written")).select(
+    values = accepted(type_ledger_fields(records, kept=["written"])).select(
         *POSITION, F.array(*texts).alias("texts"), F.array(*AMOUNT_COLUMNS).alias("amounts"), F.posexplode("written")
     )
     written, place = F.col("col"), F.col("pos")

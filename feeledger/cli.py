@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feeledger.ingest.formats import LEDGER_EXPORT, MULTILINE_LEDGER_EXPORT, SIMPLE_EXPORT
+from feeledger.ingest.formats import LEDGER_EXPORT, MULTILINE_LEDGER_EXPORT, SIMPLE_EXPORT, ExportFormat
 from feeledger.ingest.importer import UPLOADS_PER_COMMIT, import_uploads, upload_summary
 from feeledger.maintenance.retract import retract_uploads
 from feeledger.plans.catalog import JOBS
@@ -40,7 +40,7 @@ def init(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def import_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Import an export file, or all in a folder, and show the totals of those that were new."""
-    warehouse, export_format = Warehouse(spark, args.warehouse), FORMATS[args.format]
+    warehouse, export_format = Warehouse(spark, args.warehouse), _format(args)
     offered = find_uploads(spark, args.exports, args.upload_id)
     new = [upload.upload_id for upload in import_uploads(offered, warehouse, export_format, args.uploads_per_commit)]
     print(f"{len(new)} imported, {len(offered) - len(new)} skipped as done before")
@@ -51,7 +51,7 @@ def import_files(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Import the exports that arrive in a folder."""
-    watch_exports(args.exports, Warehouse(spark, args.warehouse), FORMATS[args.format], args.every).awaitTermination()
+    watch_exports(args.exports, Warehouse(spark, args.warehouse), _format(args), args.every).awaitTermination()
 
 
 def retract(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,6 +84,10 @@ def status(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"unused: {folder}")
 
 
+def _format(args: argparse.Namespace) -> ExportFormat:
+    return FORMATS[args.format].written_with(args.preamble_lines, args.date_form)
+
+
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
@@ -121,6 +125,9 @@ def _parser() -> argparse.ArgumentParser:
     importing.add_argument("--uploads-per-commit", type=int, default=UPLOADS_PER_COMMIT)
     watching = command("watch", watch, "exports", "warehouse")
     watching.add_argument("--every", help="keep looking this often, as in '5 minutes', instead of stopping when done")
+    for reader in (importing, watching):
+        reader.add_argument("--preamble-lines", type=int, help="how many title lines open each file")
+        reader.add_argument("--date-form", action="append", default=[], help="accept only such dates, as in d/M/yyyy")
     retracting = command("retract", retract, "warehouse")
     retracting.add_argument("upload_ids", type=int, nargs="+")
     for handler in (importing, watching, retracting):

@@ -18,8 +18,12 @@ _PART_PATTERNS = {
 
 
 def _pattern(form: str) -> str:
-    parts = re.findall("[A-Za-z]+|.", form)
-    return "^" + "".join(_PART_PATTERNS.get(part, re.escape(part)) for part in parts) + r"\z"
+    parts = re.split("[-/.]", form)
+    if not (set(parts) <= _PART_PATTERNS.keys() and sorted(part[0] for part in parts) == ["M", "d", "y"]):
+        raise ValueError(f"{form} is not a date form: join d, M or MMM, and yyyy with dashes, slashes or dots")
+    if "yy" in parts[:-1]:
+        raise ValueError(f"{form} is not a date form: a two-digit year must come last")
+    return "^" + re.sub("[A-Za-z]+", lambda part: _PART_PATTERNS[part[0]], re.escape(form)) + r"\z"
 
 
 def date_in_form(text: Column, form: str) -> Column:
@@ -39,7 +43,7 @@ def without_time(text: Column) -> Column:
     return F.substring_index(F.trim(text), " ", 1)
 
 
-def parse_date(text: Column, forms: Sequence[str] = rules.DATE_FORMS) -> Column:
+def parse_date(text: Column, forms: Sequence[str] = rules.LEDGER_DIALECT.date_forms) -> Column:
     """The real date that `text` spells in one of `forms`, or null."""
     return F.coalesce(*[date_in_form(text, form) for form in forms])
 

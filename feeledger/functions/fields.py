@@ -9,6 +9,7 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 MALFORMED = "malformed"
 
 _CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": MALFORMED}
+# Spark's CSV parser allows 20,480 fields, and takes two characters for the end of its input or line.
 _SAFE_RECORD_BYTES = 20_000
 _PARSER_MARKERS = ("\x00", "\uffff")
 _FIELD_AFTER_COMMA = r',((?:"(?:[^"]++|"")*+)?[^,]*+)'

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feeledger import rules
 from feeledger.functions import fields
 from feeledger.ingest.records import split_fields, type_ledger_fields
 from feeledger.operators.joins import lookup_join
+from feeledger.rules import LEDGER_DIALECT, Dialect
 from feeledger.schemas import LEDGER_FIELDS
 from feeledger.sources.scratch import materialize
 
@@ -15,7 +15,7 @@ BLOCK_LINES = 20_000
 _BLOCK = ("upload_id", "block")
 
 
-def join_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def join_lines(lines: DataFrame, dialect: Dialect = LEDGER_DIALECT, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Join the lines after the preamble into records: `first_line`, `last_line`, `closed`, `text`.
 
     A line with an odd number of quotes is a toggle: it opens a record or closes the open one. So a
@@ -25,7 +25,7 @@ def join_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     line_no = F.col("line_no")
     text = fields.without_carriage_return(F.col("line_text"))
     quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
-    body = lines.where(line_no > rules.PREAMBLE_LINES).select(
+    body = lines.where(line_no > dialect.preamble_lines).select(
         "upload_id",
         "uploaded_at",
         (line_no - line_no % block_lines).alias("block"),
@@ -58,16 +58,16 @@ def join_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     return single.where(~fields.is_blank(F.col("text"))).unionByName(joined)
 
 
-def multiline_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def multiline_records(lines: DataFrame, dialect: Dialect = LEDGER_DIALECT) -> DataFrame:
     """One row per rebuilt record with its untyped `fields`, however many it has."""
-    records = join_lines(lines, block_lines)
+    records = join_lines(lines, dialect)
     return records.withColumn("fields", fields.csv_values(F.col("text"))).drop("uploaded_at", "text")
 
 
-def multiline_ledger_records(lines: DataFrame) -> DataFrame:
+def multiline_ledger_records(lines: DataFrame, dialect: Dialect = LEDGER_DIALECT) -> DataFrame:
     """The rebuilt records of full exports, typed and validated, each placed at its first line."""
-    records = join_lines(lines).withColumnsRenamed({"first_line": "line_no", "text": "line_text"})
-    return type_ledger_fields(split_fields(records, LEDGER_FIELDS))
+    records = join_lines(lines, dialect).withColumnsRenamed({"first_line": "line_no", "text": "line_text"})
+    return type_ledger_fields(split_fields(records, LEDGER_FIELDS), dialect)
 
 
 def _open_at_block_start(body: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feeledger import rules
 from feeledger.functions import dates, fields
 from feeledger.functions.modes import canonical_mode
+from feeledger.rules import LEDGER_DIALECT, SIMPLE_DIALECT, Dialect
 from feeledger.schemas import (
     AMOUNT_COLUMNS,
     LEDGER_FIELDS,
@@ -26,9 +26,9 @@ from feeledger.schemas import (
 POSITION = ("upload_id", "line_no")
 
 
-def skip_preamble(lines: DataFrame) -> DataFrame:
-    """Drop the title lines that open each full export, whatever they hold."""
-    return lines.where(~F.col("line_no").between(1, rules.PREAMBLE_LINES))
+def skip_preamble(lines: DataFrame, dialect: Dialect = LEDGER_DIALECT) -> DataFrame:
+    """Drop the title lines that open each export, whatever they hold."""
+    return lines.where(~F.col("line_no").between(1, dialect.preamble_lines))
 
 
 def nonblank_lines(lines: DataFrame) -> DataFrame:
@@ -46,17 +46,17 @@ def split_fields(records: DataFrame, names: Iterable[str]) -> DataFrame:
     )
 
 
-def ledger_fields(lines: DataFrame) -> DataFrame:
+def ledger_fields(lines: DataFrame, dialect: Dialect = LEDGER_DIALECT) -> DataFrame:
     """The records of full exports as 27 untyped fields."""
-    return split_fields(nonblank_lines(skip_preamble(lines)), LEDGER_FIELDS)
+    return split_fields(nonblank_lines(skip_preamble(lines, dialect)), LEDGER_FIELDS)
 
 
-def ledger_records(lines: DataFrame) -> DataFrame:
+def ledger_records(lines: DataFrame, dialect: Dialect = LEDGER_DIALECT) -> DataFrame:
     """The records of full exports, typed and cleaned, each with a `reason` if it is rejected."""
-    return type_ledger_fields(ledger_fields(lines))
+    return type_ledger_fields(ledger_fields(lines, dialect), dialect)
 
 
-def type_ledger_fields(records: DataFrame, *kept: str) -> DataFrame:
+def type_ledger_fields(records: DataFrame, dialect: Dialect = LEDGER_DIALECT, kept: Iterable[str] = ()) -> DataFrame:
     """Type, clean and validate records split into the 27 fields. `kept` columns are passed on."""
     records = _with_parsed(
         records,
@@ -65,16 +65,16 @@ def type_ledger_fields(records: DataFrame, *kept: str) -> DataFrame:
         entrymode=canonical_mode(F.col("entrymode")),
         receiptid=fields.expand_receipt(F.col("receiptid")),
     )
-    records = _with_parsed(records, trandate=dates.parse_date(F.col("trandate")))
+    records = _with_parsed(records, trandate=dates.parse_date(F.col("trandate"), dialect.date_forms))
     records = _with_parsed(records, **{name: fields.parse_amount(F.col(name), LINE_AMOUNT) for name in AMOUNT_COLUMNS})
     faults = {"sr_no": F.isnull("sr_no"), "date": F.isnull("trandate"), "amount": _any(map(F.isnull, AMOUNT_COLUMNS))}
     return _with_reason(records, faults, [*LEDGER_FIELDS, *kept])
 
 
-def simple_records(lines: DataFrame) -> DataFrame:
+def simple_records(lines: DataFrame, dialect: Dialect = SIMPLE_DIALECT) -> DataFrame:
     """The records of simple exports, typed, each with a `reason` if it is rejected.
 
-    These files have no preamble and only ISO dates, which may be blank. Nothing is repaired.
+    Their dates may be blank, and nothing in them is repaired.
     """
     text = F.col("line_text")
     marked = (F.col("line_no") == 1) & text.startswith(fields.BYTE_ORDER_MARK)
@@ -82,8 +82,8 @@ def simple_records(lines: DataFrame) -> DataFrame:
 
     date_texts = {name: F.trim(name) for name, kind in SIMPLE_FIELDS.items() if kind == "date"}
     records = _with_parsed(
-        split_fields(nonblank_lines(lines), SIMPLE_FIELDS),
-        **{name: dates.date_in_form(date, rules.ISO_DATE_FORM) for name, date in date_texts.items()},
+        split_fields(nonblank_lines(skip_preamble(lines, dialect)), SIMPLE_FIELDS),
+        **{name: dates.parse_date(date, dialect.date_forms) for name, date in date_texts.items()},
         **{f"{name}_given": date != "" for name, date in date_texts.items()},
         **{name: fields.parse_amount(F.col(name), SIMPLE_AMOUNT) for name in SIMPLE_AMOUNT_COLUMNS},
     )

@@ -1,5 +1,7 @@
 """Business rules of the fee ledger: which modes post where, and which amounts they carry."""
 
+from dataclasses import dataclass
+
 COLLECTION = "collection"
 FINANCIAL = "financial"
 
@@ -47,19 +49,21 @@ CREDIT = "C"
 # The account that pools applicants and unclaimed credits.
 POOLED_ACCOUNT = "SUSPENSE"
 
-# Lines of titles that open every full export.
-PREAMBLE_LINES = 6
-
-# Date forms of a full export: slashes are month first, dashes and dots day first.
-ISO_DATE_FORM = "yyyy-M-d"
-DATE_FORMS = (
-    ISO_DATE_FORM,
-    "yyyy/M/d",
-    "d-M-yyyy",
-    "d.M.yyyy",
-    "M/d/yyyy",
-    "M/d/yy",
-    "d-MMM-yyyy",
-    "d-MMM-yy",
-)
+# Two-digit years run from 1970 to this one.
 LAST_TWO_DIGIT_YEAR = 2069
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """How an export is written: the lines of titles that open it, and its date forms, tried in order."""
+
+    preamble_lines: int
+    date_forms: tuple[str, ...]
+
+
+# In a full export, slashes are month first, and dashes and dots day first.
+LEDGER_DIALECT = Dialect(
+    preamble_lines=6,
+    date_forms=("yyyy-M-d", "yyyy/M/d", "d-M-yyyy", "d.M.yyyy", "M/d/yyyy", "M/d/yy", "d-MMM-yyyy", "d-MMM-yy"),
+)
+SIMPLE_DIALECT = Dialect(preamble_lines=0, date_forms=("yyyy-M-d",))

@@ -85,5 +85,5 @@ def test_records_are_rebuilt_across_blocks(spark, block_lines):
                 expected += [(upload, number - len(held) + 1, number, closed, record)] if record.strip(" ") else []
                 held = []
     lines = [(upload, number, text) for upload, texts in uploads.items() for number, text in enumerate(texts, 1)]
-    records = join_lines(archive_of(spark, lines), block_lines)
+    records = join_lines(archive_of(spark, lines), block_lines=block_lines)
     assert tuples(records, "upload_id", "first_line", "last_line", "closed", "text") == expected

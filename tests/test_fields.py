@@ -103,6 +103,12 @@ def test_dates_in_every_form(spark):
     check(spark, lambda text: dates.parse_date(dates.without_time(text)), expected | dict.fromkeys(invalid))
 
 
+@pytest.mark.parametrize("form", ["dd/MM/yyyy", "d/M", "d/d/yyyy", "yy-M-d", ""])
+def test_unknown_date_forms_are_refused(spark, form):
+    with pytest.raises(ValueError, match="not a date form"):
+        dates.parse_date(F.col("text"), [form])
+
+
 def test_modes_take_their_spelling_from_ascii_casing_only(spark):
     respelt = {"FUNDTRANSFER": "Fundtransfer", "rcpt": "RCPT", "RevConcession": "REVCONCESSION"}
     check(spark, modes.canonical_mode, respelt | {text: text for text in ["DUE", " due", "ſcholarship", "opening", ""]})

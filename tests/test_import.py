@@ -88,6 +88,18 @@ def test_simple_import(warehouse, inbox):
     ]
 
 
+def test_other_titles_and_date_forms(seeded, inbox):
+    (inbox / "1.csv").write_text("One more title\n" + LEDGER_FILE)
+    import_exports(str(inbox), seeded, MULTILINE_LEDGER_EXPORT.written_with(7, ["d/M/yyyy"]))
+    staged = seeded.read("ledger_records").where("reason IS NULL")
+    assert tuples(staged, "sr_no", "trandate") == [(3, day("2020-02-04")), (17, day("2020-04-25"))]
+    assert seeded.read("ledger_quarantine").count() == 17
+
+    (inbox / "1.csv").write_text("Mode,Date\n" + SIMPLE_FILE)
+    import_exports(str(inbox), seeded, SIMPLE_EXPORT.written_with(preamble_lines=1))
+    assert tuples(seeded.read("simple_uploads"), "total_records", "rejected") == [(6, 0)]
+
+
 def test_a_remark_over_several_lines_can_be_kept_whole(seeded, inbox):
     (inbox / "1.csv").write_text(LEDGER_FILE.replace("month first", '"month\n\nfirst, ""always"""'))
     import_exports(str(inbox), seeded, MULTILINE_LEDGER_EXPORT)
