@@ -12,7 +12,7 @@ from feeledger.ingest.formats import LEDGER_EXPORT, MULTILINE_LEDGER_EXPORT, SIM
 from feeledger.ingest.importer import UPLOADS_PER_COMMIT, import_uploads, upload_summary
 from feeledger.maintenance.retract import retract_uploads
 from feeledger.plans.catalog import JOBS
-from feeledger.schemas import LEDGER_TABLES
+from feeledger.schemas import LEDGER_TABLES, LOOKUP_TABLES
 from feeledger.sources.database import Database, copy_tables, load_table
 from feeledger.sources.exports import find_uploads
 from feeledger.sources.scratch import scratch_scope
@@ -28,13 +28,13 @@ def init(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a warehouse from the lookup and master tables of a data folder or a JDBC URL."""
     warehouse = Warehouse(spark, args.warehouse)
     tables = (*LEDGER_EXPORT.needs, *(LEDGER_TABLES if args.with_ledgers else ()))
-    sources = dict(args.source)
+    sources, refresh = dict(args.source), LOOKUP_TABLES if args.refresh_lookups else ()
     if sources.keys() - tables:
         raise ValueError(f"a source can be given only for {', '.join(tables)}")
     if args.data.startswith("jdbc:"):
-        copy_tables(warehouse, Database(args.data), {table: sources.get(table, table) for table in tables})
+        copy_tables(warehouse, Database(args.data), {table: sources.get(table, table) for table in tables}, refresh)
     else:
-        adopt_tables(warehouse, args.data, tables)
+        adopt_tables(warehouse, args.data, tables, refresh)
     status(spark, args)
 
 
@@ -111,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
 
     starting = command("init", init, "data", "warehouse")
     starting.add_argument("--with-ledgers", action="store_true", help="also take over the four posted ledger tables")
+    starting.add_argument("--refresh-lookups", action="store_true", help="read branches, modules and modes anew")
     starting.add_argument(
         "--source",
         nargs=2,

@@ -17,6 +17,7 @@ _FIELD_OVERHEAD_BYTES = 16
 _LEAST_HOT_SHARE = 0.0005
 # Salts are hashed to tasks, so each task needs several for the load to even out.
 _SALTS_PER_TASK = 8
+_NARROW_COLUMNS = 8
 _PACK_ROWS = 1000
 
 
@@ -61,9 +62,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An inner, left, semi or anti join that spreads each hot key of `rows` over many tasks.
 
-    A key is hot if it would fill half a task, so there are at most two thousand. Its rows are salted
-    by the input partition they come from, which also spreads exact copies, and only its lookup
-    rows are repeated for every salt.
+    A key is hot if it would fill half a task, so there are at most a few thousand. Only its rows are
+    salted, and only its lookup rows are repeated for every salt.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
@@ -74,11 +74,21 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         return rows.join(lookup, list(keys), how)
     salts = math.ceil(_SALTS_PER_TASK * tasks * max(key.estimate / key.total for key in hot))
     is_hot = key_hash.isin([key.value for key in hot])
-    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.spark_partition_id(), salts)).otherwise(0))
+    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(_row_hash(rows, keys), salts)).otherwise(0))
     repeated = lookup.withColumn("_salt", _each_below(F.when(is_hot, salts).otherwise(1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def _row_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that varies among the rows of a key, and is the same when a lost task runs again.
+
+    The input partition spreads even exact copies. The other columns of a narrow table spread rows
+    further; those of a wide one are left alone, as hashing them would force them all to be read.
+    """
+    others = [name for name, kind in rows.dtypes if name not in keys and "double" not in kind]
+    return F.hash(F.spark_partition_id(), *(others if len(others) <= _NARROW_COLUMNS else []))
+
+
 def fan_out(rows: DataFrame, entries: DataFrame) -> DataFrame:
     """Repeat each row for every entry of a short list, such as the branches.
 

@@ -1,8 +1,9 @@
 """Moving tables out of and into a relational database over JDBC."""
 
 import secrets
+import tempfile
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -34,15 +35,21 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    def read_options(self) -> dict[str, str]:
+        """Without a fetch size, some databases hand a task its whole result at once."""
+        return {"fetchsize": str(BATCH_ROWS), **self.properties}
+
 
 def configured_database(spark: SparkSession) -> Database:
     """The database that the session names. A local session may do without and gets an embedded one."""
     url = spark.conf.get(URL_SETTING, None)
     if url:
         return Database(url)
-    folder = Location(spark, scratch_folder(spark, "database")).absolute()
-    if not (is_local(spark) and folder.path.startswith("file:")):
+    if not is_local(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
+    folder = Location(spark, scratch_folder(spark, "database")).absolute()
+    if not folder.path.startswith("file:"):
+        return embedded_database(spark, tempfile.mkdtemp(prefix="feeledger-database-"))
     folder.make_folder()
     return embedded_database(spark, folder.path.removeprefix("file:"))
 
@@ -53,21 +60,25 @@ def embedded_database(spark: SparkSession, folder: str) -> Database:
     return Database(f"jdbc:derby:{folder}/fees;create=true", connections=4)
 
 
-def copy_tables(warehouse: Warehouse, database: Database, sources: Mapping[str, str]) -> None:
+def copy_tables(
+    warehouse: Warehouse, database: Database, sources: Mapping[str, str], refresh: Collection[str] = ()
+) -> None:
     """Start lookup, master or ledger tables of a warehouse as copies from a database.
 
     `sources` gives for each the table or aliased subquery to read. Tables that the warehouse
-    already has stay as they are.
+    already has stay as they are, unless `refresh` names them.
     """
     with warehouse.change() as draft:
         for name, source in sources.items():
-            if not draft.has(name):
-                draft.append(name, fetch_table(warehouse.spark, database, name, source))
+            if name in refresh or not draft.has(name):
+                rows = fetch_table(warehouse.spark, database, name, source)
+                draft.adopt(name, rows.schema)
+                draft.append(name, rows)
 
 
 def fetch_table(spark: SparkSession, database: Database, name: str, source: str) -> DataFrame:
     """`source` in the columns and types of the table `name`. Ledgers are read in ranges of ids."""
-    schema, properties = StructType.fromDDL(TABLE_SCHEMAS[name]), dict(database.properties)
+    schema, properties = StructType.fromDDL(TABLE_SCHEMAS[name]), database.read_options()
     rows = spark.read.jdbc(database.url, source, properties=properties)
     if name in LEDGER_TABLES:
         key = {column.lower(): column for column in rows.columns}[schema[0].name]
@@ -84,7 +95,8 @@ def load_table(rows: DataFrame, database: Database, table: str, batch_rows: int
 
     A new table gets exact decimals and text columns as wide as the longest value. A task that is
     lost just after its commit is run again, so rows carry their `load_id`, `load_slice` and
-    `load_attempt`, and all but one attempt at each slice is deleted afterwards.
+    `load_attempt`, and all but one attempt at each slice is deleted afterwards. Slices commit one by
+    one, so a load that fails for good leaves some rows behind under its `load_id`.
     """
     spark, load_id = rows.sparkSession, secrets.randbits(63)
     sent, varchars = _count_and_varchars(rows)
@@ -108,7 +120,7 @@ def read_loaded(spark: SparkSession, database: Database, table: str) -> DataFram
         lowerBound=0,
         upperBound=database.connections,
         numPartitions=database.connections,
-        properties=dict(database.properties),
+        properties=database.read_options(),
     )
 
 

@@ -1,6 +1,6 @@
 """Reading a data folder: either a warehouse, or one Parquet file or folder `<table>.parquet` each."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,22 +29,22 @@ def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ledger_staging")
 
 
-def adopt_tables(warehouse: Warehouse, data_dir: str, names: Iterable[str]) -> Warehouse:
+def adopt_tables(warehouse: Warehouse, data_dir: str, names: Iterable[str], refresh: Collection[str] = ()) -> Warehouse:
     """Start the named tables of a warehouse as shallow copies of those in a data folder.
 
     Their files are read where they lie and never changed. Tables that the warehouse already has
-    stay as they are.
+    stay as they are, unless `refresh` names them.
     """
     spark, draft = warehouse.spark, warehouse.begin()
     source = Warehouse(spark, data_dir).snapshot()
-    missing = [name for name in names if not draft.has(name)]
-    for name in missing:
+    wanted = [name for name in names if name in refresh or not draft.has(name)]
+    for name in wanted:
         if source.version:
             draft.adopt(name, source.schema(name), source.folders(name))
         else:
             path = _plain_path(data_dir, name)
             draft.adopt(name, spark.read.parquet(path).schema, [path])
-    if missing:
+    if wanted:
         draft.publish()
     return warehouse
 

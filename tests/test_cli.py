@@ -24,7 +24,7 @@ def test_init_import_and_check(spark, lookups_dir, tmp_path, capsys):
     assert "too short" in capsys.readouterr().out
 
 
-def test_tables_move_to_a_database_and_back_into_a_warehouse(spark, messy_dir, tmp_path):
+def test_tables_move_to_a_database_and_back_into_a_warehouse(spark, messy_dir, lookups_dir, tmp_path):
     url, root = embedded_database(spark, str(tmp_path)).url, str(tmp_path / "warehouse")
     for name in TABLE_SCHEMAS:
         main(["read", name, messy_dir, "--database", url, name.replace("fee_modules", "mods")])
@@ -34,6 +34,11 @@ def test_tables_move_to_a_database_and_back_into_a_warehouse(spark, messy_dir, t
         copied, original = read_table(spark, root, name), read_table(spark, messy_dir, name)
         assert copied.dtypes == original.dtypes and tuples(copied) == tuples(original)
 
+    for source, origin in ((lookups_dir, lookups_dir), (url, messy_dir)):
+        main(["init", source, root, "--refresh-lookups", "--source", "fee_modules", renamed])
+        assert tuples(read_table(spark, root, "branches")) == tuples(read_table(spark, origin, "branches"))
+        assert tuples(read_table(spark, root, "feetypes")) == tuples(read_table(spark, messy_dir, "feetypes"))
+
 
 def test_every_job_is_listed_on_one_line(capsys):
     main(["jobs"])

@@ -42,8 +42,10 @@ def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
     assert tuples(salted_join(rows, lookup, ["key"], how)) == tuples(rows.join(lookup, "key", how))
 
 
-def test_a_salted_join_spreads_exact_copies_of_a_hot_row(spark, as_if_large):
-    joined = salted_join(skewed(spark).select("key"), spark.range(500).toDF("key"), ["key"])
+@pytest.mark.parametrize("shape", ["exact copies", "one split"])
+def test_a_salted_join_spreads_a_hot_key(spark, as_if_large, shape):
+    rows = skewed(spark).select("key") if shape == "exact copies" else skewed(spark).coalesce(1)
+    joined = salted_join(rows, spark.range(500).toDF("key"), ["key"])
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 0.3 * sum(sizes)
 
