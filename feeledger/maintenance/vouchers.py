@@ -15,6 +15,8 @@ from feeledger.sources.warehouse import Draft, Warehouse
 CURRENT_LINES = "current_lines"
 MERGED_UPLOADS = "merged_uploads"
 
+_TASKS_PER_QUARTER = 16
+
 
 def merge_vouchers(warehouse: Warehouse, lines: DataFrame) -> None:
     """Merge whole uploads into the current lines, in any order and as often as they are offered.
@@ -41,7 +43,7 @@ def _merge(draft: Draft, lines: DataFrame) -> None:
 
     is_current = F.col("upload_id") == F.coalesce("latest_upload", "upload_id")
     current = lookup_join(incoming, resent.drop("stored_upload"), VOUCHER_KEY).where(is_current)
-    draft.append(CURRENT_LINES, current.select(lines.columns), quarter)
+    draft.append(CURRENT_LINES, current.select(lines.columns), quarter, tasks_per_part=_TASKS_PER_QUARTER)
 
 
 def _resent_vouchers(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -162,11 +162,12 @@ class Draft(Snapshot):
             self._entry(table)["schema"] = schema.add(name, kind).jsonValue()
             self.changed = True
 
-    def append(self, table: str, rows: DataFrame, part: Column | None = None) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, part: Column | None = None, tasks_per_part: int = 1) -> DataFrame:
         """Add rows to a table and return them as stored.
 
         A new table takes its schema from the rows; an existing one keeps its own columns. `part`
         labels each row with letters and digits, so that rows can be read and replaced by label.
+        Parts of uneven size want several `tasks_per_part`; Spark splits very large ones further.
         """
         if not self.has(table):
             self.adopt(table, rows.schema)
@@ -178,7 +179,8 @@ class Draft(Snapshot):
             rows.write.parquet(target.path)
             written = {folder: _WHOLE}
         else:
-            rows.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART).parquet(target.path)
+            labelled = rows.withColumns({_PART: part, "_task": F.spark_partition_id() % tasks_per_part})
+            labelled.hint("rebalance", _PART, "_task").drop("_task").write.partitionBy(_PART).parquet(target.path)
             written = {f"{folder}/{child.name}": child.name.partition("=")[2] for child in target.children()}
         self._tables[table]["folders"].update(written)
         self.changed = True

@@ -28,50 +28,49 @@ _STATE_DEFAULTS = {
 }
 
 
-def thinned(stream: DataFrame) -> DataFrame:
-    """A stream without the copies that lie close together, which takes no shuffle and no state.
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once.
 
-    Stateful steps shuffle every row they are given, so a line repeated without end would otherwise
-    all land on one task.
+    Streaming deduplication shuffles every row it is given. Copies are therefore thinned out where
+    they are read, or a line repeated without end would all land on one task.
     """
 
     def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(without_copies, stream.schema.simpleString())
+    return stream.mapInArrow(without_copies, stream.schema.simpleString()).dropDuplicates()
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """The content of each line the first time that it arrives."""
-    return thinned(fill_blanks(lines.select(*LINE_CONTENT))).dropDuplicates()
+    return first_sightings(fill_blanks(lines.select(*LINE_CONTENT)))
 
 
 def reversed_receipts(lines: DataFrame, within_days: int = REVERSED_WITHIN_DAYS) -> DataFrame:
-    """Each receipt line with each reversal of it soon after, once, as soon as both have arrived.
+    """Each receipt line with each reversal of it soon after, as soon as both have arrived.
 
-    The week is part of the join key, so a receipt number in constant use is spread over the
-    calendar and a reversal meets only the receipts of the weeks that it can undo. Repeats are
-    dropped from the few reversals and alerts, which spares the many receipts a second state.
+    Both sides lose their repeats before the join, or a receipt number in constant use would pile
+    them up under one key. The week is part of that key too, so such a number is spread over the
+    calendar and a reversal meets only the receipts of the weeks that it can undo.
     """
     key = ["admno", "receiptid", "f_name"]
 
     def entries(mode: str, date: str, amount: str) -> DataFrame:
         of_mode = fill_blanks(lines.where(has_mode(mode) & (F.col("receiptid") != "")))
-        return thinned(of_mode.select(*key, F.col("trandate").alias(date), F.col("paid_amount").alias(amount)))
+        return first_sightings(of_mode.select(*key, F.col("trandate").alias(date), F.col("paid_amount").alias(amount)))
 
     def week(date: Column) -> Column:
         return F.floor(F.unix_date(date) / 7)
 
     reversed_date = F.col("reversed_date")
-    weeks_before = F.explode(F.sequence(week(F.date_sub(reversed_date, within_days)), week(reversed_date)))
+    weeks_before = F.sequence(week(F.date_sub(reversed_date, within_days)), week(reversed_date))
     receipts = entries("RCPT", "paid_date", "paid_amount").withColumn("week", week(F.col("paid_date")))
-    reversals = entries("REVRCPT", "reversed_date", "reversed_amount").dropDuplicates().withColumn("week", weeks_before)
+    reversals = entries("REVRCPT", "reversed_date", "reversed_amount").withColumn("week", F.explode(weeks_before))
     return (
         receipts.join(reversals, [*key, "week"])
         .where(F.datediff(reversed_date, "paid_date").between(0, within_days))
         .drop("week")
-        .dropDuplicates()
     )
 
 
