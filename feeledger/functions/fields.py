@@ -40,8 +40,9 @@ def plain_form(name: Column) -> Column:
 def csv_record(text: Column, names: Sequence[str]) -> Column:
     """A record as a struct of text fields, plus `malformed`, set if it has too few or too many.
 
-    Spark's CSV parser fails the job on a record of very many fields, and misreads a few rare
-    characters and a final opening quote. Records that may be such are split by pattern instead.
+    Spark's CSV parser fails the job on a record of very many fields, drops a byte-order mark from
+    the first record of each task, and misreads two rare characters and a final opening quote.
+    Records that may be affected are split by pattern instead.
     """
 
     def named(values: Column) -> Column:
@@ -49,7 +50,7 @@ def csv_record(text: Column, names: Sequence[str]) -> Column:
         return F.struct(*[F.get(values, place).alias(name) for place, name in enumerate(names)], malformed)
 
     schema = ", ".join(f"`{name}` string" for name in (*names, MALFORMED))
-    awkward = (F.octet_length(text) > _SAFE_RECORD_BYTES) | text.endswith(',"')
+    awkward = (F.octet_length(text) > _SAFE_RECORD_BYTES) | text.startswith(BYTE_ORDER_MARK) | text.endswith(',"')
     for character in _PARSER_MARKERS:
         awkward |= text.contains(character)
     by_pattern = F.transform(F.array(csv_values(text)), named)[0]

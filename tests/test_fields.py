@@ -57,6 +57,10 @@ def test_a_record_of_countless_fields_is_malformed_and_a_long_field_is_whole(spa
     check(spark, lambda text: fields.csv_record(text, ["a", "b"])["b"], {'1,"' + 'x""' * 50_000: 'x"' * 50_000})
 
 
+def test_a_byte_order_mark_is_text_even_in_the_first_record_of_a_task(spark):
+    check(spark, lambda text: fields.csv_record(text, ["a", "b"])["a"], {"\ufeffDUE,1": "\ufeffDUE"})
+
+
 def test_amounts_round_half_away_from_zero(spark):
     valid = {
         "": "0",
