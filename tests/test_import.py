@@ -189,3 +189,18 @@ def test_stray_files_do_not_stop_the_watch(warehouse, inbox, caplog):
     watch_exports(str(inbox), warehouse, SIMPLE_EXPORT).awaitTermination()
     assert tuples(warehouse.read("simple_uploads"), "upload_id", "total_records") == [(5, 6)]
     assert "copy of 5.csv" in caplog.text and "notes.txt" in caplog.text
+
+
+def test_a_running_watch_takes_files_as_they_come(warehouse, inbox, tmp_path):
+    watch = watch_exports(str(inbox), warehouse, SIMPLE_EXPORT, every="200 milliseconds")
+    try:
+        for upload in (2, 1):
+            (tmp_path / "complete.csv").write_text(SIMPLE_FILE)
+            (tmp_path / "complete.csv").rename(inbox / f"{upload}.csv")
+            # The first wait may end on a listing made just before the file arrived.
+            watch.processAllAvailable()
+            watch.processAllAvailable()
+    finally:
+        watch.stop()
+    assert tuples(warehouse.read("simple_uploads"), "upload_id") == [(1,), (2,)]
+    assert warehouse.snapshot().version == 2
