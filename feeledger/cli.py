@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from feeledger.ingest.formats import LEDGER_EXPORT, MULTILINE_LEDGER_EXPORT, SIMPLE_EXPORT, ExportFormat
 from feeledger.ingest.importer import UPLOADS_PER_COMMIT, import_uploads, upload_summary
+from feeledger.maintenance.details import drop_repeated_details, repair_detail_heads
+from feeledger.maintenance.purge import purge_double_postings
+from feeledger.maintenance.repost import repost_unknown_branches
 from feeledger.maintenance.retract import retract_uploads
 from feeledger.plans.catalog import JOBS
 from feeledger.schemas import LEDGER_TABLES, LOOKUP_TABLES
@@ -17,11 +20,17 @@ from feeledger.sources.database import Database, copy_tables, load_table
 from feeledger.sources.exports import find_uploads
 from feeledger.sources.scratch import scratch_scope
 from feeledger.sources.settings import start_session
-from feeledger.sources.tables import adopt_tables, read_table
+from feeledger.sources.tables import adopt_tables, read_staging, read_table
 from feeledger.sources.warehouse import ConcurrentPublish, Warehouse
 from feeledger.streaming.imports import watch_exports
 
 FORMATS = {"ledger": LEDGER_EXPORT, "multiline": MULTILINE_LEDGER_EXPORT, "simple": SIMPLE_EXPORT}
+REPAIRS = {
+    "double-postings": purge_double_postings,
+    "repeated-details": drop_repeated_details,
+    "detail-heads": repair_detail_heads,
+    "unknown-branches": lambda store: repost_unknown_branches(store, read_staging(store.spark, store.root.path)),
+}
 
 
 def init(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -60,6 +69,11 @@ def retract(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{len(set(args.upload_ids))} retracted")
 
 
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repair one kind of fault in a warehouse's ledgers for good, and show or store the log."""
+    _deliver(REPAIRS[args.fault](Warehouse(spark, args.warehouse)), args)
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made job on a warehouse or data folder, and show or store its result."""
     with scratch_scope(spark):
@@ -134,7 +148,9 @@ def _parser() -> argparse.ArgumentParser:
     for handler in (importing, watching, retracting):
         handler.add_argument("--format", choices=FORMATS, default="ledger")
 
-    for producer in (command("run", run, "job", "data"), command("read", read, "table", "data")):
+    repairing = command("repair", repair, "warehouse")
+    repairing.add_argument("fault", choices=REPAIRS)
+    for producer in (repairing, command("run", run, "job", "data"), command("read", read, "table", "data")):
         target = producer.add_mutually_exclusive_group()
         target.add_argument("--rows", type=int, default=20, help="how many rows to show")
         target.add_argument("--output", help="write all rows to this new Parquet folder")

@@ -69,6 +69,12 @@ def csv_values(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, ","))
 
 
+def csv_field(value: Column) -> Column:
+    """A value as it is written in a record: quoted only if it holds a comma, a quote or a line end."""
+    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(value.rlike(r'[,"\r\n]'), quoted).otherwise(value)
+
+
 def parse_serial(text: Column) -> Column:
     """A serial number of 1 to 18 digits, or null."""
     digits = F.trim(text)

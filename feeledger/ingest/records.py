@@ -58,15 +58,15 @@ def ledger_records(lines: DataFrame, dialect: Dialect = LEDGER_DIALECT) -> DataF
 
 def type_ledger_fields(records: DataFrame, dialect: Dialect = LEDGER_DIALECT, kept: Iterable[str] = ()) -> DataFrame:
     """Type, clean and validate records split into the 27 fields. `kept` columns are passed on."""
-    records = _with_parsed(
+    records = with_parsed(
         records,
         sr_no=fields.parse_serial(F.col("sr_no")),
         trandate=dates.without_time(F.col("trandate")),
         entrymode=canonical_mode(F.col("entrymode")),
         receiptid=fields.expand_receipt(F.col("receiptid")),
     )
-    records = _with_parsed(records, trandate=dates.parse_date(F.col("trandate"), dialect.date_forms))
-    records = _with_parsed(records, **{name: fields.parse_amount(F.col(name), LINE_AMOUNT) for name in AMOUNT_COLUMNS})
+    records = with_parsed(records, trandate=dates.parse_date(F.col("trandate"), dialect.date_forms))
+    records = with_parsed(records, **{name: fields.parse_amount(F.col(name), LINE_AMOUNT) for name in AMOUNT_COLUMNS})
     faults = {"sr_no": F.isnull("sr_no"), "date": F.isnull("trandate"), "amount": _any(map(F.isnull, AMOUNT_COLUMNS))}
     return _with_reason(records, faults, [*LEDGER_FIELDS, *kept])
 
@@ -81,7 +81,7 @@ def simple_records(lines: DataFrame, dialect: Dialect = SIMPLE_DIALECT) -> DataF
     lines = lines.withColumn("line_text", F.when(marked, F.substr(text, F.lit(2))).otherwise(text))
 
     date_texts = {name: F.trim(name) for name, kind in SIMPLE_FIELDS.items() if kind == "date"}
-    records = _with_parsed(
+    records = with_parsed(
         split_fields(nonblank_lines(skip_preamble(lines, dialect)), SIMPLE_FIELDS),
         **{name: dates.parse_date(date, dialect.date_forms) for name, date in date_texts.items()},
         **{f"{name}_given": date != "" for name, date in date_texts.items()},
@@ -112,7 +112,8 @@ def _with_reason(records: DataFrame, faults: Mapping[str, Column], layout: Itera
     return records.withColumn("reason", reason).select(*POSITION, "uploaded_at", "reason", kept_text, *layout)
 
 
-def _with_parsed(records: DataFrame, **parsed: Column) -> DataFrame:
+def with_parsed(records: DataFrame, **parsed: Column) -> DataFrame:
+    """Add or replace columns that are costly to compute, so that no later step computes them again."""
     untouched = [name for name in records.columns if name not in parsed]
     return records.select(*untouched, _expanded(F.struct(*[value.alias(name) for name, value in parsed.items()])))
 

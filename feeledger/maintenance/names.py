@@ -27,10 +27,9 @@ def propose_corrections(lines: DataFrame, branches: DataFrame) -> DataFrame:
     - Accounts that differ only in case or spacing take the unspaced upper-case form, if that is in
       use, and else the commonest.
     """
-    near_enough = unknown_branches(lines, branches).where(F.col("distance") <= MOST_BRANCH_EDITS)
     proposals = {
         "f_name": _misspelt_heads(lines),
-        "branch_name": near_enough.select("branch_name", "nearest_name", "lines"),
+        "branch_name": _misspelt_branches(lines, branches),
         "admno": _account_variants(lines),
     }
     return stack("column_name", {name: rows.toDF("written", "corrected", "lines") for name, rows in proposals.items()})
@@ -39,13 +38,27 @@ def propose_corrections(lines: DataFrame, branches: DataFrame) -> DataFrame:
 def apply_corrections(lines: DataFrame, corrections: DataFrame) -> DataFrame:
     """All lines with stored corrections applied. A value corrected in two ways is left as it is."""
     only_way = F.when(F.min("corrected") == F.max("corrected"), F.min("corrected")).alias("corrected")
-    columns = lines.columns
     for name in CORRECTED_COLUMNS:
         of_column = corrections.where(F.col("column_name") == name).groupBy(F.col("written").alias(name)).agg(only_way)
-        lines = lookup_join(lines, of_column, [name]).withColumn(name, F.coalesce("corrected", name)).select(columns)
+        lines = _replaced(lines, name, of_column)
     return lines
 
 
+def correct_branches(lines: DataFrame, branches: DataFrame) -> DataFrame:
+    """All lines with only their branch names corrected, as `propose_corrections` would have them."""
+    proposed = _misspelt_branches(lines, branches).select("branch_name", F.col("nearest_name").alias("corrected"))
+    return _replaced(lines, "branch_name", materialize(proposed, "branch-corrections"))
+
+
+def _replaced(lines: DataFrame, name: str, corrections: DataFrame) -> DataFrame:
+    return lookup_join(lines, corrections, [name]).withColumn(name, F.coalesce("corrected", name)).select(lines.columns)
+
+
+def _misspelt_branches(lines: DataFrame, branches: DataFrame) -> DataFrame:
+    near_enough = unknown_branches(lines, branches).where(F.col("distance") <= MOST_BRANCH_EDITS)
+    return near_enough.select("branch_name", "nearest_name", "lines")
+
+
 def _misspelt_heads(lines: DataFrame) -> DataFrame:
     spellings = materialize(head_spellings(lines).where(F.col("spellings") > 1), "head-spellings")
     is_main = F.col("f_name") == F.col("main_name")

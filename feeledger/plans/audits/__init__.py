@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feeledger.audits import exports, headers, ledgers, lookups, receipts, totals, uploads, values
 from feeledger.ingest.records import accepted, ledger_records, simple_records
-from feeledger.schemas import LEDGER_TABLES, LEDGERS, LOOKUP_TABLES, MASTER_TABLES, SIMPLE_CONTROL_SUMS
+from feeledger.schemas import DETAIL_TABLES, LEDGER_TABLES, LOOKUP_TABLES, MASTER_TABLES, SIMPLE_CONTROL_SUMS
 from feeledger.sources.tables import read_staging, read_table, read_tables
 
 
@@ -81,7 +81,7 @@ def header_detail_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detail_head_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find posted details that point to the wrong fee type, and name the right one."""
-    details = read_tables(spark, data_dir, [ledger.detail_table for ledger in LEDGERS])
+    details = read_tables(spark, data_dir, DETAIL_TABLES)
     return ledgers.detail_head_faults(details, read_table(spark, data_dir, "feetypes"))
 
 

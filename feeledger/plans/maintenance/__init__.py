@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feeledger.audits.ledgers import detail_head_faults
 from feeledger.functions.amounts import gross_amount, money
-from feeledger.maintenance import dates, names, purge, receipts, students, vouchers
+from feeledger.ingest.formats import LEDGER_EXPORT
+from feeledger.ingest.records import ledger_records
+from feeledger.maintenance import dates, details, names, purge, receipts, rejects, repost, students, vouchers
+from feeledger.operators.stack import stack
 from feeledger.plans.workspace import new_warehouse, published
-from feeledger.schemas import LEDGER_TABLES, VOUCHER_KEY
+from feeledger.posting.ledgers import append_postings
+from feeledger.schemas import DETAIL_TABLES, LEDGER_TABLES, LOOKUP_TABLES, VOUCHER_KEY
 from feeledger.sources.tables import read_staging, read_table
+from feeledger.sources.warehouse import Warehouse
 from feeledger.streaming.replay import in_deliveries
 
 
@@ -39,6 +45,36 @@ def purge_double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return purge.purge_double_postings(new_warehouse(spark, data_dir, *LEDGER_TABLES))
 
 
+def drop_repeated_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove copies of posted details where that makes them equal their header, and log what went."""
+    return details.drop_repeated_details(new_warehouse(spark, data_dir, *LEDGER_TABLES))
+
+
+def repair_detail_heads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point posted details to their right fee type, and list what was repaired and what stays open."""
+    warehouse = new_warehouse(spark, data_dir, *DETAIL_TABLES, "feetypes")
+    repaired = details.repair_detail_heads(warehouse)
+    tables = warehouse.snapshot()
+    still_open = detail_head_faults(tables.read_all(DETAIL_TABLES), tables.read("feetypes"))
+    return stack("outcome", {"repaired": repaired, "open": still_open})
+
+
+def repost_unknown_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post the staged lines, then give the headers of misspelt branches their branch and details."""
+    warehouse, lines = new_warehouse(spark, data_dir, *LOOKUP_TABLES, "feetypes"), read_staging(spark, data_dir)
+    append_postings(warehouse, lines)
+    corrected = names.correct_branches(lines, warehouse.read("branches"))
+    return repost.repost_unknown_branches(warehouse, corrected).drop("id")
+
+
+def mend_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose an importable line for each rejected record whose meaning is plain, with the money at stake."""
+    snapshot = Warehouse(spark, data_dir).snapshot()
+    if snapshot.has(LEDGER_EXPORT.records_table):
+        return rejects.mend_records(snapshot.read(LEDGER_EXPORT.records_table))
+    return rejects.mend_records(ledger_records(read_table(spark, data_dir, "ledger_export")))
+
+
 def backfill_missing_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lines with blank receipts filled from their vouchers, and list each blank's fate."""
     filled = receipts.backfill_receipts(read_staging(spark, data_dir))

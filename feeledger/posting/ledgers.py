@@ -88,7 +88,7 @@ def post_lines(draft: Draft, lines: DataFrame) -> None:
     )
     writes = []
     for ledger, new in zip(LEDGERS, headers, strict=True):
-        writes += [partial(_append_headers, draft, ledger, new), partial(_append_details, draft, ledger, new, lines)]
+        writes += [partial(_append_headers, draft, ledger, new), partial(append_details, draft, ledger, new, lines)]
     draft.concurrently(*writes)
 
 
@@ -132,8 +132,9 @@ def _append_headers(draft: Draft, ledger: Ledger, headers: DataFrame) -> None:
     draft.append(ledger.header_table, in_layout(headers, ledger, "id", *ledger.key, *ledger.header_columns))
 
 
-def _append_details(draft: Draft, ledger: Ledger, headers: DataFrame, lines: DataFrame) -> None:
+def append_details(draft: Draft, ledger: Ledger, headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Append the lines' details under built headers that have an `id`, and return them as stored."""
     parents = headers.select(F.col("id").alias(ledger.parent_id), *_inherited(ledger))
     details = build_details(lines, ledger, parents, draft.read("fee_modules"), draft.read("feetypes"))
     stored = in_layout(details, ledger, ledger.parent_id, "upload_id", *ledger.detail_columns)
-    draft.append(ledger.detail_table, stored.drop("transid"))
+    return draft.append(ledger.detail_table, stored.drop("transid"))

@@ -140,6 +140,7 @@ FINANCIAL_LEDGER = Ledger(
 )
 LEDGERS = (COLLECTION_LEDGER, FINANCIAL_LEDGER)
 LEDGER_TABLES = tuple(table for ledger in LEDGERS for table in (ledger.header_table, ledger.detail_table))
+DETAIL_TABLES = tuple(ledger.detail_table for ledger in LEDGERS)
 
 LOOKUP_TABLES = ("branches", "fee_modules", "entry_modes")
 MASTER_TABLES = ("feecategory", "feetypes")

@@ -4,10 +4,11 @@ Values are drawn from short lists, so keys collide, ties occur and blanks meet a
 """
 
 import datetime
+import itertools
 import random
 
 from feeledger import rules
-from feeledger.schemas import AMOUNT_COLUMNS
+from feeledger.schemas import AMOUNT_COLUMNS, LEDGERS
 from tests.support import line
 
 BLANKS = ["", None]
@@ -189,9 +190,14 @@ def _posted_ledgers(rng: random.Random) -> dict:
         distinct = [header() for _ in range(100)]
         return [rng.choice(distinct) | {"id": n, "transid": f"t{n}"} for n in rng.sample(range(180), 150)]
 
-    return {
+    tables = {
         "financialtran": headers(),
         "commonfeecollection": headers(),
         "financialtrandetail": [detail() for _ in range(400)],
         "commonfeecollectionheadwise": [detail() for _ in range(400)],
     }
+    # Three copies of one detail of 50, under headers that need one, two and all of them.
+    for ledger, needed in itertools.product(LEDGERS, (1, 2, 3)):
+        tables[ledger.header_table].append(header() | {"id": -needed, "amount": 50 * needed})
+        tables[ledger.detail_table] += [detail() | {ledger.parent_id: -needed, "amount": 50}] * 3
+    return tables
