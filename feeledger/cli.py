@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from feeledger.ingest.formats import LEDGER_EXPORT, MULTILINE_LEDGER_EXPORT, SIMPLE_EXPORT, ExportFormat
 from feeledger.ingest.importer import UPLOADS_PER_COMMIT, import_uploads, upload_summary
+from feeledger.ingest.records import accepted
 from feeledger.maintenance.details import drop_repeated_details, repair_detail_heads
 from feeledger.maintenance.purge import purge_double_postings
-from feeledger.maintenance.repost import repost_unknown_branches
+from feeledger.maintenance.repost import repost_misspelt_branches, repost_unknown_branches
 from feeledger.maintenance.retract import retract_uploads
 from feeledger.plans.catalog import JOBS
 from feeledger.schemas import LEDGER_TABLES, LOOKUP_TABLES
@@ -20,7 +21,7 @@ from feeledger.sources.database import Database, copy_tables, load_table
 from feeledger.sources.exports import find_uploads
 from feeledger.sources.scratch import scratch_scope
 from feeledger.sources.settings import start_session
-from feeledger.sources.tables import adopt_tables, read_staging, read_table
+from feeledger.sources.tables import adopt_tables, read_table
 from feeledger.sources.warehouse import ConcurrentPublish, Warehouse
 from feeledger.streaming.imports import watch_exports
 
@@ -29,7 +30,8 @@ REPAIRS = {
     "double-postings": purge_double_postings,
     "repeated-details": drop_repeated_details,
     "detail-heads": repair_detail_heads,
-    "unknown-branches": lambda store: repost_unknown_branches(store, read_staging(store.spark, store.root.path)),
+    "unknown-branches": lambda warehouse: repost_unknown_branches(warehouse, _imported_lines(warehouse)),
+    "misspelt-branches": lambda warehouse: repost_misspelt_branches(warehouse, _imported_lines(warehouse)),
 }
 
 
@@ -98,6 +100,10 @@ def status(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"unused: {folder}")
 
 
+def _imported_lines(warehouse: Warehouse) -> DataFrame:
+    return accepted(warehouse.read(LEDGER_EXPORT.records_table))
+
+
 def _format(args: argparse.Namespace) -> ExportFormat:
     return FORMATS[args.format].written_with(args.preamble_lines, args.date_form)
 

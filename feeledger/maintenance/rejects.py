@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from feeledger.functions import dates, fields
 from feeledger.functions.amounts import gross_amount, money
 from feeledger.ingest.records import POSITION, split_fields, type_ledger_fields, with_parsed
-from feeledger.rules import LEDGER_DIALECT, Dialect
+from feeledger.rules import LAST_TWO_DIGIT_YEAR, LEDGER_DIALECT, Dialect
 from feeledger.schemas import AMOUNT_COLUMNS, LEDGER_FIELDS, LINE_AMOUNT
 
 # A spreadsheet counts days from this one, and shows the count where a cell has lost its date format.
 SPREADSHEET_DAY_ZERO = datetime.date(1899, 12, 30)
 
 _DAY_NUMBER = r"^[0-9]{5}\z"
+_LIKELY_YEARS = (LAST_TWO_DIGIT_YEAR - 99, LAST_TWO_DIGIT_YEAR)
 _WHOLE_WITH_DECIMALS = r"^ *([0-9]+)\.0+ *\z"
 # Digits grouped in threes, or in twos before the last three as in 1,00,000. A decimal comma is neither.
 _GROUPED_DIGITS = r"^ *[(+-]?[1-9][0-9]{0,2}(?:,[0-9]{2,3}){0,4},[0-9]{3}(?:\.[0-9]*)?\)? *\z"
@@ -87,8 +88,9 @@ def _is_aligned() -> Column:
 def _mended_date(text: Column, dialect: Dialect) -> Column:
     bare = dates.without_time(text)
     counted = F.when(bare.rlike(_DAY_NUMBER), F.date_add(F.lit(SPREADSHEET_DAY_ZERO), bare.try_cast("int")))
-    meant = F.date_format(F.coalesce(dates.date_in_form(bare, "d/M/yyyy"), counted), dialect.date_forms[0])
-    return F.coalesce(F.when(dates.parse_date(bare, dialect.date_forms).isNull(), meant), text)
+    meant = F.coalesce(dates.date_in_form(bare, "d/M/yyyy"), F.when(F.year(counted).between(*_LIKELY_YEARS), counted))
+    unread = dates.parse_date(bare, dialect.date_forms).isNull()
+    return F.coalesce(F.when(unread, F.date_format(meant, dialect.date_forms[0])), text)
 
 
 def _mended_amount(text: Column) -> Column:

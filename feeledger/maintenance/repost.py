@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.functions.modes import has_mode
+from feeledger.maintenance.names import correct_branches
 from feeledger.operators.blanks import fill_blanks
 from feeledger.operators.joins import lookup_join
 from feeledger.posting.headers import HEADER_KEY, transaction_token
@@ -14,7 +15,7 @@ from feeledger.posting.lookups import UNKNOWN_BRANCH_ID
 from feeledger.posting.masters import sync_fee_categories, sync_fee_types
 from feeledger.reports.books import with_detail_totals
 from feeledger.schemas import LEDGERS, LOOKUP_TABLES, Ledger
-from feeledger.sources.scratch import materialize
+from feeledger.sources.scratch import materialize, scratch_scope
 from feeledger.sources.warehouse import Draft, Warehouse
 
 REPOST_LOG = "repost_log"
@@ -35,6 +36,12 @@ def repost_unknown_branches(warehouse: Warehouse, lines: DataFrame) -> DataFrame
         return draft.append(REPOST_LOG, reduce(DataFrame.union, logs))
 
 
+def repost_misspelt_branches(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """As `repost_unknown_branches`, but an unlisted name also counts as a listed one that it nearly spells."""
+    with scratch_scope(warehouse.spark):
+        return repost_unknown_branches(warehouse, correct_branches(lines, warehouse.read("branches")))
+
+
 def _repost(draft: Draft, ledger: Ledger, lines: DataFrame) -> DataFrame:
     no_branch = F.col("brid") == UNKNOWN_BRANCH_ID
     unplaced = draft.read(ledger.header_table).where(no_branch)

@@ -7,11 +7,10 @@ from feeledger.audits.ledgers import detail_head_faults
 from feeledger.functions.amounts import gross_amount, money
 from feeledger.ingest.formats import LEDGER_EXPORT
 from feeledger.ingest.records import ledger_records
-from feeledger.maintenance import dates, details, names, purge, receipts, rejects, repost, students, vouchers
+from feeledger.maintenance import dates, details, names, purge, receipts, rejects, students, vouchers
 from feeledger.operators.stack import stack
 from feeledger.plans.workspace import new_warehouse, published
-from feeledger.posting.ledgers import append_postings
-from feeledger.schemas import DETAIL_TABLES, LEDGER_TABLES, LOOKUP_TABLES, VOUCHER_KEY
+from feeledger.schemas import DETAIL_TABLES, LEDGER_TABLES, VOUCHER_KEY
 from feeledger.sources.tables import read_staging, read_table
 from feeledger.sources.warehouse import Warehouse
 from feeledger.streaming.replay import in_deliveries
@@ -59,14 +58,6 @@ def repair_detail_heads(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("outcome", {"repaired": repaired, "open": still_open})
 
 
-def repost_unknown_branches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Post the staged lines, then give the headers of misspelt branches their branch and details."""
-    warehouse, lines = new_warehouse(spark, data_dir, *LOOKUP_TABLES, "feetypes"), read_staging(spark, data_dir)
-    append_postings(warehouse, lines)
-    corrected = names.correct_branches(lines, warehouse.read("branches"))
-    return repost.repost_unknown_branches(warehouse, corrected).drop("id")
-
-
 def mend_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose an importable line for each rejected record whose meaning is plain, with the money at stake."""
     snapshot = Warehouse(spark, data_dir).snapshot()

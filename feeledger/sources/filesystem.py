@@ -25,7 +25,8 @@ class Location:
         return self.path.rstrip("/").rpartition("/")[2]
 
     def _open(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        # By its full name the class takes one lookup; dot by dot, each package costs a failed one.
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def absolute(self) -> Location:

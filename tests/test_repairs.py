@@ -21,7 +21,7 @@ from feeledger.plans.sql import statement
 from feeledger.schemas import DETAIL_TABLES, LEDGER_FIELDS, LEDGER_TABLES, LEDGERS
 from feeledger.sources.tables import read_staging
 from tests.sample_exports import LEDGER_FILE, LOOKUPS
-from tests.support import Crash, assert_same_rows, crashing, day, line, run_sql, table, tuples, write_tables
+from tests.support import Crash, assert_same_rows, crashing, day, run_sql, table, tuples, write_tables
 
 SOUND = '7,2024-7-25,24,25,G,RCPT,V1,N1,A1,on,C,"Arts, ""New""",P,D,B,R1,Tuition Fee,0,1250.50,0,0,0,0,0,0,0,ok'
 
@@ -64,6 +64,7 @@ def test_doubtful_records_get_no_proposal(spark):
     doubtful = [
         changed(sr_no="7.5"),
         changed(trandate="30/02/2024"),
+        changed(trandate="10724"),
         changed(trandate="25/07/2024", paid_amount="12O"),
         changed(paid_amount="12,50"),
         changed(paid_amount="0,125"),
@@ -88,6 +89,20 @@ def test_every_reject_is_listed_and_every_proposal_imports(spark, data_root):
     assert proposals and tuples(records_of(spark, proposals), "reason") == [(None,)] * len(proposals)
 
 
+def test_mended_records_come_back_as_a_new_upload(spark, seeded, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "1.csv").write_text(LEDGER_FILE)
+    import_exports(str(inbox), seeded)
+    mended = maintenance.mend_rejected_records(spark, seeded.root.path)
+    assert tuples(mended, "line_no", "trandate") == [(23, day("2020-04-25")), (24, None), (25, None)]
+
+    mended.select("mended_text").dropna().write.text(str(inbox / "2"))
+    import_exports(str(inbox), seeded, LEDGER_EXPORT.written_with(preamble_lines=0))
+    added = seeded.read("commonfeecollection").where("upload_id = 2")
+    assert tuples(added, "displayreceiptno", "paiddate", "amount") == [("R5", day("2020-04-25"), 9)]
+
+
 def postings(warehouse: Warehouse) -> list[list[tuple]]:
     """Both ledgers and masters, with ids replaced by what they point to."""
     tables = warehouse.snapshot()
@@ -116,40 +131,13 @@ def test_a_branch_listed_late_ends_up_as_if_it_had_been_known(spark, seeded, loo
         repost_unknown_branches(crashing(late, "financialtrandetail"), read_staging(spark, late.root.path))
     assert late.snapshot().version == version
 
-    for _ in range(2):
-        main(["repair", late.root.path, "unknown-branches"])
+    for fault in ("unknown-branches", "misspelt-branches"):
+        main(["repair", late.root.path, fault])
     assert postings(late) == postings(seeded)
     assert tuples(late.read("financialtran"), "id", "transid") == ids
     log = tuples(late.read(REPOST_LOG), "document", "brid", "amount", "details", "detail_amount")
     assert log == [("", 4, 100, 2, 100), ("V11", 4, 80, 0, 0), ("V13", 4, 20, 1, 20), ("V14", 4, 12, 1, 12)]
 
-    mended = maintenance.mend_rejected_records(spark, late.root.path)
-    assert tuples(mended, "line_no", "trandate") == [(23, day("2020-04-25")), (24, None), (25, None)]
-
-
-def test_only_headers_of_misspelt_branches_are_reposted(spark, as_if_large, tmp_path):
-    def due(voucher, branch, head="Tuition Fee", **values):
-        return line(entrymode="DUE", voucherno=voucher, branch_name=branch, f_name=head, due_amount=10, **values)
-
-    lines = [
-        *[due(None, "asia ", admno=None)] * 30,
-        due(None, "ASIA", upload_id=2),
-        due("V1", "ASAI", None),
-        due("V1", "ZERO", "Mess Fee", sr_no=2),
-        due("V2", "Zero"),
-        due("V3", "ZERO"),
-        due("V4", "ZERO", ""),
-        due("V5", "Antarctica"),
-        due("V6", None),
-    ]
-    data = write_tables(tmp_path, LOOKUPS | {"branches": [(0, "ZERO"), (3, "ASIA")], "ledger_staging": lines})
-    log = maintenance.repost_unknown_branches(spark, data)
-    assert tuples(log, "upload_id", "document", "brid", "amount", "details", "detail_amount") == [
-        (1, "", 3, 300, 1, 300),
-        (1, "V1", 3, 20, 1, 10),
-        (1, "V2", 0, 10, 1, 10),
-    ]
-
 
 def test_repairing_heads_changes_nothing_else(warehouse, messy_dir):
     before = adopt_tables(warehouse, messy_dir, (*DETAIL_TABLES, "feetypes")).snapshot()
