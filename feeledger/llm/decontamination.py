@@ -101,7 +101,8 @@ def _leaks_of(items: pa.Table, docs: DataFrame, rule: Leak) -> Column:
     frequency, total = _document_frequencies(docs, index, rule)
     index["weight"] = np.where(frequency <= max(1, rule.rare_share * total), rule.common_seeds, 1)
     shared = context.broadcast((index, whole(items["item_id"])))
-    fields = {"score": pa.float64(), "item_id": items["item_id"].type, "first_word": pa.int64(), "last_word": pa.int64()}
+    id_type = items["item_id"].type
+    fields = {"score": pa.float64(), "item_id": id_type, "first_word": pa.int64(), "last_word": pa.int64()}
 
     def search(texts: pa.Array) -> pa.Array:
         known, item_ids = shared.value
@@ -112,8 +113,8 @@ def _leaks_of(items: pa.Table, docs: DataFrame, rule: Leak) -> Column:
         order = np.lexsort((first, -score, item, text))
         order = order[(score >= rule.needed(lengths))[order]]
         best = order[runs(text[order], item[order])[0]]
-        origin = offsets[text[best]]
-        columns = [score[best] / (MATCH * lengths[best]), item_ids.take(item[best]), first[best] - origin, last[best] - origin]
+        origin, share = offsets[text[best]], score[best] / (MATCH * lengths[best])
+        columns = [share, item_ids.take(item[best]), first[best] - origin, last[best] - origin]
         leaks = pa.StructArray.from_arrays(columns, list(fields))
         return cut_lists(leaks, offsets_of(np.bincount(text[best], minlength=len(texts))))
 
@@ -141,7 +142,7 @@ def _index(texts: pa.Array, rule: Leak) -> dict[str, np.ndarray]:
     }
 
 
-def _hits(words: np.ndarray, offsets: np.ndarray, index: Index, rule: Leak) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _hits(words: np.ndarray, offsets: np.ndarray, index: Index, rule: Leak) -> tuple[np.ndarray, ...]:
     """The text, the place in it and the seed of every n-gram that an item has too."""
     hashes, bounds = ngrams(words, offsets, rule.seed_words)
     at = np.flatnonzero(index["screen"][(hashes >> 64 - _SCREEN_BITS).view(np.int64)])
@@ -177,7 +178,7 @@ def _candidates(words: np.ndarray, offsets: np.ndarray, index: Index, rule: Leak
     text, place, seed = _hits(words, offsets, index, rule)
     counts = index["uses"][seed + 1] - index["uses"][seed]
     use = ranges(index["uses"][seed], counts)
-    text, place, seed, item = np.repeat(text, counts), np.repeat(place, counts), np.repeat(seed, counts), index["item"][use]
+    (text, place, seed), item = np.repeat([text, place, seed], counts, axis=1), index["item"][use]
     # Seeds that put the item's start in the same stretch, as long as the item, share a passage.
     length = np.diff(index["offsets"])[item]
     stretch = (place - index["place"][use]) // length
@@ -186,7 +187,8 @@ def _candidates(words: np.ndarray, offsets: np.ndarray, index: Index, rule: Leak
     starts, _ = runs(text[order], item[order], stretch[order])
     chosen = order[starts[np.add.reduceat(index["weight"][seed[order]], starts) >= rule.common_seeds]]
     text, origin, length = text[chosen], offsets[text[chosen]] + (stretch * length)[chosen], length[chosen]
-    return text, item[chosen], np.maximum(origin - length, offsets[text]), np.minimum(origin + 3 * length, offsets[text + 1])
+    start, end = np.clip([origin - length, origin + 3 * length], offsets[text], offsets[text + 1])
+    return text, item[chosen], start, end
 
 
 def _aligned(words: np.ndarray, start: np.ndarray, end: np.ndarray, item: np.ndarray, index: Index) -> np.ndarray:

@@ -118,7 +118,8 @@ def _window_links(points: DataFrame, passes: range, threshold: float, window: in
     ordered, _ = ranked(keyed, "pass", "family", "key", "first_id")
     places = ordered.groupBy("member").agg(F.collect_list(F.struct("pass", "rank")).alias("places"))
     # The first rows of a block also end the block before, so no window is cut short.
-    blocks = F.sequence(floor_div(F.greatest(F.col("rank") - window, F.lit(0)), BLOCK_ROWS), floor_div("rank", BLOCK_ROWS))
+    seen_from = F.greatest(F.col("rank") - window, F.lit(0))
+    blocks = F.sequence(floor_div(seen_from, BLOCK_ROWS), floor_div("rank", BLOCK_ROWS))
     return (
         points.join(places, "member")
         .select("member", "family", "embedding", F.inline("places"))

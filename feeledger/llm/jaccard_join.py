@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -104,7 +105,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     with workspace(docs.sparkSession, "similar-pairs") as keep:
         sets, copies = _distinct_sets(_shingle_sets(docs, similarity))
         members = _with_sets(_neighbourhoods(sets, similarity).withColumn("settled", F.lit(False)), sets)
-        pairs = compare_in_tiles(members, _tile_share(), lambda *tile: _verify(*tile, similarity), f"{LINK}, jaccard double")
+        verify = partial(_verify, similarity=similarity)
+        pairs = compare_in_tiles(members, _tile_share(), verify, f"{LINK}, jaccard double")
         return keep(pairs.union(copies.withColumn("jaccard", F.lit(1.0))).where(F.col("a") != F.col("b")).distinct())
 
 
@@ -199,7 +201,8 @@ def _shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _distinct_sets(every: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row for each different set that may link, under its smallest id, and the links to its copies."""
     able = every.where(F.isnotnull("identity"))
-    firsts = materialize(able.groupBy("identity").agg(F.min("member").alias("member"), F.min("doc_id").alias("a")), "firsts")
+    firsts = able.groupBy("identity").agg(F.min("member").alias("member"), F.min("doc_id").alias("a"))
+    firsts = materialize(firsts, "firsts")
     chosen = firsts.select("member", F.col("a").alias("doc_id"))
     sets = lookup_join(able.drop("doc_id", "identity"), chosen, ["member"], "inner")
     copies = lookup_join(able.select("identity", F.col("doc_id").alias("b")), firsts.drop("member"), ["identity"])
@@ -218,7 +221,8 @@ def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
             for top in range(0, len(batch), _SETS_AT_ONCE):
                 part = batch.slice(top, _SETS_AT_ONCE)
                 columns = [part[name].to_numpy(zero_copy_only=False) for name in ("shingles", "arities", "size")]
-                found = [signatures(*(value.tolist() for value in row), similarity) for row in zip(*columns, strict=True)]
+                rows = ([value.tolist() for value in row] for row in zip(*columns, strict=True))
+                found = [signatures(*row, similarity) for row in rows]
                 yield (
                     part.select(["member", "size", "rarity"])
                     .take(np.repeat(np.arange(len(part)), list(map(len, found))))

@@ -27,7 +27,11 @@ class Notice(NamedTuple):
 
 
 # Well-known license names and wordings. Each allows too few edits to turn into another license's.
-LICENSE_NAMES = (Notice("mit", "mit license"), Notice("apache", "apache license"), Notice("gpl", "general public license"))
+LICENSE_NAMES = (
+    Notice("mit", "mit license"),
+    Notice("apache", "apache license"),
+    Notice("gpl", "general public license"),
+)
 NOTICES = (
     *LICENSE_NAMES,
     Notice("agpl", "gnu affero general public license", 2),
@@ -91,7 +95,9 @@ def _words(text: bytes) -> list[bytes]:
 
 class _Finder:
     def __init__(self, notices: Sequence[Notice]):
-        self.notices = [notice._replace(phrase=b" ".join(_words(notice.phrase.encode())).decode()) for notice in notices]
+        self.notices = [
+            Notice(label, b" ".join(_words(phrase.encode())).decode(), edits) for label, phrase, edits in notices
+        ]
         if not notices or any(not 0 <= 2 * edits < len(phrase) for _, phrase, edits in self.notices):
             raise ValueError("give at least one notice, each more than twice as long as its edits")
         self.patterns = [
@@ -125,12 +131,12 @@ class _Finder:
         def spaces(around: int) -> list[int]:
             return [at for at in range(max(around - slack, 0), around + slack + 1) if folded.startswith(" ", at)]
 
-        matches = []
+        patterns, matches = self.patterns[number], []
         for start in {space + 1 for anchor in anchors for space in spaces(anchor - 1)}:
             for end in spaces(start + len(phrase)):
                 stretch = folded[start:end]
-                if self.patterns[number][-1].fullmatch(stretch):
-                    edits = next(edits for edits, pattern in enumerate(self.patterns[number]) if pattern.fullmatch(stretch))
+                if patterns[-1].fullmatch(stretch):
+                    edits = next(edits for edits, pattern in enumerate(patterns) if pattern.fullmatch(stretch))
                     matches.append((edits, start, end))
         taken: set[int] = set()
         for edits, start, end in sorted(matches):

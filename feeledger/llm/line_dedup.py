@@ -77,7 +77,8 @@ def similar_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) ->
     with workspace(docs.sparkSession, "similar-lines") as keep:
         suspects = _suspects(_distinct_lines(_places(texts)), max_edits, min_length)
         pairs = _candidates(suspects, max_edits).select("line_id", "earlier_id").distinct()
-        return keep(_verified(pairs, Lookup(suspects.select("line_id", "line")), max_edits).select("earlier", "later", "edits"))
+        verified = _verified(pairs, Lookup(suspects.select("line_id", "line")), max_edits)
+        return keep(verified.select("earlier", "later", "edits"))
 
 
 def _lines() -> Column:
@@ -121,7 +122,7 @@ def _probes(max_edits: int) -> Iterator[tuple[int, int, int]]:
 
 
 def _suspects(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """The lines that meet another at some key, with those `keys`. A probe gets one answer, however many lines it meets."""
+    """The lines that meet another at some key, with those `keys`. A probe gets one answer however many it meets."""
     lines = lines.where(F.col("length") >= min_length)
     keys = [_segment_key(*probe, max_edits) for probe in _probes(max_edits)]
     index = (
@@ -132,19 +133,21 @@ def _suspects(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     own, crowded = F.col("probe") <= max_edits, F.col("holders") > CROWD
 
     def entry(line_id: str, indexed: Column) -> Column:
-        return F.struct(F.col(line_id).alias("line_id"), F.struct("key", indexed.alias("indexed"), crowded.alias("crowded")).alias("entry"))
+        use = F.struct("key", indexed.alias("indexed"), crowded.alias("crowded"))
+        return F.struct(F.col(line_id).alias("line_id"), use.alias("entry"))
 
-    # The index is stored so that adaptive execution can split the probes of a hot key. Several holders of
-    # a key meet each other; a single one must be told that it was met.
+    # Several holders of a key meet each other. A single one must be told that it was met.
+    both_sides = F.array(entry("line_id", own), F.when(F.col("holders") == 1, entry("holder", F.lit(True))))
+    # The index is stored so that adaptive execution can split the probes of a hot key.
     met = (
         lines.select("line_id", F.posexplode(F.array(*keys)).alias("probe", "key"))
         .join(materialize(index, "segments"), "key")
         .where((F.col("holders") > 1) | (F.col("holder") != F.col("line_id")))
-        .select(F.inline(F.array_compact(F.array(entry("line_id", own), F.when(F.col("holders") == 1, entry("holder", F.lit(True)))))))
+        .select(F.inline(F.array_compact(both_sides)))
         .groupBy("line_id")
         .agg(F.collect_set("entry").alias("keys"))
     )
-    suspects = lookup_join(lines.select("line_id", "line", "length", "first"), materialize(met, "met"), ["line_id"], "inner")
+    suspects = lookup_join(lines.drop("identity", "copies"), materialize(met, "met"), ["line_id"], "inner")
     return materialize(_with_sketches(suspects, max_edits), "suspects")
 
 
@@ -159,7 +162,7 @@ def _with_sketches(suspects: DataFrame, max_edits: int) -> DataFrame:
 
     def parities(values: Column) -> Column:
         one = F.lit(1).cast("bigint")
-        return F.aggregate(values, one - 1, lambda bits, value: bits.bitwiseXOR(F.call_function("shiftleft", one, value)))
+        return F.aggregate(values, one - 1, lambda bits, at: bits.bitwiseXOR(F.call_function("shiftleft", one, at)))
 
     def strand(number: int) -> Column:
         return F.xxhash64(F.lit(number), F.filter(codes, lambda code: code % classes == number))
@@ -189,7 +192,8 @@ def _candidates(suspects: DataFrame, max_edits: int) -> DataFrame:
     in_order = one["first"] > other["first"]
     return (
         salted_join(entries, index, ["key", "strand"], "inner")
-        .where((flipped("bigrams") <= 4 * max_edits) & (flipped("characters") <= 2 * max_edits) & (one["first"] != other["first"]))
+        .where((flipped("bigrams") <= 4 * max_edits) & (flipped("characters") <= 2 * max_edits))
+        .where(one["first"] != other["first"])
         .select(
             F.when(in_order, one["line_id"]).otherwise(other["line_id"]).alias("line_id"),
             F.when(in_order, other["line_id"]).otherwise(one["line_id"]).alias("earlier_id"),
@@ -211,7 +215,8 @@ def _verified(pairs: DataFrame, texts: Lookup, max_edits: int) -> DataFrame:
 def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
     """The lines with a similar earlier one. One is enough, so others are verified only if the likeliest fails."""
     candidates, texts = _candidates(suspects, max_edits), Lookup(suspects.select("line_id", "line"))
-    likeliest = materialize(candidates.groupBy("line_id").agg(F.min_by("earlier_id", "unlikeness").alias("earlier_id")), "pairs")
-    found = materialize(_verified(likeliest, texts, max_edits).select("line_id"), "near")
-    others = materialize(lookup_join(candidates, found, ["line_id"], "left_anti").select("line_id", "earlier_id").distinct(), "pairs")
+    likeliest = candidates.groupBy("line_id").agg(F.min_by("earlier_id", "unlikeness").alias("earlier_id"))
+    found = materialize(_verified(materialize(likeliest, "pairs"), texts, max_edits).select("line_id"), "near")
+    unsettled = lookup_join(candidates, found, ["line_id"], "left_anti")
+    others = materialize(unsettled.select("line_id", "earlier_id").distinct(), "pairs")
     return materialize(found.union(_verified(others, texts, max_edits).select("line_id").distinct()), "near")

@@ -102,10 +102,10 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     below a threshold and counts those that leave less than it as full (Fekete and Schepers, 2001).
     """
     counts, thresholds, best = np.bincount(lengths, minlength=capacity + 1), np.arange(1, (capacity + 1) // 2 + 1), 0
-    up_to = np.cumsum(counts)
+    counted_full = len(lengths) - np.cumsum(counts)[capacity - thresholds]
     for values in _rounding_functions(capacity):
         full, weight = values[capacity], np.cumsum(counts * values)
-        totals = weight[capacity - thresholds] - weight[thresholds - 1] + full * (up_to[-1] - up_to[capacity - thresholds])
+        totals = weight[capacity - thresholds] - weight[thresholds - 1] + full * counted_full
         best = max(best, int(-(-totals.max() // full)))
     return best
 
@@ -144,8 +144,9 @@ def _certified(placed: pa.Table, partition: int, capacity: int) -> pa.Table:
 
 
 def _pairs(packed: DataFrame) -> DataFrame:
-    """The partitions above their bound, two to a `pair`: the one with the longest pieces with that with the shortest."""
-    gaps = packed.where(F.col("partition_sequences") > F.col("lower_bound")).groupBy("partition").agg(F.avg("length").alias("mean"))
+    """The partitions above their bound, two to a `pair`: those with long pieces meet those with short ones."""
+    uncertified = packed.where(F.col("partition_sequences") > F.col("lower_bound"))
+    gaps = uncertified.groupBy("partition").agg(F.avg("length").alias("mean"))
     neighbourhood = floor_div("partition", _NEIGHBOURHOOD)
     place = F.row_number().over(Window.partitionBy(neighbourhood).orderBy("mean", "partition"))
     opposite = F.count("*").over(Window.partitionBy(neighbourhood)) + 1 - place

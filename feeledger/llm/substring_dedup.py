@@ -48,10 +48,10 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 50) -> DataFrame:
         text_or_empty().cast("binary").alias("bytes"),
     )
     size = F.length("bytes").cast("bigint")
+    starts = F.sequence(F.lit(0), size - length, F.lit(_WINDOWS_PER_STRETCH))
     pending = (
         texts.where(F.isnotnull("doc_id") & (size >= length))
-        .select("doc_id", "version", "bytes", F.explode(F.sequence(F.lit(0), size - length, F.lit(_WINDOWS_PER_STRETCH))))
-        .withColumnRenamed("col", "start")
+        .select("doc_id", "version", "bytes", F.explode(starts).alias("start"))
         .withColumn("bytes", _between(F.col("start"), F.col("start") + _WINDOWS_PER_STRETCH + length - 1))
     )
     with workspace(docs.sparkSession, "repeats") as keep:

@@ -76,7 +76,8 @@ def _name_substrings(text: np.ndarray, starts: np.ndarray, order: np.ndarray) ->
     lengths = np.append(np.diff(starts) + 1, 1)[order]
     alike = np.flatnonzero(lengths[1:] == lengths[:-1]) + 1
     differs = np.ones(len(order), bool)
-    differs[alike] = _match_lengths(text, starts[order[alike]], starts[order[alike - 1]], lengths[alike]) < lengths[alike]
+    shared = _match_lengths(text, starts[order[alike]], starts[order[alike - 1]], lengths[alike])
+    differs[alike] = shared < lengths[alike]
     names = np.empty(len(order), np.int32)
     names[order] = np.cumsum(differs) - 1
     return names

@@ -27,8 +27,8 @@ def components(links: DataFrame) -> DataFrame:
     if count <= LINKS_PER_BLOCK:
         return stars
 
-    centres = stars.select("node", F.col("component").alias("a")).withColumn("b", F.min("a").over(Window.partitionBy("node")))
-    merged = components(centres.where(F.col("a") != F.col("b")).select("a", "b").distinct())
+    centres = stars.select("component", F.min("component").over(Window.partitionBy("node"))).toDF("a", "b")
+    merged = components(centres.where(F.col("a") != F.col("b")).distinct())
     lowest = stars.groupBy("node").agg(F.min("component").alias("centre"))
     labelled = lookup_join(lowest, merged.toDF("centre", "component"), ["centre"])
     return materialize(labelled.select("node", F.coalesce("component", "centre").alias("component")), "components")

@@ -27,9 +27,9 @@ def compare_in_tiles(
 
     sizes = (
         members.groupBy("group")
-        .agg(blocks(~settled).alias("open_blocks"), blocks(settled).alias("settled_blocks"), F.count("*").alias("count"))
-        .where((F.col("open_blocks") > 0) & (F.col("count") > 1))
-        .drop("count")
+        .agg(blocks(~settled).alias("open_blocks"), blocks(settled).alias("settled_blocks"), F.count("*").alias("n"))
+        .where((F.col("open_blocks") > 0) & (F.col("n") > 1))
+        .drop("n")
     )
     open_blocks, settled_blocks, spread = F.col("open_blocks"), F.col("settled_blocks"), F.hash("member")
     block = F.when(settled, open_blocks + F.pmod(spread, settled_blocks)).otherwise(F.pmod(spread, open_blocks))
@@ -37,7 +37,8 @@ def compare_in_tiles(
 
     def compare_tile(tile: pa.Table) -> pa.Table:
         low, high = tile["low"][0], tile["high"][0]
-        return compare(tile.filter(pc.equal(tile["block"], low)), tile.filter(pc.equal(tile["block"], high)), low == high)
+        left, right = (tile.filter(pc.equal(tile["block"], side)) for side in (low, high))
+        return compare(left, right, low == high)
 
     return (
         lookup_join(members, materialize(sizes, "tiles"), ["group"], "inner")

@@ -131,5 +131,6 @@ class _Encoder:
         return cut_lists(ids, np.searchsorted(offsets_of(self.shared.value[1][1][ids]), offsets))
 
     def _ask(self, texts: pa.Array) -> pa.Array:
-        lists = [self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts.to_pylist()]
+        encode = self.tokenizer.encode_batch_fast
+        lists = [encode([text], add_special_tokens=False)[0].ids for text in texts.to_pylist()]
         return cut_lists(np.fromiter(chain.from_iterable(lists), np.int32), offsets_of(list(map(len, lists))))

@@ -74,21 +74,27 @@ def _derivatives(record: bytes) -> list[dict]:
     conversions = [_derived(source, "conversion", "text/plain; charset=utf-8", page.text, [])] if page else []
     envelope = json.dumps(_envelope(source, block, response, payload_digest, page), ensure_ascii=False)
     siblings = [("WARC-Concurrent-To", conversion["record_id"]) for conversion in conversions]
-    return [row | shared for row in (_derived(source, "metadata", "application/json", envelope, siblings), *conversions)]
+    metadata = _derived(source, "metadata", "application/json", envelope, siblings)
+    return [row | shared for row in (metadata, *conversions)]
 
 
 def _envelope(source: Message, block: bytes, response: Message, payload_digest: str, page: Page | None) -> dict:
-    payload = {"Actual-Content-Length": len(block), "Block-Digest-Valid": digest_matches(source.get("warc-block-digest"), block)}
+    payload = {
+        "Actual-Content-Length": len(block),
+        "Block-Digest-Valid": digest_matches(source.get("warc-block-digest"), block),
+    }
     if response.first_line.startswith("HTTP/"):
+        status = response.first_line.split(None, 2)
         payload["HTTP-Response-Metadata"] = {
-            "Response-Message": dict(zip(("Version", "Status", "Reason"), response.first_line.split(None, 2), strict=False)),
+            "Response-Message": dict(zip(("Version", "Status", "Reason"), status, strict=False)),
             "Headers": _by_name(response.headers),
             "Entity-Length": len(response.body),
             "Entity-Digest": payload_digest,
             "Entity-Digest-Valid": digest_matches(source.get("warc-payload-digest"), response.body),
             "HTML-Metadata": page and {"Head": {"Title": page.title}, "Links": [{"url": link} for link in page.links]},
         }
-    return {"Envelope": {"Format": source.first_line, "WARC-Header-Metadata": _by_name(source.headers), "Payload-Metadata": payload}}
+    headers = _by_name(source.headers)
+    return {"Envelope": {"Format": source.first_line, "WARC-Header-Metadata": headers, "Payload-Metadata": payload}}
 
 
 def _by_name(headers: Headers) -> dict[str, str | list[str]]:
@@ -100,7 +106,8 @@ def _by_name(headers: Headers) -> dict[str, str | list[str]]:
 
 
 def _derived(source: Message, warc_type: str, content_type: str, content: str, extra: Headers) -> dict:
-    block, refers_to, target = content.encode(errors="replace"), source.get("warc-record-id"), source.get("warc-target-uri")
+    block = content.encode(errors="replace")
+    refers_to, target = source.get("warc-record-id"), source.get("warc-target-uri")
     name = uuid.uuid5(uuid.NAMESPACE_URL, f"{refers_to}#{warc_type}")
     record_id, block_digest = f"<{name.urn}>", digest(block)
     headers = [

@@ -41,7 +41,7 @@ def read_page(response: Message) -> Page:
         markup = body.decode(charset[1] if charset else "utf-8", "replace")
     except (LookupError, UnicodeError):
         markup = body.decode("utf-8", "replace")
-    markup = markup.removeprefix("﻿")
+    markup = markup.removeprefix("\N{BYTE ORDER MARK}")
     return parse_html(markup) if "html" in content_type else Page(markup, None, [])
 
 

@@ -33,10 +33,8 @@ def edited(rng: random.Random, items, edits: int, choices) -> list:
 
 def documents(spark: SparkSession, rows) -> DataFrame:
     """Pairs of id and text, with extra columns of clashing names."""
-    rows = list(rows)
-    table = pa.table(
-        {"doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], pa.string())}
-    )
+    schema = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
+    table = pa.Table.from_pylist([{"doc_id": doc_id, "text": text} for doc_id, text in rows], schema)
     return with_clashes(spark.createDataFrame(table).coalesce(3))
 
 

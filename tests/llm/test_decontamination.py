@@ -34,7 +34,9 @@ def test_edited_copies_score_as_by_brute_force(spark, scalable_plans, monkeypatc
     rng = random.Random(9)
     items = [words(rng, size, 400) for size in (15, 20, 30, 45, 60)]
     texts = [
-        words(rng, rng.randrange(60), 400) + edited(rng, item, rng.randrange(len(item) // 4), words(rng, 9)) + words(rng, 20, 400)
+        words(rng, rng.randrange(60), 400)
+        + edited(rng, item, rng.randrange(len(item) // 4), words(rng, 9))
+        + words(rng, 20, 400)
         for item in items * 12
     ] + [words(rng, 100, 400) for _ in range(20)]
     benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), ITEMS)
@@ -51,7 +53,8 @@ def test_odd_rows_and_mass_copies(spark):
     item, rare = words(rng, 30), words(rng, 21)
     reworded = [word if place % 3 or not place else "other" for place, word in enumerate(rare)]
     rows = [(n, " ".join(item)) for n in range(100, 150)]
-    rows += [(1, None), (2, ""), (3, " ".join(item[:7])), (4, " ".join(reworded)), (None, "“" + ",\n".join(item).upper())]
+    rows += [(1, None), (2, ""), (3, " ".join(item[:7])), (4, " ".join(reworded))]
+    rows += [(None, "“" + ",\n".join(item).upper())]
     rows += [(5, prose(rng, 400_000) + " " + " ".join(item))] * 2
     items = [(1, " ".join(item)), (None, " ".join(rare)), (2, None), (3, "other")]
     found = find_leaks(documents(spark, rows), spark.createDataFrame(items, ITEMS)).select("doc_id", "leaks").collect()

@@ -24,7 +24,8 @@ def brute_force(rows):
         vector = np.array(vector or [], np.float32).astype(float)
         if vec_id is not None and label is not None and np.isfinite(vector).all() and vector.any():
             units[place] = (label, len(vector)), vector / np.linalg.norm(vector)
-    links = [(a, b) for a, b in combinations(units, 2) if units[a][0] == units[b][0] and units[a][1] @ units[b][1] >= 0.93]
+    comparable = [(a, b) for a, b in combinations(units, 2) if units[a][0] == units[b][0]]
+    links = [(a, b) for a, b in comparable if units[a][1] @ units[b][1] >= 0.93]
     nodes = {place: (rows[place][0], place) for place in units}
     first = smallest_reachable(nodes.values(), [(nodes[a], nodes[b]) for a, b in links])
     degrees = np.bincount(np.ravel(links), minlength=len(rows))
@@ -42,7 +43,8 @@ def test_equals_brute_force_on_crowds_chains_and_odd_rows(spark, as_if_large, mo
     vectors += [turned(rng, bases[80], rng.uniform(0.95, 0.999)) for _ in range(150)] + [bases[81]] * 60
     for _ in range(20):
         vectors.append(turned(rng, vectors[-1], 0.95))
-    rows = [(int(vec_id), vector.tolist(), 1) for vec_id, vector in zip(rng.permutation(len(vectors)), vectors, strict=True)]
+    ids = rng.permutation(len(vectors)).tolist()
+    rows = [(vec_id, vector.tolist(), 1) for vec_id, vector in zip(ids, vectors, strict=True)]
     twin = bases[82].tolist()
     rows += [(900, twin, 2), (900, twin, 2), (901, twin, None), (902, twin, None), (None, twin, 1), (903, twin[:5], 1)]
     for odd in (None, [], [0.0] * 32, [None, *twin[1:]], [float("nan"), *twin[1:]], [float("inf"), *twin[1:]]):
@@ -53,7 +55,7 @@ def test_equals_brute_force_on_crowds_chains_and_odd_rows(spark, as_if_large, mo
 
 def test_no_vectors(spark):
     found = near_duplicate_vectors(spark.createDataFrame([], SCHEMA))
-    assert found.dtypes == [("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
+    assert found.schema.simpleString() == "struct<vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean>"
     assert found.isEmpty()
 
 

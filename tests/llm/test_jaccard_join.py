@@ -36,7 +36,8 @@ def crowded_texts() -> list[str]:
         base = words(rng, size, 300)
         texts += [" ".join(edited(rng, base, rng.randrange(6), base)) for _ in range(copies)]
     chain = words(rng, 200)
-    texts += [" ".join(chain[start : start + 60]) for start in range(0, 140, 4)] + [prose(rng, 40, 4) for _ in range(60)]
+    texts += [" ".join(chain[start : start + 60]) for start in range(0, 140, 4)]
+    texts += [prose(rng, 40, 4) for _ in range(60)]
     texts += ["One two", " one\tTWO\n", "Été", "été", "a b c", "a b c", "", " ", None, None]
     rng.shuffle(texts)
     return texts
@@ -69,7 +70,8 @@ def test_sets_that_just_link_share_a_signature_that_admits_both(threshold):
     rng, similarity = random.Random(6), Similarity(threshold=threshold)
     for _ in range(400):
         union = [rng.getrandbits(63) for _ in range(rng.randint(1, 140))]
-        arity = dict(zip(union, sorted(rng.choices([1, 2, 3], [rng.random() ** 4, rng.random(), 1], k=len(union))), strict=True))
+        arities = rng.choices([1, 2, 3], [rng.random() ** 4, rng.random(), 1], k=len(union))
+        arity = dict(zip(union, sorted(arities), strict=True))
         apart = int(len(union) * (1 - similarity.ratio))
         missing = rng.sample(union[: rng.randint(apart, len(union))], apart)
         cut = rng.randint(0, apart)

@@ -26,7 +26,12 @@ TEXTS = [
 
 def exact_places(doc_id, text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
-    places = [(at, label) for name, label in NAMES.items() for at in range(len(words)) if words[at] == name.split()[0] and " ".join(words[at : at + name.count(" ") + 1]) == name]
+    places = [
+        (at, label)
+        for name, label in NAMES.items()
+        for at, word in enumerate(words)
+        if name.startswith(word) and " ".join(words[at : at + name.count(" ") + 1]) == name
+    ]
     starts, labels = [at for at, _ in places], sorted({label for _, label in places})
     return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(labels)
 
@@ -42,7 +47,8 @@ def test_the_job_counts_exact_names_and_adds_mistyped_notices(spark, tmp_path):
 
 def test_spans_point_into_the_original_text(spark):
     (row,) = scan_licenses(documents(spark, TEXTS[:1])).collect()
-    assert [row.text[found.start : found.end] for found in row.notices] == ["under the MIT-License", "MIT-License", "APACHE_license"]
+    spans = [row.text[found.start : found.end] for found in row.notices]
+    assert spans == ["under the MIT-License", "MIT-License", "APACHE_license"]
 
 
 @pytest.mark.parametrize("max_edits", [1, 3])
@@ -51,7 +57,8 @@ def test_seeds_miss_nothing_that_brute_force_finds(spark, max_edits):
     texts = ["so " * (n % 3) + "".join(edited(rng, phrase, n % 6, "aers ")) + " it" * (n % 2) for n in range(400)]
     for row in scan_licenses(documents(spark, enumerate(texts)), [Notice("free", phrase, max_edits)]).collect():
         words = row.text.split()
-        least = min(levenshtein(" ".join(words[start:end]), phrase) for end in range(len(words) + 1) for start in range(end))
+        stretches = [" ".join(words[start:end]) for end in range(len(words) + 1) for start in range(end)]
+        least = min(levenshtein(stretch, phrase) for stretch in stretches)
         assert [found.edits for found in row.notices] == ([least] if least <= max_edits else [])
 
 

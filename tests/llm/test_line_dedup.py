@@ -31,15 +31,17 @@ def made_up_lines() -> list[str]:
 
 
 def brute_force(rows, max_edits, min_length):
-    places = [((doc_id, n), line) for doc_id, text in rows if doc_id is not None for n, line in enumerate((text or "").split("\n"))]
+    named = [(doc_id, text) for doc_id, text in rows if doc_id is not None and text]
+    places = [((doc_id, n), line) for doc_id, text in named for n, line in enumerate(text.split("\n"))]
 
     def repeats(place, line):
-        allowed = max_edits * (len(line) >= min_length)
-        return any(before < place and distance(line, other) <= allowed * (len(other) >= min_length) for before, other in places)
+        earlier = [other for before, other in places if before < place]
+        return any(distance(line, other) <= max_edits * (min(len(line), len(other)) >= min_length) for other in earlier)
 
     for doc_id, text in rows:
         lines = text.split("\n") if text else []
-        removed = [n for n, line in enumerate(lines) if doc_id is not None and line.strip() and repeats((doc_id, n), line)]
+        judged = [n for n, line in enumerate(lines) if doc_id is not None and line.strip()]
+        removed = [n for n in judged if repeats((doc_id, n), lines[n])]
         yield doc_id, text and "\n".join(line for n, line in enumerate(lines) if n not in removed), len(lines), removed
 
 
@@ -47,7 +49,8 @@ def brute_force(rows, max_edits, min_length):
 def test_the_banded_distance_is_exact_within_its_band(spark, max_edits):
     rng = random.Random(max_edits)
     texts = ["".join(rng.choices("ab😀", k=rng.choice([0, 1, 3, 8, 90]))) for _ in range(1500)]
-    pairs = spark.createDataFrame([(text, "".join(edited(rng, text, rng.randrange(8), "ab😀"))) for text in texts], "a string, b string")
+    rows = [(text, "".join(edited(rng, text, rng.randrange(8), "ab😀"))) for text in texts]
+    pairs = spark.createDataFrame(rows, "a string, b string")
     found = pairs.select(banded_edit_distance(F.col("a"), F.col("b"), max_edits), F.levenshtein("a", "b")).collect()
     assert all(min(banded, max_edits + 1) == min(plain, max_edits + 1) for banded, plain in found)
 
@@ -55,10 +58,15 @@ def test_the_banded_distance_is_exact_within_its_band(spark, max_edits):
 def test_removal_equals_brute_force_without_python_tasks(spark, as_if_large, monkeypatch, tmp_path):
     lines = made_up_lines()
     rows = [(10 - n, "\n".join(lines[n::40])) for n in range(40)]
-    rows += [(20, None), (21, ""), (None, rows[0][1]), (22, "twice\n\ntwice\n"), (22, "twice\n\ntwice\n"), (22, "other\nshort")]
+    rows += [(20, None), (21, ""), (None, rows[0][1]), *[(22, "twice\n\ntwice\n")] * 2, (22, "other\nshort")]
     documents(spark, rows).write.parquet(str(tmp_path / "documents"))
     plans, write = [], DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: (plans.append(plan_of(writer._df)), write(writer, path)))
+
+    def noted_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
     monkeypatch.setattr(line_dedup, "CROWD", 5)
 
     found = remove_repeated_lines(spark.read.parquet(str(tmp_path / "documents")), min_length=10)
@@ -74,7 +82,7 @@ def test_the_join_equals_brute_force(spark):
 
 def test_very_long_lines_and_very_many_lines(spark):
     line = "".join(random.Random(14).choices("abcdefgh ", k=200_000))
-    rows = [(1, line), (2, "X" + line[:-1]), (3, "X" + line[1:99_000] + "X" + line[99_000:] + "X"), (4, "again\n" * 50_000)]
+    rows = [(1, line), (2, "X" + line[:-1]), (3, f"X{line[1:99_000]}X{line[99_000:]}X"), (4, "again\n" * 50_000)]
     found = remove_repeated_lines(documents(spark, rows)).select("doc_id", "text").collect()
     assert dict(found) == dict(rows) | {2: "", 4: "again\n"}
 

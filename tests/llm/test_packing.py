@@ -39,10 +39,13 @@ def sequence_count(rows, capacity) -> int:
 def test_pieces_hold_exactly_the_tokenizer_s_ids(spark, monkeypatch, name):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 100)
     rng = random.Random(11)
-    parts = [" ", " ", "  ", "\n", "\t", " ", "　", "\x1f", "\0", "it", "'s", "'", "12", "é", "–", "語", "!?", "<|endoftext|>"]
+    spaces = [" ", " ", "  ", "\n", "\t", "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}", "\x1f"]
+    parts = [*spaces, "\0", "it", "'s", "'", "12", "é", "–", "語", "!?", "<|endoftext|>"]
     rows = [(n, "".join(rng.choices(parts, k=rng.randrange(40)))) for n in range(1500)]
-    rows[700:700] = [(None, "no id"), (-1, None), (-2, "x " * 14), (-2, "x " * 14), (-3, prose(rng, 400_000 if name == TOKENIZER else 99))]
-    assert_same_rows(token_pieces(documents(spark, rows), tokenizer_file(name), 2, 16).collect(), plain_pieces(rows, name, 16))
+    long = prose(rng, 400_000 if name == TOKENIZER else 99)
+    rows[700:700] = [(None, "no id"), (-1, None), (-2, "x " * 14), (-2, "x " * 14), (-3, long)]
+    found = token_pieces(documents(spark, rows), tokenizer_file(name), 2, 16)
+    assert_same_rows(found.collect(), plain_pieces(rows, name, 16))
 
 
 def test_best_fit_takes_the_fullest_bin():
@@ -91,7 +94,8 @@ def test_sequences_are_assembled_and_impossible_lengths_get_no_place(spark):
 def test_the_job_packs_every_piece_near_the_bound(spark, data_root):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows(data_root / "sf0.01", "documents")]
     found = packed_sequences(spark, str(data_root / "sf0.01")).collect()
-    assert_same_rows([row[:5] for row in found], [(*row[:4], zlib.crc32(row[4])) for row in plain_pieces(rows, TOKENIZER, 1024)])
+    expected = [(*row[:4], zlib.crc32(row[4])) for row in plain_pieces(rows, TOKENIZER, 1024)]
+    assert_same_rows([row[:5] for row in found], expected)
     assert sequence_count(found, 1024) <= 1.005 * lower_bound(np.array([row.length for row in found]), 1024)
 
 

@@ -23,12 +23,13 @@ def test_held_out_labels_are_predicted_but_never_used(spark, scalable_plans, dat
     labels, docs = (sample_rows(data_root / "sf0.01", table) for table in ("labels", "documents"))
     assert all(row.held_out == held_out(doc_id) for doc_id, row in scores.items())
     for quality, least in ((0, 0.8), (1, 0.97)):
-        tried = [scores[label["doc_id"]] for label in labels if held_out(label["doc_id"]) and label["quality"] == quality]
-        assert np.mean([row.predicted == quality for row in tried]) >= least
+        marked = [scores[label["doc_id"]] for label in labels if label["quality"] == quality]
+        assert np.mean([row.predicted == quality for row in marked if row.held_out]) >= least
 
     flipped = [label | {"quality": label["quality"] ^ held_out(label["doc_id"])} for label in labels]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
-    pq.write_table(pa.Table.from_pylist([doc | {"lang": "", "source": ""} for doc in docs[::-1]]), tmp_path / "documents.parquet")
+    bare = [doc | {"lang": "", "source": ""} for doc in reversed(docs)]
+    pq.write_table(pa.Table.from_pylist(bare), tmp_path / "documents.parquet")
     assert {row.doc_id: row for row in quality_scores(spark, str(tmp_path)).collect()} == scores
 
 

@@ -15,7 +15,8 @@ from tests.llm.corpus import documents, sample_rows
 def assert_even_runs(rows, shards):
     rows = sorted(rows, key=lambda row: (row.shard, row.slot))
     counts = Counter(row.shard for row in rows)
-    assert [(row.shard, row.slot) for row in rows] == [(shard, slot) for shard in range(shards) for slot in range(counts[shard])]
+    places = [(shard, slot) for shard in range(shards) for slot in range(counts[shard])]
+    assert [(row.shard, row.slot) for row in rows] == places
     assert np.ptp([counts[shard] for shard in range(shards)]) <= 1
     assert [row.curve_index for row in rows] == sorted(row.curve_index for row in rows)
 
@@ -31,8 +32,8 @@ def test_the_curve_visits_every_cell_by_steps_to_a_neighbour(dimensions, bits):
 def test_a_filter_on_either_column_skips_most_files(spark, as_if_large, tmp_path):
     rng = random.Random(1)
     rows = [(n, rng.expovariate(1) ** 3, f"site{rng.randrange(100):02}") for n in range(3200)]
-    sharded = hilbert_shards(spark.createDataFrame(rows, "doc_id bigint, size double, site string"), ["size", "site"], 16)
-    write_shards(sharded, str(tmp_path / "shards"))
+    table = spark.createDataFrame(rows, "doc_id bigint, size double, site string")
+    write_shards(hilbert_shards(table, ["size", "site"], 16), str(tmp_path / "shards"))
     shards = [pq.read_table(folder).to_pandas() for folder in (tmp_path / "shards").glob("shard=*")]
     assert sorted(doc_id for shard in shards for doc_id in shard["doc_id"]) == list(range(3200))
     for column, value in (("size", 1.0), ("site", "site35")):
@@ -55,4 +56,5 @@ def test_the_job_lists_every_document(spark, data_root):
     found = document_shards(spark, str(data_root / "sf0.001")).collect()
     assert_even_runs(found, 8)
     texts = {row["doc_id"]: row["text"].encode() for row in sample_rows(data_root / "sf0.001", "documents")}
-    assert sorted(row[:3] for row in found) == [(key, len(text) + 1, zlib.crc32(text)) for key, text in sorted(texts.items())]
+    expected = [(key, len(text) + 1, zlib.crc32(text)) for key, text in texts.items()]
+    assert sorted(row[:3] for row in found) == sorted(expected)

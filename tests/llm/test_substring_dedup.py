@@ -49,8 +49,9 @@ def test_equals_brute_force_across_blocks_and_split_shards(spark, as_if_large, m
     monkeypatch.setattr(census, "KEYS_PER_BUCKET", 5000)
     rng = random.Random(4)
     hot, long = prose(rng, 80), prose(rng, 8000)
-    texts = [hot] * 100 + ["".join(edited(rng, hot, 2, "éèxy")) for _ in range(100)] + [prose(rng, 30) for _ in range(50)]
-    texts += [long, long[4000:13_000], long[:49], long[100:150], "a" * 9000, "a" * 60, "ab" * 200, None, "", long[20_000:20_030]]
+    texts = [hot] * 100 + ["".join(edited(rng, hot, 2, "éèxy")) for _ in range(100)]
+    texts += [prose(rng, 30) for _ in range(50)] + ["a" * 9000, "a" * 60, "ab" * 200, None, ""]
+    texts += [long, long[4000:13_000], long[:49], long[100:150], long[20_000:20_030]]
     rng.shuffle(texts)
     alone = prose(rng, 30)
     rows = [*enumerate(texts, -5), (None, hot), (700, alone), (700, alone), (700, alone[::-1] + hot)]

@@ -1,6 +1,7 @@
 """The shared building blocks, with blocks so small that their work is really divided."""
 
 import random
+from itertools import pairwise
 
 from feeledger.llm.support import components as graph
 from feeledger.llm.support.frames import ranked, workspace
@@ -13,7 +14,7 @@ from tests.support import tuples
 def test_components_of_chains_hubs_and_repeated_links(spark, scalable_plans, monkeypatch):
     monkeypatch.setattr(graph, "LINKS_PER_BLOCK", 150)
     chain = random.Random(1).sample(range(-100, 200), 300)
-    links = [*zip(chain, chain[1:], strict=False), *((9000, leaf) for leaf in range(1000, 1400)), (700, 701), (701, 700)]
+    links = [*pairwise(chain), *((9000, leaf) for leaf in range(1000, 1400)), (700, 701), (701, 700)]
     found = graph.components(spark.createDataFrame(links, graph.LINK))
     assert tuples(found) == sorted(smallest_reachable({node for link in links for node in link}, links).items())
 

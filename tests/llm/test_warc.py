@@ -110,8 +110,9 @@ def test_what_cannot_be_converted_is_reported(derived):
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_records_survive_a_round_trip_through_files(spark, tmp_path, compression):
     records = [record for name, record in SOURCES.items() if name != "cut"]
-    write_archives(spark.createDataFrame(zip(records, strict=True), "record binary"), str(tmp_path / "out"), compression)
-    assert sorted(row.record for row in read_archives(spark, str(tmp_path / "out")).collect()) == sorted(filter(None, records))
+    folder = str(tmp_path / "out")
+    write_archives(spark.createDataFrame(zip(records, strict=True), "record binary"), folder, compression)
+    assert sorted(row.record for row in read_archives(spark, folder).collect()) == sorted(filter(None, records))
 
 
 def test_reading_goes_on_after_stray_bytes_and_marks_a_broken_file(spark, tmp_path):
