@@ -11,19 +11,20 @@ from feeledger import rules
 _PART_PATTERNS = {
     "yyyy": "(?!0000)[0-9]{4}",
     "yy": "[0-9]{2}",
+    "MMMM": "[A-Za-z]{3,9}",
     "MMM": "[A-Za-z]{3}",
     "M": "[0-9]{1,2}",
     "d": "[0-9]{1,2}",
 }
 
 
-def _pattern(form: str) -> str:
-    parts = re.split("[-/.]", form)
+def _shape(form: str) -> str:
+    parts = re.split("[,.]? |[-/.]", form)
     if not (set(parts) <= _PART_PATTERNS.keys() and sorted(part[0] for part in parts) == ["M", "d", "y"]):
-        raise ValueError(f"{form} is not a date form: join d, M or MMM, and yyyy with dashes, slashes or dots")
+        raise ValueError(f"{form} is not a date form: join d, M, MMM or MMMM, and yyyy with -, /, . or a space")
     if "yy" in parts[:-1]:
         raise ValueError(f"{form} is not a date form: a two-digit year must come last")
-    return "^" + re.sub("[A-Za-z]+", lambda part: _PART_PATTERNS[part[0]], re.escape(form)) + r"\z"
+    return re.sub("[A-Za-z]+", lambda part: _PART_PATTERNS[part[0]], re.escape(form))
 
 
 def date_in_form(text: Column, form: str) -> Column:
@@ -31,16 +32,18 @@ def date_in_form(text: Column, form: str) -> Column:
 
     The shape is tested first because a failed parse costs an exception for each row.
     """
-    date = F.when(text.rlike(_pattern(form)), F.try_to_date(text, form))
+    date = F.when(text.rlike(rf"^{_shape(form)}\z"), F.try_to_date(text, form))
     if "yyyy" in form:
         return date
     last_century = F.right(text, F.lit(2)) > str(rules.LAST_TWO_DIGIT_YEAR)[-2:]
     return F.add_months(date, F.when(last_century, -1200).otherwise(0))
 
 
-def without_time(text: Column) -> Column:
-    """A date field without its surrounding spaces and without any time of day."""
-    return F.substring_index(F.trim(text), " ", 1)
+def without_time(text: Column, forms: Sequence[str] = ()) -> Column:
+    """A date field without its surrounding spaces, cut at the first space that is no part of one of `forms`."""
+    text = F.trim(text)
+    words = [F.when(text.rlike(rf"^{_shape(form)}(?: |\z)"), form.count(" ") + 1) for form in forms if " " in form]
+    return F.call_function("substring_index", text, F.lit(" "), F.coalesce(*words, F.lit(1)))
 
 
 def parse_date(text: Column, forms: Sequence[str] = rules.LEDGER_DIALECT.date_forms) -> Column:

@@ -14,6 +14,9 @@ _SAFE_RECORD_BYTES = 20_000
 _PARSER_MARKERS = ("\x00", "\uffff")
 _FIELD_AFTER_COMMA = r',((?:"(?:[^"]++|"")*+)?[^,]*+)'
 _QUOTED_FIELD = r'^"((?:[^"]++|"")*+)"?'
+_OPENED = r'"(?:[^"]++|"")*+'
+_FIELD = rf"(?:{_OPENED})?+[^,]*+"
+_TEXT_AFTER_QUOTE = rf'^(?:(?:{_OPENED}"|(?!")[^,]*+),)*+{_OPENED}"[^,]'
 
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 # Exponents of five or more digits would stall a cast. Such a number is either too large or 0.
@@ -41,8 +44,9 @@ def csv_record(text: Column, names: Sequence[str]) -> Column:
     """A record as a struct of text fields, plus `malformed`, set if it has too few or too many.
 
     Spark's CSV parser fails the job on a record of very many fields, drops a byte-order mark from
-    the first record of each task, and misreads two rare characters and a final opening quote.
-    Records that may be affected are split by pattern instead.
+    the first record of each task, misreads two rare characters and a final opening quote, and keeps
+    the quotes of a field that goes on after them. Records that may be affected are split by pattern
+    instead, so every record reads as `csv_values` has it.
     """
 
     def named(values: Column) -> Column:
@@ -51,6 +55,7 @@ def csv_record(text: Column, names: Sequence[str]) -> Column:
 
     schema = ", ".join(f"`{name}` string" for name in (*names, MALFORMED))
     awkward = (F.octet_length(text) > _SAFE_RECORD_BYTES) | text.startswith(BYTE_ORDER_MARK) | text.endswith(',"')
+    awkward |= text.contains('"') & text.rlike(_TEXT_AFTER_QUOTE)
     for character in _PARSER_MARKERS:
         awkward |= text.contains(character)
     by_pattern = F.transform(F.array(csv_values(text)), named)[0]
@@ -69,6 +74,16 @@ def csv_values(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, ","))
 
 
+def has_fields(record: Column, count: int) -> Column:
+    """Whether a record has exactly this many values."""
+    return record.rlike(rf"^(?:{_FIELD},){{{count - 1}}}{_FIELD}\z")
+
+
+def ends_inside_quotes(record: Column) -> Column:
+    """Whether the last field opens with a quote that is not closed. A quote within a field opens nothing."""
+    return record.contains('"') & record.rlike(rf"^(?:{_FIELD},)*+{_OPENED}\z")
+
+
 def csv_field(value: Column) -> Column:
     """A value as it is written in a record: quoted only if it holds a comma, a quote or a line end."""
     quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))

@@ -61,7 +61,7 @@ def type_ledger_fields(records: DataFrame, dialect: Dialect = LEDGER_DIALECT, ke
     records = with_parsed(
         records,
         sr_no=fields.parse_serial(F.col("sr_no")),
-        trandate=dates.without_time(F.col("trandate")),
+        trandate=dates.without_time(F.col("trandate"), dialect.date_forms),
         entrymode=canonical_mode(F.col("entrymode")),
         receiptid=fields.expand_receipt(F.col("receiptid")),
     )

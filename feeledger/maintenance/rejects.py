@@ -86,7 +86,7 @@ def _is_aligned() -> Column:
 
 
 def _mended_date(text: Column, dialect: Dialect) -> Column:
-    bare = dates.without_time(text)
+    bare = dates.without_time(text, dialect.date_forms)
     counted = F.when(bare.rlike(_DAY_NUMBER), F.date_add(F.lit(SPREADSHEET_DAY_ZERO), bare.try_cast("int")))
     meant = F.coalesce(dates.date_in_form(bare, "d/M/yyyy"), F.when(F.year(counted).between(*_LIKELY_YEARS), counted))
     unread = dates.parse_date(bare, dialect.date_forms).isNull()

@@ -15,9 +15,9 @@ def check(spark, function, expected: dict) -> None:
     assert dict(texts.select("text", function(F.col("text"))).collect()) == expected
 
 
-def split_by_hand(record: str) -> tuple[list[str], bool]:
-    """A record's values read one character at a time, and whether text follows a closing quote."""
-    values, state, trailing = [""], "start", False
+def split_by_hand(record: str) -> list[str]:
+    """A record's values, read one character at a time."""
+    values, state = [""], "start"
     for character in record:
         if character == "," and state != "quoted":
             values.append("")
@@ -29,9 +29,8 @@ def split_by_hand(record: str) -> tuple[list[str], bool]:
             state = "quoted"
         else:
             values[-1] += character
-            trailing |= state == "closed"
             state = "quoted" if state == "quoted" else "plain"
-    return values, trailing
+    return values
 
 
 def test_random_records_split_as_by_hand(spark):
@@ -43,10 +42,10 @@ def test_random_records_split_as_by_hand(spark):
         text, fields.csv_values(text), fields.csv_record(text, ["a", "b", "c"])
     )
     for record, values, parsed in rows.collect():
-        expected, trailing = split_by_hand(record)
+        expected = split_by_hand(record)
         assert values == expected, repr(record)
         assert (parsed.malformed is None) == (len(expected) == 3), repr(record)
-        if len(expected) == 3 and not trailing:
+        if len(expected) == 3:
             assert [value or "" for value in parsed[:3]] == expected, repr(record)
 
 
@@ -57,6 +56,12 @@ def test_a_record_of_countless_fields_is_malformed_and_a_long_field_is_whole(spa
     check(spark, lambda text: fields.csv_record(text, ["a", "b"])["b"], {'1,"' + 'x""' * 50_000: 'x"' * 50_000})
 
 
+def test_a_record_reads_alike_at_every_length(spark):
+    heads = {'"Lab" Fee': "Lab Fee", 'Lab "Fee"': 'Lab "Fee"', '"a""b" "c"': 'a"b "c"', '"x" ': "x ", '"a,b"': "a,b"}
+    padded = {f"1,{written},{'x' * length}": head for written, head in heads.items() for length in (1, 19_000, 21_000)}
+    check(spark, lambda text: fields.csv_record(text, ["a", "b", "c"])["b"], padded)
+
+
 def test_a_byte_order_mark_is_text_even_in_the_first_record_of_a_task(spark):
     check(spark, lambda text: fields.csv_record(text, ["a", "b"])["a"], {"\ufeffDUE,1": "\ufeffDUE"})
 
@@ -107,6 +112,15 @@ def test_dates_in_every_form(spark):
     check(spark, lambda text: dates.parse_date(dates.without_time(text)), expected | dict.fromkeys(invalid))
 
 
+def test_dates_with_spaces_and_month_names_are_read_on_request(spark):
+    forms = ["yyyy-M-d", "d MMM yyyy", "d MMMM yyyy", "MMMM d, yyyy"]
+    written = ["5 Apr 2020", " 05 APRIL 2020 10:30 AM", "april 5, 2020"]
+    expected = dict.fromkeys([*written, "2020-04-05 10:30"], day("2020-04-05"))
+    invalid = dict.fromkeys(["31 April 2020", "5 Aprile 2020", "5 April 20200", "5 April"])
+    check(spark, lambda text: dates.parse_date(dates.without_time(text, forms), forms), expected | invalid)
+    check(spark, lambda text: dates.parse_date(dates.without_time(text)), dict.fromkeys(written))
+
+
 @pytest.mark.parametrize("form", ["dd/MM/yyyy", "d/M", "d/d/yyyy", "yy-M-d", ""])
 def test_unknown_date_forms_are_refused(spark, form):
     with pytest.raises(ValueError, match="not a date form"):
