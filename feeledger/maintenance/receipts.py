@@ -11,7 +11,7 @@ from feeledger.operators.running import max_before, min_after, with_running
 from feeledger.schemas import VOUCHER_KEY
 from feeledger.sources.scratch import materialize
 
-_WHOLE_NUMBER = "decimal(37,0)"
+_WHOLE_NUMBER = "decimal(38,0)"
 
 
 def backfill_receipts(lines: DataFrame) -> DataFrame:
@@ -56,11 +56,12 @@ def recover_rounded_receipts(lines: DataFrame) -> DataFrame:
       or on the reversals of it;
     - `nearest_neighbour`: as for both neighbours, but only the nearer one says so.
 
-    Both columns are null where nothing points to a number.
+    Receipts of any length are listed, and matched as text. Only the neighbours need arithmetic, which
+    holds 38 digits. Both columns are null where nothing points to a number.
     """
     receipt, rounded = F.col("receiptid"), F.col("rounded")
     entries = materialize(
-        lines.where(receipt.rlike(r"^[1-9][0-9]{11,35}\z"))
+        lines.where(receipt.rlike(r"^[1-9][0-9]{11,}\z"))
         .fillna("")
         .groupBy(*VOUCHER_KEY, receipt)
         .agg(F.every(has_mode(*rules.REVERSAL_MODES)).alias("reverses"), F.count("*").alias("lines"))
@@ -98,8 +99,7 @@ def _to_six_digits(number: Column) -> Column:
 
 def _only_receipt(entries: DataFrame, key: list[str], name: str) -> DataFrame:
     """The keys whose entries all have one receipt number, with that number as `name`."""
-    number = F.col("receiptid").cast(_WHOLE_NUMBER)
-    only = F.when(F.min(number) == F.max(number), F.min(number).cast("string"))
+    only = F.when(F.min("receiptid") == F.max("receiptid"), F.min("receiptid"))
     return entries.groupBy(*key).agg(only.alias(name)).where(F.isnotnull(name))
 
 
@@ -110,18 +110,18 @@ def _from_neighbours(entries: DataFrame) -> DataFrame:
     repeat an older number, so they are no part of it.
     """
     serial, lead = F.col("serial"), F.col("lead")
-    numbered_voucher = r"^([^0-9]*)([0-9]{1,18})\z"
+    numbered_voucher = r"^([^0-9]*)([0-9]+)\z"
     vouchers = (
         entries.where(~F.col("reverses") & F.col("voucherno").rlike(numbered_voucher))
         .groupBy("stem", "voucherno", "reverses")
         .agg(
             F.some("rounded").alias("rounded"),
-            F.max(F.when(~F.col("rounded"), F.col("receiptid").cast(_WHOLE_NUMBER))).alias("number"),
+            F.max(F.when(~F.col("rounded"), F.col("receiptid").try_cast(_WHOLE_NUMBER))).alias("number"),
         )
         .withColumns(
             {
                 "letters": F.regexp_extract("voucherno", numbered_voucher, 1),
-                "serial": F.regexp_extract("voucherno", numbered_voucher, 2).try_cast("bigint"),
+                "serial": F.regexp_extract("voucherno", numbered_voucher, 2).try_cast(_WHOLE_NUMBER),
             }
         )
         .withColumn("lead", F.col("number") - serial)
@@ -132,7 +132,7 @@ def _from_neighbours(entries: DataFrame) -> DataFrame:
     )
     after_is_nearer = F.col("after.serial") - serial < serial - F.col("before.serial")
     nearest_lead = F.when(after_is_nearer, F.col("after.lead")).otherwise(F.coalesce("before.lead", "after.lead"))
-    guess = (serial + nearest_lead).cast("string")
+    guess = F.try_add(serial, nearest_lead).cast("string")
     return placed.where(F.col("rounded") & (_to_six_digits(guess) == F.col("stem"))).select(
         "voucherno",
         "reverses",

@@ -2,9 +2,9 @@
 
 import datetime
 from math import fsum
-from statistics import mean, median
+from statistics import median
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.functions.amounts import total
@@ -17,9 +17,6 @@ HORIZON_MONTHS = 6
 
 # How much a month counts in a branch's share, relative to the month after it.
 _MONTHLY_DECAY = 0.85
-_GROWTH_LIMITS = (0.5, 2.0)
-# No day counts for more than this many times the 99th percentile of days.
-_SPIKE_FACTOR = 1.5
 
 
 def forecast_receipts(
@@ -49,12 +46,12 @@ def forecast_receipts(
     received = F.greatest(paid.cast("double"), F.lit(0.0))
     weight = F.sum(received * F.pow(F.lit(_MONTHLY_DECAY), -month))
     past = daily.where(month < 0)
-    days = past.groupBy("trandate", month).agg(F.sum(received).alias("received"), weight.alias("weight")).collect()
-    totals = _monthly_without_spikes(sorted(days))
+    months = past.groupBy(month).agg(total(paid, paid > 0).alias("received"), weight.alias("weight")).collect()
+    totals = {row.month: float(row.received) for row in months}
     expected = F.lit([_seasonal_total(totals, ahead) for ahead in range(horizon)])
     return (
         past.groupBy("branch_name")
-        .agg((weight / (fsum(day.weight for day in days) or 1.0)).alias("share"))
+        .agg((weight / (fsum(row.weight for row in months) or 1.0)).alias("share"))
         .select("*", F.posexplode(expected).alias("month", "expected"))
         .join(daily.groupBy("branch_name", month).agg(total(paid).alias("actual")), ["branch_name", "month"], "left")
         .select(
@@ -67,24 +64,21 @@ def forecast_receipts(
     )
 
 
-def _monthly_without_spikes(days: list[Row]) -> dict[int, float]:
-    """Receipts per month, with a freak day such as a migration counted as merely a very busy one."""
-    busiest_first = sorted((day.received for day in days if day.received), reverse=True) or [0.0]
-    ceiling = _SPIKE_FACTOR * busiest_first[len(busiest_first) // 100]
-    totals: dict[int, float] = {}
-    for day in days:
-        totals[day.month] = totals.get(day.month, 0.0) + min(day.received, ceiling)
-    return totals
-
-
 def _seasonal_total(totals: dict[int, float], ahead: int) -> float:
-    """All branches' expected receipts in month `ahead`, from `totals` of the months before 0."""
+    """All branches' expected receipts in month `ahead`, from `totals` of the months before 0.
+
+    It is the median of the same month of earlier years. Where those have two middle values, the same
+    month of the other term chooses between them. So a peak that comes every year is kept in full,
+    and one that came once is outvoted.
+    """
     if not totals:
         return 0.0
-    ratios = [amount / totals[when - 12] for when, amount in totals.items() if totals.get(when - 12)]
-    slowest, fastest = _GROWTH_LIMITS
-    growth = min(max(median(ratios), slowest), fastest) if ratios else 1.0
-    same_season = [when for when in range(min(totals), 0) if (ahead - when) % 12 == 0]
-    if not same_season:
-        return mean(totals.values())
-    return mean(totals.get(when, 0.0) * growth ** ((ahead - when) // 12) for when in same_season)
+    # No growth is one more vote, so that a short history does not rest on a single ratio.
+    growth = median([1.0, *(amount / totals[when - 12] for when, amount in totals.items() if totals.get(when - 12))])
+
+    def grown(months_off: int) -> list[float]:
+        earlier = [when for when in range(min(totals), 0) if (ahead - when) % 12 == months_off]
+        return [totals.get(when, 0.0) * growth ** ((ahead - when) / 12) for when in earlier]
+
+    same_month, typical = grown(0), median(grown(6) or totals.values())
+    return median(same_month if len(same_month) % 2 else [*same_month, typical])

@@ -18,7 +18,7 @@ from feeledger.plans.catalog import JOBS
 from feeledger.plans.sql import stated_jobs
 from feeledger.schemas import AMOUNT_COLUMNS, VOUCHER_KEY
 from feeledger.sources.tables import read_staging, read_table
-from tests.support import assert_same_rows, day, line, run_sql, staged, tuples
+from tests.support import assert_same_rows, day, line, run_sql, staged, table, tuples
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +85,15 @@ def test_one_freak_day_hardly_moves_the_forecast(spark, sample):
     assert spiked != usual and spiked == pytest.approx(usual, rel=0.05)
 
 
+def test_a_yearly_deadline_is_forecast_in_full(spark):
+    months = [f"{2021 + (6 + n) // 12}-{(6 + n) % 12 + 1:02}" for n in range(30)]
+    days = [f"{month}-{n:02}" for month in months for n in range(1, 21)]
+    lines = [line(branch_name="North", trandate=date, paid_amount=5) for date in days]
+    lines += [line(branch_name="North", trandate=f"{year}-03-31", paid_amount=90_000) for year in (2022, 2023)]
+    forecasts = forecast_receipts(staged(spark, lines), table(spark, "branches", [(1, "North")]), day("2024-01-01"))
+    assert [row[1] for row in tuples(forecasts, "month_start", "forecast")] == [100, 100, 90_100, 100, 100, 100]
+
+
 def test_most_later_heads_are_guessed_right_without_looking(spark, sample):
     lines = read_staging(spark, sample)
     proposals = models.blank_head_model(spark, sample).where("trandate >= '2024-01-01'")
@@ -169,6 +178,8 @@ def test_each_kind_of_evidence_for_a_receipt(spark, as_if_large):
         ("RCPT", "V6", "E", "451999999876"),
         ("RCPT", None, "F", "451000000000"),
         ("RCPT", "V7", "G", "9" * 6 + "0" * 40),
+        *[("RCPT", f"W{n}", "H", "123456".ljust(n - 1, "0") + last) for n in (37, 38, 50) for last in "07"],
+        *[("RCPT", f"X{10**25 + n}", f"I{n}", str(999999 * 10**32 + n % 2 * n)) for n in (1, 2, 3)],
     ]
     lines = [line(entrymode=mode, voucherno=v, admno=admno, receiptid=receipt) for mode, v, admno, receipt in entries]
     assert tuples(recover_rounded_receipts(staged(spark, lines)), "voucherno", "proposed_receiptid", "evidence") == [
@@ -177,6 +188,9 @@ def test_each_kind_of_evidence_for_a_receipt(spark, as_if_large):
         ("V4", "451000000104", "nearest_neighbour"),
         ("V5", "451000000102", "counterpart"),
         ("V6", "451999999876", "same_voucher"),
+        ("V7", None, None),
+        *[(f"W{n}", "123456".ljust(n - 1, "0") + "7", "same_voucher") for n in (37, 38, 50)],
+        (f"X{10**25 + 2}", str(999999 * 10**32 + 2), "both_neighbours"),
     ]
 
 
