@@ -3,13 +3,14 @@
 Proposing and applying are two steps, so that a clerk can review or edit the list in between.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feeledger.audits.values import head_spellings, unknown_branches
+from feeledger.audits.values import head_spellings
 from feeledger.functions.fields import plain_form
-from feeledger.operators.joins import lookup_join
+from feeledger.operators.joins import fan_out, lookup_join
 from feeledger.operators.stack import stack
+from feeledger.posting.lookups import branch_ids
 from feeledger.sources.scratch import materialize
 
 CORRECTED_COLUMNS = ("f_name", "branch_name", "admno")
@@ -17,6 +18,8 @@ MOST_BRANCH_EDITS = 2
 # Two heads one letter apart may both be real, unless one is this many times as common.
 TYPO_RARITY = 10
 
+_LABEL = r"(?<![^\s(-])(?:\p{L}|[ivx]+)(?![^\s)])"
+
 
 def propose_corrections(lines: DataFrame, branches: DataFrame) -> DataFrame:
     """Each value `written` in a `column_name` that should be `corrected`, and its number of `lines`.
@@ -26,6 +29,9 @@ def propose_corrections(lines: DataFrame, branches: DataFrame) -> DataFrame:
     - An unknown branch takes a listed name at most two edits away.
     - Accounts that differ only in case or spacing take the unspaced upper-case form, if that is in
       use, and else the commonest.
+
+    Nothing is guessed. Where two names are equally near, or the edit would change a number or a label
+    as in `Sem 7` or `Campus C`, the value is listed as unresolved, with a null `corrected`.
     """
     proposals = {
         "f_name": _misspelt_heads(lines),
@@ -46,7 +52,7 @@ def apply_corrections(lines: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def correct_branches(lines: DataFrame, branches: DataFrame) -> DataFrame:
     """All lines with only their branch names corrected, as `propose_corrections` would have them."""
-    proposed = _misspelt_branches(lines, branches).select("branch_name", F.col("nearest_name").alias("corrected"))
+    proposed = _misspelt_branches(lines, branches).drop("lines")
     return _replaced(lines, "branch_name", materialize(proposed, "branch-corrections"))
 
 
@@ -55,23 +61,47 @@ def _replaced(lines: DataFrame, name: str, corrections: DataFrame) -> DataFrame:
 
 
 def _misspelt_branches(lines: DataFrame, branches: DataFrame) -> DataFrame:
-    near_enough = unknown_branches(lines, branches).where(F.col("distance") <= MOST_BRANCH_EDITS)
-    return near_enough.select("branch_name", "nearest_name", "lines")
+    name, listed = F.col("branch_name"), branch_ids(branches).select("branch_name")
+    unknown = lines.where(name != "").groupBy(name).agg(F.count("*").alias("lines")).join(listed, "branch_name", "anti")
+    distance = F.levenshtein(F.lower(name), F.lower("listed"), threshold=MOST_BRANCH_EDITS)
+    first = F.min(F.struct("distance", "listed"))["listed"]
+    last = F.max(F.struct(-F.col("distance"), "listed"))["listed"]
+    return (
+        fan_out(unknown, listed.toDF("listed"))
+        .withColumn("distance", distance)
+        .where(F.col("distance") >= 0)
+        .groupBy(name, "lines")
+        .agg(F.when(first == last, first).alias("nearest"))
+        .select(name, F.when(_labelled_alike(name, F.col("nearest")), F.col("nearest")).alias("corrected"), "lines")
+    )
 
 
 def _misspelt_heads(lines: DataFrame) -> DataFrame:
+    name, main = F.col("f_name"), F.col("main_name")
     spellings = materialize(head_spellings(lines).where(F.col("spellings") > 1), "head-spellings")
-    is_main = F.col("f_name") == F.col("main_name")
-    mains = spellings.where(is_main).select("main_name", F.col("lines").alias("main_lines"))
-    edits = F.levenshtein(plain_form(F.col("f_name")), plain_form(F.col("main_name")), threshold=1)
-    is_rare = F.col("lines") * TYPO_RARITY <= F.col("main_lines")
+    common = spellings.where((name == main) | (F.col("lines") >= TYPO_RARITY)).select(main, name, "lines")
+    edits = F.levenshtein(plain_form(name), plain_form(F.col("other")), threshold=1)
+    is_main = plain_form(F.col("other")) == plain_form(main)
+    is_typo = (F.col("edits") == 1) & (F.col("lines") * TYPO_RARITY <= F.col("other_lines"))
+    certain = (F.col("edits") == 0) | (~F.col("has_rival") & _labelled_alike(name, main))
     return (
-        lookup_join(spellings.where(~is_main), mains, ["main_name"])
-        .where((edits == 0) | ((edits == 1) & is_rare))
-        .select("f_name", "main_name", "lines")
+        lookup_join(spellings.where(name != main), common.toDF("main_name", "other", "other_lines"), ["main_name"])
+        .withColumn("edits", edits)
+        .where(is_typo | (is_main & (F.col("edits") == 0)))
+        .groupBy(name, main, "lines")
+        .agg(F.min(F.when(is_main, F.col("edits"))).alias("edits"), F.some(~is_main).alias("has_rival"))
+        .where(F.isnotnull("edits"))
+        .select(name, F.when(certain, main), "lines")
     )
 
 
+def _labelled_alike(one: Column, other: Column) -> Column:
+    """Whether two names have the same digits, and the same lone letters or Roman numerals if both have any."""
+    digits, other_digits = (F.regexp_replace(name, r"\P{Nd}", "") for name in (one, other))
+    labels, other_labels = (F.regexp_extract_all(F.lower(name), F.lit(_LABEL), 0) for name in (one, other))
+    return (digits == other_digits) & ((labels == other_labels) | (F.size(labels) * F.size(other_labels) == 0))
+
+
 def _account_variants(lines: DataFrame) -> DataFrame:
     counted = lines.where(F.col("admno") != "").groupBy("admno").agg(F.count("*").alias("lines"))
     accounts = materialize(counted.withColumn("plain", plain_form(F.col("admno"))), "accounts")

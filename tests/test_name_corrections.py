@@ -1,7 +1,7 @@
 """Misspelt names are corrected, and names that merely look alike are not."""
 
 from feeledger.audits.totals import reconcile
-from feeledger.maintenance.names import apply_corrections, propose_corrections
+from feeledger.maintenance.names import apply_corrections, correct_branches, propose_corrections
 from feeledger.sources.scratch import materialize
 from feeledger.sources.tables import read_staging, read_table
 from tests.support import line, staged, table, tuples
@@ -22,6 +22,17 @@ def test_which_names_are_corrected(spark, as_if_large):
     ]
 
 
+def test_ties_numbers_and_labels_are_left_unresolved(spark):
+    branches = table(spark, "branches", enumerate(["Campus A", "Campus B", "Hall 1", "Block II", "Marina", "Maria"]))
+    doubtful_branches, doubtful_heads = ["Block III", "Campus C", "Hall 2", "Marika"], ["Bux Fee", "Exam Fee Sem 7"]
+    lines = [line(f_name=head) for head in ("Exam Fee Sem 1", "Bus Fee", "Box Fee")] * 10
+    lines += [line(branch_name=name) for name in doubtful_branches] + [line(f_name=head) for head in doubtful_heads]
+    lines = staged(spark, lines)
+    proposals = materialize(propose_corrections(lines, branches), "corrections")
+    assert [row[1:3] for row in tuples(proposals)] == [(name, None) for name in doubtful_branches + doubtful_heads]
+    assert tuples(apply_corrections(lines, proposals)) == tuples(correct_branches(lines, branches)) == tuples(lines)
+
+
 def test_an_edited_list_never_repeats_a_line(spark):
     edited = [("admno", "a", "A"), ("admno", "a", "A"), ("f_name", "a", "One"), ("f_name", "a", "Other")]
     corrections = spark.createDataFrame(edited, "column_name string, written string, corrected string")
