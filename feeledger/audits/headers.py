@@ -8,8 +8,8 @@ from feeledger.functions.amounts import money, total
 from feeledger.functions.modes import has_mode
 from feeledger.operators.blanks import fill_blanks
 from feeledger.operators.joins import lookup_join
-from feeledger.posting.headers import GROUPING, HEADER_KEY, head_totals, lead_line, ledger_lines, posted_lines
-from feeledger.posting.lookups import with_branch
+from feeledger.posting.headers import GROUPING, HEADER_KEY, headers_with_heads, ledger_lines, posted_lines
+from feeledger.posting.lookups import Lookups
 from feeledger.schemas import COLLECTION_LEDGER
 from feeledger.sources.scratch import materialize
 
@@ -17,8 +17,7 @@ from feeledger.sources.scratch import materialize
 def missing_receipts(lines: DataFrame) -> DataFrame:
     """The collection headers without a receipt number, and how many vouchers each has swallowed."""
     return (
-        ledger_lines(lines, COLLECTION_LEDGER)
-        .where(F.col("receiptid") == "")
+        ledger_lines(lines.where(F.isnull("receiptid") | (F.col("receiptid") == "")), COLLECTION_LEDGER)
         .groupBy("upload_id", "admno", "rollno", "trandate")
         .agg(
             F.min("sr_no").alias("first_sr_no"),
@@ -30,20 +29,14 @@ def missing_receipts(lines: DataFrame) -> DataFrame:
 
 
 def dropped_details(lines: DataFrame, branches: DataFrame) -> DataFrame:
-    """The fee heads that count in a header but get no detail row, with the cause.
-
-    Only the few headers that lose something are broken down by head.
-    """
-    keyed, unknown_branch, blank_head = posted_lines(lines), ~F.col("branch_known"), F.col("f_name") == ""
-    headers = keyed.groupBy(*GROUPING).agg(lead_line(through="branch_name"), F.some(blank_head).alias("has_blank"))
-    affected = (
-        with_branch(headers, F.col("lead.branch_name"), branches)
-        .where(unknown_branch | F.col("has_blank"))
-        .select(*HEADER_KEY, "branch_known", "lead.branch_name")
-    )
+    """The fee heads that count in a header but get no detail row, with the cause."""
+    unknown_branch, blank_head = ~F.col("branch_known"), F.col("f_name") == ""
+    headers = headers_with_heads(posted_lines(lines), "branch_name", lines=F.count("*"), first_sr_no=F.min("sr_no"))
     reason = F.when(unknown_branch, "unknown_branch").otherwise("blank_head")
     return (
-        head_totals(keyed, materialize(affected, "affected-headers"))
+        Lookups(branches)
+        .with_branch(headers, F.col("lead.branch_name"))
+        .select(*HEADER_KEY, "branch_known", "lead.branch_name", F.inline("heads"))
         .where(unknown_branch | blank_head)
         .select(*HEADER_KEY, "f_name", reason.alias("reason"), "branch_name", "lines", "first_sr_no", "amount")
     )

@@ -10,7 +10,7 @@ from feeledger.functions.amounts import gross_amount, money, total
 from feeledger.functions.modes import has_mode
 from feeledger.operators.blanks import fill_blanks
 from feeledger.posting.headers import GROUPING, header_totals, lead_line, ledger_lines, with_header_key
-from feeledger.posting.lookups import with_branch, with_mode_code
+from feeledger.posting.lookups import Lookups
 from feeledger.schemas import AMOUNT_COLUMNS, FINANCIAL_LEDGER, LEDGER_CONTROL_SUMS, LEDGERS
 
 CHECK_MEASURES = ("due", "concession", "scholarship")
@@ -62,7 +62,8 @@ def control_vs_posted(lines: DataFrame, entry_modes: DataFrame) -> DataFrame:
     )
     headers = header_totals(ledger_lines(lines, FINANCIAL_LEDGER), lead_through="entrymode")
     posted = (
-        with_mode_code(headers, entry_modes)
+        Lookups(entry_modes=entry_modes)
+        .with_mode_code(headers)
         .groupBy("upload_id", check_measure().alias("measure"))
         .agg(total("amount").alias("posted_total"), F.count("*").alias("headers"))
     )
@@ -93,7 +94,8 @@ def reconcile(lines: DataFrame, branches: DataFrame) -> DataFrame:
     ledger, amount = F.col("ledger"), F.col("amount")
     routed, known = ledger.isNotNull(), F.col("branch_known")
     return (
-        with_branch(headers, F.col("lead.branch_name"), branches)
+        Lookups(branches)
+        .with_branch(headers, F.col("lead.branch_name"))
         .groupBy("upload_id")
         .agg(
             total("gross").alias("staged_amount"),

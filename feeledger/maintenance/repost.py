@@ -9,12 +9,12 @@ from feeledger.functions.modes import has_mode
 from feeledger.maintenance.names import correct_branches
 from feeledger.operators.blanks import fill_blanks
 from feeledger.operators.joins import lookup_join
-from feeledger.posting.headers import HEADER_KEY, transaction_token
+from feeledger.posting.headers import HEADER_KEY, headers_with_heads, ledger_lines, transaction_token
 from feeledger.posting.ledgers import append_details, build_headers
-from feeledger.posting.lookups import UNKNOWN_BRANCH_ID
+from feeledger.posting.lookups import UNKNOWN_BRANCH_ID, Lookups, head_lookup
 from feeledger.posting.masters import sync_fee_categories, sync_fee_types
 from feeledger.reports.books import with_detail_totals
-from feeledger.schemas import LEDGERS, LOOKUP_TABLES, Ledger
+from feeledger.schemas import LEDGERS, Ledger
 from feeledger.sources.scratch import materialize, scratch_scope
 from feeledger.sources.warehouse import Draft, Warehouse
 
@@ -29,10 +29,11 @@ def repost_unknown_branches(warehouse: Warehouse, lines: DataFrame) -> DataFrame
     and amounts. The masters, both ledgers and the log are published together.
     """
     with warehouse.change() as draft:
-        sync_fee_types(draft, lines)
+        lookups = Lookups.of(draft)
+        sync_fee_types(draft, lines, lookups)
         if draft.has("feecategory"):
-            sync_fee_categories(draft, lines)
-        logs = draft.concurrently(*[partial(_repost, draft, ledger, lines) for ledger in LEDGERS])
+            sync_fee_categories(draft, lines, lookups)
+        logs = draft.concurrently(*[partial(_repost, draft, ledger, lines, lookups) for ledger in LEDGERS])
         return draft.append(REPOST_LOG, reduce(DataFrame.union, logs))
 
 
@@ -42,19 +43,19 @@ def repost_misspelt_branches(warehouse: Warehouse, lines: DataFrame) -> DataFram
         return repost_unknown_branches(warehouse, correct_branches(lines, warehouse.read("branches")))
 
 
-def _repost(draft: Draft, ledger: Ledger, lines: DataFrame) -> DataFrame:
+def _repost(draft: Draft, ledger: Ledger, lines: DataFrame, lookups: Lookups) -> DataFrame:
     no_branch = F.col("brid") == UNKNOWN_BRANCH_ID
     unplaced = draft.read(ledger.header_table).where(no_branch)
     # A listed branch may have the same id, but then its headers already have their details.
     detailed = draft.read(ledger.detail_table).where(no_branch).select(F.col(ledger.parent_id).alias("id")).distinct()
     waiting = materialize(unplaced.join(detailed, "id", "left_anti"), "waiting-headers")
 
-    own_lines = materialize(_lines_of(waiting, lines, ledger), "waiting-lines")
-    rebuilt = build_headers(own_lines, ledger, **draft.read_all(LOOKUP_TABLES)).where("branch_known")
+    totals = headers_with_heads(ledger_lines(_lines_of(waiting, lines, ledger), ledger))
+    rebuilt = build_headers(totals, lookups).where("branch_known")
     ids = waiting.select("transid", "id")
     placed = materialize(rebuilt.withColumn("transid", transaction_token()).join(ids, "transid"), "placed-headers")
 
-    details = append_details(draft, ledger, placed, own_lines)
+    details = append_details(draft, ledger, placed, lookups, head_lookup(draft.read("feetypes")))
     if not placed.where(~no_branch).isEmpty():
         moved = unplaced.drop("brid").join(placed.select("id", "brid"), "id", "left")
         draft.delete(ledger.header_table, no_branch)

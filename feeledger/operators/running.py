@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from feeledger.sources.scratch import materialize
 
+SMALL_RANGE_ROWS = 100_000
+
 _SLICE = "_slice"
 _SERIES = "_series"
 
@@ -25,6 +27,9 @@ class Running:
         direction = F.desc if self.looks_ahead else F.asc
         return Window.partitionBy(*partition).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
 
+    def within(self, partition: Sequence[str], order: Sequence[str]) -> Column:
+        return self.aggregate(self.value).over(self.window(partition, order))
+
 
 def sum_before(value: Column) -> Running:
     """The sum over all earlier rows, 0 if there are none."""
@@ -41,23 +46,32 @@ def min_after(value: Column) -> Running:
     return Running(value, F.min, F.least, looks_ahead=True)
 
 
-def with_running(rows: DataFrame, series: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
+def with_running(
+    rows: DataFrame, series: Sequence[str], order: Sequence[str], at_most: int | None = None, **columns: Running
+) -> DataFrame:
     """Add running aggregates, as a window partitioned by `series` and ordered by `order` would.
 
     Unlike in such a window, no task sees a whole series. Rows are cut into balanced ranges, each
-    range is accumulated alone, and the subtotals of the series' other ranges are carried in.
+    range is accumulated alone, and the subtotals of the series' other ranges are carried in. A table
+    that is known to have `at_most` as many rows as make a small range is left uncut.
 
     `order` must be unique within a series. With no `series` columns the table is one series.
     """
+
+    def each(value: Callable[[str, Running], Column]) -> list[Column]:
+        return [value(name, running).alias(name) for name, running in columns.items()]
+
+    if at_most is not None and at_most <= SMALL_RANGE_ROWS:
+        uncut = rows.coalesce(1).withColumn(_SLICE, F.spark_partition_id())
+        totals = each(lambda _, running: running.merge(running.within([_SLICE, *series], order), F.lit(None)))
+        return uncut.select(*rows.columns, *totals)
+
     # Range bounds come from a sample, so the cut is stored: both readers below must see the same.
     ranged = rows.repartitionByRange(*series, *order).withColumn(_SLICE, F.spark_partition_id())
     if not series:
         ranged, series = ranged.withColumn(_SERIES, F.lit(0)), [_SERIES]
     sliced, piece = materialize(ranged, "ranges"), [_SLICE, *series]
 
-    def each(value: Callable[[str, Running], Column]) -> list[Column]:
-        return [value(name, running).alias(name) for name, running in columns.items()]
-
     # A cut runs through at most one series, so at most two pieces per range get a carry.
     carry = each(lambda name, running: running.aggregate(F.col(name)).over(running.window(series, [_SLICE])))
     carried = (
@@ -71,7 +85,7 @@ def with_running(rows: DataFrame, series: Sequence[str], order: Sequence[str], *
         .where(F.col("_pieces") > 1)
     )
 
-    local = each(lambda _, running: running.aggregate(running.value).over(running.window(piece, order)))
+    local = each(lambda _, running: running.within(piece, order))
     return (
         sliced.withColumns({"_local": F.struct(*local), "_piece": F.struct(*piece)})
         .join(F.broadcast(carried), "_piece", "left")

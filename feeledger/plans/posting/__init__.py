@@ -7,9 +7,10 @@ from feeledger.ingest.records import accepted, simple_records
 from feeledger.operators.stack import stack
 from feeledger.plans.workspace import new_warehouse, published
 from feeledger.posting import ledgers, masters, simple
+from feeledger.posting.headers import header_totals, ledger_lines
+from feeledger.posting.lookups import Lookups, head_lookup
 from feeledger.reports.books import monthly_postings
 from feeledger.schemas import COLLECTION_LEDGER, FINANCIAL_LEDGER, LEDGER_TABLES, LEDGERS, LOOKUP_TABLES, Ledger
-from feeledger.sources.scratch import materialize
 from feeledger.sources.tables import read_staging, read_table, read_tables
 
 
@@ -56,8 +57,8 @@ def post_financial_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _posted_headers(spark: SparkSession, data_dir: str, ledger: Ledger) -> DataFrame:
-    lookups = read_tables(spark, data_dir, LOOKUP_TABLES)
-    headers = ledgers.build_headers(read_staging(spark, data_dir), ledger, **lookups)
+    totals = header_totals(ledger_lines(read_staging(spark, data_dir), ledger))
+    headers = ledgers.build_headers(totals, Lookups(**read_tables(spark, data_dir, LOOKUP_TABLES)))
     return published(ledger.header_table, ledgers.in_layout(headers, ledger, *ledger.key, *ledger.header_columns))
 
 
@@ -65,11 +66,10 @@ def _posted_details(spark: SparkSession, data_dir: str, ledger: Ledger, *parent_
     warehouse = new_warehouse(spark, data_dir, *parent_lookups, "fee_modules", "feetypes")
     lines = read_staging(spark, data_dir)
     with warehouse.change() as draft:
-        parents, _ = draft.concurrently(
-            lambda: materialize(ledgers.build_parents(lines, ledger, **draft.read_all(parent_lookups)), "headers"),
-            lambda: masters.sync_fee_types(draft, lines),
-        )
-        details = ledgers.build_details(lines, ledger, parents, draft.read("fee_modules"), draft.read("feetypes"))
+        lookups = Lookups.of(draft)
+        masters.sync_fee_types(draft, lines, lookups)
+        parents = ledgers.build_parents(lines, ledger, lookups)
+        details = ledgers.build_details(parents, lookups, head_lookup(draft.read("feetypes")))
         draft.append(ledger.detail_table, ledgers.in_layout(details, ledger, *ledger.key, *ledger.detail_columns))
     return warehouse.read(ledger.detail_table)
 

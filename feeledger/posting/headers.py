@@ -11,7 +11,6 @@ from feeledger import rules
 from feeledger.functions.amounts import added, total
 from feeledger.functions.modes import concession_type, has_mode
 from feeledger.operators.blanks import fill_blanks
-from feeledger.operators.joins import lookup_join
 from feeledger.schemas import COLLECTION_LEDGER, FINANCIAL_LEDGER, Ledger
 
 HEADER_KEY = ("ledger", "upload_id", "document", "admno", "rollno", "trandate")
@@ -65,12 +64,28 @@ def header_totals(keyed: DataFrame, lead_through: str = LEAD_ORDER[-1]) -> DataF
     )
 
 
-def head_totals(keyed: DataFrame, headers: DataFrame) -> DataFrame:
-    """One row per fee head of each of the given stored headers, carrying that header's columns."""
+def head_totals(keyed: DataFrame, lead_through: str = LEAD_ORDER[-1], **figures: Column) -> DataFrame:
+    """One row per header and fee head, with the `lead` and `amount` of its own lines and any further aggregates.
+
+    Lines are combined before they are shuffled, so however many a header has, what is grouped by
+    header afterwards is at most one row per head.
+    """
+    further = [figure.alias(name) for name, figure in figures.items()]
+    return keyed.groupBy(*GROUPING, "f_name").agg(lead_line(lead_through), total("amount").alias("amount"), *further)
+
+
+def headers_with_heads(keyed: DataFrame, lead_through: str = LEAD_ORDER[-1], **figures: Column) -> DataFrame:
+    """As `header_totals`, and with the list of its `heads`: `f_name`, `amount` and any further aggregates."""
+    aid = {name: F.sum(name) for name in ("concession_amount", "scholarship_amount")}
     return (
-        lookup_join(keyed.select(*GROUPING, "f_name", "sr_no", "amount"), headers, GROUPING, "inner")
-        .groupBy(*headers.columns, "f_name")
-        .agg(F.count("*").alias("lines"), F.min("sr_no").alias("first_sr_no"), total("amount").alias("amount"))
+        head_totals(keyed, lead_through, **aid, **figures)
+        .groupBy(*GROUPING)
+        .agg(
+            F.min("lead").alias("lead"),
+            total("amount").alias("amount"),
+            concession_type(*aid.values()).alias("typeofconcession"),
+            F.collect_list(F.struct("f_name", "amount", *figures)).alias("heads"),
+        )
     )
 
 

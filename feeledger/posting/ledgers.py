@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.functions.modes import inactive_flag
+from feeledger.operators.joins import Lookup
 from feeledger.operators.upsert import log_uploads, unlogged_uploads
-from feeledger.posting import lookups
-from feeledger.posting.headers import HEADER_KEY, head_totals, header_totals, ledger_lines, transaction_token
+from feeledger.posting.headers import headers_with_heads, ledger_lines, posted_lines, transaction_token
+from feeledger.posting.lookups import Lookups, head_lookup
 from feeledger.posting.masters import sync_fee_types
-from feeledger.schemas import LEDGERS, LOOKUP_TABLES, Ledger
+from feeledger.schemas import LEDGERS, Ledger
 from feeledger.sources.scratch import materialize
 from feeledger.sources.warehouse import Draft, Snapshot, Warehouse
 
@@ -20,51 +21,34 @@ POSTED_UPLOADS = "posted_uploads"
 _PLACE_BITS = 33
 
 
-def build_headers(
-    lines: DataFrame, ledger: Ledger, branches: DataFrame, fee_modules: DataFrame, entry_modes: DataFrame
-) -> DataFrame:
-    """The headers that staged lines post to a ledger, with branch, module and mode looked up."""
-    return _resolved(header_totals(ledger_lines(lines, ledger)), branches, fee_modules, entry_modes)
-
-
-def _resolved(totals: DataFrame, branches: DataFrame, fee_modules: DataFrame, entry_modes: DataFrame) -> DataFrame:
-    headers = lookups.with_branch(totals, F.col("lead.branch_name"), branches)
-    headers = lookups.with_module(headers, F.col("lead.f_name"), fee_modules)
+def build_headers(totals: DataFrame, lookups: Lookups) -> DataFrame:
+    """The result of `header_totals` or `headers_with_heads`, with branch, module and mode looked up."""
     from_lead = {
+        "moduleid": lookups.module_id(F.col("lead.f_name")),
         "acadyear": F.col("lead.acadyear"),
         "financialyear": F.col("lead.financialyear"),
         "inactive": inactive_flag(F.col("lead.entrymode")),
     }
-    return lookups.with_mode_code(headers, entry_modes).withColumns(from_lead).drop("lead")
-
-
-def build_parents(
-    lines: DataFrame, ledger: Ledger, branches: DataFrame, entry_modes: DataFrame | None = None
-) -> DataFrame:
-    """Only as much of the headers as their details need. Financial details need `entry_modes`."""
-    totals = header_totals(ledger_lines(lines, ledger), lead_through="branch_name")
-    parents = lookups.with_branch(totals, F.col("lead.branch_name"), branches)
-    if entry_modes is not None:
-        parents = lookups.with_mode_code(parents, entry_modes)
-    return parents.select(*_inherited(ledger))
+    headers = lookups.with_mode_code(lookups.with_branch(totals, F.col("lead.branch_name")))
+    return headers.withColumns(from_lead).drop("lead")
 
 
-def _inherited(ledger: Ledger) -> list[Column | str]:
-    side = [F.col("crdr").alias("crcd")] if "crcd" in ledger.detail_columns else []
-    return [*HEADER_KEY, "branch_known", "brid", *side]
+def build_parents(lines: DataFrame, ledger: Ledger, lookups: Lookups) -> DataFrame:
+    """Only as much of the lines' headers as their details need."""
+    totals = headers_with_heads(ledger_lines(lines, ledger), lead_through="branch_name")
+    parents = lookups.with_branch(totals, F.col("lead.branch_name"))
+    return lookups.with_mode_code(parents) if "crcd" in ledger.detail_columns else parents
 
 
-def build_details(
-    lines: DataFrame, ledger: Ledger, parents: DataFrame, fee_modules: DataFrame, feetypes: DataFrame
-) -> DataFrame:
-    """The details under the stored result of `build_parents`, whose columns they carry.
+def build_details(parents: DataFrame, lookups: Lookups, heads: Lookup) -> DataFrame:
+    """One detail for each of the `heads` of built headers, whose other columns it carries.
 
-    `feetypes` must be topped up already. A blank head, or any head of an unknown branch, has no
-    fee type: its money stays in the header but it gets no detail.
+    `heads` is the `head_lookup` of a master that is topped up already. A blank head, or any head of
+    an unknown branch, has no fee type: its money stays in the header but it gets no detail.
     """
-    named = ledger_lines(lines.where(F.col("f_name") != ""), ledger)
-    heads = head_totals(named, parents.where("branch_known"))
-    return lookups.with_head_id(lookups.with_module(heads, F.col("f_name"), fee_modules), feetypes)
+    listed = parents.where("branch_known").drop("amount").select("*", F.inline("heads")).drop("heads")
+    named = listed.where(F.col("f_name") != "").withColumn("moduleid", lookups.module_id(F.col("f_name")))
+    return heads.join(named.withColumnRenamed("crdr", "crcd"), ["f_name", "brid"], "inner")
 
 
 def in_layout(rows: DataFrame, ledger: Ledger, *columns: Column | str) -> DataFrame:
@@ -73,22 +57,30 @@ def in_layout(rows: DataFrame, ledger: Ledger, *columns: Column | str) -> DataFr
     return rows.withColumn("transid", transaction_token()).withColumnsRenamed(names).select(*columns)
 
 
-def post_lines(draft: Draft, lines: DataFrame) -> None:
+def post_lines(draft: Draft, lines: DataFrame, lookups: Lookups | None = None) -> None:
     """Top up the fee heads, then append the lines' headers and details to the four ledger tables.
 
-    Uploads that were posted before are left out, whether they came as files or as staged lines.
+    One aggregation of the lines serves all four. Uploads that were posted before are left out,
+    whether they came as files or as staged lines.
     """
-    lines = unlogged_uploads(draft, lines, POSTED_UPLOADS)
+    lines, lookups = unlogged_uploads(draft, lines, POSTED_UPLOADS), lookups or Lookups.of(draft)
     if lines is None:
         return
-    *headers, _, _ = draft.concurrently(
-        *[partial(_new_headers, draft, lines, ledger) for ledger in LEDGERS],
-        partial(sync_fee_types, draft, lines),
-        partial(log_uploads, draft, lines, POSTED_UPLOADS),
+
+    def topped_up_heads() -> Lookup:
+        sync_fee_types(draft, lines, lookups)
+        return head_lookup(draft.read("feetypes"))
+
+    (headers, ids_used), heads, _ = draft.concurrently(
+        partial(_numbered_headers, lines, lookups), topped_up_heads, partial(log_uploads, draft, lines, POSTED_UPLOADS)
     )
     writes = []
-    for ledger, new in zip(LEDGERS, headers, strict=True):
-        writes += [partial(_append_headers, draft, ledger, new), partial(append_details, draft, ledger, new, lines)]
+    for ledger in LEDGERS:
+        highest = highest_header_id(draft, ledger)
+        reserve_header_ids(draft, ledger, highest + ids_used)
+        new = headers.where(F.col("ledger") == ledger.name).withColumn("id", F.col("number") + highest)
+        writes.append(partial(_append_headers, draft, ledger, new))
+        writes.append(partial(append_details, draft, ledger, new, lookups, heads))
     draft.concurrently(*writes)
 
 
@@ -112,29 +104,31 @@ def highest_header_id(tables: Snapshot, ledger: Ledger) -> int:
     return ids.agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
 
 
+def reserve_header_ids(draft: Draft, ledger: Ledger, highest: int) -> None:
+    """Have later headers of the ledger numbered from above `highest`."""
+    draft.set_counter(_id_counter(ledger), highest)
+
+
 def _id_counter(ledger: Ledger) -> str:
     return f"{ledger.header_table}.highest_id"
 
 
-def _new_headers(draft: Draft, lines: DataFrame, ledger: Ledger) -> DataFrame:
-    """The lines' headers under unused ids, stored so that headers and details see the same ones."""
-    totals = header_totals(ledger_lines(lines, ledger)).withColumn("row", F.monotonically_increasing_id())
-    headers = materialize(_resolved(totals, **draft.read_all(LOOKUP_TABLES)), "headers")
-    # Each partition gets a block of ids as long as the largest, which needs no global sort.
+def _numbered_headers(lines: DataFrame, lookups: Lookups) -> tuple[DataFrame, int]:
+    """The headers of both ledgers, stored with a `number` of their own from 1, and a bound on those numbers."""
+    totals = headers_with_heads(posted_lines(lines)).withColumn("row", F.monotonically_increasing_id())
+    headers = materialize(build_headers(totals, lookups), "headers")
+    # Each partition gets a block of numbers as long as the largest, which needs no global sort.
     partition, place = F.shiftright("row", _PLACE_BITS), F.col("row").bitwiseAND((1 << _PLACE_BITS) - 1) + 1
     blocks, block_size = headers.agg(F.zeroifnull(F.max(partition + 1)), F.zeroifnull(F.max(place))).first()
-    highest = highest_header_id(draft, ledger)
-    draft.set_counter(_id_counter(ledger), highest + blocks * block_size)
-    return headers.withColumn("id", highest + partition * block_size + place)
+    return headers.withColumn("number", partition * block_size + place), blocks * block_size
 
 
 def _append_headers(draft: Draft, ledger: Ledger, headers: DataFrame) -> None:
     draft.append(ledger.header_table, in_layout(headers, ledger, "id", *ledger.key, *ledger.header_columns))
 
 
-def append_details(draft: Draft, ledger: Ledger, headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Append the lines' details under built headers that have an `id`, and return them as stored."""
-    parents = headers.select(F.col("id").alias(ledger.parent_id), *_inherited(ledger))
-    details = build_details(lines, ledger, parents, draft.read("fee_modules"), draft.read("feetypes"))
+def append_details(draft: Draft, ledger: Ledger, headers: DataFrame, lookups: Lookups, heads: Lookup) -> DataFrame:
+    """Append the details of built headers that have an `id`, and return them as stored."""
+    details = build_details(headers.withColumnRenamed("id", ledger.parent_id), lookups, heads)
     stored = in_layout(details, ledger, ledger.parent_id, "upload_id", *ledger.detail_columns)
     return draft.append(ledger.detail_table, stored.drop("transid"))

@@ -3,12 +3,18 @@
 Where a lookup table lists a name twice, the highest id or number wins, so no row is ever repeated.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from feeledger import rules
 from feeledger.functions.modes import listed_mode, module_of
-from feeledger.operators.joins import lookup_join
+from feeledger.operators.joins import Lookup, measure
+from feeledger.schemas import LOOKUP_TABLES
+from feeledger.sources.warehouse import Snapshot
 
 UNKNOWN_BRANCH_ID = 0
 
@@ -40,36 +46,66 @@ def head_ids(feetypes: DataFrame) -> DataFrame:
     return feetypes.groupBy("f_name", F.col("br_id").alias("brid")).agg(F.max("id").alias("headid"))
 
 
-def with_branch(rows: DataFrame, name: Column, branches: DataFrame) -> DataFrame:
-    """Add `branch_known` and `brid`, which is 0 for an unknown branch."""
-    known = branch_ids(branches).withColumnRenamed("branch_name", "_name")
-    return (
-        lookup_join(rows.withColumn("_name", name), known, ["_name"])
-        .withColumns({"branch_known": F.isnotnull("brid"), "brid": F.coalesce("brid", F.lit(UNKNOWN_BRANCH_ID))})
-        .drop("_name")
-    )
+@dataclass(frozen=True)
+class Lookups:
+    """The three tables of settings, each read once however many postings use it, and only if one does.
+
+    They do not grow with the ledger, so one task reads each. The few modules and modes that posting
+    uses become literals.
+    """
 
+    branches: DataFrame | None = None
+    fee_modules: DataFrame | None = None
+    entry_modes: DataFrame | None = None
 
-def with_module(rows: DataFrame, head: Column, fee_modules: DataFrame, column: str = "moduleid") -> DataFrame:
-    """Add the id of the head's module as `column`, null if the module is unlisted."""
-    ids = F.broadcast(module_ids(fee_modules).toDF("_module", column))
-    return rows.withColumn("_module", module_of(head)).join(ids, "_module", "left").drop("_module")
+    @classmethod
+    def of(cls, tables: Snapshot) -> "Lookups":
+        return cls(**tables.read_all(filter(tables.has, LOOKUP_TABLES)))
 
+    @cached_property
+    def _branch_ids(self) -> Lookup:
+        return Lookup(branch_ids(self.branches.coalesce(1))).named("_name", "brid")
 
-def with_mode_code(headers: DataFrame, entry_modes: DataFrame) -> DataFrame:
-    """Add `entrymode`, the number of the lead line's mode, and its side `crdr`.
+    @cached_property
+    def _module_ids(self) -> list[Row]:
+        return module_ids(self.fee_modules.coalesce(1)).collect()
 
-    An unlisted mode has no side. Its number is 0 in the financial ledger and null in the other.
-    """
-    unlisted = F.when(F.col("ledger") == rules.FINANCIAL, 0)
-    return (
-        headers.withColumn("entry_modename", listed_mode(F.col("lead.entrymode")))
-        .join(F.broadcast(mode_codes(entry_modes)), "entry_modename", "left")
-        .withColumns({"entrymode": F.coalesce("entrymodeno", unlisted), "crdr": F.coalesce("crdr", F.lit(""))})
-        .drop("entry_modename", "entrymodeno")
-    )
+    @cached_property
+    def _mode_codes(self) -> list[Row]:
+        return mode_codes(self.entry_modes.coalesce(1)).collect()
+
+    def every_branch(self) -> Column:
+        """The ids of all branches, in rising order."""
+        return self.branches.coalesce(1).agg(F.sort_array(F.collect_list("id"))).scalar()
+
+    def module_id(self, head: Column) -> Column:
+        """The id of the head's module, null if the module is unlisted."""
+        return _chosen(module_of(head), self._module_ids, "moduleid").cast("bigint")
+
+    def with_branch(self, rows: DataFrame, name: Column) -> DataFrame:
+        """Add `branch_known` and `brid`, which is 0 for an unknown branch."""
+        return (
+            self._branch_ids.join(rows.withColumn("_name", name), ["_name"])
+            .withColumns({"branch_known": F.isnotnull("brid"), "brid": F.coalesce("brid", F.lit(UNKNOWN_BRANCH_ID))})
+            .drop("_name")
+        )
+
+    def with_mode_code(self, headers: DataFrame) -> DataFrame:
+        """Add `entrymode`, the number of the lead line's mode, and its side `crdr`.
+
+        An unlisted mode has no side. Its number is 0 in the financial ledger and null in the other.
+        """
+        mode, unlisted = listed_mode(F.col("lead.entrymode")), F.when(F.col("ledger") == rules.FINANCIAL, 0)
+        number, side = (_chosen(mode, self._mode_codes, name) for name in ("entrymodeno", "crdr"))
+        return headers.withColumns({"entrymode": F.coalesce(number, unlisted), "crdr": F.coalesce(side, F.lit(""))})
+
+
+def _chosen(name: Column, rows: Sequence[Row], field: str) -> Column:
+    """The `field` of the row that starts with `name`, or null."""
+    pairs = [F.lit(value) for row in sorted(rows) for value in (row[0], row[field])]
+    return F.create_map(*pairs)[name] if pairs else F.lit(None)
 
 
-def with_head_id(heads: DataFrame, feetypes: DataFrame) -> DataFrame:
-    """Add `headid`, the fee type of `f_name` at `brid`, and drop the heads that have none."""
-    return lookup_join(heads, head_ids(feetypes), ["f_name", "brid"], "inner")
+def head_lookup(feetypes: DataFrame) -> Lookup:
+    """`head_ids`, sized by the master itself so that it is not grouped just to be measured."""
+    return Lookup(head_ids(feetypes), at_most=measure(feetypes.select("id", "f_name", "br_id"))[1])

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feeledger.operators.joins import fan_out
 from feeledger.operators.running import sum_before, with_running
-from feeledger.posting.lookups import with_module
+from feeledger.posting.lookups import Lookups
+from feeledger.sources.scratch import materialize
 from feeledger.sources.warehouse import Draft
 
 # Every fee type is filed under this category and this collection.
@@ -18,61 +18,59 @@ def distinct_values(lines: DataFrame, column: str) -> DataFrame:
     return lines.where(F.col(column) != "").select(column).distinct()
 
 
-def in_every_branch(values: DataFrame, branches: DataFrame) -> DataFrame:
-    """Each value once for every `br_id`, not only for the branches that use it."""
-    return fan_out(values, branches.select(F.col("id").alias("br_id")))
+def missing_categories(lines: DataFrame, feecategory: DataFrame, lookups: Lookups) -> DataFrame:
+    """The rows that the category master lacks if every branch is to know these lines' categories."""
+    wanted = distinct_values(lines, "fee_category").withColumn("br_id", lookups.every_branch())
+    return wanted.withColumn("br_id", F.explode("br_id")).join(feecategory, ["fee_category", "br_id"], "left_anti")
 
 
-def missing_categories(lines: DataFrame, branches: DataFrame, feecategory: DataFrame) -> DataFrame:
-    """The rows that the category master lacks for these lines."""
-    wanted = in_every_branch(distinct_values(lines, "fee_category"), branches)
-    return wanted.join(feecategory, ["fee_category", "br_id"], "left_anti")
-
-
-def missing_fee_types(lines: DataFrame, branches: DataFrame, fee_modules: DataFrame, feetypes: DataFrame) -> DataFrame:
+def missing_fee_types(lines: DataFrame, feetypes: DataFrame, lookups: Lookups) -> DataFrame:
     """The rows that the fee head master lacks for these lines, ready to append.
 
     A head keeps its sequence number. Heads without one are numbered on in alphabetical order,
-    ignoring case. Ids run on in order of sequence number, head and branch.
+    ignoring case. Ids run on in order of sequence number, head and branch. Heads are numbered first,
+    and only then spelt out for the branches that lack them.
     """
-    highest = feetypes.agg(F.max("id").alias("id"), F.max("seq_id").alias("seq_id")).fillna(0).first()
-    numbered = feetypes.groupBy("f_name").agg(F.max("seq_id").alias("seq_id"))
-    present = feetypes.select("f_name", "br_id", F.lit(True).alias("present")).distinct()
-    unnumbered, missing = F.isnull("seq_id"), F.isnull("present")
-    pairs = (
-        in_every_branch(distinct_values(lines, "f_name").join(numbered, "f_name", "left"), branches)
-        .join(present, ["f_name", "br_id"], "left")
-        .where(unnumbered | missing)
-        .withColumns({"unnumbered": unnumbered, "sort_name": F.when(unnumbered, F.lower("f_name"))})
+    unnumbered, lacking = F.isnull("seq_id"), F.size("branches")
+    staged = distinct_values(lines, "f_name").withColumn("staged", F.lit(True))
+    heads = materialize(
+        feetypes.unionByName(staged, allowMissingColumns=True)
+        .groupBy("f_name")
+        .agg(*[F.max(name).alias(name) for name in ("staged", "id", "seq_id")], F.collect_set("br_id").alias("present"))
+        .withColumn("branches", F.array_except(lookups.every_branch(), "present"))
+        .drop("present"),
+        "heads",
     )
+    highest_id, highest_seq, rows = heads.agg(F.max("id"), F.max("seq_id"), F.sum(lacking + 1)).fillna(0).first()
+    sort_name = F.when(unnumbered, F.lower("f_name"))
 
     # New heads follow known ones, so one order yields both the sequence numbers and the ids.
-    last_branch = F.col("br_id") == branches.agg(F.max("id")).scalar()
     counted = with_running(
-        pairs.withColumn("ends_new_head", unnumbered & last_branch),
+        heads.where("staged").withColumns({"unnumbered": unnumbered, "sort_name": sort_name}),
         series=[],
-        order=["unnumbered", "seq_id", "sort_name", "f_name", "br_id"],
-        rows_before=sum_before(missing.cast("int")),
-        heads_before=sum_before(F.col("ends_new_head").cast("int")),
+        order=["unnumbered", "seq_id", "sort_name", "f_name"],
+        at_most=rows,
+        rows_before=sum_before(lacking),
+        heads_before=sum_before(unnumbered.cast("int")),
     )
-    return with_module(counted.where(missing), F.col("f_name"), fee_modules, "fee_headtype").select(
-        (F.col("rows_before") + highest.id + 1).alias("id"),
+    return counted.select("*", F.posexplode("branches").alias("place", "br_id")).select(
+        (F.col("rows_before") + F.col("place") + highest_id + 1).alias("id"),
         F.lit(FEE_TYPE_CATEGORY).alias("fee_category"),
         "f_name",
         F.lit(FEE_TYPE_COLLECTION).alias("collection_id"),
         "br_id",
-        F.coalesce("seq_id", F.col("heads_before") + highest.seq_id + 1).cast("int").alias("seq_id"),
+        F.coalesce("seq_id", F.col("heads_before") + highest_seq + 1).cast("int").alias("seq_id"),
         F.col("f_name").alias("fee_type_ledger"),
-        "fee_headtype",
+        lookups.module_id(F.col("f_name")).alias("fee_headtype"),
     )
 
 
-def sync_fee_categories(draft: Draft, lines: DataFrame) -> DataFrame:
+def sync_fee_categories(draft: Draft, lines: DataFrame, lookups: Lookups | None = None) -> DataFrame:
     """Append the missing rows to the stored category master and return them."""
-    return draft.append("feecategory", missing_categories(lines, draft.read("branches"), draft.read("feecategory")))
+    missing = missing_categories(lines, draft.read("feecategory"), lookups or Lookups.of(draft))
+    return draft.append("feecategory", missing)
 
 
-def sync_fee_types(draft: Draft, lines: DataFrame) -> DataFrame:
+def sync_fee_types(draft: Draft, lines: DataFrame, lookups: Lookups | None = None) -> DataFrame:
     """Append the missing rows to the stored fee head master and return them."""
-    missing = missing_fee_types(lines, draft.read("branches"), draft.read("fee_modules"), draft.read("feetypes"))
-    return draft.append("feetypes", missing)
+    return draft.append("feetypes", missing_fee_types(lines, draft.read("feetypes"), lookups or Lookups.of(draft)))

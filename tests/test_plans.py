@@ -4,13 +4,16 @@ import re
 
 import pytest
 
+from feeledger import import_exports
 from feeledger.ingest.records import accepted, ledger_records
 from feeledger.plans.catalog import JOBS
 from feeledger.posting.headers import header_totals, ledger_lines
-from feeledger.schemas import LEDGERS
+from feeledger.posting.ledgers import build_details, build_parents
+from feeledger.posting.lookups import Lookups, head_lookup
+from feeledger.schemas import LEDGERS, LOOKUP_TABLES
 from feeledger.sources.exports import find_uploads, open_lines
 from feeledger.sources.settings import session_settings
-from feeledger.sources.tables import read_staging
+from feeledger.sources.tables import read_staging, read_table, read_tables
 from tests.sample_exports import LEDGER_FILE
 from tests.support import plan_of
 
@@ -45,11 +48,35 @@ def test_headers_take_one_shuffle_of_their_own_modes(spark, sample, ledger):
     assert "PushedFilters: [In(entrymode" in plan and "remarks" not in plan
 
 
+@pytest.mark.parametrize("ledger", LEDGERS, ids=lambda ledger: ledger.name)
+def test_details_scan_the_lines_once_and_join_none_of_them(spark, sample, as_if_large, ledger):
+    lookups = Lookups(**read_tables(spark, sample, LOOKUP_TABLES))
+    parents = build_parents(read_staging(spark, sample), ledger, lookups)
+    plan = plan_of(build_details(parents, lookups, head_lookup(read_table(spark, sample, "feetypes"))))
+    assert plan.count("ledger_staging.parquet") == 1
+    from_the_lines_up = re.findall(r"^\(\d+\) \w*?(Aggregate|Exchange|Join)", plan, re.MULTILINE)
+    assert from_the_lines_up[:6] == ["Aggregate", "Exchange", "Aggregate"] * 2
+
+
+def test_an_import_takes_few_jobs_however_many_files(spark, seeded, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for upload in range(5):
+        (tmp_path / "inbox" / f"{upload}.csv").write_text(LEDGER_FILE)
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "counted")
+    try:
+        import_exports(str(tmp_path / "inbox"), seeded)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 20 < len(context.statusTracker().getJobIdsForGroup("counted")) <= 45
+
+
 @pytest.mark.parametrize(
     ("job", "pushed"),
     [
         ("posted_check_totals", "In(entrymode"),
         ("missing_receipt_audit", "In(entrymode"),
+        ("missing_receipt_audit", "Or(IsNull(receiptid),EqualTo(receiptid,))"),
         ("unbalanced_transfers", "EqualTo(entrymode,Fundtransfer)"),
         ("receivables_ageing", "LessThanOrEqual(trandate,2024-06-30)"),
         ("approx_paying_students", "GreaterThan(paid_amount,0.00)"),
