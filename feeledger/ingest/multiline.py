@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeledger.functions import fields
-from feeledger.ingest.records import split_fields, type_ledger_fields
+from feeledger.ingest.records import skip_preamble, split_fields, type_ledger_fields
 from feeledger.operators.joins import lookup_join
+from feeledger.operators.running import max_before, with_running
 from feeledger.rules import LEDGER_DIALECT, Dialect
 from feeledger.schemas import LEDGER_FIELDS
 from feeledger.sources.scratch import materialize
@@ -13,6 +14,7 @@ from feeledger.sources.scratch import materialize
 BLOCK_LINES = 20_000
 
 _BLOCK = ("upload_id", "block")
+_LINE = ("upload_id", "uploaded_at", "line_no", "line_text")
 
 
 def join_lines(lines: DataFrame, dialect: Dialect = LEDGER_DIALECT, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -65,11 +67,47 @@ def multiline_records(lines: DataFrame, dialect: Dialect = LEDGER_DIALECT) -> Da
 
 
 def multiline_ledger_records(lines: DataFrame, dialect: Dialect = LEDGER_DIALECT) -> DataFrame:
-    """The rebuilt records of full exports, typed and validated, each placed at its first line."""
-    records = join_lines(lines, dialect).withColumnsRenamed({"first_line": "line_no", "text": "line_text"})
+    """The records of full exports, typed and validated, with quoted line breaks kept. Each stands at its first line.
+
+    This is stricter than `join_lines`, so that a stray quote can never cost a record. A record goes
+    on only from a line that starts with a serial number and ends inside a quoted field, up to the first
+    line that ends outside one. No line between may be a record itself, and the result must have all
+    its fields. Otherwise each line stands alone. Lines that are plainly whole are not shuffled.
+    """
+    text = F.col("line_text")
+    body = skip_preamble(lines, dialect).select(*_LINE).withColumn("line_text", fields.without_carriage_return(text))
+    numbered = text.rlike('^[ "]*+[0-9]')
+    opens = numbered & fields.ends_inside_quotes(text)
+    whole = numbered & fields.has_fields(text, len(LEDGER_FIELDS)) & ~opens
+    closes = ~opens & ~fields.ends_inside_quotes(F.concat(F.lit('"'), text))
+    fragments = materialize(body.where(~whole).withColumns({"opens": opens, "closes": closes}), "fragments")
+    records = body.where(whole).unionByName(_mended(fragments).where(~fields.is_blank(text)))
     return type_ledger_fields(split_fields(records, LEDGER_FIELDS), dialect)
 
 
+def _mended(fragments: DataFrame) -> DataFrame:
+    """The fragments as lines, with those that make up a record joined into one."""
+    line_no, first_line, record = F.col("line_no"), F.col("first_line"), ["upload_id", "first_line"]
+    last_event = max_before(F.when(F.col("opens") | F.col("closes"), F.struct(line_no, "opens")))
+    placed = with_running(fragments, ["upload_id"], ["line_no"], event=last_event).withColumn(
+        "first_line", F.when(F.col("opens"), line_no).when(F.col("event.opens"), F.col("event.line_no"))
+    )
+    placed = materialize(placed, "fragments")
+    # A gap in the line numbers is a whole record, which is not among the fragments.
+    unbroken = F.some("closes") & (F.count("*") == F.max(line_no) - F.min(line_no) + 1)
+    spans = placed.where(first_line.isNotNull()).groupBy(*record).agg(unbroken.alias("unbroken")).where("unbroken")
+    text = F.array_join(F.array_sort(F.collect_list(F.struct(line_no, "line_text")))["line_text"], "\n")
+    joined = materialize(
+        lookup_join(placed, spans, record, "left_semi")
+        .groupBy(*record)
+        .agg(F.min("uploaded_at").alias("uploaded_at"), text.alias("line_text"))
+        .where(fields.has_fields(F.col("line_text"), len(LEDGER_FIELDS))),
+        "joined-records",
+    )
+    alone = lookup_join(placed, joined.select(*record), record, "left_anti")
+    return alone.select(*_LINE).unionByName(joined.withColumnRenamed("first_line", "line_no"))
+
+
 def _open_at_block_start(body: DataFrame) -> DataFrame:
     """The blocks that start inside a record, with the line where that record began."""
     earlier = Window.partitionBy("upload_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
