@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeledger.operators.blanks import fill_blanks
-from feeledger.operators.upsert import hash_bucket, upsert
+from feeledger.operators.upsert import MergedTable
 from feeledger.sources.warehouse import Warehouse
 
 STUDENTS = "students"
@@ -28,7 +28,7 @@ def merge_students(warehouse: Warehouse, lines: DataFrame) -> None:
         "admno", date.alias("first_date"), date.alias("last_date"), *map(sighting, ATTRIBUTES)
     )
     with warehouse.change() as draft:
-        upsert(draft, STUDENTS, sightings, _newest_values, hash_bucket(draft, STUDENTS, "admno"))
+        STUDENT_TABLE.upsert(draft, sightings)
 
 
 def _newest_values(sightings: DataFrame) -> DataFrame:
@@ -37,9 +37,13 @@ def _newest_values(sightings: DataFrame) -> DataFrame:
     )
 
 
+STUDENT_TABLE = MergedTable(STUDENTS, _newest_values)
+
+
 def current_students(warehouse: Warehouse) -> DataFrame:
     """One row per student with the newest value of each attribute, `''` if it was never given."""
-    return warehouse.read(STUDENTS).withColumns({name: F.col(name)["value"] for name in ATTRIBUTES}).fillna("")
+    students = STUDENT_TABLE.read(warehouse.snapshot())
+    return students.withColumns({name: F.col(name)["value"] for name in ATTRIBUTES}).fillna("")
 
 
 def student_history(lines: DataFrame) -> DataFrame:

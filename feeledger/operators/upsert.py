@@ -1,25 +1,41 @@
 """Folding new rows into stored tables without redoing what is already there."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from feeledger.operators.joins import lookup_join
 from feeledger.sources.scratch import materialize
-from feeledger.sources.warehouse import Draft
+from feeledger.sources.warehouse import Draft, Snapshot
 
 
-def hash_bucket(draft: Draft, table: str, key: str) -> Column:
-    """A part label that spreads a table by key, over one bucket per core of the cluster that made it."""
-    counter = f"{table}.buckets"
-    if counter not in draft.counters:
-        draft.set_counter(counter, draft.spark.sparkContext.defaultParallelism)
-    return F.pmod(F.xxhash64(key), draft.counters[counter]).cast("string")
+@dataclass(frozen=True)
+class MergedTable:
+    """A table of one row per key whose changes are spread over all keys, so that no part could be spared.
+
+    A batch is stored as it is, one row per changed key, and readers merge the batches. `combine`
+    reduces rows to one per key, and it must not matter to it how they were grouped or ordered before.
+    """
+
+    name: str
+    combine: Callable[[DataFrame], DataFrame]
+
+    def upsert(self, draft: Draft, changes: DataFrame) -> None:
+        draft.append(self.name, self.combine(changes))
+
+    def read(self, tables: Snapshot) -> DataFrame:
+        return self.combine(tables.read(self.name))
+
+    def compact(self, draft: Draft) -> None:
+        """Store the merged rows in place of the batches, which changes no result and speeds up reading."""
+        merged = self.read(draft)
+        draft.clear(self.name)
+        draft.append(self.name, merged)
 
 
 def parts_of(rows: DataFrame, part: Column) -> set[str]:
-    """The part labels that occur among the rows: calendar quarters or buckets, so always few."""
+    """The part labels that occur among the rows: calendar quarters, so always few."""
     return {label for (label,) in rows.select(part).distinct().collect()}
 
 

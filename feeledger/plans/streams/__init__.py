@@ -74,7 +74,7 @@ def stream_student_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark, data_dir)
     columns = ("trandate", "entrymode", "admno", *AMOUNT_COLUMNS)
     replay_lines(read_staging(spark, data_dir), columns, lambda lines: totals.track_student_balances(lines, warehouse))
-    return warehouse.read(totals.STUDENT_BALANCES)
+    return totals.student_balances(warehouse)
 
 
 def stream_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:

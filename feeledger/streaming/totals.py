@@ -1,7 +1,7 @@
 """Totals that follow a stream of staged lines.
 
-The stored table is the only state. A batch is reduced to the table's own shape and merged into the
-parts it touches, so there is no watermark and a line counts however late it comes.
+The stored table is the only state. A batch is reduced to the table's own shape and merged into it,
+so there is no watermark and a line counts however late it comes.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from feeledger.functions.amounts import collection_amount, money, net_amount, to
 from feeledger.functions.dates import quarter_label
 from feeledger.functions.modes import has_mode
 from feeledger.operators.blanks import fill_blanks
-from feeledger.operators.upsert import hash_bucket, upsert
+from feeledger.operators.upsert import MergedTable, upsert
 from feeledger.sources.warehouse import Draft, Warehouse
 from feeledger.streaming.runs import publish_each_batch
 
@@ -60,11 +60,12 @@ def track_student_balances(lines: DataFrame, warehouse: Warehouse, every: str |
         F.when(is_payment, F.col("trandate")).alias("last_paid_date"),
         F.when(is_payment, F.col("paid_amount")).alias("last_paid_amount"),
     )
+    return publish_each_batch(movements, warehouse, STUDENT_BALANCES, BALANCE_TABLE.upsert, every)
 
-    def book(draft: Draft, batch: DataFrame) -> None:
-        upsert(draft, STUDENT_BALANCES, batch, _per_account, hash_bucket(draft, STUDENT_BALANCES, "admno"))
 
-    return publish_each_batch(movements, warehouse, STUDENT_BALANCES, book, every)
+def student_balances(warehouse: Warehouse) -> DataFrame:
+    """One row per account, as of the last batch."""
+    return BALANCE_TABLE.read(warehouse.snapshot())
 
 
 def _per_account(movements: DataFrame) -> DataFrame:
@@ -80,3 +81,6 @@ def _per_account(movements: DataFrame) -> DataFrame:
             F.max_by("last_paid_amount", "last_paid_date").alias("last_paid_amount"),
         )
     )
+
+
+BALANCE_TABLE = MergedTable(STUDENT_BALANCES, _per_account)
