@@ -8,22 +8,22 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from feeledger.schemas import LEDGER_TABLES, TABLE_SCHEMAS, TEXT_WIDTHS
+from feeledger.schemas import LEDGER_TABLES, TABLE_SCHEMAS
 from feeledger.sources.filesystem import Location
 from feeledger.sources.scratch import scratch_folder
 from feeledger.sources.settings import is_local
 from feeledger.sources.warehouse import Warehouse
 
 URL_SETTING = "spark.feeledger.jdbc.url"
+CONNECTIONS_SETTING = "spark.feeledger.jdbc.connections"
 BATCH_ROWS = 50_000
 
-_USUAL_WIDTH = 255
-_WIDEST_VARCHAR = 8_000
 _STAMPS = ("load_id", "load_slice", "load_attempt")
 
 
@@ -40,11 +40,11 @@ class Database:
         return {"fetchsize": str(BATCH_ROWS), **self.properties}
 
 
-def configured_database(spark: SparkSession) -> Database:
-    """The database that the session names. A local session may do without and gets an embedded one."""
-    url = spark.conf.get(URL_SETTING, None)
+def configured_database(spark: SparkSession, url: str | None = None) -> Database:
+    """The given database or the session's. A local session may do without and gets an embedded one."""
+    url = url or spark.conf.get(URL_SETTING, None)
     if url:
-        return Database(url)
+        return Database(url, connections=int(spark.conf.get(CONNECTIONS_SETTING, str(Database.connections))))
     if not is_local(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     folder = Location(spark, scratch_folder(spark, "database")).absolute()
@@ -82,32 +82,38 @@ def fetch_table(spark: SparkSession, database: Database, name: str, source: str)
     rows = spark.read.jdbc(database.url, source, properties=properties)
     if name in LEDGER_TABLES:
         key = {column.lower(): column for column in rows.columns}[schema[0].name]
-        with _statement(spark, database) as (statement, quote):
-            bounds = statement.executeQuery(f"SELECT MIN({quote}{key}{quote}), MAX({quote}{key}{quote}) FROM {source}")
-            bounds.next()
-            lowest, highest = bounds.getLong(1), bounds.getLong(2)
+        lowest, highest = id_range(spark, database, source, schema[0].name)
         rows = spark.read.jdbc(database.url, source, key, lowest, highest, database.connections, properties=properties)
     return rows.select([F.col(column.name).cast(column.dataType).alias(column.name) for column in schema])
 
 
+def id_range(spark: SparkSession, database: Database, source: str, column: str) -> tuple[int, ...]:
+    """The lowest and highest value of a column of whole numbers, both 0 if there are none."""
+    with connect(spark, database) as connection:
+        key = connection.columns(source)[column]
+        return connection.numbers(f"SELECT MIN({key}), MAX({key}) FROM {source}")[0]
+
+
 def load_table(rows: DataFrame, database: Database, table: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Append rows to a table in batches, creating it if need be, and return them as read back.
 
-    A new table gets exact decimals and text columns as wide as the longest value. A task that is
-    lost just after its commit is run again, so rows carry their `load_id`, `load_slice` and
-    `load_attempt`, and all but one attempt at each slice is deleted afterwards. Slices commit one by
-    one, so a load that fails for good leaves some rows behind under its `load_id`.
+    A new table gets exact decimals and the database's unlimited text type, whatever the first rows
+    hold. A task that is lost just after its commit is run again, so rows carry their `load_id`,
+    `load_slice` and `load_attempt`, and all but one attempt at each slice is deleted afterwards. If
+    the load fails for good, the slices that it has committed are deleted again.
     """
-    spark, load_id = rows.sparkSession, secrets.randbits(63)
-    sent, varchars = _count_and_varchars(rows)
+    spark, load_id, sent = rows.sparkSession, secrets.randbits(63), rows.count()
     options = {"batchsize": str(batch_rows), **database.properties}
-    if varchars:
-        options["createTableColumnTypes"] = ", ".join(varchars)
-
-    _insert(_stamped(rows.repartition(database.connections), load_id), database, table, options)
-    held = _drop_repeated_attempts(spark, database, table, load_id)
-    if held != sent:
-        raise RuntimeError(f"{table} holds {held} rows of load {load_id}, but {sent} were sent")
+    try:
+        _insert(_stamped(rows.repartition(database.connections), load_id), database, table, options)
+        held = _drop_repeated_attempts(spark, database, table, load_id)
+        if held != sent:
+            raise RuntimeError(f"{table} holds {held} rows of load {load_id}, but {sent} were sent")
+    except Exception:
+        with connect(spark, database) as connection:
+            if stamp := connection.columns(table).get("load_id"):
+                connection.execute(f"DELETE FROM {table} WHERE {stamp} = {load_id}")
+        raise
     return read_loaded(spark, database, table).where(F.col("load_id") == load_id).drop(*_STAMPS)
 
 
@@ -124,22 +130,6 @@ def read_loaded(spark: SparkSession, database: Database, table: str) -> DataFram
     )
 
 
-def _count_and_varchars(rows: DataFrame) -> tuple[int, list[str]]:
-    """The number of rows, and definitions for the text columns that can be a VARCHAR.
-
-    A column with very long values keeps the database's unlimited text type. So does one with
-    nulls, which Spark sends as that type and some databases then refuse for any other.
-    """
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    needed = [F.max(F.coalesce(F.octet_length(name), F.lit(_WIDEST_VARCHAR + 1))) for name in texts]
-    count, *widths = rows.agg(F.count("*"), *needed).first()
-    return count, [
-        f"{name} VARCHAR({max(width or 0, TEXT_WIDTHS.get(name, _USUAL_WIDTH))})"
-        for name, width in zip(texts, widths, strict=True)
-        if (width or 0) <= _WIDEST_VARCHAR
-    ]
-
-
 def _stamped(rows: DataFrame, load_id: int) -> DataFrame:
     def stamp(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
@@ -157,26 +147,66 @@ def _insert(rows: DataFrame, database: Database, table: str, options: dict[str,
 
 def _drop_repeated_attempts(spark: SparkSession, database: Database, table: str, load_id: int) -> int:
     """Keep the fullest attempt at each slice of a load, and return how many rows those hold."""
-    with _statement(spark, database) as (statement, quote):
-        load, part, attempt = (f"{quote}{name}{quote}" for name in _STAMPS)
-        of_load = f"FROM {table} WHERE {load} = {load_id}"
-        result = statement.executeQuery(f"SELECT {part}, COUNT(*), {attempt} {of_load} GROUP BY {part}, {attempt}")
-        slices = defaultdict(list)
-        while result.next():
-            slices[result.getLong(1)].append((result.getLong(2), result.getLong(3)))
+    with connect(spark, database) as connection:
+        load, part, attempt = map(connection.columns(table).get, _STAMPS)
+        of_load, slices = f"FROM {table} WHERE {load} = {load_id}", defaultdict(list)
+        counted = connection.numbers(f"SELECT {part}, COUNT(*), {attempt} {of_load} GROUP BY {part}, {attempt}")
+        for number, *size_and_attempt in counted:
+            slices[number].append(size_and_attempt)
         repeated = [str(number) for attempts in slices.values() for _, number in sorted(attempts)[:-1]]
         if repeated:
-            statement.executeUpdate(f"DELETE {of_load} AND {attempt} IN ({', '.join(repeated)})")
+            connection.execute(f"DELETE {of_load} AND {attempt} IN ({', '.join(repeated)})")
     return sum(max(attempts)[0] for attempts in slices.values())
 
 
+class Connection:
+    """A connection of the job's own, for statements that move no rows through it."""
+
+    def __init__(self, connection):
+        self._connection = connection
+        self._statement = connection.createStatement()
+
+    def execute(self, sql: str) -> None:
+        self._statement.executeUpdate(sql)
+
+    def numbers(self, sql: str) -> list[tuple[int, ...]]:
+        """The few rows of a query whose columns are whole numbers. Null reads as 0."""
+        result, rows = self._statement.executeQuery(sql), []
+        places = range(1, result.getMetaData().getColumnCount() + 1)
+        while result.next():
+            rows.append(tuple(map(result.getLong, places)))
+        return rows
+
+    def columns(self, table: str) -> dict[str, str]:
+        """A table's columns as SQL must quote them, by their lower-case names; none if it cannot be read."""
+        try:
+            described = self._statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+        except Py4JJavaError:
+            return {}
+        quote = self._connection.getMetaData().getIdentifierQuoteString()
+        names = map(described.getColumnLabel, range(1, described.getColumnCount() + 1))
+        return {name.lower(): f"{quote}{name}{quote}" for name in names}
+
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """Commit the block's statements together, or none of them."""
+        self._connection.setAutoCommit(False)
+        try:
+            yield
+            self._connection.commit()
+        except BaseException:
+            self._connection.rollback()
+            raise
+        finally:
+            self._connection.setAutoCommit(True)
+
+
 @contextmanager
-def _statement(spark: SparkSession, database: Database):
-    """A JDBC statement on a connection of its own, and the database's quote for column names."""
+def connect(spark: SparkSession, database: Database) -> Iterator[Connection]:
     properties = spark._jvm.java.util.Properties()
     properties.update(database.properties)
     connection = spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)
     try:
-        yield connection.createStatement(), connection.getMetaData().getIdentifierQuoteString()
+        yield Connection(connection)
     finally:
         connection.close()

@@ -2,12 +2,16 @@
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from feeledger.operators.blanks import fill_blanks
+from feeledger.posting.database import POSTED_TABLES, post_to_database
+from feeledger.posting.lookups import Lookups
+from feeledger.schemas import LOOKUP_TABLES, TABLE_SCHEMAS
 from feeledger.sources import database, layout
-from feeledger.sources.tables import read_staging, read_table
-from tests.support import plan_of, tuples
+from feeledger.sources.tables import read_staging, read_table, read_tables
+from tests.support import Crash, line, plan_of, staged, tuples
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +53,53 @@ def test_rows_committed_twice_by_retried_tasks_are_kept_once(spark, embedded, mo
     monkeypatch.setattr(database, "_insert", insert_twice)
     database.load_table(spark.range(20).select((F.col("id") % 2).alias("id")), embedded, "numbers")
     assert tuples(database.read_loaded(spark, embedded, "numbers").groupBy("id").count()) == [(0, 11), (1, 11)]
+
+
+def test_a_later_load_may_hold_longer_text_and_nulls(spark, embedded):
+    for texts in (["short"], ["long " * 4000, None]):
+        database.load_table(spark.createDataFrame(zip(texts, strict=True), "f_name string"), embedded, "heads")
+    assert tuples(database.read_loaded(spark, embedded, "heads"), "f_name") == [(None,), ("long " * 4000,), ("short",)]
+
+
+def test_a_failed_load_takes_its_rows_back(spark, embedded, monkeypatch):
+    database.load_table(spark.range(2), embedded, "kept")
+    insert = database._insert
+
+    def insert_and_fail(*arguments):
+        insert(*arguments)
+        raise Crash
+
+    monkeypatch.setattr(database, "_insert", insert_and_fail)
+    with pytest.raises(Crash):
+        database.load_table(spark.range(50), embedded, "kept")
+    assert database.read_loaded(spark, embedded, "kept").count() == 2
+
+
+def test_posting_into_existing_tables_is_all_or_nothing_and_done_once(spark, embedded, lookups_dir):
+    with database.connect(spark, embedded) as connection:
+        for name in POSTED_TABLES:
+            connection.execute(f"CREATE TABLE {name} ({TABLE_SCHEMAS[name].replace('string', 'VARCHAR(40)')})")
+        connection.execute("INSERT INTO financialtrandetail (financialtranid, amount) VALUES (500, 1)")
+    lookups = Lookups(**read_tables(spark, lookups_dir, LOOKUP_TABLES))
+
+    def held() -> dict:
+        return {name: database.fetch_table(spark, embedded, name, name).collect() for name in POSTED_TABLES}
+
+    def post(voucher: str) -> None:
+        shared = {"branch_name": "ASIA", "f_name": "Tuition Fee", "fee_category": "General"}
+        lines = [line(entrymode="RCPT", paid_amount=3, **shared), line(entrymode="DUE", voucherno=voucher, **shared)]
+        post_to_database(staged(spark, lines), embedded, lookups)
+
+    before = held()
+    with pytest.raises(Py4JJavaError, match="truncation"):
+        post("too long for its column " * 2)
+    assert held() == before
+    post("V1")
+    after = held()
+    assert [len(after[name]) for name in POSTED_TABLES] == [4, 4, 1, 1, 1, 2]
+    (header,), (_, detail) = after["financialtran"], sorted(after["financialtrandetail"])
+    assert header.id == detail.financialtranid > 500
+    post("V1")
+    assert held() == after
+    with database.connect(spark, embedded) as connection:
+        assert connection.numbers("SELECT COUNT(*) FROM sys.systables WHERE tablename LIKE 'POSTING%'") == [(0,)]
