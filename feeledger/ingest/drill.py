@@ -25,19 +25,15 @@ def recovery_drill(exports: str, warehouse: Warehouse) -> DataFrame:
     """
     spark, root = warehouse.spark, warehouse.root.path
     uploads = find_uploads(spark, exports)
-    commits_left = min(len(uploads), 2)
 
-    def stop_in_last_commit(table: str) -> None:
-        nonlocal commits_left
+    def stop(table: str) -> None:
         if table == COLLECTION_LEDGER.header_table:
-            commits_left -= 1
-            if commits_left == 0:
-                raise PlannedStop
+            raise PlannedStop
 
     seen = {}
+    import_uploads(uploads[:-1], warehouse)
     with suppress(PlannedStop):
-        stopping = Warehouse(spark, root, writers=1, on_write=stop_in_last_commit)
-        import_uploads(uploads, stopping, uploads_per_commit=max(len(uploads) - 1, 1))
+        import_uploads(uploads, Warehouse(spark, root, writers=1, on_write=stop))
     seen[1] = warehouse.snapshot()
     for run in (2, 3):
         import_uploads(uploads, Warehouse(spark, root))

@@ -1,12 +1,11 @@
 """Export files, read in parallel as numbered physical lines.
 
-An upload is a file whose name ends in its number, such as `130800.csv` or `fees-130800.csv`, or a
-folder named that way which holds one long file cut into volumes. Volumes follow each other in name
-order; one under a folder `first_line=N` starts at line N.
+An upload is a file of any name, or a folder that holds one long file cut into volumes. Volumes follow
+each other in name order; one under a folder `first_line=N` starts at line N. Only a folder's own name
+and entries say whether it is one upload, so it is the same upload by whichever path it is reached.
 """
 
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,38 +20,78 @@ from feeledger.sources.settings import session_settings
 
 # Any words, then the one number, then any extensions. A dash after a word is no minus sign.
 _UPLOAD_NAME = re.compile(r"(?:[^0-9]*[^0-9-][-_=]?)??(-?[0-9]{1,19})(?:\.[A-Za-z][A-Za-z0-9]*)*")
+# How archives, Spark and file splitters name volumes. Bare letters count only in a numbered folder.
+_VOLUME_FOLDER = re.compile(r"first_line=-?[0-9]+")
+_SPARK_VOLUME = re.compile(r"part-[0-9]{5}.*")
+_LETTERED_VOLUME = re.compile(r"x?[a-z]{1,2}(?:\.gz)?|.+\.[0-9]{3}")
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 _SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 _SPLIT = ("file_path", "file_block_start")
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class Upload:
-    """One export: its number, which is higher for later ones, and where it lies."""
+    """One export: where it lies, its bytes, and its number, which is higher for later ones.
 
-    upload_id: int
-    path: str
+    Before it is imported the number is only the one in its name, if any, unless it was `dictated`.
+    """
 
+    upload_id: int | None
+    path: str
+    length: int
+    dictated: bool = False
 
-def upload_at(place: Location) -> Upload:
-    """The upload that a file or folder is, going by its name."""
-    named = _UPLOAD_NAME.fullmatch(place.name)
-    if not named:
-        raise ValueError(f"{place.path} is not named after one upload number, as in 130800.csv")
-    return Upload(int(named[1]), place.path)
+    @property
+    def file_name(self) -> str:
+        return self.path.rpartition("/")[2]
 
 
 def find_uploads(spark: SparkSession, path: str, upload_id: int | None = None) -> list[Upload]:
-    """The uploads in a folder, or the one that `path` is. `upload_id` numbers a file of any name."""
+    """The uploads under a folder, or the one that `path` is or is a volume of.
+
+    `upload_id` dictates the number of a single upload.
+    """
     place = Location(spark, str(path)).absolute()
     if not place.exists():
         raise FileNotFoundError(f"there is no file or folder {place.path}")
-    if upload_id is not None:
-        return [Upload(upload_id, place.path)]
-    uploads = sorted(map(upload_at, [place] if place.is_file() else place.children()))
-    repeated = [number for number, count in Counter(upload.upload_id for upload in uploads).items() if count > 1]
-    if repeated:
-        raise ValueError(f"several exports carry the upload numbers {repeated}")
-    return uploads
+    while (parent := place.parent) != place and _holds_volumes(parent, [place]):
+        if not _holds_volumes(parent, parent.children()):
+            break
+        place = parent
+    places = list(_uploads_under(place))
+    if upload_id is None:
+        return in_order([Upload(_number_in(found.name), found.path, found.size()) for found in places])
+    if len(places) != 1:
+        raise ValueError(f"one upload number cannot stand for the {len(places)} exports in {place.path}")
+    return [Upload(upload_id, places[0].path, places[0].size(), dictated=True)]
+
+
+def in_order(uploads: Sequence[Upload]) -> list[Upload]:
+    """Each upload once: by number, and then those without one by path."""
+    return sorted(set(uploads), key=lambda upload: (upload.upload_id is None, upload.upload_id, upload.path))
+
+
+def _number_in(name: str) -> int | None:
+    named = _UPLOAD_NAME.fullmatch(name)
+    return int(named[1]) if named and -(2**63) <= int(named[1]) < 2**63 else None
+
+
+def _holds_volumes(folder: Location, entries: Sequence[Location]) -> bool:
+    numbered = _number_in(folder.name) is not None
+
+    def is_volume(entry: Location) -> bool:
+        named_so = _SPARK_VOLUME.fullmatch(entry.name) or (numbered and _LETTERED_VOLUME.fullmatch(entry.name))
+        return any(map(_VOLUME_FOLDER.fullmatch, (entry.name, folder.name))) or bool(named_so and entry.is_file())
+
+    return bool(entries) and all(map(is_volume, entries))
+
+
+def _uploads_under(place: Location) -> Iterator[Location]:
+    if place.is_file() or _holds_volumes(place, entries := place.children()):
+        yield place
+    else:
+        for entry in entries:
+            yield from _uploads_under(entry)
 
 
 @contextmanager
@@ -69,7 +108,8 @@ def open_lines(spark: SparkSession, uploads: Sequence[Upload]) -> Iterator[DataF
 
 
 def _numbered_lines(spark: SparkSession, uploads: Sequence[Upload]) -> DataFrame:
-    text = spark.read.text([upload.path for upload in uploads], lineSep="\n", recursiveFileLookup=True)
+    literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", upload.path) for upload in uploads]
+    text = spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True)
     lines = text.select(
         *[F.col(f"_metadata.{name}").alias(name) for name in _SPLIT],
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("uploaded_at"),

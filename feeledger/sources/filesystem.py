@@ -24,6 +24,12 @@ class Location:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def parent(self) -> Location:
+        """The folder that holds this. The root is its own parent."""
+        parent = self._open()[1].getParent()
+        return self if parent is None else Location(self.spark, parent.toString())
+
     def _open(self):
         # By its full name the class takes one lookup; dot by dot, each package costs a failed one.
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -50,6 +56,17 @@ class Location:
         names = sorted(status.getPath().getName() for status in system.listStatus(path))
         return [self / name for name in names if not name.startswith(("_", "."))]
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files under a folder that are not hidden."""
+        system, path = self._open()
+        status = system.getFileStatus(path)
+        return status.getLen() if status.isFile() else sum(child.size() for child in self.children())
+
+    def set_modified(self, epoch_millis: int) -> None:
+        """Date a file. Object stores ignore this."""
+        system, path = self._open()
+        system.setTimes(path, epoch_millis, -1)
+
     def make_folder(self) -> None:
         system, path = self._open()
         system.mkdirs(path)

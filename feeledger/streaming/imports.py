@@ -1,19 +1,15 @@
 """Watching a folder and importing each export that arrives in it."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from feeledger.ingest.formats import LEDGER_EXPORT, ExportFormat
 from feeledger.ingest.importer import UPLOADS_PER_COMMIT, import_uploads
-from feeledger.sources.exports import Upload, upload_at
+from feeledger.sources.exports import Upload, find_uploads
 from feeledger.sources.filesystem import Location
 from feeledger.sources.warehouse import Warehouse
 from feeledger.streaming.runs import NEVER_TOO_OLD, start
 
-_log = logging.getLogger(__name__)
-
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -27,14 +23,18 @@ def watch_exports(
     """Import every upload that appears in `folder` exactly once, across stops and restarts.
 
     The stream carries only the paths of new files. The batch import then reads them split over
-    many tasks, and skips uploads it has published, which makes a repeated batch harmless. Move an
-    upload into the folder when it is complete; do not write it there.
+    many tasks, and skips those in its register, which makes a repeated batch harmless. An arrival that
+    it refuses is registered with the reason. Move an upload into the folder when it is complete; do
+    not write it there.
     """
     inbox = Location(warehouse.spark, str(folder)).absolute()
 
     def import_batch(files: DataFrame, _batch_id: int) -> None:
-        names = {path.removeprefix(f"{inbox.path}/").partition("/")[0] for (path,) in files.collect()}
-        import_uploads(_importable([inbox / name for name in sorted(names)]), warehouse, export_format)
+        arrived: list[Upload] = []
+        for (path,) in sorted(files.collect()):
+            if not (arrived and path.startswith(f"{arrived[-1].path}/")):
+                arrived += find_uploads(warehouse.spark, path)
+        import_uploads(arrived, warehouse, export_format)
 
     arrivals = (
         warehouse.spark.readStream.format("binaryFile")
@@ -45,17 +45,3 @@ def watch_exports(
     )
     checkpoint = warehouse.stream_checkpoint(f"{export_format.name}_exports")
     return start(arrivals.writeStream.foreachBatch(import_batch), checkpoint, every)
-
-
-def _importable(places: list[Location]) -> list[Upload]:
-    """The uploads among new arrivals. A stray file is only logged: it would fail every restart."""
-    uploads: dict[int, Upload] = {}
-    for place in places:
-        try:
-            upload = upload_at(place)
-        except ValueError as problem:
-            _log.warning("skipped: %s", problem)
-            continue
-        if uploads.setdefault(upload.upload_id, upload) != upload:
-            _log.warning("skipped: %s has the number of %s", upload.path, uploads[upload.upload_id].path)
-    return list(uploads.values())

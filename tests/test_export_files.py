@@ -1,5 +1,6 @@
 """Finding export files, numbering their lines, and restoring them from an archive."""
 
+import datetime
 import gzip
 import random
 
@@ -47,13 +48,16 @@ def test_compressed_files_and_volumes_are_uploads_too(spark, tmp_path):
     assert lines_in(spark, tmp_path) == [(5, 1, "a"), (5, 2, "b"), (6, 1, "c"), (6, 2, "d"), (6, 3, "e")]
 
 
-@pytest.mark.parametrize("names", [["july.csv"], ["fees-2024-07.csv"], ["7.csv", "fees_007.csv"]])
-def test_exports_must_be_named_after_one_number_of_their_own(spark, tmp_path, names):
-    for name in names:
+def test_a_name_suggests_a_number_only_if_it_has_exactly_one(spark, tmp_path):
+    (tmp_path / "2024").mkdir()
+    for name in ("july.csv", "fees-2024-07.csv", "7.csv", "2024/fees_007.csv", "9" * 19):
         (tmp_path / name).touch()
-    with pytest.raises(ValueError, match="upload number"):
-        find_uploads(spark, str(tmp_path))
-    assert [upload.upload_id for upload in find_uploads(spark, str(tmp_path / names[0]), upload_id=42)] == [42]
+    found = [(upload.upload_id, upload.file_name) for upload in find_uploads(spark, str(tmp_path))]
+    assert found[:2] == [(7, "fees_007.csv"), (7, "7.csv")]
+    assert found[2:] == [(None, "9" * 19), (None, "fees-2024-07.csv"), (None, "july.csv")]
+    assert [upload.upload_id for upload in find_uploads(spark, str(tmp_path / "july.csv"), upload_id=42)] == [42]
+    with pytest.raises(ValueError, match="5 exports"):
+        find_uploads(spark, str(tmp_path), upload_id=42)
 
 
 def test_a_short_upload_is_restored_byte_for_byte(spark, tmp_path):
@@ -67,6 +71,8 @@ def test_a_long_upload_comes_back_from_its_volumes_despite_gaps(spark, tmp_path)
     restore_exports(archive_of(spark, lines), str(tmp_path), volume_lines=5)
     assert len(list((tmp_path / "4").iterdir())) == 5
     assert [line for line in lines_in(spark, tmp_path) if line[2]] == lines
+    with open_lines(spark, find_uploads(spark, str(tmp_path))) as restored:
+        assert tuples(restored.select("uploaded_at").distinct()) == [(datetime.datetime(2024, 1, 1),)]
 
 
 @pytest.mark.parametrize("block_lines", [1, 4, 1000])
