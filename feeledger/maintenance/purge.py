@@ -2,10 +2,11 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.operators.joins import Lookup, lookup_join
+from feeledger.operators.stack import stack
 from feeledger.schemas import LEDGERS, Ledger
 from feeledger.sources.scratch import materialize
 from feeledger.sources.warehouse import Draft, Warehouse
@@ -48,10 +49,55 @@ def purge_double_postings(warehouse: Warehouse) -> DataFrame:
     """
     with warehouse.change() as draft:
         logs = draft.concurrently(*[partial(_purge, draft, ledger) for ledger in LEDGERS])
-        return draft.append(PURGE_LOG, reduce(DataFrame.union, logs))
+        log = reduce(DataFrame.union, logs)
+        if draft.has(PURGE_LOG):
+            _replace_kept(draft, draft.read(PURGE_LOG), log.select("ledger", "id", "kept_id"))
+        return draft.append(PURGE_LOG, log)
+
+
+def restore_copies(draft: Draft, leaving: Column) -> None:
+    """Prepare for the headers and details that meet a condition to leave the ledgers for good.
+
+    A header that stood for archived copies is succeeded by the lowest of those that stay, which comes
+    back with its details. Archived rows that meet the condition go, so that they can never come back.
+    """
+    if not draft.has(PURGE_LOG):
+        return
+    log, stays, heirs, still_archived = draft.read(PURGE_LOG), ~leaving.eqNullSafe(True), {}, {}
+    for ledger in LEDGERS:
+        _match_archives(draft, ledger)
+        going = draft.read(ledger.header_table).where(leaving).select(F.col("id").alias("kept_id"))
+        staying = draft.read(archive_table(ledger.header_table)).where(stays).select("id")
+        copies = log.where(F.col("ledger") == ledger.name).join(staying, "id", "left_semi")
+        lowest = copies.groupBy("kept_id").agg(F.min("id").alias("heir"))
+        heirs[ledger.name] = materialize(lowest.join(going, "kept_id", "left_semi"), "heirs")
+        restored = Lookup(heirs[ledger.name].select("heir"))
+        for table, key in ((ledger.header_table, "id"), (ledger.detail_table, ledger.parent_id)):
+            archived = draft.read(archive_table(table)).where(stays)
+            draft.clear(archive_table(table))
+            draft.append(archive_table(table), restored.named(key).join(archived, [key], "left_anti"))
+            draft.append(table, restored.named(key).join(archived, [key], "left_semi"))
+        still_archived[ledger.name] = draft.read(archive_table(ledger.header_table)).select("id")
+    remaining = log.join(stack("ledger", still_archived), ["ledger", "id"], "left_semi")
+    _replace_kept(draft, remaining, stack("ledger", heirs))
+
+
+def _replace_kept(draft: Draft, log: DataFrame, successors: DataFrame) -> None:
+    """Store the log with kept headers replaced by their successors, so that `kept_id` is always in the ledger."""
+    followed = lookup_join(log, successors.toDF("ledger", "kept_id", "successor"), ["ledger", "kept_id"])
+    draft.clear(PURGE_LOG)
+    draft.append(PURGE_LOG, followed.withColumn("kept_id", F.coalesce("successor", "kept_id")))
+
+
+def _match_archives(draft: Draft, ledger: Ledger) -> None:
+    """Give existing archives the columns that their tables have gained since, such as `upload_id`."""
+    for table in (ledger.header_table, ledger.detail_table):
+        for column in draft.schema(table) if draft.has(archive_table(table)) else ():
+            draft.add_column(archive_table(table), column.name, column.dataType)
 
 
 def _purge(draft: Draft, ledger: Ledger) -> DataFrame:
+    _match_archives(draft, ledger)
     doubles = materialize(double_postings(draft.read(ledger.header_table), ledger), "double-postings")
     removed, any_removed = Lookup(doubles.select("id")), not doubles.isEmpty()
     writes = {}

@@ -3,10 +3,25 @@
 from collections.abc import Collection
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feeledger.audits.uploads import upload_overlap
 from feeledger.ingest.formats import LEDGER_EXPORT, ExportFormat
-from feeledger.sources.warehouse import Warehouse
+from feeledger.ingest.importer import with_posted_figures
+from feeledger.ingest.records import accepted
+from feeledger.maintenance.purge import restore_copies
+from feeledger.operators.stack import stack
+from feeledger.sources.warehouse import Snapshot, Warehouse
+
+RESENT_SHARE = 0.8
+
+
+def resent_uploads(warehouse: Warehouse, share: float = RESENT_SHARE) -> list[int]:
+    """The published full exports that repeat one earlier upload in at least `share` of their lines."""
+    overlaps = upload_overlap(accepted(warehouse.read(LEDGER_EXPORT.records_table)))
+    resent = overlaps.where(F.col("share_of_later") >= share).select("later_upload").distinct()
+    return sorted(upload_id for (upload_id,) in resent.collect())
 
 
 def retract_uploads(
@@ -15,15 +30,30 @@ def retract_uploads(
     """Remove the records and postings of published uploads from all tables at once.
 
     Their control totals move to the table of retracted uploads, which keeps the same files from
-    being imported again. Master rows stay, since other uploads may use them by now.
+    being imported again; retracting them once more changes nothing. If a purge had kept one of their
+    headers for a copy from another upload, that copy comes back. Master rows stay, since other
+    uploads may use them by now.
     """
-    chosen = F.col("upload_id").isin(list(upload_ids))
     with warehouse.change() as draft:
-        totals = draft.read(export_format.uploads_table).where(chosen)
-        unknown = set(upload_ids) - {row.upload_id for row in totals.collect()}
-        if unknown:
+        chosen = F.col("upload_id").isin(list(upload_ids))
+        published, retracted = (
+            {row.upload_id for row in draft.read(table).where(chosen).collect()} if draft.has(table) else set()
+            for table in (export_format.uploads_table, export_format.retracted_table)
+        )
+        if unknown := set(upload_ids) - published - retracted:
             raise LookupError(f"there is no published upload {', '.join(map(str, sorted(unknown)))}")
-        draft.append(export_format.retracted_table, totals)
+        if not published:
+            return
+        draft.append(export_format.retracted_table, draft.read(export_format.uploads_table).where(chosen))
+        if export_format.name == LEDGER_EXPORT.name:
+            restore_copies(draft, chosen)
         own_tables = (export_format.uploads_table, export_format.records_table, export_format.quarantine_table)
         tables = (*own_tables, *export_format.posted_figures)
         draft.concurrently(*[partial(draft.delete, table, chosen) for table in tables])
+
+
+def upload_states(snapshot: Snapshot, export_format: ExportFormat = LEDGER_EXPORT) -> DataFrame:
+    """Each upload with its `status`, published or retracted, and the rows and money it has in each table."""
+    logs = {"published": export_format.uploads_table, "retracted": export_format.retracted_table}
+    listed = {status: snapshot.read(log).select("upload_id") for status, log in logs.items() if snapshot.has(log)}
+    return with_posted_figures(stack("status", listed), snapshot, export_format)

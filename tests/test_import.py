@@ -7,15 +7,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from feeledger import MULTILINE_LEDGER_EXPORT, SIMPLE_EXPORT, import_exports, upload_summary, watch_exports
-from feeledger.maintenance.retract import retract_uploads
+from feeledger import import_exports, upload_summary, watch_exports
+from feeledger.cli import main
+from feeledger.ingest.formats import LEDGER_EXPORT, MULTILINE_LEDGER_EXPORT, SIMPLE_EXPORT
+from feeledger.ingest.multiline import multiline_ledger_records
+from feeledger.ingest.records import ledger_records
+from feeledger.maintenance.purge import archive_table, purge_double_postings
+from feeledger.maintenance.retract import resent_uploads, retract_uploads
 from feeledger.plans import audits
 from feeledger.posting.ledgers import append_postings
 from feeledger.reports.books import with_detail_totals
 from feeledger.schemas import COLLECTION_LEDGER, FINANCIAL_LEDGER, LEDGER_TABLES, LEDGERS
+from feeledger.sources.archive import restore_exports
+from feeledger.sources.exports import find_uploads
 from feeledger.sources.tables import adopt_tables, read_staging
 from tests.sample_exports import LEDGER_FILE, SIMPLE_FILE
-from tests.support import Crash, crashing, day, tuples
+from tests.support import Crash, crashing, day, table, tuples
 
 
 @pytest.fixture
@@ -108,6 +115,16 @@ def test_a_remark_over_several_lines_can_be_kept_whole(seeded, inbox):
     assert tuples(seeded.read("ledger_uploads"), "total_records", "rejected") == [(16, 3)]
 
 
+def test_stray_quotes_cost_no_record_when_lines_are_joined(spark):
+    remarks = ['12" ruler', '"never closed', '"closed\nwith",more fields', '"open\n12" ruler",x']
+    files = [LEDGER_FILE.replace("month first", remark).splitlines() for remark in remarks]
+    rows = [(upload, "2024-07-01", *row) for upload, texts in enumerate(files) for row in enumerate(texts, 1)]
+    lines = table(spark, "ledger_export", rows)
+    joined = multiline_ledger_records(lines)
+    assert tuples(joined) == tuples(ledger_records(lines))
+    assert joined.where("reason IS NULL").count() == 16 * len(remarks)
+
+
 def test_a_crash_shows_nothing_and_a_rerun_posts_each_upload_once(seeded, inbox):
     (inbox / "1.csv").write_text(LEDGER_FILE)
     import_exports(str(inbox), seeded)
@@ -160,6 +177,23 @@ def test_a_retracted_upload_leaves_every_table_and_stays_out(seeded, inbox):
         assert before.folders(name)[-1] in after.folders(name)
 
 
+@pytest.mark.parametrize("steps", [("purge", 1, 2), ("purge", 3, 2), (1, "purge", 3)], ids=str)
+def test_purges_and_retractions_leave_what_the_surviving_upload_posts(spark, seeded, inbox, steps):
+    for upload in (1, 2, 3):
+        (inbox / f"{upload}.csv").write_text(LEDGER_FILE)
+    import_exports(str(inbox), seeded)
+    assert resent_uploads(seeded) == [2, 3]
+    (survivor,) = [row for row in tuples(upload_summary(seeded.snapshot())) if row[0] not in steps]
+    for step in steps:
+        if step == "purge":
+            purge_double_postings(seeded)
+        else:
+            retract_uploads(seeded, [step])
+    assert tuples(upload_summary(seeded.snapshot())) == [survivor]
+    assert tuples(audits.posted_check_totals(spark, seeded.root.path)) == [(1380, 62, 200)]
+    assert all(seeded.read(archive_table(name)).isEmpty() for name in LEDGER_TABLES)
+
+
 def test_a_full_import_needs_its_lookups(warehouse, inbox):
     with pytest.raises(LookupError, match="branches"):
         import_exports(str(inbox), warehouse)
@@ -183,12 +217,60 @@ def test_a_watched_folder_imports_whole_uploads_once_across_a_crash(warehouse, i
     assert tuples(summary, "upload_id", "total_records", "financial_amount") == [(3, 6, 1350), (9, 12, 2700)]
 
 
-def test_stray_files_do_not_stop_the_watch(warehouse, inbox, caplog):
-    for name in ("5.csv", "copy of 5.csv", "notes.txt"):
-        (inbox / name).write_text(SIMPLE_FILE)
-    watch_exports(str(inbox), warehouse, SIMPLE_EXPORT).awaitTermination()
-    assert tuples(warehouse.read("simple_uploads"), "upload_id", "total_records") == [(5, 6)]
-    assert "copy of 5.csv" in caplog.text and "notes.txt" in caplog.text
+def test_every_arrival_is_imported_or_registered_with_a_reason(warehouse, inbox, capsys):
+    def arrive(*names: str) -> None:
+        for name in names:
+            (inbox / name).parent.mkdir(exist_ok=True)
+            (inbox / name).write_text(SIMPLE_FILE)
+        watch_exports(str(inbox), warehouse, SIMPLE_EXPORT).awaitTermination()
+
+    arrive("north-7.csv")
+    arrive("south-7.csv", "fees-2024-07.csv", "8.csv", "fees [*]{a}.csv", "backup/north-7.csv")
+    (inbox / "8.csv").write_text(SIMPLE_FILE * 2)
+    for _ in range(2):
+        assert import_exports(str(inbox), warehouse, SIMPLE_EXPORT) == []
+    assert tuples(warehouse.read("simple_files"), "upload_id", "file_name", "reason") == [
+        (None, "8.csv", "changed since it was imported as upload 8"),
+        (None, "north-7.csv", "same name and length as upload 7"),
+        (7, "north-7.csv", None),
+        (8, "8.csv", None),
+        (9, "south-7.csv", None),
+        (10, "fees [*]{a}.csv", None),
+        (11, "fees-2024-07.csv", None),
+    ]
+    assert tuples(warehouse.read("simple_uploads"), "upload_id", "total_records") == [(n, 6) for n in range(7, 12)]
+
+    main(["import", str(inbox / "8.csv"), warehouse.root.path, "--format", "simple", "--upload-id", "20"])
+    main(["status", warehouse.root.path])
+    printed = capsys.readouterr().out
+    assert "1 imported" in printed and "backup/north-7.csv: same name" in printed and "changed since" not in printed
+
+
+@pytest.mark.parametrize(("export_format", "text"), [(LEDGER_EXPORT, LEDGER_FILE), (SIMPLE_EXPORT, SIMPLE_FILE)])
+def test_an_upload_in_volumes_is_the_same_by_every_route(spark, seeded, inbox, tmp_path, export_format, text):
+    archive = table(spark, "ledger_export", [(130800, "2024-07-01", *row) for row in enumerate(text.splitlines(), 1)])
+    restore_exports(archive, str(inbox), volume_lines=4)
+    volume = inbox / "130800" / "first_line=5"
+    routes = [str(path) for path in (inbox / "130800", inbox, volume, next(volume.glob("part-*")))]
+    assert all(find_uploads(spark, route) == find_uploads(spark, str(inbox)) for route in routes)
+
+    imported = [[upload.upload_id for upload in import_exports(route, seeded, export_format)] for route in routes]
+    assert imported == [[130800], [], [], []]
+    watch_exports(str(inbox), seeded, export_format).awaitTermination()
+    (tmp_path / "1.csv").write_text(text)
+    import_exports(str(tmp_path / "1.csv"), seeded, export_format)
+    in_one_file, in_volumes = tuples(upload_summary(seeded.snapshot(), export_format))
+    assert in_volumes == (130800, *in_one_file[1:])
+
+
+def test_a_folder_that_stops_looking_like_volumes_is_not_imported_again(warehouse, inbox):
+    (inbox / "9").mkdir()
+    for names in (("xaa", "xab"), ("notes.txt",)):
+        for name in names:
+            (inbox / "9" / name).write_text(SIMPLE_FILE)
+        import_exports(str(inbox), warehouse, SIMPLE_EXPORT)
+    assert tuples(warehouse.read("simple_uploads"), "upload_id", "total_records") == [(9, 12)]
+    assert tuples(warehouse.read("simple_files"), "reason") == [(None,), *[("shares files with upload 9",)] * 3]
 
 
 def test_a_running_watch_takes_files_as_they_come(warehouse, inbox, tmp_path):
