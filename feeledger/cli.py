@@ -11,25 +11,33 @@ from pyspark.sql import functions as F
 from feeledger.ingest.formats import LEDGER_EXPORT, MULTILINE_LEDGER_EXPORT, SIMPLE_EXPORT, ExportFormat
 from feeledger.ingest.importer import UPLOADS_PER_COMMIT, import_uploads, upload_summary
 from feeledger.ingest.records import accepted
+from feeledger.ingest.register import refused_files
+from feeledger.maintenance.blank_heads import repost_blank_heads
 from feeledger.maintenance.details import drop_repeated_details, repair_detail_heads
+from feeledger.maintenance.duplicates import merge_duplicate_masters
 from feeledger.maintenance.purge import purge_double_postings
 from feeledger.maintenance.repost import repost_misspelt_branches, repost_unknown_branches
-from feeledger.maintenance.retract import retract_uploads
+from feeledger.maintenance.retract import resent_uploads, retract_uploads
+from feeledger.maintenance.students import STUDENT_TABLE
 from feeledger.plans.catalog import JOBS
+from feeledger.posting.database import post_to_database
+from feeledger.posting.lookups import Lookups
 from feeledger.schemas import LEDGER_TABLES, LOOKUP_TABLES
-from feeledger.sources.database import Database, copy_tables, load_table
+from feeledger.sources.database import configured_database, copy_tables, load_table
 from feeledger.sources.exports import find_uploads
 from feeledger.sources.scratch import scratch_scope
 from feeledger.sources.settings import start_session
-from feeledger.sources.tables import adopt_tables, read_table
-from feeledger.sources.warehouse import ConcurrentPublish, Warehouse
+from feeledger.sources.tables import adopt_tables, read_staging, read_table, read_tables
+from feeledger.sources.warehouse import ConcurrentPublish, Snapshot, Warehouse
 from feeledger.streaming.imports import watch_exports
+from feeledger.streaming.totals import BALANCE_TABLE
 
 FORMATS = {"ledger": LEDGER_EXPORT, "multiline": MULTILINE_LEDGER_EXPORT, "simple": SIMPLE_EXPORT}
 REPAIRS = {
     "double-postings": purge_double_postings,
     "repeated-details": drop_repeated_details,
     "detail-heads": repair_detail_heads,
+    "duplicate-masters": merge_duplicate_masters,
     "unknown-branches": lambda warehouse: repost_unknown_branches(warehouse, _imported_lines(warehouse)),
     "misspelt-branches": lambda warehouse: repost_misspelt_branches(warehouse, _imported_lines(warehouse)),
 }
@@ -43,7 +51,8 @@ def init(spark: SparkSession, args: argparse.Namespace) -> None:
     if sources.keys() - tables:
         raise ValueError(f"a source can be given only for {', '.join(tables)}")
     if args.data.startswith("jdbc:"):
-        copy_tables(warehouse, Database(args.data), {table: sources.get(table, table) for table in tables}, refresh)
+        database = configured_database(spark, args.data)
+        copy_tables(warehouse, database, {table: sources.get(table, table) for table in tables}, refresh)
     else:
         adopt_tables(warehouse, args.data, tables, refresh)
     status(spark, args)
@@ -54,7 +63,8 @@ def import_files(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse, export_format = Warehouse(spark, args.warehouse), _format(args)
     offered = find_uploads(spark, args.exports, args.upload_id)
     new = [upload.upload_id for upload in import_uploads(offered, warehouse, export_format, args.uploads_per_commit)]
-    print(f"{len(new)} imported, {len(offered) - len(new)} skipped as done before")
+    print(f"{len(new)} imported, {len(offered) - len(new)} skipped")
+    _print_refused_files(warehouse.snapshot(), export_format)
     if new:
         summary = upload_summary(warehouse.snapshot(), export_format).where(F.col("upload_id").isin(new))
         summary.orderBy("upload_id").show(len(new), truncate=False)
@@ -67,8 +77,33 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def retract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take published uploads back out of a warehouse."""
-    retract_uploads(Warehouse(spark, args.warehouse), args.upload_ids, FORMATS[args.format])
-    print(f"{len(set(args.upload_ids))} retracted")
+    warehouse, export_format = Warehouse(spark, args.warehouse), FORMATS[args.format]
+    if args.resent and export_format.name != LEDGER_EXPORT.name:
+        raise ValueError("only full exports can be recognised as resent")
+    chosen = sorted({*args.upload_ids, *(resent_uploads(warehouse) if args.resent else ())})
+    retract_uploads(warehouse, chosen, export_format)
+    print(f"{len(chosen)} retracted: {chosen}")
+
+
+def correct_heads(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Post the details of blank heads from a Parquet table of corrections, and show or store those affected."""
+    warehouse = Warehouse(spark, args.warehouse)
+    _deliver(repost_blank_heads(warehouse, _imported_lines(warehouse), spark.read.parquet(args.corrections)), args)
+
+
+def post(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Post the staged lines of a warehouse or data folder into the existing tables of a database."""
+    lookups = Lookups(**read_tables(spark, args.data, LOOKUP_TABLES))
+    post_to_database(read_staging(spark, args.data), configured_database(spark, args.url), lookups, dict(args.table))
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the batches of the student and balance tables, so that they are quicker to read."""
+    with Warehouse(spark, args.warehouse).change() as draft:
+        for table in (STUDENT_TABLE, BALANCE_TABLE):
+            if draft.has(table.name):
+                table.compact(draft)
+    status(spark, args)
 
 
 def repair(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,7 +123,7 @@ def read(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def status(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List a warehouse's tables, and the folders in it that its latest version does not use."""
+    """List a warehouse's tables, the files that it refused, and the folders that it no longer uses."""
     warehouse = Warehouse(spark, args.warehouse)
     snapshot = warehouse.snapshot()
     if not snapshot.version:
@@ -96,16 +131,24 @@ def status(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"version {snapshot.version}")
     for table in snapshot.table_names():
         print(f"{table:30} {snapshot.read(table).count():>15,} rows")
+    for export_format in (LEDGER_EXPORT, SIMPLE_EXPORT):
+        _print_refused_files(snapshot, export_format)
     for folder in warehouse.unused_folders():
         print(f"unused: {folder}")
 
 
+def _print_refused_files(snapshot: Snapshot, export_format: ExportFormat) -> None:
+    if snapshot.has(export_format.files_table):
+        for path, reason in refused_files(snapshot, export_format).orderBy("path").toLocalIterator():
+            print(f"not imported: {path}: {reason}")
+
+
 def _imported_lines(warehouse: Warehouse) -> DataFrame:
     return accepted(warehouse.read(LEDGER_EXPORT.records_table))
 
 
 def _format(args: argparse.Namespace) -> ExportFormat:
-    return FORMATS[args.format].written_with(args.preamble_lines, args.date_form)
+    return FORMATS[args.format].written_with(args.preamble_lines, args.date_form, args.extra_date_form)
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
@@ -113,7 +156,7 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
         rows.write.parquet(args.output)
     elif args.database:
         url, table = args.database
-        load_table(rows, Database(url), table)
+        load_table(rows, configured_database(rows.sparkSession, url), table)
     else:
         rows.show(args.rows, truncate=False)
 
@@ -142,26 +185,33 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     importing = command("import", import_files, "exports", "warehouse")
-    importing.add_argument("--upload-id", type=int, help="the number of a single export that is not named after one")
+    importing.add_argument("--upload-id", type=int, help="import a single export under this number, whatever its name")
     importing.add_argument("--uploads-per-commit", type=int, default=UPLOADS_PER_COMMIT)
     watching = command("watch", watch, "exports", "warehouse")
     watching.add_argument("--every", help="keep looking this often, as in '5 minutes', instead of stopping when done")
     for reader in (importing, watching):
         reader.add_argument("--preamble-lines", type=int, help="how many title lines open each file")
         reader.add_argument("--date-form", action="append", default=[], help="accept only such dates, as in d/M/yyyy")
+        reader.add_argument("--extra-date-form", action="append", default=[], help="accept also, say, 'd MMMM yyyy'")
     retracting = command("retract", retract, "warehouse")
-    retracting.add_argument("upload_ids", type=int, nargs="+")
+    retracting.add_argument("upload_ids", type=int, nargs="*")
+    retracting.add_argument("--resent", action="store_true", help="retract the exports that repeat an earlier one")
     for handler in (importing, watching, retracting):
         handler.add_argument("--format", choices=FORMATS, default="ledger")
 
     repairing = command("repair", repair, "warehouse")
     repairing.add_argument("fault", choices=REPAIRS)
-    for producer in (repairing, command("run", run, "job", "data"), command("read", read, "table", "data")):
+    correcting = command("correct-heads", correct_heads, "corrections", "warehouse")
+    for producer in (repairing, correcting, command("run", run, "job", "data"), command("read", read, "table", "data")):
         target = producer.add_mutually_exclusive_group()
         target.add_argument("--rows", type=int, default=20, help="how many rows to show")
         target.add_argument("--output", help="write all rows to this new Parquet folder")
         target.add_argument("--database", nargs=2, metavar=("JDBC_URL", "TABLE"), help="append all rows to this table")
 
+    command("post", post, "data", "url").add_argument(
+        "--table", nargs=2, action="append", default=[], metavar=("TABLE", "NAME"), help="the database's name for TABLE"
+    )
+    command("compact", compact, "warehouse")
     command("status", status, "warehouse")
     commands.add_parser("jobs", help="List the ready-made jobs.")
     return parser

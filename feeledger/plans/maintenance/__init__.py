@@ -7,10 +7,10 @@ from feeledger.audits.ledgers import detail_head_faults
 from feeledger.functions.amounts import gross_amount, money
 from feeledger.ingest.formats import LEDGER_EXPORT
 from feeledger.ingest.records import ledger_records
-from feeledger.maintenance import dates, details, names, purge, receipts, rejects, students, vouchers
+from feeledger.maintenance import dates, details, duplicates, names, purge, receipts, rejects, students, vouchers
 from feeledger.operators.stack import stack
 from feeledger.plans.workspace import new_warehouse, published
-from feeledger.schemas import DETAIL_TABLES, LEDGER_TABLES, VOUCHER_KEY
+from feeledger.schemas import DETAIL_TABLES, LEDGER_TABLES, MASTER_TABLES, VOUCHER_KEY
 from feeledger.sources.tables import read_staging, read_table
 from feeledger.sources.warehouse import Warehouse
 from feeledger.streaming.replay import in_deliveries
@@ -58,6 +58,12 @@ def repair_detail_heads(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("outcome", {"repaired": repaired, "open": still_open})
 
 
+def merge_duplicate_masters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge branches, modules and fee types listed under several ids, and repoint both ledgers."""
+    warehouse = new_warehouse(spark, data_dir, "branches", "fee_modules", *MASTER_TABLES, *LEDGER_TABLES)
+    return duplicates.merge_duplicate_masters(warehouse)
+
+
 def mend_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose an importable line for each rejected record whose meaning is plain, with the money at stake."""
     snapshot = Warehouse(spark, data_dir).snapshot()

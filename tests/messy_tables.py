@@ -65,6 +65,10 @@ def messy_tables(seed: int) -> dict:
             *[{"id": 20 + branch, "f_name": "library fine", "br_id": branch} for branch in (0, 1, 2, 5, 8, 9)],
         ],
         **_posted_ledgers(rng),
+        "head_corrections": [
+            (n, rng.choice(list(UPLOADS)), rng.choice([*range(6), 10**17]), rng.choice([*HEADS, "New Fine", *BLANKS]))
+            for n in rng.sample(range(99), 50)
+        ],
     }
 
 

@@ -33,6 +33,7 @@ LAYOUTS = {
     "ledger_export": _EXPORT,
     "simple_export": _EXPORT,
     "ledger_staging": {"upload_id": "bigint", "uploaded_at": "timestamp_ntz", **LEDGER_FIELDS},
+    "head_corrections": _layout("correction_id bigint, upload_id bigint, sr_no bigint, f_name string"),
     **{name: _layout(columns) for name, columns in TABLE_SCHEMAS.items()},
 }
 

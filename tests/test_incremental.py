@@ -7,10 +7,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from feeledger import adopt_tables
+from feeledger.cli import main
 from feeledger.functions.amounts import gross_amount
 from feeledger.maintenance.purge import archive_table, purge_double_postings
 from feeledger.maintenance.students import STUDENTS, current_students, merge_students
 from feeledger.maintenance.vouchers import CURRENT_LINES, merge_vouchers
+from feeledger.operators import running
 from feeledger.plans.sql import statement
 from feeledger.posting import masters
 from feeledger.posting.ledgers import append_postings, highest_header_id
@@ -54,6 +56,24 @@ def test_students(spark, warehouse, messy_dir):
     assert_same_rows(current_students(warehouse).collect(), run_sql(statement("student_master_upsert"), messy_dir)[1])
 
 
+def test_a_merge_writes_only_its_own_students_until_compacted(spark, warehouse):
+    merge_students(warehouse, staged(spark, [line(admno=f"A{n}", status="old") for n in range(700)]))
+    merge_students(warehouse, staged(spark, [line(admno=f"A{n}", status="new", sr_no=2) for n in range(690, 710)] * 3))
+    assert warehouse.read(STUDENTS).count() == 700 + 20 and not warehouse.unused_folders()
+    current = tuples(current_students(warehouse))
+    assert tuples(current_students(warehouse).groupBy("status").count()) == [("new", 20), ("old", 690)]
+    main(["compact", warehouse.root.path])
+    assert warehouse.read(STUDENTS).count() == 710 and tuples(current_students(warehouse)) == current
+
+
+def test_many_heads_are_numbered_in_ranges_like_few(spark, as_if_large, warehouse, messy_dir, monkeypatch):
+    monkeypatch.setattr(running, "SMALL_RANGE_ROWS", 0)
+    with adopt_tables(warehouse, messy_dir, LOOKUP_TABLES + MASTER_TABLES).change() as draft:
+        masters.sync_fee_types(draft, read_staging(spark, messy_dir))
+    _, expected = run_sql(statement("sync_fee_types"), messy_dir)
+    assert_same_rows(warehouse.read("feetypes").collect(), [row[:-1] for row in expected])
+
+
 @pytest.mark.parametrize("sync", [masters.sync_fee_categories, masters.sync_fee_types])
 def test_a_second_sync_adds_nothing(spark, warehouse, messy_dir, sync):
     adopt_tables(warehouse, messy_dir, LOOKUP_TABLES + MASTER_TABLES)
@@ -116,7 +136,7 @@ def test_balances_survive_a_crash_before_and_after_publishing(warehouse, deliver
     for record in ("1", ".1.crc"):
         (commits / record).unlink()
     totals.track_student_balances(stream, warehouse).awaitTermination()
-    assert tuples(warehouse.read(totals.STUDENT_BALANCES)) == [("A", 3, -112, day("2024-03-01"), day("2024-03-01"), 12)]
+    assert tuples(totals.student_balances(warehouse)) == [("A", 3, -112, day("2024-03-01"), day("2024-03-01"), 12)]
 
 
 def test_a_reversal_may_arrive_long_before_its_receipt(spark, tmp_path, deliver):

@@ -13,15 +13,18 @@ from feeledger import LEDGER_EXPORT, Warehouse, adopt_tables, import_exports
 from feeledger.audits.ledgers import detail_head_faults, header_detail_faults
 from feeledger.cli import main
 from feeledger.ingest.records import ledger_records
+from feeledger.maintenance.blank_heads import repost_blank_heads
 from feeledger.maintenance.details import drop_repeated_details, repair_detail_heads
+from feeledger.maintenance.duplicates import merge_duplicate_masters
 from feeledger.maintenance.rejects import mend_records
 from feeledger.maintenance.repost import REPOST_LOG, repost_unknown_branches
 from feeledger.plans import maintenance
 from feeledger.plans.sql import statement
+from feeledger.posting.ledgers import append_postings
 from feeledger.schemas import DETAIL_TABLES, LEDGER_FIELDS, LEDGER_TABLES, LEDGERS
 from feeledger.sources.tables import read_staging
 from tests.sample_exports import LEDGER_FILE, LOOKUPS
-from tests.support import Crash, assert_same_rows, crashing, day, run_sql, table, tuples, write_tables
+from tests.support import Crash, assert_same_rows, crashing, day, line, run_sql, staged, table, tuples, write_tables
 
 SOUND = '7,2024-7-25,24,25,G,RCPT,V1,N1,A1,on,C,"Arts, ""New""",P,D,B,R1,Tuition Fee,0,1250.50,0,0,0,0,0,0,0,ok'
 
@@ -160,3 +163,51 @@ def test_copies_of_details_go_only_where_the_header_then_balances(warehouse, mes
         assert tuples(old.exceptAll(new), ledger.parent_id) == [(-1,), (-1,)] and new.exceptAll(old).isEmpty()
     assert header_detail_faults(after.read_all(LEDGER_TABLES)).where("header_id = -1").isEmpty()
     assert drop_repeated_details(warehouse).isEmpty()
+
+
+def test_details_follow_head_corrections_as_they_come_and_go(spark, seeded):
+    heads = [("ASIA", "Tuition Fee", 100), ("ASIA", "", 20), ("ASIA", None, 3), ("ASIA", "", 4000), ("NOWHERE", "", 9)]
+    lines = [
+        line(entrymode="DUE", sr_no=serial, voucherno=branch, branch_name=branch, f_name=head, due_amount=amount)
+        for serial, (branch, head, amount) in enumerate(heads, 1)
+    ]
+    lines = staged(spark, lines)
+    append_postings(seeded, lines)
+    headers = seeded.snapshot().folders("financialtran")
+
+    def correct(*entries) -> tuple[list, list]:
+        report = repost_blank_heads(seeded, lines, table(spark, "head_corrections", entries))
+        details = tuples(seeded.read("financialtrandetail"), "head_name", "amount", "moduleid", "crcd")
+        return tuples(report, "head_name", "lines", "added_amount", "amount", "header_gap"), details
+
+    first = [(1, 1, 1, "Named"), (3, 1, 2, "Tuition Fee"), (2, 1, 2, "Old"), (4, 1, 3, "Mess Fee"), (5, 1, 5, "Bus")]
+    report = [("Mess Fee", 1, 3, 3, 4000), ("Tuition Fee", 1, 20, 120, 4000)]
+    assert correct(*first) == correct(*first) == (report, [("Mess Fee", 3, 3, "D"), ("Tuition Fee", 120, 1, "D")])
+    details = [("Mess Fee", 20, 3, "D"), ("Tuition Fee", 100, 1, "D")]
+    assert correct((6, 1, 2, "Mess Fee"), (7, 1, 3, None)) == ([("Mess Fee", 1, 20, 20, 4003)], details)
+    assert seeded.snapshot().folders("financialtran") == headers
+    assert detail_head_faults(seeded.snapshot().read_all(DETAIL_TABLES), seeded.read("feetypes")).isEmpty()
+
+
+def test_merged_masters_leave_no_reference_to_a_removed_id(spark, warehouse, tmp_path):
+    tables = {
+        "branches": [(1, "North"), (5, "North"), (2, ""), (3, "")],
+        "fee_modules": [(1, "academic"), (4, "academic")],
+        "feecategory": [("Regular", 1), ("Regular", None)],
+        "feetypes": [{"id": 10 + branch, "f_name": "Bus", "br_id": branch, "fee_headtype": 1} for branch in (1, 2, 5)],
+        "financialtran": [{"id": 1, "brid": 1, "moduleid": 1, "amount": 7}, {"id": 2, "brid": 99, "amount": 1}],
+        "financialtrandetail": [{"financialtranid": 1, "brid": 1, "moduleid": 4, "headid": 11, "amount": 3}] * 2,
+    }
+    adopt_tables(warehouse, write_tables(tmp_path / "data", tables), {*tables, *LEDGER_TABLES})
+    assert tuples(merge_duplicate_masters(warehouse)) == [
+        ("branches", 1, 5, "North", 1, 7, 2, 6),
+        ("fee_modules", 1, 4, "academic", 1, 7, 0, 0),
+        ("feetypes", 11, 15, "Bus", 0, 0, 2, 6),
+    ]
+    assert merge_duplicate_masters(warehouse).isEmpty()
+    assert tuples(warehouse.read("branches"), "id") == [(2,), (3,), (5,)]
+    assert tuples(warehouse.read("fee_modules")) == [(4, "academic")]
+    assert tuples(warehouse.read("feecategory"), "br_id") == [(None,), (5,)]
+    assert tuples(warehouse.read("feetypes"), "id", "br_id", "fee_headtype") == [(12, 2, 4), (15, 5, 4)]
+    assert tuples(warehouse.read("financialtran"), "id", "brid", "moduleid") == [(1, 5, 4), (2, 99, None)]
+    assert tuples(warehouse.read("financialtrandetail"), "brid", "moduleid", "headid", "amount") == [(5, 4, 15, 3)] * 2
