@@ -13,6 +13,13 @@ from tests.messy_tables import messy_tables
 from tests.sample_exports import LOOKUPS
 from tests.support import plan_of, write_tables
 
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -34,11 +41,12 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture
-def scalable_plans(monkeypatch):
+def refuse_unscalable_plans(monkeypatch) -> None:
     """Fail on any plan written or collected that pairs all rows, or gives Python one row at a time."""
 
     def checked(action):
@@ -53,16 +61,15 @@ def scalable_plans(monkeypatch):
     monkeypatch.setattr(DataFrame, "collect", checked(DataFrame.collect))
 
 
+@pytest.fixture
+def scalable_plans(monkeypatch):
+    refuse_unscalable_plans(monkeypatch)
+
+
 @pytest.fixture
 def as_if_large(spark, scalable_plans):
     """Make small tables take the paths of large ones: no broadcasts, and many partitions."""
-    settings = {
-        BROADCAST_LIMIT_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "5",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -1,29 +1,47 @@
-"""Every job that SQL can state returns exactly what its SQL does."""
+"""Every job that SQL can state returns exactly what its SQL does, on sample, messy and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark import inheritable_thread_target
 
 from feeledger.plans.catalog import JOBS
 from feeledger.plans.sql import stated_jobs, statement
+from feeledger.sources.settings import session_settings
+from tests.conftest import AS_IF_LARGE, refuse_unscalable_plans
 from tests.support import assert_same_rows, run_sql
 
-pytestmark = pytest.mark.parametrize("job", stated_jobs())
+JOBS_AT_ONCE = 4
 
 
-def compare(spark, job: str, data_dir: str) -> int:
-    columns, expected = run_sql(statement(job), data_dir)
-    result = JOBS[job](spark, data_dir)
-    assert result.columns == columns
-    assert_same_rows(result.collect(), expected)
-    return len(expected)
+@pytest.fixture(scope="module")
+def folders(data_root, messy_dir, empty_dir) -> dict[str, str]:
+    return {"sample": str(data_root / "sf0.01"), "messy": messy_dir, "empty": empty_dir}
 
 
-def test_on_sample_data(spark, data_root, job):
-    assert compare(spark, job, str(data_root / "sf0.01")) > 0
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected cases as futures. Small jobs mostly wait, so several run at once, each in a session of its own."""
 
+    def run(job: str, tables: str):
+        session = spark.newSession()
+        with session_settings(session, AS_IF_LARGE if tables == "messy" else {}):
+            result = JOBS[job](session, folders[tables])
+            return result.columns, result.collect()
 
-def test_on_messy_rows_without_broadcasts(spark, as_if_large, messy_dir, job):
-    assert compare(spark, job, messy_dir) > 0
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with pytest.MonkeyPatch.context() as monkeypatch, ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        refuse_unscalable_plans(monkeypatch)
+        cases = [(case["job"], case["tables"]) for case in selected]
+        yield {case: pool.submit(inheritable_thread_target(spark)(run), *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_dir, job):
-    compare(spark, job, empty_dir)
+@pytest.mark.parametrize("job", stated_jobs())
+@pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
+def test_a_job_equals_its_sql(results, folders, job, tables):
+    columns, expected = run_sql(statement(job), folders[tables])
+    names, rows = results.pop((job, tables)).result()
+    assert names == columns
+    assert_same_rows(rows, expected)
+    assert expected or tables == "empty"
