@@ -5,7 +5,7 @@ allowed keeps one of them intact in any similar line. Segments are indexed by li
 and each line probes only the few substrings where such a segment could stand.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from feeledger.sources.scratch import materialize
 # A segment that more lines than this share is no evidence by itself, as in a template.
 CROWD = 32
 _LINES_PER_ID = 2**31
+_LONGEST_CHARACTER = 4
 
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
@@ -100,11 +101,35 @@ def _distinct_lines(places: DataFrame) -> DataFrame:
     return with_row_id(lines.withColumns({"identity": fingerprint("line"), "length": F.length("line")}), "line_id")
 
 
-def _segment_key(shorter_by: int, segment: int, shift: int, max_edits: int) -> Column:
-    """The key of a segment of lines `shorter_by` shorter than this one, if it stands here moved by `shift`."""
-    length = F.col("length") - shorter_by
-    start, end = (floor_div(length.cast("bigint") * edge, max_edits + 1).cast("int") for edge in (segment, segment + 1))
-    return F.xxhash64(length, F.lit(segment), F.substring("line", start + shift + 1, end - start))
+def _keys(lines: DataFrame, probes: Sequence[tuple[int, int, int]], max_edits: int) -> DataFrame:
+    """One `key` per line and probe: that of a segment of lines so much shorter, if it stands here so far moved.
+
+    Finding a character in UTF-8 takes a scan. So a line is scanned once, for the bytes of a mark just
+    before each segment, and a probe only counts the few characters from there.
+    """
+    length, segment, shift = F.col("length") - F.col("shorter_by"), F.col("segment"), F.col("shift")
+
+    def edge(characters: Column, number: Column | int) -> Column:
+        return floor_div(characters.cast("bigint") * number, max_edits + 1).cast("int")
+
+    def mark(number: Column | int) -> Column:
+        return F.greatest(edge(F.col("length") - max_edits, number) - max_edits, F.lit(0))
+
+    def bytes_before(number: Column) -> Column:
+        marked = F.col("marks")[number]
+        onward = F.substring("bytes", marked + 1, 3 * max_edits * _LONGEST_CHARACTER).cast("string")
+        return marked + F.octet_length(F.left(onward, edge(length, number) + shift - mark(number)))
+
+    marks = F.array(*[F.octet_length(F.left("line", mark(number))) for number in range(max_edits + 1)])
+    each_probe = F.inline(F.array(*[F.struct(*map(F.lit, probe)) for probe in probes]))
+    end = F.when(segment == max_edits, F.length("bytes")).otherwise(bytes_before(segment + 1))
+    key = F.xxhash64(length, segment, F.substring("bytes", F.col("start") + 1, end - F.col("start")))
+    return (
+        lines.select("line_id", "length", F.col("line").cast("binary").alias("bytes"), marks.alias("marks"))
+        .select("*", each_probe.alias("shorter_by", "segment", "shift"))
+        .withColumn("start", bytes_before(segment))
+        .select("line_id", ((F.col("shorter_by") == 0) & (shift == 0)).alias("own"), key.alias("key"))
+    )
 
 
 def _probes(max_edits: int) -> Iterator[tuple[int, int, int]]:
@@ -124,13 +149,13 @@ def _probes(max_edits: int) -> Iterator[tuple[int, int, int]]:
 def _suspects(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """The lines that meet another at some key, with those `keys`. A probe gets one answer however many it meets."""
     lines = lines.where(F.col("length") >= min_length)
-    keys = [_segment_key(*probe, max_edits) for probe in _probes(max_edits)]
+    probes = list(_probes(max_edits))
     index = (
-        lines.select("line_id", F.explode(F.array(*keys[: max_edits + 1])).alias("key"))
+        _keys(lines, probes[: max_edits + 1], max_edits)
         .groupBy("key")
         .agg(F.count("*").alias("holders"), F.min("line_id").alias("holder"))
     )
-    own, crowded = F.col("probe") <= max_edits, F.col("holders") > CROWD
+    own, crowded = F.col("own"), F.col("holders") > CROWD
 
     def entry(line_id: str, indexed: Column) -> Column:
         use = F.struct("key", indexed.alias("indexed"), crowded.alias("crowded"))
@@ -140,7 +165,7 @@ def _suspects(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     both_sides = F.array(entry("line_id", own), F.when(F.col("holders") == 1, entry("holder", F.lit(True))))
     # The index is stored so that adaptive execution can split the probes of a hot key.
     met = (
-        lines.select("line_id", F.posexplode(F.array(*keys)).alias("probe", "key"))
+        _keys(lines, probes, max_edits)
         .join(materialize(index, "segments"), "key")
         .where((F.col("holders") > 1) | (F.col("holder") != F.col("line_id")))
         .select(F.inline(F.array_compact(both_sides)))
