@@ -12,21 +12,23 @@ from pyspark.sql.pandas.types import from_arrow_type
 SLICE_BYTES = 2 << 20
 
 
-def sliced_udf(function: Callable[[pa.Array], pa.Array], result: pa.DataType) -> Callable[[Column], Column]:
+def sliced_udf(
+    function: Callable[[pa.Array], pa.Array], result: pa.DataType, slice_bytes: int = SLICE_BYTES
+) -> Callable[[Column], Column]:
     """A column function that gives `function` slices of a text or binary column that has no nulls."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(function, slices(batch))
+            yield from map(function, slices(batch, slice_bytes))
 
     # The mark keeps the optimiser from copying the call into filters, which would run it twice.
     return F.arrow_udf(over_slices, from_arrow_type(result)).asNondeterministic()
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive parts of about `SLICE_BYTES`. A longer text is never cut."""
+def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive parts of about `slice_bytes`. A longer text is never cut."""
     _, offsets = flat_bytes(texts)
-    for start, end in zip(*runs(offsets[:-1] // SLICE_BYTES), strict=True):
+    for start, end in zip(*runs(offsets[:-1] // slice_bytes), strict=True):
         yield texts[start:end]
 
 

@@ -2,14 +2,12 @@
 
 import json
 import os
-from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,7 +19,9 @@ _PIECE = pa.struct({"piece": pa.int32(), "start": pa.int64(), "length": pa.int64
 # The first bytes of white space characters outside ASCII.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _WORDS_PER_CALL = 256
-REMEMBERED_WORDS = 500_000
+# Each slice is looked up in the whole memory of words, so slices are larger than usual.
+_SLICE_BYTES = 6 << 20
+REMEMBERED_BYTES = 12 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,11 +37,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens:
     is one piece with the end id alone, and rows with a repeated or null id are encoded like any
     other. The tokenizer, a file of the `tokenizers` library, need only be where the job starts.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder = _Encoder(docs.sparkSession.sparkContext.broadcast((definition, _word_rules(json.loads(definition)))))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
     def cut(texts: pa.Array) -> pa.Array:
-        ids, offsets = flat_lists(encoder.encode(texts))
+        # A worker keeps its copy of a broadcast from task to task, and with it the words that it has learnt.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        ids, offsets = flat_lists(shared.value["encoder"].encode(texts))
         ids, lengths = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
         bounds = offsets_of(-(-lengths // max_tokens))
         text = owners(bounds)
@@ -51,7 +53,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens:
         columns = [piece.astype(np.int32), edges[:-1] - edges[bounds[text]], length, cut_bytes(ids, 4 * edges)]
         return cut_lists(pa.StructArray.from_arrays(columns, _PIECE.names), bounds)
 
-    pieces = sliced_udf(cut, pa.list_(_PIECE))(text_or_empty())
+    pieces = sliced_udf(cut, pa.list_(_PIECE), _SLICE_BYTES)(text_or_empty())
     return docs.select("doc_id", pieces.alias("pieces")).select("doc_id", F.inline("pieces"))
 
 
@@ -78,23 +80,19 @@ def _word_rules(definition: dict) -> tuple[np.ndarray, np.ndarray] | None:
 
 
 class _Encoder:
-    """A task's tokenizer. Where words stand alone it is only asked about those that the task has not met yet."""
+    """A worker's tokenizer. Where words stand alone it is only asked about those that are not remembered."""
 
-    def __init__(self, shared: Broadcast):
-        self.shared = shared
-        self.words, self.ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
-
-    @cached_property
-    def tokenizer(self) -> Tokenizer:
+    def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self.shared.value[0])
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.opens_word, self.token_bytes = _word_rules(json.loads(definition)) or (None, None)
+        self.words, self.ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's list of ids."""
-        if self.shared.value[1] is None:
+        if self.opens_word is None:
             return self._ask(texts)
         data, offsets = flat_bytes(texts)
         cuts = self._word_starts(data)
@@ -106,14 +104,15 @@ class _Encoder:
         return cut_lists(ids, bounds[np.searchsorted(cuts, offsets)])
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        opens_word, starts = self.shared.value[1][0], np.zeros(len(data) + 1, bool)
+        starts = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] == ord(" "))
-        starts[spaces] = opens_word[data[spaces + 1]]
+        starts[spaces] = self.opens_word[data[spaces + 1]]
         return starts
 
     def _recall(self, words: pa.Array) -> np.ndarray:
-        """The places of different words in the memory, after adding the new ones."""
-        self.words, self.ids = self.words[:REMEMBERED_WORDS], self.ids[:REMEMBERED_WORDS]
+        """The places of different words in the memory, after adding the new ones. The earliest met stay."""
+        kept = np.searchsorted(flat_bytes(self.words)[1], REMEMBERED_BYTES) - 1
+        self.words, self.ids = self.words[:kept], self.ids[:kept]
         asked = pc.index_in(self.words, value_set=words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
@@ -128,7 +127,7 @@ class _Encoder:
         joinable = self._word_starts(data)[offsets] & (np.diff(offsets, append=offsets[-1]) > 1)
         joinable[::_WORDS_PER_CALL] = False
         ids, _ = flat_lists(self._ask(cut_bytes(data, offsets[~joinable]).cast(pa.string())))
-        return cut_lists(ids, np.searchsorted(offsets_of(self.shared.value[1][1][ids]), offsets))
+        return cut_lists(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), offsets))
 
     def _ask(self, texts: pa.Array) -> pa.Array:
         encode = self.tokenizer.encode_batch_fast

@@ -37,7 +37,8 @@ def sequence_count(rows, capacity) -> int:
 
 @pytest.mark.parametrize("name", [TOKENIZER, "word_bpe_49k.json"])
 def test_pieces_hold_exactly_the_tokenizer_s_ids(spark, monkeypatch, name):
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 100)
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 1000)
+    monkeypatch.setattr(tokens, "_SLICE_BYTES", 10_000)
     rng = random.Random(11)
     spaces = [" ", " ", "  ", "\n", "\t", "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}", "\x1f"]
     parts = [*spaces, "\0", "it", "'s", "'", "12", "é", "–", "語", "!?", "<|endoftext|>"]
