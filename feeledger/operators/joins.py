@@ -62,23 +62,30 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An inner, left, semi or anti join that spreads each hot key of `rows` over many tasks.
 
-    A key is hot if it would fill half a task, so there are at most a few thousand. Only its rows are
-    salted, and only its lookup rows are repeated for every salt.
+    Only the rows of `hot_keys` are salted, and only their lookup rows are repeated for every salt.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys])
-    hot = frequent_values(rows.select(key_hash.alias("key")), max(0.5 / tasks, _LEAST_HOT_SHARE)).collect()
-    if not hot:
+    is_hot, tasks_filled = hot_keys(rows, keys)
+    if not tasks_filled:
         return rows.join(lookup, list(keys), how)
-    salts = math.ceil(_SALTS_PER_TASK * tasks * max(key.estimate / key.total for key in hot))
-    is_hot = key_hash.isin([key.value for key in hot])
+    salts = math.ceil(_SALTS_PER_TASK * tasks_filled)
     salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(_row_hash(rows, keys), salts)).otherwise(0))
     repeated = lookup.withColumn("_salt", _each_below(F.when(is_hot, salts).otherwise(1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, float]:
+    """A test for the hot keys of `rows`, and how many tasks the hottest would fill: 0 if there is none.
+
+    A key is hot if it would fill half a task, so there are at most a few thousand. Scans the key columns.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys])
+    hot = frequent_values(rows.select(key_hash.alias("key")), max(0.5 / tasks, _LEAST_HOT_SHARE)).collect()
+    return key_hash.isin([key.value for key in hot]), tasks * max((key.estimate / key.total for key in hot), default=0)
+
+
 def _row_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A number that varies among the rows of a key, and is the same when a lost task runs again.
 

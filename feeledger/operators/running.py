@@ -1,11 +1,12 @@
 """Running aggregates over series that may be too long for one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from feeledger.operators.joins import hot_keys
 from feeledger.sources.scratch import materialize
 
 SMALL_RANGE_ROWS = 100_000
@@ -63,8 +64,7 @@ def with_running(
 
     if at_most is not None and at_most <= SMALL_RANGE_ROWS:
         uncut = rows.coalesce(1).withColumn(_SLICE, F.spark_partition_id())
-        totals = each(lambda _, running: running.merge(running.within([_SLICE, *series], order), F.lit(None)))
-        return uncut.select(*rows.columns, *totals)
+        return uncut.select(*rows.columns, *_over_whole([_SLICE, *series], order, columns))
 
     # Range bounds come from a sample, so the cut is stored: both readers below must see the same.
     ranged = rows.repartitionByRange(*series, *order).withColumn(_SLICE, F.spark_partition_id())
@@ -91,3 +91,21 @@ def with_running(
         .join(F.broadcast(carried), "_piece", "left")
         .select(*rows.columns, *each(lambda name, running: running.merge(F.col("_local")[name], F.col("_carry")[name])))
     )
+
+
+def with_running_cut_if_hot(
+    rows: DataFrame, source: DataFrame, series: Sequence[str], order: Sequence[str], **columns: Running
+) -> DataFrame:
+    """Like `with_running`, for many series: only the hot ones are cut and stored, and the rest take one shuffle.
+
+    Hot series are looked for in `source`, the table that `rows` sum up, of which only `series` is read.
+    """
+    is_hot, tasks_filled = hot_keys(source, series)
+    totals = _over_whole(series, order, columns)
+    if not tasks_filled:
+        return rows.select("*", *totals)
+    return rows.where(~is_hot).select("*", *totals).union(with_running(rows.where(is_hot), series, order, **columns))
+
+
+def _over_whole(series: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]) -> list[Column]:
+    return [each.merge(each.within(series, order), F.lit(None)).alias(name) for name, each in columns.items()]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feeledger.operators.components import with_component
 from feeledger.operators.frequent import frequent_values
 from feeledger.operators.joins import BROADCAST_LIMIT_SETTING, fan_out, lookup_join, salted_join
-from feeledger.operators.running import max_before, min_after, sum_before, with_running
+from feeledger.operators.running import max_before, min_after, sum_before, with_running, with_running_cut_if_hot
 from feeledger.sources.settings import session_settings
 from tests.support import connected_groups, plan_of, tuples
 
@@ -35,6 +35,15 @@ def test_running_aggregates_equal_a_window(spark, as_if_large, series):
     assert tuples(actual) == tuples(expected)
 
 
+def test_only_a_hot_series_is_cut_and_stored(spark, as_if_large):
+    rows, value = skewed(spark), F.col("value")
+    before = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    actual = with_running_cut_if_hot(rows, rows, ["key"], ["id"], total=sum_before(value))
+    assert tuples(actual) == tuples(rows.select("*", F.zeroifnull(F.sum(value).over(before))))
+    assert len(actual.inputFiles()) > 1
+    assert tuples(spark.read.parquet(*actual.inputFiles()).groupBy("key").count()) == [(0, 3000)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
     rows = skewed(spark)

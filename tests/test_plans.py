@@ -92,5 +92,11 @@ def test_all_windows_over_an_account_share_one_shuffle_after_the_aggregation(spa
     assert shuffles(plan_of(JOBS[job](spark, sample))) == 2
 
 
+def test_statements_of_ordinary_accounts_take_two_shuffles_and_store_nothing(spark, sample):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        plan = plan_of(JOBS["student_statement"](spark, sample))
+    assert shuffles(plan) == 2 and plan.count("Location:") == 1 and "ledger_staging.parquet" in plan
+
+
 def test_top_debtors_are_cut_before_the_shuffle(spark, sample):
     assert "row_number(), 10, Partial" in plan_of(JOBS["top_debtors"](spark, sample))
