@@ -3,6 +3,9 @@
 The join follows Li, Deng, Wang and Feng (VLDB 2012). A line cut into one segment more than the edits
 allowed keeps one of them intact in any similar line. Segments are indexed by line length and number,
 and each line probes only the few substrings where such a segment could stand.
+
+One similar earlier line is enough to remove a line. So the lines that share a segment are offered
+in growing waves, earliest first, and a crowd of near copies is settled by the first wave.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,12 +16,17 @@ from pyspark.sql import functions as F
 from feeledger.llm.edit_distance import banded_edit_distance
 from feeledger.llm.support.frames import columns_except, fingerprint, floor_div, text_or_empty, with_row_id, workspace
 from feeledger.operators.joins import Lookup, lookup_join, salted_join
+from feeledger.operators.running import sum_before, with_running_cut_if_hot
 from feeledger.sources.scratch import materialize
 
 # A segment that more lines than this share is no evidence by itself, as in a template.
 CROWD = 32
+# So many of the lines at a key are offered first. Each later wave reaches so many times as far.
+FIRST_WAVE = 128
+WAVE_GROWTH = 8
 _LINES_PER_ID = 2**31
 _LONGEST_CHARACTER = 4
+_SKETCH = ("length", "first", "characters", "bigrams")
 
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
@@ -77,7 +85,8 @@ def similar_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) ->
     texts = docs.select(F.col("doc_id").cast("bigint"), "text", F.lit(0).alias("version"))
     with workspace(docs.sparkSession, "similar-lines") as keep:
         suspects = _suspects(_distinct_lines(_places(texts)), max_edits, min_length)
-        pairs = _candidates(suspects, max_edits).select("line_id", "earlier_id").distinct()
+        entries = _entries(suspects)
+        pairs = _candidates(_seekers(entries), entries, max_edits).select("line_id", "earlier_id").distinct()
         verified = _verified(pairs, Lookup(suspects.select("line_id", "line")), max_edits)
         return keep(verified.select("earlier", "later", "edits"))
 
@@ -201,29 +210,48 @@ def _with_sketches(suspects: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _candidates(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """Lines with earlier lines that share a key, and a strand if the key is crowded, and pass the sketches."""
+def _entries(suspects: DataFrame) -> DataFrame:
+    """The lines under each key, and under each strand too if the key is crowded, with how many come before them."""
     strand = F.explode(F.when(F.col("crowded"), F.col("strands")).otherwise(F.array(F.lit(0).cast("bigint"))))
-    entries = suspects.select(
-        F.struct("line_id", "length", "first", "characters", "bigrams").alias("one"), "strands", F.inline("keys")
-    ).select("one", "key", "indexed", strand.alias("strand"))
-    index = entries.where("indexed").select("key", "strand", F.col("one").alias("other"))
-    one, other = F.col("one"), F.col("other")
+    indexed, turn = F.col("indexed"), ["first", "line_id", "indexed"]
+    entries = (
+        suspects.select("line_id", *_SKETCH, "strands", F.inline("keys"))
+        .withColumn("strand", strand)
+        .select("line_id", *_SKETCH, "indexed", F.xxhash64("key", "strand").alias("bucket"))
+    )
+    counts = {"indexed_before": sum_before(indexed.cast("int")), "probes_before": sum_before((~indexed).cast("int"))}
+    return materialize(with_running_cut_if_hot(entries, entries, ["bucket"], turn, **counts), "entries")
+
+
+def _before(indexed: Column) -> Column:
+    return F.when(indexed, F.col("indexed_before")).otherwise(F.col("probes_before"))
+
+
+def _seekers(entries: DataFrame) -> DataFrame:
+    """Each entry with the kinds that it may meet, and how many of them are `waiting`. Probes do not meet probes."""
+    kinds = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("indexed"))))
+    return (
+        entries.withColumn("kind", kinds)
+        .select("line_id", *_SKETCH, "bucket", "kind", _before(F.col("kind")).alias("waiting"))
+        .where(F.col("waiting") > 0)
+    )
+
+
+def _candidates(seekers: DataFrame, offered: DataFrame, max_edits: int) -> DataFrame:
+    """The seekers' lines with those earlier lines, offered in the same bucket, that pass the sketches."""
+    others = offered.select("bucket", F.col("indexed").alias("kind"), F.struct("line_id", *_SKETCH).alias("other"))
+    other = F.col("other")
 
     def flipped(sketch: str) -> Column:
         """An insertion flips one bit less than a replacement, and the lengths say how many there must be."""
-        return F.bit_count(one[sketch].bitwiseXOR(other[sketch])) + one["length"] - other["length"]
+        return F.bit_count(F.col(sketch).bitwiseXOR(other[sketch])) + F.abs(F.col("length") - other["length"])
 
-    in_order = one["first"] > other["first"]
+    unlikeness = flipped("bigrams") + flipped("characters")
     return (
-        salted_join(entries, index, ["key", "strand"], "inner")
+        salted_join(seekers, others, ["bucket", "kind"], "inner")
         .where((flipped("bigrams") <= 4 * max_edits) & (flipped("characters") <= 2 * max_edits))
-        .where(one["first"] != other["first"])
-        .select(
-            F.when(in_order, one["line_id"]).otherwise(other["line_id"]).alias("line_id"),
-            F.when(in_order, other["line_id"]).otherwise(one["line_id"]).alias("earlier_id"),
-            (flipped("bigrams") + flipped("characters")).alias("unlikeness"),
-        )
+        .where(other["first"] < F.col("first"))
+        .select("line_id", other["line_id"].alias("earlier_id"), unlikeness.alias("unlikeness"))
     )
 
 
@@ -238,8 +266,19 @@ def _verified(pairs: DataFrame, texts: Lookup, max_edits: int) -> DataFrame:
 
 
 def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """The lines with a similar earlier one. One is enough, so others are verified only if the likeliest fails."""
-    candidates, texts = _candidates(suspects, max_edits), Lookup(suspects.select("line_id", "line"))
+    """The lines with a similar earlier one. A line leaves the waves when it has found one, or has met them all."""
+    entries, texts = _entries(suspects), Lookup(suspects.select("line_id", "line"))
+    seekers, near, start, end = _seekers(entries), suspects.select("line_id").limit(0), 0, FIRST_WAVE
+    while not seekers.isEmpty():
+        offered = entries.where(_before(F.col("indexed")).between(start, end - 1))
+        found = _confirmed(_candidates(seekers, offered, max_edits), texts, max_edits)
+        unsettled = lookup_join(seekers.where(F.col("waiting") > end), found, ["line_id"], "left_anti")
+        seekers, near, start, end = materialize(unsettled, "seekers"), near.union(found), end, end * WAVE_GROWTH
+    return near
+
+
+def _confirmed(candidates: DataFrame, texts: Lookup, max_edits: int) -> DataFrame:
+    """The lines with a candidate that holds. One is enough, so others are verified only if the likeliest fails."""
     likeliest = candidates.groupBy("line_id").agg(F.min_by("earlier_id", "unlikeness").alias("earlier_id"))
     found = materialize(_verified(materialize(likeliest, "pairs"), texts, max_edits).select("line_id"), "near")
     unsettled = lookup_join(candidates, found, ["line_id"], "left_anti")

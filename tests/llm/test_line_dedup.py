@@ -68,12 +68,29 @@ def test_removal_equals_brute_force_without_python_tasks(spark, as_if_large, mon
 
     monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
     monkeypatch.setattr(line_dedup, "CROWD", 5)
+    monkeypatch.setattr(line_dedup, "FIRST_WAVE", 1)
 
     found = remove_repeated_lines(spark.read.parquet(str(tmp_path / "documents")), min_length=10)
     assert_same_rows(found.select("doc_id", "text", "n_lines", "removed_lines").collect(), brute_force(rows, 2, 10))
     assert not re.findall("Python|Pandas|Arrow|RDD", "".join([*plans, plan_of(found)]))
 
 
+def test_a_crowd_of_near_copies_is_settled_without_its_pairs(spark, as_if_large, monkeypatch):
+    size, compared, candidates = 3000, [], line_dedup._candidates
+
+    def counted(*arguments):
+        pairs = candidates(*arguments)
+        compared.append(pairs.select("line_id", "earlier_id").distinct().count())
+        return pairs
+
+    monkeypatch.setattr(line_dedup, "_candidates", counted)
+    monkeypatch.setattr(line_dedup, "FIRST_WAVE", 4)
+    rows = [(n, f"All rights are reserved by {chr(0x4E00 + n)}") for n in range(size)]
+    kept = remove_repeated_lines(documents(spark, rows)).where(F.col("text") != "").select("doc_id", "text")
+    assert kept.collect() == rows[:1]
+    assert len(compared) == 1 and compared[0] < 6 * size
+
+
 def test_the_join_equals_brute_force(spark):
     lines = [line for line in dict.fromkeys(made_up_lines()) if len(line) >= 8]
     expected = [(one, other, edits) for one, other in combinations(lines, 2) if (edits := distance(other, one)) <= 3]
