@@ -22,6 +22,8 @@ from feeledger.llm.support.words import encode_words, ngrams
 MATCH = 2
 # A larger benchmark is searched for in parts of this much text, which bounds each broadcast.
 PART_BYTES = 16 << 20
+# A task pairs the seeds that it found with so many items at a time, as a template may be in all of them.
+USES_AT_ONCE = 1 << 19
 _ITEM_OVERHEAD_BYTES = 16
 _SCREEN_BITS = 22
 _CELLS_AT_ONCE = 1 << 16
@@ -106,21 +108,28 @@ def _leaks_of(items: pa.Table, docs: DataFrame, rule: Leak) -> Column:
 
     def search(texts: pa.Array) -> pa.Array:
         known, item_ids = shared.value
-        words, offsets = _words(texts)
-        text, item, start, end = _candidates(words, offsets, known, rule)
-        score, first, last = _aligned(words, start, end, item, known)
-        lengths = np.diff(known["offsets"])[item]
-        order = np.lexsort((first, -score, item, text))
-        order = order[(score >= rule.needed(lengths))[order]]
-        best = order[runs(text[order], item[order])[0]]
-        origin, share = offsets[text[best]], score[best] / (MATCH * lengths[best])
-        columns = [share, item_ids.take(item[best]), first[best] - origin, last[best] - origin]
-        leaks = pa.StructArray.from_arrays(columns, list(fields))
-        return cut_lists(leaks, offsets_of(np.bincount(text[best], minlength=len(texts))))
+        text, item, share, first, last = _best_alignments(texts, known, rule)
+        leaks = pa.StructArray.from_arrays([share, item_ids.take(item), first, last], list(fields))
+        return cut_lists(leaks, offsets_of(np.bincount(text, minlength=len(texts))))
 
     return sliced_udf(search, pa.list_(pa.struct(fields)))(text_or_empty())
 
 
+def _best_alignments(texts: pa.Array, index: Index, rule: Leak) -> tuple[np.ndarray, ...]:
+    """The text, item, score, first and last word of each leak, in the order of the texts."""
+    words, offsets = _words(texts)
+    hits, lengths, found = np.stack(_hits(words, offsets, index, rule)), np.diff(index["offsets"]), []
+    for uses in _uses(hits, index, range(len(lengths))):
+        text, item, start, end = _candidates(uses, offsets, index, rule)
+        score, first, last = _aligned(words, start, end, item, index)
+        found.append(np.stack([text, item, score, first, last])[:, score >= rule.needed(lengths[item])])
+    text, item, score, first, last = np.hstack(found)
+    order = np.lexsort((first, -score, item, text))
+    best = order[runs(text[order], item[order])[0]]
+    text, item, origin = text[best], item[best], offsets[text[best]]
+    return text, item, score[best] / (MATCH * lengths[item]), first[best] - origin, last[best] - origin
+
+
 def _index(texts: pa.Array, rule: Leak) -> dict[str, np.ndarray]:
     """The items' words, their different n-grams in rising order, and for each where it first stands in which items."""
     words, offsets = _words(texts)
@@ -136,7 +145,7 @@ def _index(texts: pa.Array, rule: Leak) -> dict[str, np.ndarray]:
         "offsets": offsets,
         "screen": screen,
         "seeds": hashes[order][starts],
-        "uses": np.append(starts, len(order)),
+        "uses": owners(np.append(starts, len(order))) * len(offsets) + item[order],
         "item": item[order],
         "place": order - bounds[item[order]],
     }
@@ -173,12 +182,22 @@ def _document_frequencies(docs: DataFrame, index: Index, rule: Leak) -> tuple[np
     return counts[:seeds], counts[seeds]
 
 
-def _candidates(words: np.ndarray, offsets: np.ndarray, index: Index, rule: Leak) -> tuple[np.ndarray, ...]:
+def _uses(hits: np.ndarray, index: Index, items: range) -> Iterator[np.ndarray]:
+    """Each hit once for every item that has its seed, with that entry of the index, for a few items at a time."""
+    seed = hits[2] * len(index["offsets"])
+    first, after = np.searchsorted(index["uses"], [seed + items.start, seed + items.stop])
+    counts = after - first
+    if counts.sum() <= USES_AT_ONCE or len(items) == 1:
+        yield np.vstack([np.repeat(hits, counts, axis=1), ranges(first, counts)])
+    else:
+        for half in items[: len(items) // 2], items[len(items) // 2 :]:
+            yield from _uses(hits[:, counts > 0], index, half)
+
+
+def _candidates(uses: np.ndarray, offsets: np.ndarray, index: Index, rule: Leak) -> tuple[np.ndarray, ...]:
     """The passages with enough seeds of an item: text, item, and start and end among the words of all texts."""
-    text, place, seed = _hits(words, offsets, index, rule)
-    counts = index["uses"][seed + 1] - index["uses"][seed]
-    use = ranges(index["uses"][seed], counts)
-    (text, place, seed), item = np.repeat([text, place, seed], counts, axis=1), index["item"][use]
+    text, place, seed, use = uses
+    item = index["item"][use]
     # Seeds that put the item's start in the same stretch, as long as the item, share a passage.
     length = np.diff(index["offsets"])[item]
     stretch = (place - index["place"][use]) // length

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from feeledger.llm import decontamination
 from feeledger.llm.decontamination import Leak, align, find_leaks
@@ -67,6 +68,25 @@ def test_odd_rows_and_mass_copies(spark):
     }
 
 
+def test_a_template_that_all_items_share_is_paired_with_a_few_at_a_time(monkeypatch):
+    rng, rule, sizes, candidates = random.Random(11), Leak(), [], decontamination._candidates
+    items = [f"which of the following is {prose(rng, 20)}" for _ in range(300)]
+    texts = [f"{prose(rng, 10)} which of the following is {prose(rng, 30)}" for _ in range(40)]
+    texts[5], texts[9] = f"{prose(rng, 10)} {items[299]}", f"{items[150]} {items[0]}"
+    index = decontamination._index(pa.array(items), rule)
+    index["weight"] = np.ones(len(index["seeds"]), np.int64)
+
+    def measured(uses, *arguments):
+        sizes.append(uses.shape[1])
+        return candidates(uses, *arguments)
+
+    monkeypatch.setattr(decontamination, "_candidates", measured)
+    monkeypatch.setattr(decontamination, "USES_AT_ONCE", 2000)
+    found = zip(*decontamination._best_alignments(pa.array(texts), index, rule), strict=True)
+    assert list(found) == [(5, 299, 1.0, 10, 34), (9, 0, 1.0, 25, 49), (9, 150, 1.0, 0, 24)]
+    assert max(sizes) <= 2000 and sum(sizes) >= 3 * len(items) * len(texts)
+
+
 def test_the_job_flags_exactly_the_documents_that_quote_an_item(spark, data_root):
     docs, items = (sample_rows(data_root / "sf0.01", table) for table in ("documents", "benchmark"))
     quoted = [" ".join(item["text"].split()) for item in items]
