@@ -17,7 +17,7 @@ from feeledger.maintenance.details import drop_repeated_details, repair_detail_h
 from feeledger.maintenance.duplicates import merge_duplicate_masters
 from feeledger.maintenance.purge import purge_double_postings
 from feeledger.maintenance.repost import repost_misspelt_branches, repost_unknown_branches
-from feeledger.maintenance.retract import resent_uploads, retract_uploads
+from feeledger.maintenance.retract import replace_upload, resent_uploads, retract_uploads
 from feeledger.maintenance.students import STUDENT_TABLE
 from feeledger.plans.catalog import JOBS
 from feeledger.posting.database import post_to_database
@@ -85,6 +85,12 @@ def retract(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{len(chosen)} retracted: {chosen}")
 
 
+def replace(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Retract an upload and import its corrected export under a new number, all or nothing."""
+    new = replace_upload(Warehouse(spark, args.warehouse), args.upload_id, args.export, args.new_id, _format(args))
+    print(f"{len(new)} replaced")
+
+
 def correct_heads(spark: SparkSession, args: argparse.Namespace) -> None:
     """Post the details of blank heads from a Parquet table of corrections, and show or store those affected."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -189,14 +195,17 @@ def _parser() -> argparse.ArgumentParser:
     importing.add_argument("--uploads-per-commit", type=int, default=UPLOADS_PER_COMMIT)
     watching = command("watch", watch, "exports", "warehouse")
     watching.add_argument("--every", help="keep looking this often, as in '5 minutes', instead of stopping when done")
-    for reader in (importing, watching):
+    replacing = command("replace", replace, "export", "warehouse")
+    replacing.add_argument("upload_id", type=int, help="the upload to take back")
+    replacing.add_argument("new_id", type=int, help="an unused number for the corrected export")
+    for reader in (importing, watching, replacing):
         reader.add_argument("--preamble-lines", type=int, help="how many title lines open each file")
         reader.add_argument("--date-form", action="append", default=[], help="accept only such dates, as in d/M/yyyy")
         reader.add_argument("--extra-date-form", action="append", default=[], help="accept also, say, 'd MMMM yyyy'")
     retracting = command("retract", retract, "warehouse")
     retracting.add_argument("upload_ids", type=int, nargs="*")
     retracting.add_argument("--resent", action="store_true", help="retract the exports that repeat an earlier one")
-    for handler in (importing, watching, retracting):
+    for handler in (importing, watching, replacing, retracting):
         handler.add_argument("--format", choices=FORMATS, default="ledger")
 
     repairing = command("repair", repair, "warehouse")

@@ -1,4 +1,4 @@
-"""Taking back an upload that should not have been imported, such as an export sent twice."""
+"""Taking back an upload that should not have been imported, such as an export sent twice, or replacing it."""
 
 from collections.abc import Collection
 from functools import partial
@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from feeledger.audits.uploads import upload_overlap
 from feeledger.ingest.formats import LEDGER_EXPORT, ExportFormat
-from feeledger.ingest.importer import with_posted_figures
+from feeledger.ingest.importer import import_into, with_posted_figures
 from feeledger.ingest.records import accepted
 from feeledger.maintenance.purge import restore_copies
 from feeledger.operators.stack import stack
-from feeledger.sources.warehouse import Snapshot, Warehouse
+from feeledger.sources.exports import Upload, find_uploads
+from feeledger.sources.warehouse import Draft, Snapshot, Warehouse
 
 RESENT_SHARE = 0.8
 
@@ -35,21 +36,42 @@ def retract_uploads(
     uploads may use them by now.
     """
     with warehouse.change() as draft:
-        chosen = F.col("upload_id").isin(list(upload_ids))
-        published, retracted = (
-            {row.upload_id for row in draft.read(table).where(chosen).collect()} if draft.has(table) else set()
-            for table in (export_format.uploads_table, export_format.retracted_table)
-        )
-        if unknown := set(upload_ids) - published - retracted:
-            raise LookupError(f"there is no published upload {', '.join(map(str, sorted(unknown)))}")
-        if not published:
-            return
-        draft.append(export_format.retracted_table, draft.read(export_format.uploads_table).where(chosen))
-        if export_format.name == LEDGER_EXPORT.name:
-            restore_copies(draft, chosen)
-        own_tables = (export_format.uploads_table, export_format.records_table, export_format.quarantine_table)
-        tables = (*own_tables, *export_format.posted_figures)
-        draft.concurrently(*[partial(draft.delete, table, chosen) for table in tables])
+        _retract(draft, upload_ids, export_format)
+
+
+def replace_upload(
+    warehouse: Warehouse, upload_id: int, path: str, new_id: int, export_format: ExportFormat = LEDGER_EXPORT
+) -> list[Upload]:
+    """Retract an upload and import its corrected export as `new_id`, and return that if it was new.
+
+    Both happen in one commit, so readers see the old postings or the new ones, never both or neither.
+    If the new export cannot be imported the old upload stays. Replacing it again changes nothing.
+    """
+    offered = find_uploads(warehouse.spark, path, new_id)
+    with warehouse.change() as draft:
+        _retract(draft, [upload_id], export_format)
+        imported = import_into(draft, offered, export_format)
+        if draft.changed and not imported:
+            raise ValueError(f"upload {new_id} exists already, so nothing was replaced")
+    return imported
+
+
+def _retract(draft: Draft, upload_ids: Collection[int], export_format: ExportFormat) -> None:
+    chosen = F.col("upload_id").isin(list(upload_ids))
+    published, retracted = (
+        {row.upload_id for row in draft.read(table).where(chosen).collect()} if draft.has(table) else set()
+        for table in (export_format.uploads_table, export_format.retracted_table)
+    )
+    if unknown := set(upload_ids) - published - retracted:
+        raise LookupError(f"there is no published upload {', '.join(map(str, sorted(unknown)))}")
+    if not published:
+        return
+    draft.append(export_format.retracted_table, draft.read(export_format.uploads_table).where(chosen))
+    if export_format.name == LEDGER_EXPORT.name:
+        restore_copies(draft, chosen)
+    own_tables = (export_format.uploads_table, export_format.records_table, export_format.quarantine_table)
+    tables = (*own_tables, *export_format.posted_figures)
+    draft.concurrently(*[partial(draft.delete, table, chosen) for table in tables])
 
 
 def upload_states(snapshot: Snapshot, export_format: ExportFormat = LEDGER_EXPORT) -> DataFrame:

@@ -13,7 +13,7 @@ from feeledger.ingest.formats import LEDGER_EXPORT, MULTILINE_LEDGER_EXPORT, SIM
 from feeledger.ingest.multiline import multiline_ledger_records
 from feeledger.ingest.records import ledger_records
 from feeledger.maintenance.purge import archive_table, purge_double_postings
-from feeledger.maintenance.retract import resent_uploads, retract_uploads
+from feeledger.maintenance.retract import replace_upload, resent_uploads, retract_uploads
 from feeledger.plans import audits
 from feeledger.posting.ledgers import append_postings
 from feeledger.reports.books import with_detail_totals
@@ -194,6 +194,28 @@ def test_purges_and_retractions_leave_what_the_surviving_upload_posts(spark, see
     assert all(seeded.read(archive_table(name)).isEmpty() for name in LEDGER_TABLES)
 
 
+def test_an_upload_is_replaced_in_one_commit_or_not_at_all(spark, seeded, inbox, capsys):
+    export = inbox / "1.csv"
+    export.write_text(LEDGER_FILE)
+    import_exports(str(inbox), seeded)
+    version = seeded.snapshot().version
+    export.write_text(LEDGER_FILE.replace("Tuition Fee,1000,", "Tuition Fee,1100,"))
+
+    with pytest.raises(ValueError, match="exists already"):
+        replace_upload(seeded, 1, str(export), 1)
+    with pytest.raises(Crash):
+        replace_upload(crashing(seeded, LEDGER_EXPORT.files_table), 1, str(export), 2)
+    assert seeded.snapshot().version == version
+
+    for report in ("1 replaced", "0 replaced"):
+        main(["replace", str(export), seeded.root.path, "1", "2"])
+        assert report in capsys.readouterr().out
+    assert import_exports(str(inbox), seeded) == []
+    assert seeded.snapshot().version == version + 1
+    assert tuples(upload_summary(seeded.snapshot()), "upload_id") == [(2,)]
+    assert tuples(audits.posted_check_totals(spark, seeded.root.path)) == [(1480, 62, 200)]
+
+
 def test_a_full_import_needs_its_lookups(warehouse, inbox):
     with pytest.raises(LookupError, match="branches"):
         import_exports(str(inbox), warehouse)
