@@ -94,13 +94,19 @@ def with_running(
 
 
 def with_running_cut_if_hot(
-    rows: DataFrame, source: DataFrame, series: Sequence[str], order: Sequence[str], **columns: Running
+    rows: DataFrame,
+    source: DataFrame,
+    series: Sequence[str],
+    order: Sequence[str],
+    harmless: int = 0,
+    **columns: Running,
 ) -> DataFrame:
     """Like `with_running`, for many series: only the hot ones are cut and stored, and the rest take one shuffle.
 
     Hot series are looked for in `source`, the table that `rows` sum up, of which only `series` is read.
+    A series with no more than `harmless` rows there is left uncut, whatever its share.
     """
-    is_hot, tasks_filled = hot_keys(source, series)
+    is_hot, tasks_filled = hot_keys(source, series, harmless)
     totals = _over_whole(series, order, columns)
     if not tasks_filled:
         return rows.select("*", *totals)

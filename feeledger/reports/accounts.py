@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feeledger.functions.amounts import added, debit_and_credit, money, net_amount, share, total
 from feeledger.operators.blanks import fill_blanks
-from feeledger.operators.running import sum_before, with_running_cut_if_hot
+from feeledger.operators.running import SMALL_RANGE_ROWS, sum_before, with_running_cut_if_hot
 
 TOP_DEBTORS = 10
 
@@ -38,7 +38,7 @@ def statements(lines: DataFrame) -> DataFrame:
     movement = F.col("debit") - F.col("credit")
     entries = _with_net(lines).groupBy("admno", *order).agg(*debit_and_credit(F.col("net")))
     earlier = {"entries": sum_before(F.lit(1)), "brought_forward": sum_before(movement)}
-    return with_running_cut_if_hot(entries, fill_blanks(lines), ["admno"], order, **earlier).select(
+    return with_running_cut_if_hot(entries, fill_blanks(lines), ["admno"], order, SMALL_RANGE_ROWS, **earlier).select(
         "admno",
         *order,
         (F.col("entries") + 1).alias("entry_no"),

@@ -7,15 +7,17 @@ import pytest
 from feeledger import import_exports
 from feeledger.ingest.records import accepted, ledger_records
 from feeledger.plans.catalog import JOBS
+from feeledger.plans.sql import statement
 from feeledger.posting.headers import header_totals, ledger_lines
 from feeledger.posting.ledgers import build_details, build_parents
 from feeledger.posting.lookups import Lookups, head_lookup
+from feeledger.reports import accounts
 from feeledger.schemas import LEDGERS, LOOKUP_TABLES
 from feeledger.sources.exports import find_uploads, open_lines
 from feeledger.sources.settings import session_settings
 from feeledger.sources.tables import read_staging, read_table, read_tables
 from tests.sample_exports import LEDGER_FILE
-from tests.support import plan_of
+from tests.support import assert_same_rows, plan_of, run_sql
 
 LARGEST_METHOD_THE_JVM_COMPILES = 8000
 
@@ -93,10 +95,16 @@ def test_all_windows_over_an_account_share_one_shuffle_after_the_aggregation(spa
 
 
 def test_statements_of_ordinary_accounts_take_two_shuffles_and_store_nothing(spark, sample):
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        plan = plan_of(JOBS["student_statement"](spark, sample))
+    plan = plan_of(JOBS["student_statement"](spark, sample))
     assert shuffles(plan) == 2 and plan.count("Location:") == 1 and "ledger_staging.parquet" in plan
 
 
+def test_the_statement_of_a_hot_account_is_cut_and_stays_the_same(spark, sample, scalable_plans, monkeypatch):
+    monkeypatch.setattr(accounts, "SMALL_RANGE_ROWS", 10)
+    result = JOBS["student_statement"](spark, sample)
+    assert any("/ranges-" in path for path in result.inputFiles())
+    assert_same_rows(result.collect(), run_sql(statement("student_statement"), sample)[1])
+
+
 def test_top_debtors_are_cut_before_the_shuffle(spark, sample):
     assert "row_number(), 10, Partial" in plan_of(JOBS["top_debtors"](spark, sample))
