@@ -5,15 +5,21 @@ A text is an array of symbols from 0 that ends with its only 0.
 
 import numpy as np
 
-from feeledger.llm.support.arrays import offsets_of
+from feeledger.llm.support.arrays import offsets_of, ranges, runs
 
 _COMPARED_AT_ONCE = 1 << 18
+_FEWEST_INDUCED = 128
+_MOST_INDUCED = 1 << 14
+# Marks a place that the current scan has yet to fill.
+_AWAITED = -1
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The starts of the text's suffixes in rising order, in linear time."""
     if len(text) == 1:
         return np.zeros(1, np.int32)
+    # NumPy sorts symbols of up to 16 bits by counting.
+    text = text.astype(np.min_scalar_type(text.max()))
     smaller = _classify(text)
     leftmost = np.concatenate([[False], smaller[1:] & ~smaller[:-1]])
     starts = np.flatnonzero(leftmost)
@@ -51,24 +57,48 @@ def _classify(text: np.ndarray) -> np.ndarray:
 
 def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """Put the seeds at the ends of their buckets, then derive the places of the larger and the smaller suffixes."""
-    bounds = offsets_of(np.bincount(text))
+    sizes = np.bincount(2 * text.astype(np.int64) + smaller, minlength=2 * int(text.max()) + 2)
+    bounds, for_larger = offsets_of(sizes)[::2], np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
     seeds = seeds[np.argsort(text[seeds], kind="stable")]
-    symbols = text[seeds]
-    seeds_through = np.cumsum(np.bincount(symbols))
-    # An empty place holds suffix 0, which induces nothing.
-    suffixes = np.zeros(len(text), np.int32)
-    suffixes[bounds[symbols + 1] - seeds_through[symbols] + np.arange(len(seeds))] = seeds
-
-    places = memoryview(suffixes)
-    for wanted, free, scan, step in ((~smaller, bounds[:-1], places, 1), (smaller, bounds[1:] - 1, places[::-1], -1)):
-        # Symbol 0 precedes no suffix, so it can stand for "nothing to induce".
-        bucket_before, free = memoryview(np.roll(text * wanted, 1)), free.tolist()
-        for suffix in scan:
-            if bucket := bucket_before[suffix]:
-                place = free[bucket]
-                places[place] = suffix - 1
-                free[bucket] = place + step
-    return suffixes
+    seed_counts = np.bincount(text[seeds], minlength=len(bounds) - 1)
+    # A place that stays empty during a scan holds suffix 0, which induces nothing.
+    suffixes = for_larger * np.int32(_AWAITED)
+    suffixes[ranges(bounds[1:] - seed_counts, seed_counts)] = seeds
+    _scan(suffixes, np.roll(text * ~smaller, 1), bounds[:-1].copy())
+
+    suffixes[1:][~for_larger[1:]] = _AWAITED
+    backwards = suffixes[::-1].copy()
+    _scan(backwards, np.roll(text * smaller, 1), len(text) - bounds[1:])
+    return backwards[::-1].copy()
+
+
+def _scan(places: np.ndarray, bucket_before: np.ndarray, free: np.ndarray) -> None:
+    """For each suffix in `places` in turn, put the one that starts before it in the next `free` place of its bucket.
+
+    Bucket 0 stands for "nothing to induce". The suffixes up to the first awaited place do not depend
+    on each other, so they induce in one step. Where they are few, as in a long run of one symbol,
+    a plain loop is faster.
+    """
+    place_view, bucket_view, free_view = map(memoryview, (places, bucket_before, free))
+    at = 0
+    while at < len(places):
+        ready = places[at : at + _MOST_INDUCED]
+        ready = ready[: (ready == _AWAITED).argmax() or None]
+        if len(ready) < _FEWEST_INDUCED:
+            for suffix in place_view[at : at + _FEWEST_INDUCED]:
+                if bucket := bucket_view[suffix]:
+                    place_view[free_view[bucket]] = suffix - 1
+                    free_view[bucket] += 1
+        else:
+            buckets = bucket_before.take(ready)
+            order = buckets.argsort(kind="stable")[len(ready) - np.count_nonzero(buckets) :]
+            buckets = buckets.take(order)
+            starts, ends = runs(buckets)
+            used, counts = buckets.take(starts), ends - starts
+            first = free.take(used)
+            places[(first - starts).repeat(counts) + np.arange(len(order))] = ready.take(order) - 1
+            free[used] = first + counts
+        at += max(len(ready), _FEWEST_INDUCED)
 
 
 def _name_substrings(text: np.ndarray, starts: np.ndarray, order: np.ndarray) -> np.ndarray:

@@ -42,6 +42,18 @@ def test_suffixes_and_common_prefixes_equal_plain_sorting(symbols, repeats):
     assert shared.tolist() == [0, *(len(commonprefix([text[a:], text[b:]])) for a, b in pairwise(suffixes))]
 
 
+@pytest.mark.parametrize("fewest, most", [(1, 1), (1, 50), (8, 50), (128, 1 << 14)])
+def test_the_order_is_the_same_however_many_suffixes_induce_at_once(monkeypatch, fewest, most):
+    monkeypatch.setattr("feeledger.llm.suffix_array._FEWEST_INDUCED", fewest)
+    monkeypatch.setattr("feeledger.llm.suffix_array._MOST_INDUCED", most)
+    rng = random.Random(16)
+    texts = [[*rng.choices(range(1, top), k=600), top] * 2 for top in (3, 255, 256, 65_535, 65_536)]
+    texts += [[1], [2] * 700, [1, 2] * 400, [2] * 300 + [3] + [2] * 300 + [1], list(range(600, 0, -1))]
+    for text in ([*symbols, 0] for symbols in texts):
+        expected = sorted(range(len(text)), key=lambda start: text[start:])
+        assert suffix_array(np.array(text, np.int32)).tolist() == expected
+
+
 @pytest.mark.parametrize("length, shard_bytes", [(50, 20_000), (7, 1 << 20)])
 def test_equals_brute_force_across_blocks_and_split_shards(spark, as_if_large, monkeypatch, length, shard_bytes):
     monkeypatch.setattr(substring_dedup, "SHARD_BYTES", shard_bytes)
