@@ -2,18 +2,21 @@
 
 The join follows Li, Deng, Wang and Feng (VLDB 2012). A line cut into one segment more than the edits
 allowed keeps one of them intact in any similar line. Segments are indexed by line length and number,
-and each line probes only the few substrings where such a segment could stand.
+and each line probes only the few substrings where such a segment could stand. Lines that are
+allowed more edits for their length get their keys from `line_segments`.
 
 One similar earlier line is enough to remove a line. So the lines that share a segment are offered
 in growing waves, earliest first, and a crowd of near copies is settled by the first wave.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feeledger.llm.edit_distance import banded_edit_distance
+from feeledger.llm.edit_distance import banded_edit_distance, limited_edit_distance
+from feeledger.llm.line_segments import Tolerance, probe_keys, screened, segment_keys, zones
 from feeledger.llm.support.frames import columns_except, fingerprint, floor_div, text_or_empty, with_row_id, workspace
 from feeledger.operators.joins import Lookup, lookup_join, salted_join
 from feeledger.operators.running import sum_before, with_running_cut_if_hot
@@ -24,13 +27,21 @@ CROWD = 32
 # So many of the lines at a key are offered first. Each later wave reaches so many times as far.
 FIRST_WAVE = 128
 WAVE_GROWTH = 8
+# Zones are joined in a few batches of about so many segments, which lessens the disk in use.
+BATCH_SEGMENTS = 10_000_000
+_MOST_BATCHES = 16
 _LINES_PER_ID = 2**31
 _LONGEST_CHARACTER = 4
-_SKETCH = ("length", "first", "characters", "bigrams")
+_COUNTED_LETTERS = "aeiounrstldmkhcg"
+_SKETCH = ("length", "first", "characters", "bigrams", "letters")
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
-    """Remove each line that is within `max_edits` character edits of an earlier line of any document.
+def remove_repeated_lines(
+    docs: DataFrame, max_edits: int = 2, min_length: int = 20, edit_percent: int = 0
+) -> DataFrame:
+    """Remove each line that is within the allowed character edits of an earlier line of any document.
+
+    Two lines are allowed `max_edits`, or `edit_percent` of the longer one's length if that is more.
 
     Lines end at line feeds and are ordered by `doc_id`, then by their place. They are judged on the
     input, so the earlier line need not stay itself. Lines shorter than `min_length` only match exact
@@ -40,6 +51,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int =
     A null text stays null and has no lines, like an empty one. Lines at the same place of rows that
     share an id remove nothing from each other. A row without an id stays whole and removes nothing.
     """
+    tolerance = Tolerance(max_edits, edit_percent)
     texts = docs.select(
         F.struct(*columns_except(docs, ["text", "n_lines", "removed_lines"])).alias("row"),
         F.col("doc_id").cast("bigint"),
@@ -49,7 +61,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int =
     with workspace(docs.sparkSession, "removed-lines") as keep:
         places = _places(texts)
         lines = _distinct_lines(places)
-        near = _near_copies(_suspects(lines, max_edits, min_length), max_edits).withColumn("near", F.lit(True))
+        near = _near_copies(_suspects(lines, tolerance, min_length), tolerance).withColumn("near", F.lit(True))
         repeated = (
             lookup_join(lines.drop("line"), near, ["line_id"])
             .where(F.isnotnull("near") | (F.col("copies") > 1))
@@ -77,17 +89,18 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int =
     )
 
 
-def similar_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
+def similar_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20, edit_percent: int = 0) -> DataFrame:
     """The join itself: every pair of different lines, `earlier` and `later`, with its number of `edits`.
 
     Lines are taken as in `remove_repeated_lines`, and each is listed once however many copies it has.
     """
+    tolerance = Tolerance(max_edits, edit_percent)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text", F.lit(0).alias("version"))
     with workspace(docs.sparkSession, "similar-lines") as keep:
-        suspects = _suspects(_distinct_lines(_places(texts)), max_edits, min_length)
+        suspects = _suspects(_distinct_lines(_places(texts)), tolerance, min_length)
         entries = _entries(suspects)
-        pairs = _candidates(_seekers(entries), entries, max_edits).select("line_id", "earlier_id").distinct()
-        verified = _verified(pairs, Lookup(suspects.select("line_id", "line")), max_edits)
+        pairs = _candidates(_seekers(entries), entries, tolerance).select("line_id", "earlier_id").distinct()
+        verified = _verified(pairs, Lookup(suspects.select("line_id", "line")), tolerance)
         return keep(verified.select("earlier", "later", "edits"))
 
 
@@ -155,44 +168,61 @@ def _probes(max_edits: int) -> Iterator[tuple[int, int, int]]:
             yield from ((shorter_by, segment, shift) for shift in shifts if shorter_by or shift)
 
 
-def _suspects(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """The lines that meet another at some key, with those `keys`. A probe gets one answer however many it meets."""
-    lines = lines.where(F.col("length") >= min_length)
-    probes = list(_probes(max_edits))
-    index = (
-        _keys(lines, probes[: max_edits + 1], max_edits)
-        .groupBy("key")
-        .agg(F.count("*").alias("holders"), F.min("line_id").alias("holder"))
-    )
-    own, crowded = F.col("own"), F.col("holders") > CROWD
+def _suspects(lines: DataFrame, tolerance: Tolerance, min_length: int) -> DataFrame:
+    """The lines that meet another at some key, with those `keys`."""
+    length, max_edits = F.col("length"), tolerance.edits
+    lines = lines.where(length >= min_length)
+    short, probes = lines.where(~tolerance.grown(length)), list(_probes(max_edits))
+    index = _index(_keys(short, probes[: max_edits + 1], max_edits))
+    meetings = _meetings(_keys(short, probes, max_edits), index, F.col("holders") > CROWD)
+    for batch in _zone_batches(lines, tolerance):
+        with workspace(lines.sparkSession, "meetings") as keep:
+            index = _index(segment_keys(batch))
+            # Strands hold for `max_edits` only, so these keys are never taken as crowded.
+            meetings = meetings.union(keep(_meetings(screened(probe_keys(batch), index), index, F.lit(False))))
+    met = meetings.groupBy("line_id").agg(F.collect_set("entry").alias("keys"))
+    suspects = lookup_join(lines.drop("identity", "copies"), materialize(met, "met"), ["line_id"], "inner")
+    return materialize(_with_sketches(suspects, tolerance), "suspects")
+
+
+def _zone_batches(lines: DataFrame, tolerance: Tolerance) -> list[DataFrame]:
+    length = F.col("length")
+    segments = lines.where(tolerance.grown(length)).agg(F.sum(tolerance.at(length) + 1)).first()[0] or 0
+    count = min(math.ceil(segments / BATCH_SEGMENTS), _MOST_BATCHES)
+    return [zones(lines, tolerance).where(F.pmod("zone", F.lit(count)) == number) for number in range(count)]
+
+
+def _index(segments: DataFrame) -> DataFrame:
+    """It is stored so that adaptive execution can split the probes of a hot key."""
+    index = segments.groupBy("key").agg(F.count("*").alias("holders"), F.min("line_id").alias("holder"))
+    return materialize(index, "segments")
+
+
+def _meetings(probes: DataFrame, index: DataFrame, crowded: Column) -> DataFrame:
+    """An `entry` for each line and key at which it meets another. A probe gets one answer however many it meets."""
 
     def entry(line_id: str, indexed: Column) -> Column:
         use = F.struct("key", indexed.alias("indexed"), crowded.alias("crowded"))
         return F.struct(F.col(line_id).alias("line_id"), use.alias("entry"))
 
     # Several holders of a key meet each other. A single one must be told that it was met.
-    both_sides = F.array(entry("line_id", own), F.when(F.col("holders") == 1, entry("holder", F.lit(True))))
-    # The index is stored so that adaptive execution can split the probes of a hot key.
-    met = (
-        _keys(lines, probes, max_edits)
-        .join(materialize(index, "segments"), "key")
+    both_sides = F.array(entry("line_id", F.col("own")), F.when(F.col("holders") == 1, entry("holder", F.lit(True))))
+    return (
+        probes.join(index, "key")
         .where((F.col("holders") > 1) | (F.col("holder") != F.col("line_id")))
         .select(F.inline(F.array_compact(both_sides)))
-        .groupBy("line_id")
-        .agg(F.collect_set("entry").alias("keys"))
     )
-    suspects = lookup_join(lines.drop("identity", "copies"), materialize(met, "met"), ["line_id"], "inner")
-    return materialize(_with_sketches(suspects, max_edits), "suspects")
 
 
-def _with_sketches(suspects: DataFrame, max_edits: int) -> DataFrame:
+def _with_sketches(suspects: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Add what rules most pairs out without their texts.
 
     `characters` and `bigrams` hold the parities of hashed counts; an edit flips at most 2 and 4 bits.
     `strands` hashes the subsequences of `2 * max_edits + 1` classes of characters. An edit touches at
-    most two classes, so similar lines have one strand in common.
+    most two classes, so similar lines have one strand in common. Many edits would blur all
+    three, so a line that is allowed more than `max_edits` has the counts of some `letters` instead.
     """
-    codes, classes = F.col("codes"), 2 * max_edits + 1
+    codes, classes = F.col("codes"), 2 * tolerance.edits + 1
 
     def parities(values: Column) -> Column:
         one = F.lit(1).cast("bigint")
@@ -203,8 +233,11 @@ def _with_sketches(suspects: DataFrame, max_edits: int) -> DataFrame:
 
     bigrams = F.transform(codes, lambda code, place: F.hash(code, F.get(codes, place + 1)))
     strands = F.when(F.array_contains("keys.crowded", True), F.array(*map(strand, range(classes))))
+    short = F.when(~tolerance.grown(F.col("length")), F.col("line"))
+    counts = [F.octet_length("line") - F.octet_length(F.replace("line", F.lit(each))) for each in _COUNTED_LETTERS]
     return (
-        suspects.withColumn("codes", F.transform(F.split("line", ""), lambda character: F.ascii(character)))
+        suspects.withColumn("codes", F.transform(F.split(short, ""), lambda character: F.ascii(character)))
+        .withColumn("letters", F.array(*counts))
         .withColumns({"characters": parities(codes), "bigrams": parities(bigrams), "strands": strands})
         .drop("codes")
     )
@@ -237,50 +270,57 @@ def _seekers(entries: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(seekers: DataFrame, offered: DataFrame, max_edits: int) -> DataFrame:
+def _candidates(seekers: DataFrame, offered: DataFrame, tolerance: Tolerance) -> DataFrame:
     """The seekers' lines with those earlier lines, offered in the same bucket, that pass the sketches."""
     others = offered.select("bucket", F.col("indexed").alias("kind"), F.struct("line_id", *_SKETCH).alias("other"))
-    other = F.col("other")
+    other, max_edits = F.col("other"), tolerance.edits
+    longer, surplus = F.greatest("length", other["length"]), F.abs(F.col("length") - other["length"])
 
     def flipped(sketch: str) -> Column:
         """An insertion flips one bit less than a replacement, and the lengths say how many there must be."""
-        return F.bit_count(F.col(sketch).bitwiseXOR(other[sketch])) + F.abs(F.col("length") - other["length"])
+        return F.bit_count(F.col(sketch).bitwiseXOR(other[sketch])) + surplus
 
-    unlikeness = flipped("bigrams") + flipped("characters")
+    # An edit changes two counts, or one count and the length.
+    recounted = sum((F.abs(F.col("letters")[n] - other["letters"][n]) for n in range(len(_COUNTED_LETTERS))), surplus)
+    by_counts = (surplus <= tolerance.at(longer)) & (recounted <= 2 * tolerance.at(longer))
+    by_parities = (flipped("bigrams") <= 4 * max_edits) & (flipped("characters") <= 2 * max_edits)
+    unlikeness = F.when(tolerance.grown(longer), recounted).otherwise(flipped("bigrams") + flipped("characters"))
     return (
         salted_join(seekers, others, ["bucket", "kind"], "inner")
-        .where((flipped("bigrams") <= 4 * max_edits) & (flipped("characters") <= 2 * max_edits))
+        .where(F.when(tolerance.grown(longer), by_counts).otherwise(by_parities))
         .where(other["first"] < F.col("first"))
         .select("line_id", other["line_id"].alias("earlier_id"), unlikeness.alias("unlikeness"))
     )
 
 
-def _verified(pairs: DataFrame, texts: Lookup, max_edits: int) -> DataFrame:
+def _verified(pairs: DataFrame, texts: Lookup, tolerance: Tolerance) -> DataFrame:
     """Pairs are small but costly, so they are spread over all cores whatever their size."""
     spark = pairs.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     pairs = texts.named("line_id", "later").join(pairs.repartition(tasks, "line_id", "earlier_id"), ["line_id"])
     pairs = texts.named("earlier_id", "earlier").join(pairs, ["earlier_id"])
-    edits = banded_edit_distance(F.col("later"), F.col("earlier"), max_edits)
-    return pairs.withColumn("edits", edits).where(F.col("edits") <= max_edits)
+    both, longer = (F.col("later"), F.col("earlier")), F.greatest(F.length("later"), F.length("earlier"))
+    many, few = limited_edit_distance(*both, tolerance.at(longer)), banded_edit_distance(*both, tolerance.edits)
+    edits = F.when(tolerance.grown(longer), many).otherwise(few)
+    return pairs.withColumn("edits", edits).where(F.col("edits") <= tolerance.at(longer))
 
 
-def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
+def _near_copies(suspects: DataFrame, tolerance: Tolerance) -> DataFrame:
     """The lines with a similar earlier one. A line leaves the waves when it has found one, or has met them all."""
     entries, texts = _entries(suspects), Lookup(suspects.select("line_id", "line"))
     seekers, near, start, end = _seekers(entries), suspects.select("line_id").limit(0), 0, FIRST_WAVE
     while not seekers.isEmpty():
         offered = entries.where(_before(F.col("indexed")).between(start, end - 1))
-        found = _confirmed(_candidates(seekers, offered, max_edits), texts, max_edits)
+        found = _confirmed(_candidates(seekers, offered, tolerance), texts, tolerance)
         unsettled = lookup_join(seekers.where(F.col("waiting") > end), found, ["line_id"], "left_anti")
         seekers, near, start, end = materialize(unsettled, "seekers"), near.union(found), end, end * WAVE_GROWTH
     return near
 
 
-def _confirmed(candidates: DataFrame, texts: Lookup, max_edits: int) -> DataFrame:
+def _confirmed(candidates: DataFrame, texts: Lookup, tolerance: Tolerance) -> DataFrame:
     """The lines with a candidate that holds. One is enough, so others are verified only if the likeliest fails."""
     likeliest = candidates.groupBy("line_id").agg(F.min_by("earlier_id", "unlikeness").alias("earlier_id"))
-    found = materialize(_verified(materialize(likeliest, "pairs"), texts, max_edits).select("line_id"), "near")
+    found = materialize(_verified(materialize(likeliest, "pairs"), texts, tolerance).select("line_id"), "near")
     unsettled = lookup_join(candidates, found, ["line_id"], "left_anti")
     others = materialize(unsettled.select("line_id", "earlier_id").distinct(), "pairs")
-    return materialize(found.union(_verified(others, texts, max_edits).select("line_id").distinct()), "near")
+    return materialize(found.union(_verified(others, texts, tolerance).select("line_id").distinct()), "near")

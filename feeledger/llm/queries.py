@@ -18,6 +18,8 @@ from feeledger.sources.tables import read_table
 
 # A document is taken to be of good quality from this score on.
 QUALITY_CUTOFF = 0.3
+# A line is often a paragraph, so the edits that leave it a copy grow with its length.
+LINE_EDIT_PERCENT = 5
 SHARDS = 8
 TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
@@ -119,8 +121,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that repeat an earlier line within two edits."""
-    return remove_repeated_lines(_texts(spark, data_dir)).select(
+    """Each document without the lines that repeat an earlier line within two edits or 5% of the longer one."""
+    return remove_repeated_lines(_texts(spark, data_dir), edit_percent=LINE_EDIT_PERCENT).select(
         "doc_id", F.col("n_lines").cast("bigint"), F.size("removed_lines").cast("bigint").alias("n_removed"), "text"
     )
 

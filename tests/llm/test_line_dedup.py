@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from feeledger.llm import line_dedup
 from feeledger.llm.edit_distance import banded_edit_distance
 from feeledger.llm.line_dedup import remove_repeated_lines, similar_lines
-from tests.llm.corpus import documents, edited, levenshtein
+from feeledger.llm.queries import deduplicated_lines
+from tests.llm.corpus import documents, edited, levenshtein, prose, words
 from tests.support import assert_same_rows, plan_of
 
 
@@ -104,5 +105,40 @@ def test_very_long_lines_and_very_many_lines(spark):
     assert dict(found) == dict(rows) | {2: "", 4: "again\n"}
 
 
+def test_a_paragraph_with_changed_words_is_a_repeat(spark, tmp_path):
+    # The paragraphs and their edited copies are made up for the test.
+    rng = random.Random(16)
+    short, long, fresh = words(rng, 90), words(rng, 4000), prose(rng, 90)
+    rows = [
+        (1, f"{' '.join(short)}\n{' '.join(long)}"),
+        (2, f"{' '.join([*short[:40], 'changed', *short[41:]])}\n{fresh}"),
+        (3, " ".join(word if n % 30 else "changed" for n, word in enumerate(long))),
+        (4, " ".join(word if n % 9 else "changed" for n, word in enumerate(short))),
+    ]
+    documents(spark, rows).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    found = deduplicated_lines(spark, str(tmp_path)).select("doc_id", "text").collect()
+    assert dict(found) == dict(rows) | {2: fresh, 3: ""}
+
+
+def test_edits_that_grow_with_the_length_equal_brute_force(spark, monkeypatch):
+    # Made-up lines of many lengths, each with copies that are damaged just within and beyond its limit.
+    rng, lines = random.Random(17), []
+    for length in [*range(55, 140, 2), 60, 80, 90, 200, 202, 203, 303, 304, 456, 460, 700]:
+        base, limit = "".join(rng.choices("abcé語😀 ", k=length)), length // 20
+        lines += [base, base[limit:], base[:-limit], base[limit + 1 :], "x" * limit + base, "x" * (limit + 1) + base]
+        for put in ("", "x", r"x\2"):
+            lines.append(re.sub(f"(.{{{length // (limit + 1) - 1}}})(.)", rf"\1{put}", base, count=limit))
+        lines += ["".join(edited(rng, base, limit + more, "abxé😀")) for more in (0, 1)]
+    lines = list(dict.fromkeys(rng.sample(lines, len(lines))))
+    docs = documents(spark, enumerate(lines))
+    sides = docs.select("doc_id", "text")
+    pairs = sides.toDF("a", "earlier").join(sides.toDF("b", "later"), F.col("a") < F.col("b"))
+    close = pairs.where(F.abs(F.length("earlier") - F.length("later")) <= F.length("later") / 10)
+    measured = close.select("earlier", "later", F.levenshtein("earlier", "later")).collect()
+    expected = [row for row in measured if row[2] <= max(2, len(row[0]) // 20, len(row[1]) // 20)]
+    monkeypatch.setattr(line_dedup, "BATCH_SEGMENTS", 3000)
+    assert_same_rows(similar_lines(docs, edit_percent=5).collect(), expected)
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
