@@ -1,7 +1,8 @@
 """Near-duplicate embeddings, found by sorted projection passes (after Charikar, STOC 2002).
 
 Each pass orders the vectors by a string of random hyperplane signs and compares each with the next
-few. The verified pairs of all passes are united into components. A crowd of near copies has more
+few. Where more vectors share their leading signs than a window holds, that whole run is compared in
+tiles. The verified pairs of all passes are united into components. A crowd of near copies has more
 links than a window shows, so links are then counted exactly within each component.
 """
 
@@ -35,8 +36,8 @@ def near_duplicate_vectors(
 
     Returns one row for each: `vec_id`, `n_links` (other rows linked directly), `component_id` (the
     smallest id reachable) and `kept` (whether that is its own). No pair below the threshold is
-    linked. The number of passes follows the size of the largest label, so that among evenly spread
-    vectors a lone pair at the threshold is found with probability `recall` at any size.
+    linked. The number of passes follows the size of the largest label, so that a lone pair at the
+    threshold is found with probability `recall` at any size, however densely other vectors surround it.
 
     A row links with nothing if its id, label or vector is null, or if the vector is zero or has a
     null or non-finite component; without an id it is kept and its component is null. Vectors of
@@ -57,10 +58,18 @@ def near_duplicate_vectors(
         largest = points.groupBy("family").count().agg(F.max("count")).first()[0] or 0
         passes = range(passes_needed(largest, threshold, window, recall))
         links = vectors.sparkSession.createDataFrame([], LINK).limit(0)
-        for first in passes[::_PASSES_PER_SHUFFLE]:
-            found = _window_links(points, passes[first : first + _PASSES_PER_SHUFFLE], threshold, window, seed)
-            links = materialize(links.union(found).distinct(), "links")
-        members = points.join(components(links).toDF("member", "group"), "member")
+        batches = [passes[first : first + _PASSES_PER_SHUFFLE] for first in passes[::_PASSES_PER_SHUFFLE]]
+        orders = [_sort_keys(points, batch, seed) for batch in batches]
+        for keyed in orders:
+            links = materialize(links.union(_window_links(points, keyed, threshold, window)).distinct(), "links")
+        groups, bridges = components(links), links.limit(0)
+        for keyed in orders:
+            crowded = _long_runs(keyed, groups, _leading_signs(largest, window), window)
+            if not crowded.isEmpty():
+                bridges = bridges.union(_run_links(points, crowded, threshold))
+        if not bridges.isEmpty():
+            groups = components(bridges.union(groups))
+        members = points.join(groups.toDF("member", "group"), "member")
         linked = materialize(_count_links(materialize(members, "members"), threshold), "counts")
         outcomes = keep(
             points.join(linked, "member", "left")
@@ -81,15 +90,20 @@ def near_duplicate_vectors(
 
 
 def passes_needed(vectors: int, threshold: float, window: int, recall: float) -> int:
-    """A pair shares a window if it agrees in enough leading signs to leave only `window` vectors."""
+    """A pair is compared in every pass in which it agrees in the leading signs."""
     if vectors <= window + 1:
         return 1
-    hit = (1 - math.acos(threshold) / math.pi) ** math.ceil(math.log2(vectors / window))
+    hit = (1 - math.acos(threshold) / math.pi) ** _leading_signs(vectors, window)
     return math.ceil(math.log(1 - recall) / math.log(1 - hit))
 
 
-def _window_links(points: DataFrame, passes: range, threshold: float, window: int, seed: int) -> DataFrame:
-    """Links that connect all similar vectors at most `window` apart in the order of any of the passes."""
+def _leading_signs(vectors: int, window: int) -> int:
+    """So many signs leave about `window` of evenly spread vectors together."""
+    return math.ceil(math.log2(max(vectors / window, 2)))
+
+
+def _sort_keys(points: DataFrame, passes: range, seed: int) -> DataFrame:
+    """Each vector's signs, as one `key` for each `pass`."""
 
     @F.arrow_udf("array<bigint>")
     def sort_keys(embeddings: pa.Array) -> pa.Array:
@@ -102,6 +116,13 @@ def _window_links(points: DataFrame, passes: range, threshold: float, window: in
                 keys[lengths == length, place] = np.packbits(matrix @ planes > 0, axis=1).view(">i8")[:, 0]
         return cut_lists(keys.ravel(), np.arange(len(keys) + 1) * len(passes))
 
+    keys = materialize(points.select("member", "first_id", "family", sort_keys("embedding").alias("keys")), "keys")
+    return keys.select("member", "first_id", "family", F.posexplode("keys").alias("pass", "key"))
+
+
+def _window_links(points: DataFrame, keyed: DataFrame, threshold: float, window: int) -> DataFrame:
+    """Links that connect all similar vectors at most `window` apart in the order of any of the passes."""
+
     def compare_neighbours(block: pa.Table) -> pa.Table:
         block = block.sort_by("rank")
         members, pairs = block["member"].to_numpy(), []
@@ -113,8 +134,6 @@ def _window_links(points: DataFrame, passes: range, threshold: float, window: in
                 pairs.append(start + top + np.argwhere(np.tril(np.triu(similar, 1), window)))
         return spanning_links(*members[np.concatenate(pairs).T])
 
-    keys = materialize(points.select("member", "first_id", "family", sort_keys("embedding").alias("keys")), "keys")
-    keyed = keys.select("member", "first_id", "family", F.posexplode("keys").alias("pass", "key"))
     ordered, _ = ranked(keyed, "pass", "family", "key", "first_id")
     places = ordered.groupBy("member").agg(F.collect_list(F.struct("pass", "rank")).alias("places"))
     # The first rows of a block also end the block before, so no window is cut short.
@@ -129,6 +148,47 @@ def _window_links(points: DataFrame, passes: range, threshold: float, window: in
     )
 
 
+def _long_runs(keyed: DataFrame, known: DataFrame, signs: int, window: int) -> DataFrame:
+    """The members of each run, or `group`, of equal leading signs that no window covers and no component holds.
+
+    Those of the run's largest `known` component are `settled`: they need not meet each other again.
+    """
+    run = F.concat_ws(":", "pass", F.shiftrightunsigned("key", _SIGNS_PER_KEY - signs), "family")
+    labelled = lookup_join(keyed, known.toDF("member", "component"), ["member"])
+    members = labelled.select(run.alias("group"), "member", F.coalesce("component", "member").alias("component"))
+    open_runs = (
+        members.groupBy("group", "component")
+        .count()
+        .groupBy("group")
+        .agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("largest"))
+        .where((F.col("size") > window + 1) & (F.col("size") > F.col("largest.count")))
+    )
+    settled = (F.col("component") == F.col("largest.component")).alias("settled")
+    crowded = lookup_join(members, materialize(open_runs, "runs"), ["group"], "inner")
+    return materialize(crowded.select(*members.columns, settled), "crowded")
+
+
+def _run_links(points: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """Links that connect all components that have similar vectors in one run."""
+
+    def connect(left: pa.Table, right: pa.Table, same: bool) -> pa.Table:
+        one, other = left["component"].to_numpy(), right["component"].to_numpy()
+        rows, columns = np.nonzero(_similar(left, right, same, threshold))
+        return spanning_links(one[rows], other[columns])
+
+    with workspace(points.sparkSession, "run-links") as keep:
+        members = materialize(crowded.join(points.select("member", "embedding"), "member"), "members")
+        return keep(compare_in_tiles(members, F.lit(1 / TILE_ROWS), connect, LINK).distinct())
+
+
+def _similar(left: pa.Table, right: pa.Table, same: bool, threshold: float) -> np.ndarray:
+    """Which pairs of a tile reach the threshold, each marked once."""
+    similar = np.zeros((len(left), len(right)), bool)
+    if similar.size:
+        similar = _unit_rows(left["embedding"]) @ _unit_rows(right["embedding"]).T >= threshold
+    return np.triu(similar, 1) if same else similar
+
+
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     """For each `member` of a component, its `component_id` and `partners`, the similar rows with other vectors.
 
@@ -153,10 +213,7 @@ def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     )
 
     def count(left: pa.Table, right: pa.Table, same: bool) -> pa.Table:
-        similar = np.zeros((len(left), len(right)), bool)
-        if similar.size:
-            similar = _unit_rows(left["embedding"]) @ _unit_rows(right["embedding"]).T >= threshold
-        similar = np.triu(similar, 1) if same else similar
+        similar = _similar(left, right, same, threshold)
         partners = np.concatenate([similar @ right["copies"].to_numpy(), left["copies"].to_numpy() @ similar])
         return pa.table({"member": pa.concat_tables([left, right])["member"], "partners": partners})
 

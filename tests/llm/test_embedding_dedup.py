@@ -53,6 +53,15 @@ def test_equals_brute_force_on_crowds_chains_and_odd_rows(spark, as_if_large, mo
     assert_same_rows(found.collect(), brute_force(rows))
 
 
+def test_lone_pairs_are_found_inside_a_dense_cluster(spark, scalable_plans):
+    rng = np.random.default_rng(4)
+    vectors = [turned(rng, np.eye(256)[0], 0.94) for _ in range(1300)]
+    vectors += [turned(rng, vector, 0.935) for vector in vectors[:200]]
+    rows = [(vec_id, vector.tolist(), 1) for vec_id, vector in enumerate(vectors)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), window=16)
+    assert_same_rows(found.collect(), brute_force(rows))
+
+
 def test_no_vectors(spark):
     found = near_duplicate_vectors(spark.createDataFrame([], SCHEMA))
     assert found.schema.simpleString() == "struct<vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean>"
