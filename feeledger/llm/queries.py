@@ -109,10 +109,14 @@ def shingle_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(_texts(spark, data_dir), Similarity(words=3, threshold=0.9))
 
 
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each piece of the documents with its `ids` and its place, from which `assemble_sequences` builds sequences."""
+    return pack_pieces(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS)
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of the documents goes in the training sequences, with a checksum in place of its ids."""
-    pieces = token_pieces(docs, tokenizer_file(TOKENIZER, tokenizer_dir), END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack_pieces(_pieces(docs, tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +135,11 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    pieces = token_pieces(docs, tokenizer_file(TOKENIZER, tokenizer_dir), END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def _utf8() -> Column:
     return text_or_empty().cast("binary")
 
