@@ -140,5 +140,21 @@ def test_edits_that_grow_with_the_length_equal_brute_force(spark, monkeypatch):
     assert_same_rows(similar_lines(docs, edit_percent=5).collect(), expected)
 
 
+def test_only_the_texts_of_verified_pairs_are_stored_again(spark, monkeypatch):
+    # Made-up lines that share a long opening, but differ too much in length to be compared.
+    rng, stored, write = random.Random(19), [], DataFrameWriter.parquet
+    opening = prose(rng, 30)
+    lines = [opening + "".join(rng.choices("abcdefgh ", k=int(1000 * 1.1**n))) for n in range(20)]
+
+    def noted_write(writer, path):
+        write(writer, path)
+        if "line" in writer._df.columns:
+            stored.append(spark.read.schema(writer._df.schema).parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    pairs = similar_lines(documents(spark, enumerate([*lines, lines[0] + "!"])), edit_percent=5)
+    assert pairs.collect() == [(lines[0], lines[0] + "!", 1)] and stored == [21, 2]
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
