@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feeledger.llm import line_dedup
 from feeledger.llm.edit_distance import banded_edit_distance
 from feeledger.llm.line_dedup import remove_repeated_lines, similar_lines
+from feeledger.llm.line_segments import Tolerance
 from feeledger.llm.queries import deduplicated_lines
 from tests.llm.corpus import documents, edited, levenshtein, prose, words
 from tests.support import assert_same_rows, plan_of
@@ -140,6 +141,20 @@ def test_edits_that_grow_with_the_length_equal_brute_force(spark, monkeypatch):
     assert_same_rows(similar_lines(docs, edit_percent=5).collect(), expected)
 
 
+def entries_of(spark, lines):
+    texts = documents(spark, enumerate(lines)).withColumn("version", F.lit(0))
+    return line_dedup._entries(line_dedup._distinct_lines(line_dedup._places(texts)), Tolerance(2, 5), 20)
+
+
+def test_lines_meet_once_if_alike_and_not_at_all_for_a_common_phrase(spark):
+    # Made-up lines: many with one opening, one that repeats itself, and a paragraph with its edited copy.
+    rng = random.Random(18)
+    lines = ["On the other hand, " + "".join(rng.choices("abcdefgh ", k=400)) for _ in range(200)]
+    paragraph = prose(rng, 400)
+    lines += ["buy now " * 3000, paragraph, f"{paragraph[:900]}#{paragraph[901:]}"]
+    assert [row.length for row in entries_of(spark, lines).collect()] == [len(paragraph)] * 2
+
+
 def test_only_the_texts_of_verified_pairs_are_stored_again(spark, monkeypatch):
     # Made-up lines that share a long opening, but differ too much in length to be compared.
     rng, stored, write = random.Random(19), [], DataFrameWriter.parquet
