@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeledger.operators.blanks import fill_blanks
+from feeledger.operators.grouping import in_bounded_tasks
 from feeledger.operators.upsert import MergedTable
 from feeledger.sources.warehouse import Warehouse
 
@@ -23,12 +24,14 @@ def merge_students(warehouse: Warehouse, lines: DataFrame) -> None:
         value = F.col(name)
         return F.when(value != "", F.struct("trandate", "upload_id", "sr_no", value.alias("value"))).alias(name)
 
-    date = F.col("trandate")
-    sightings = lines.where(F.col("admno") != "").select(
-        "admno", date.alias("first_date"), date.alias("last_date"), *map(sighting, ATTRIBUTES)
-    )
+    def newest(part: DataFrame) -> DataFrame:
+        dates = [F.col("trandate").alias(name) for name in ("first_date", "last_date")]
+        return _newest_values(part.select("admno", *dates, *map(sighting, ATTRIBUTES)))
+
+    # The lines are dealt out as they are, because their sightings are several times as wide.
+    changes = in_bounded_tasks(lines.where(F.col("admno") != ""), ["admno"], newest)
     with warehouse.change() as draft:
-        STUDENT_TABLE.upsert(draft, sightings)
+        STUDENT_TABLE.upsert(draft, changes)
 
 
 def _newest_values(sightings: DataFrame) -> DataFrame:
@@ -42,7 +45,7 @@ STUDENT_TABLE = MergedTable(STUDENTS, _newest_values)
 
 def current_students(warehouse: Warehouse) -> DataFrame:
     """One row per student with the newest value of each attribute, `''` if it was never given."""
-    students = STUDENT_TABLE.read(warehouse.snapshot())
+    students = in_bounded_tasks(warehouse.read(STUDENTS), ["admno"], STUDENT_TABLE.combine)
     return students.withColumns({name: F.col(name)["value"] for name in ATTRIBUTES}).fillna("")
 
 
