@@ -7,6 +7,7 @@ from feeledger import rules
 from feeledger.functions.amounts import money, total
 from feeledger.functions.modes import has_mode
 from feeledger.operators.blanks import fill_blanks
+from feeledger.operators.grouping import in_bounded_tasks
 from feeledger.operators.joins import lookup_join
 from feeledger.posting.headers import GROUPING, HEADER_KEY, headers_with_heads, ledger_lines, posted_lines
 from feeledger.posting.lookups import Lookups
@@ -49,16 +50,20 @@ def mixed_headers(lines: DataFrame) -> DataFrame:
     """
     counted = {"branch_count": "branch_name", "year_count": "acadyear", "voucher_count": "voucherno"}
     keyed, compared = posted_lines(lines), F.struct("entrymode", *counted.values())
-    mixed = keyed.groupBy(*GROUPING).agg((F.min(compared) != F.max(compared)).alias("mixed")).where("mixed")
-    return (
-        lookup_join(keyed, materialize(mixed, "mixed-headers"), GROUPING, "left_semi")
-        .groupBy(*HEADER_KEY)
-        .agg(
+
+    def disagreeing(part: DataFrame) -> DataFrame:
+        return part.groupBy(*GROUPING).agg((F.min(compared) != F.max(compared)).alias("mixed")).where("mixed")
+
+    def described(part: DataFrame) -> DataFrame:
+        return part.groupBy(*HEADER_KEY).agg(
             F.sort_array(F.collect_set("entrymode")).alias("modes"),
             *[F.count_distinct(column).alias(name) for name, column in counted.items()],
             F.count("*").alias("lines"),
         )
-    )
+
+    mixed = materialize(in_bounded_tasks(keyed, GROUPING, disagreeing), "mixed-headers")
+    own_lines = lookup_join(keyed.select(*GROUPING, "entrymode", *counted.values()), mixed, GROUPING, "left_semi")
+    return in_bounded_tasks(materialize(own_lines, "mixed-lines"), GROUPING, described)
 
 
 def unbalanced_transfers(lines: DataFrame) -> DataFrame:
