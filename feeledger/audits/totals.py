@@ -9,6 +9,7 @@ from feeledger import rules
 from feeledger.functions.amounts import gross_amount, money, total
 from feeledger.functions.modes import has_mode
 from feeledger.operators.blanks import fill_blanks
+from feeledger.operators.grouping import in_bounded_tasks
 from feeledger.posting.headers import GROUPING, header_totals, lead_line, ledger_lines, with_header_key
 from feeledger.posting.lookups import Lookups
 from feeledger.schemas import AMOUNT_COLUMNS, FINANCIAL_LEDGER, LEDGER_CONTROL_SUMS, LEDGERS
@@ -81,16 +82,14 @@ def reconcile(lines: DataFrame, branches: DataFrame) -> DataFrame:
     or to the other ledger's column. Header money reaches a detail, or is lost to an unknown branch
     or a blank head.
     """
-    headers = (
-        with_header_key(lines)
-        .groupBy(*GROUPING)
-        .agg(
-            lead_line(through="branch_name"),
-            F.sum(gross_amount()).alias("gross"),
-            F.sum("amount").alias("amount"),
-            total("amount", F.col("f_name") == "").alias("headless"),
-        )
-    )
+    figures = [
+        lead_line(through="branch_name"),
+        F.sum("gross").alias("gross"),
+        F.sum("amount").alias("amount"),
+        total("amount", F.col("blank_head")).alias("headless"),
+    ]
+    keyed = with_header_key(lines).withColumns({"gross": gross_amount(), "blank_head": F.col("f_name") == ""})
+    headers = in_bounded_tasks(keyed, GROUPING, lambda part: part.groupBy(*GROUPING).agg(*figures))
     ledger, amount = F.col("ledger"), F.col("amount")
     routed, known = ledger.isNotNull(), F.col("branch_known")
     return (
