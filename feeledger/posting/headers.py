@@ -11,6 +11,7 @@ from feeledger import rules
 from feeledger.functions.amounts import added, total
 from feeledger.functions.modes import concession_type, has_mode
 from feeledger.operators.blanks import fill_blanks
+from feeledger.operators.grouping import in_bounded_tasks
 from feeledger.schemas import COLLECTION_LEDGER, FINANCIAL_LEDGER, Ledger
 
 HEADER_KEY = ("ledger", "upload_id", "document", "admno", "rollno", "trandate")
@@ -18,6 +19,9 @@ HEADER_KEY = ("ledger", "upload_id", "document", "admno", "rollno", "trandate")
 # The same key with its most varied columns first, which settles most comparisons of a sort at once.
 GROUPING = ("admno", "document", "trandate", "upload_id", "rollno", "ledger")
 
+# Lines are dealt out without the columns that are constant in one ledger, or Spark would shuffle them again.
+_DEALT_BY = ("admno", "document", "trandate", "upload_id")
+
 # A header takes its mode, branch, module and years from the first of its lines in this order.
 LEAD_ORDER = ("sr_no", "entrymode", "branch_name", "f_name", "acadyear", "financialyear")
 
@@ -65,28 +69,31 @@ def header_totals(keyed: DataFrame, lead_through: str = LEAD_ORDER[-1]) -> DataF
 
 
 def head_totals(keyed: DataFrame, lead_through: str = LEAD_ORDER[-1], **figures: Column) -> DataFrame:
-    """One row per header and fee head, with the `lead` and `amount` of its own lines and any further aggregates.
-
-    Lines are combined before they are shuffled, so however many a header has, what is grouped by
-    header afterwards is at most one row per head.
-    """
+    """One row per header and fee head, with the `lead` and `amount` of its own lines and any further aggregates."""
     further = [figure.alias(name) for name, figure in figures.items()]
     return keyed.groupBy(*GROUPING, "f_name").agg(lead_line(lead_through), total("amount").alias("amount"), *further)
 
 
 def headers_with_heads(keyed: DataFrame, lead_through: str = LEAD_ORDER[-1], **figures: Column) -> DataFrame:
-    """As `header_totals`, and with the list of its `heads`: `f_name`, `amount` and any further aggregates."""
+    """As `header_totals`, and with the list of its `heads`: `f_name`, `amount` and any further aggregates.
+
+    Lines are summed by head first, so however many a header has, its list holds one entry per head.
+    """
     aid = {name: F.sum(name) for name in ("concession_amount", "scholarship_amount")}
-    return (
-        head_totals(keyed, lead_through, **aid, **figures)
-        .groupBy(*GROUPING)
-        .agg(
-            F.min("lead").alias("lead"),
-            total("amount").alias("amount"),
-            concession_type(*aid.values()).alias("typeofconcession"),
-            F.collect_list(F.struct("f_name", "amount", *figures)).alias("heads"),
+
+    def headers(part: DataFrame) -> DataFrame:
+        return (
+            head_totals(part, lead_through, **aid, **figures)
+            .groupBy(*GROUPING)
+            .agg(
+                F.min("lead").alias("lead"),
+                total("amount").alias("amount"),
+                concession_type(*aid.values()).alias("typeofconcession"),
+                F.collect_list(F.struct("f_name", "amount", *figures)).alias("heads"),
+            )
         )
-    )
+
+    return in_bounded_tasks(keyed, _DEALT_BY, headers)
 
 
 def transaction_token() -> Column:
