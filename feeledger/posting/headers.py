@@ -61,11 +61,9 @@ def lead_line(through: str = LEAD_ORDER[-1]) -> Column:
 
 def header_totals(keyed: DataFrame, lead_through: str = LEAD_ORDER[-1]) -> DataFrame:
     """One row per header, with its `lead` line, its `amount` and its `typeofconcession`."""
-    return keyed.groupBy(*GROUPING).agg(
-        lead_line(lead_through),
-        total("amount").alias("amount"),
-        concession_type(F.sum("concession_amount"), F.sum("scholarship_amount")).alias("typeofconcession"),
-    )
+    aid_type = concession_type(F.sum("concession_amount"), F.sum("scholarship_amount"))
+    figures = [lead_line(lead_through), total("amount").alias("amount"), aid_type.alias("typeofconcession")]
+    return in_bounded_tasks(keyed, _DEALT_BY, lambda part: part.groupBy(*GROUPING).agg(*figures))
 
 
 def head_totals(keyed: DataFrame, lead_through: str = LEAD_ORDER[-1], **figures: Column) -> DataFrame:

@@ -58,6 +58,7 @@ def test_tasks_stay_small_and_a_hot_key_is_not_gathered(spark, small_tasks):
         "mixed_header_audit",
         "reconcile_staged_posted",
         "dropped_detail_audit",
+        "post_financials",
     ],
 )
 def test_lines_are_dealt_out_before_they_are_sorted(spark, messy_dir, small_tasks, written_plans, job):
