@@ -9,7 +9,7 @@ from feeledger.functions.modes import has_mode
 from feeledger.maintenance.names import correct_branches
 from feeledger.operators.blanks import fill_blanks
 from feeledger.operators.joins import lookup_join
-from feeledger.posting.headers import HEADER_KEY, headers_with_heads, ledger_lines, transaction_token
+from feeledger.posting.headers import HEADER_KEY, TOTALLED_COLUMNS, headers_with_heads, ledger_lines, transaction_token
 from feeledger.posting.ledgers import append_details, build_headers
 from feeledger.posting.lookups import UNKNOWN_BRANCH_ID, Lookups, head_lookup
 from feeledger.posting.masters import sync_fee_categories, sync_fee_types
@@ -50,7 +50,8 @@ def _repost(draft: Draft, ledger: Ledger, lines: DataFrame, lookups: Lookups) ->
     detailed = draft.read(ledger.detail_table).where(no_branch).select(F.col(ledger.parent_id).alias("id")).distinct()
     waiting = materialize(unplaced.join(detailed, "id", "left_anti"), "waiting-headers")
 
-    totals = headers_with_heads(ledger_lines(_lines_of(waiting, lines, ledger), ledger))
+    keyed = ledger_lines(_lines_of(waiting, lines, ledger), ledger).select(*TOTALLED_COLUMNS)
+    totals = headers_with_heads(materialize(keyed, "waiting-lines"))
     rebuilt = build_headers(totals, lookups).where("branch_known")
     ids = waiting.select("transid", "id")
     placed = materialize(rebuilt.withColumn("transid", transaction_token()).join(ids, "transid"), "placed-headers")

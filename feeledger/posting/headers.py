@@ -25,6 +25,9 @@ _DEALT_BY = ("admno", "document", "trandate", "upload_id")
 # A header takes its mode, branch, module and years from the first of its lines in this order.
 LEAD_ORDER = ("sr_no", "entrymode", "branch_name", "f_name", "acadyear", "financialyear")
 
+# All that the totals of a header need of its lines.
+TOTALLED_COLUMNS = (*GROUPING, *LEAD_ORDER, "amount", "concession_amount", "scholarship_amount")
+
 
 def _posted_columns(ledger: Ledger) -> dict[str, Column]:
     return {
