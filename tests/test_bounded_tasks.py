@@ -59,6 +59,7 @@ def test_tasks_stay_small_and_a_hot_key_is_not_gathered(spark, small_tasks):
         "reconcile_staged_posted",
         "dropped_detail_audit",
         "post_financials",
+        "append_postings",
     ],
 )
 def test_lines_are_dealt_out_before_they_are_sorted(spark, messy_dir, small_tasks, written_plans, job):
