@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from feeledger.functions.amounts import money, total
 from feeledger.operators.joins import Lookup, lookup_join
-from feeledger.posting.headers import GROUPING, HEADER_KEY, headers_with_heads, posted_lines, transaction_token
+from feeledger.posting.headers import (
+    GROUPING,
+    HEADER_KEY,
+    TOTALLED_COLUMNS,
+    headers_with_heads,
+    posted_lines,
+    transaction_token,
+)
 from feeledger.posting.ledgers import build_details, in_layout
 from feeledger.posting.lookups import UNKNOWN_BRANCH_ID, Lookups, head_lookup
 from feeledger.posting.masters import sync_fee_types
@@ -62,8 +69,9 @@ def _affected_headers(keyed: DataFrame, earlier: DataFrame | None, lookups: Look
     corrected = F.col("corrected")
     keys = keyed.where(corrected).select(*GROUPING)
     keys = materialize((keys if earlier is None else keys.union(earlier.select(*GROUPING))).distinct(), "keys")
+    own_lines = lookup_join(keyed.select(*TOTALLED_COLUMNS, corrected), keys, GROUPING, "left_semi")
     totals = headers_with_heads(
-        lookup_join(keyed, keys, GROUPING, "left_semi"),
+        materialize(own_lines, "affected-lines"),
         lead_through="branch_name",
         lines=F.count_if(corrected),
         added_amount=total("amount", corrected),
