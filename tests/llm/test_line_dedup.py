@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from feeledger.llm import line_dedup
+from feeledger.llm import line_dedup, line_segments
 from feeledger.llm.edit_distance import banded_edit_distance
 from feeledger.llm.line_dedup import remove_repeated_lines, similar_lines
 from feeledger.llm.line_segments import Tolerance
 from feeledger.llm.queries import deduplicated_lines
+from feeledger.sources.settings import session_settings
 from tests.llm.corpus import documents, edited, levenshtein, prose, words
 from tests.support import assert_same_rows, plan_of
 
@@ -171,5 +172,26 @@ def test_only_the_texts_of_verified_pairs_are_stored_again(spark, monkeypatch):
     assert pairs.collect() == [(lines[0], lines[0] + "!", 1)] and stored == [21, 2]
 
 
+def test_filters_and_large_lookups_stay_on_the_executors(spark, monkeypatch):
+    # Made-up lines, each with three copies that keep its segments in place and one that moves them all.
+    rng, plans, write = random.Random(20), [], DataFrameWriter.parquet
+    bases = ["".join(rng.choices("abcdé語😀 ", k=rng.randrange(205, 290))) for _ in range(40)]
+    groups = [[base, base + "x", base + "y", base + "z", "##" + base][n % 4 :] for n, base in enumerate(bases)]
+
+    def noted_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    monkeypatch.setattr(line_dedup, "BROADCAST_BYTES", 100, raising=False)
+    monkeypatch.setattr(line_segments, "PART_SEGMENTS", 300, raising=False)
+    monkeypatch.setattr(line_segments, "TASK_SEGMENTS", 100, raising=False)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = similar_lines(documents(spark, enumerate(sum(groups, []))), edit_percent=5)
+    expected = [pair for group in groups for pair in combinations(group, 2)]
+    assert_same_rows(pairs.select("earlier", "later").collect(), expected)
+    assert not re.findall("Subquery|Broadcast", "".join(plans))
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
