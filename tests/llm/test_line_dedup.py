@@ -8,7 +8,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from feeledger.llm import line_dedup, line_segments
-from feeledger.llm.edit_distance import banded_edit_distance
+from feeledger.llm.edit_distance import _plainly_apart, banded_edit_distance, limited_edit_distance
+from feeledger.llm.letter_counts import COUNTED_LETTERS, count_gap, letter_counts
 from feeledger.llm.line_dedup import remove_repeated_lines, similar_lines
 from feeledger.llm.line_segments import Tolerance
 from feeledger.llm.queries import deduplicated_lines
@@ -58,6 +59,32 @@ def test_the_banded_distance_is_exact_within_its_band(spark, max_edits):
     assert all(min(banded, max_edits + 1) == min(plain, max_edits + 1) for banded, plain in found)
 
 
+def test_pieces_rule_out_unlike_texts_and_no_similar_ones(spark):
+    # Made-up texts: edited copies around the limit, and texts that only share a passage.
+    rng = random.Random(21)
+    texts = ["".join(rng.choices("abcdé😀", k=rng.choice([0, 5, 6, 40, 200]))) for _ in range(1500)]
+    rows = [(text, "".join(edited(rng, text, rng.randrange(9), "xé😀")), rng.randrange(9)) for text in texts]
+    rows += [(text, "x" * 8 + text[:-1], 9) for text in texts] + [(text, text[8:] + "x", 9) for text in texts]
+    passage = prose(rng, 50)
+    rows += [(*[prose(rng, 40) + passage + prose(rng, 40) for _ in range(2)], 35) for _ in range(20)]
+    pairs, columns = spark.createDataFrame(rows, "a string, b string, k int"), [F.col(name) for name in "abk"]
+    found = pairs.select(limited_edit_distance(*columns), F.levenshtein("a", "b"), "k").collect()
+    assert all(limited == min(plain, limit + 1) for limited, plain, limit in found)
+    assert pairs.where((F.col("k") == 35) & _plainly_apart(*columns)).count() == 20
+
+
+def test_letter_counts_are_compared_without_a_loop_and_never_overstated(spark):
+    rng = random.Random(22)
+    rows = [["".join(rng.choices(COUNTED_LETTERS + " é", k=rng.randrange(900))) for _ in range(2)] for _ in range(300)]
+    rows += [["e" * 700 + "k" * 300, "t" * 256], ["", ""]]
+    counts = spark.createDataFrame(rows, "a string, b string").select(*[letter_counts(F.col(n)).alias(n) for n in "ab"])
+    gaps = counts.localCheckpoint().select(count_gap(F.col("a"), F.col("b")))
+    assert "lambdafunction" not in plan_of(gaps)
+    for (one, other), (gap,) in zip(rows, gaps.collect(), strict=True):
+        exact = sum(abs(one.count(letter) - other.count(letter)) for letter in COUNTED_LETTERS)
+        assert gap == exact if exact < 1000 else 0 <= gap <= exact
+
+
 def test_removal_equals_brute_force_without_python_tasks(spark, as_if_large, monkeypatch, tmp_path):
     lines = made_up_lines()
     rows = [(10 - n, "\n".join(lines[n::40])) for n in range(40)]
