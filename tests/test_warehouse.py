@@ -73,6 +73,21 @@ def test_an_adopted_table_grows_without_changing_its_source(spark, warehouse, tm
     assert (tuples(copy.read("a")), tuples(warehouse.read("a"))) == ([(0,), (5,)], [(0,), (1,)])
 
 
+def test_deleting_rewrites_only_the_files_that_hold_such_rows(spark, warehouse, tmp_path):
+    with warehouse.change() as draft:
+        draft.append("a", spark.range(0, 40, numPartitions=4))
+    before = warehouse.snapshot()
+    for gone in (3, 25, 4, 99):
+        with warehouse.change() as draft:
+            draft.delete("a", F.col("id") == gone)
+    replaced = set(before.read("a").inputFiles()) - set(warehouse.read("a").inputFiles())
+    unused = {Path(path).name for path in warehouse.unused_folders() if path.endswith(".parquet")}
+    assert len(replaced) == 2 and unused == {Path(path).name for path in replaced}
+    copy = adopt_tables(Warehouse(spark, str(tmp_path / "copy")), warehouse.root.path, ["a"])
+    assert tuples(copy.read("a")) == tuples(warehouse.read("a")) == tuples(before.read("a").where("id NOT IN (3, 4, 25)"))
+    assert before.read("a").count() == 40
+
+
 def test_a_scope_removes_only_the_scratch_tables_made_in_it(spark):
     def file_of(rows) -> Path:
         return Path(materialize(rows, "numbers").inputFiles()[0].removeprefix("file://"))
