@@ -116,7 +116,7 @@ def _id_counter(ledger: Ledger) -> str:
 def _numbered_headers(lines: DataFrame, lookups: Lookups) -> tuple[DataFrame, int]:
     """The headers of both ledgers, stored with a `number` of their own from 1, and a bound on those numbers."""
     totals = headers_with_heads(posted_lines(lines)).withColumn("row", F.monotonically_increasing_id())
-    headers = materialize(build_headers(totals, lookups), "headers")
+    headers = materialize(build_headers(totals, lookups), "headers", compact=True)
     # Each partition gets a block of numbers as long as the largest, which needs no global sort.
     partition, place = F.shiftright("row", _PLACE_BITS), F.col("row").bitwiseAND((1 << _PLACE_BITS) - 1) + 1
     blocks, block_size = headers.agg(F.zeroifnull(F.max(partition + 1)), F.zeroifnull(F.max(place))).first()

@@ -2,11 +2,13 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from feeledger import Warehouse, adopt_tables
 from feeledger.sources.scratch import materialize, scratch_scope
+from feeledger.sources.settings import session_settings
 from feeledger.sources.warehouse import ConcurrentPublish
 from tests.support import tuples
 
@@ -88,6 +90,18 @@ def test_deleting_rewrites_only_the_files_that_hold_such_rows(spark, warehouse,
     assert before.read("a").count() == 40
 
 
+def test_digests_are_stored_compactly_unless_the_session_names_a_codec(spark, warehouse):
+    tokens = spark.range(0, 20_000, numPartitions=1).withColumn("transid", F.md5(F.col("id").cast("string")))
+
+    def stored(name: str) -> Path:
+        with warehouse.change() as draft:
+            return Path(draft.append(name, tokens).inputFiles()[0].removeprefix("file://"))
+
+    assert stored("a").stat().st_size < 22 * 20_000
+    with session_settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        assert pq.read_metadata(stored("b")).row_group(0).column(1).compression == "SNAPPY"
+
+
 def test_a_scope_removes_only_the_scratch_tables_made_in_it(spark):
     def file_of(rows) -> Path:
         return Path(materialize(rows, "numbers").inputFiles()[0].removeprefix("file://"))
