@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from feeledger.llm import line_dedup, line_segments
+from feeledger.llm import line_dedup, line_families, line_segments
 from feeledger.llm.edit_distance import _plainly_apart, banded_edit_distance, limited_edit_distance
 from feeledger.llm.letter_counts import COUNTED_LETTERS, count_gap, letter_counts
 from feeledger.llm.line_dedup import remove_repeated_lines, similar_lines
@@ -220,5 +220,51 @@ def test_filters_and_large_lookups_stay_on_the_executors(spark, monkeypatch):
     assert not re.findall("Subquery|Broadcast", "".join(plans))
 
 
+def edited_paragraphs(rng: random.Random, copies: int, size: int) -> list[str]:
+    """Made-up copies of one paragraph, some within the edits allowed of another and some not."""
+    paragraph = words(rng, size)
+    return [" ".join(edited(rng, paragraph, rng.randrange(1, 6), words(rng, 9))) for _ in range(copies)]
+
+
+def assert_removes_as_brute_force(spark, lines):
+    docs = documents(spark, enumerate(lines))
+    sides = docs.select("doc_id", "text")
+    pairs = sides.toDF("a", "earlier").join(sides.toDF("b", "later"), F.col("a") < F.col("b"))
+    allowed = F.greatest(F.length("earlier") / 20, F.length("later") / 20, F.lit(2)).cast("int")
+    alike = pairs.where(F.call_function("levenshtein", "earlier", "later", allowed) >= 0)
+    expected = alike.select("b").distinct().collect()
+    removed = remove_repeated_lines(docs, edit_percent=5).where(F.col("text") == "")
+    assert_same_rows(removed.select("doc_id").collect(), expected)
+    assert 0.1 * len(lines) < len(expected) < 0.9 * len(lines)
+
+
+def test_copies_of_a_paragraph_are_not_paired_at_each_key_that_they_share(spark, monkeypatch):
+    compared, candidates = [], line_dedup._candidates
+
+    def counted(*arguments):
+        pairs = candidates(*arguments)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(line_dedup, "_candidates", counted)
+    lines = edited_paragraphs(random.Random(23), copies=200, size=60)
+    assert_removes_as_brute_force(spark, lines)
+    assert sum(compared) < len(lines)
+
+
+def test_matches_are_found_across_families_packs_and_waves(spark, monkeypatch):
+    # Made-up lines: edited copies, copies of those, and blends of two paragraphs. Families are dealt at random.
+    rng = random.Random(24)
+    lines = [line for size in (10, 11, 25, 40, 40) for line in edited_paragraphs(rng, 25, size)]
+    lines += [rng.choice(lines)[:100] + rng.choice(lines)[100:] for _ in range(30)]
+    lines += ["".join(edited(rng, line, rng.randrange(8), "xé😀")) for line in rng.sample(lines, 60)]
+    rng.shuffle(lines)
+    monkeypatch.setattr(line_dedup, "_family", lambda: F.nullif(F.min("line_id") % 4, F.lit(0)))
+    monkeypatch.setattr(line_dedup, "FIRST_WAVE", 2)
+    monkeypatch.setattr(line_families, "PACK_CHARACTERS", 2000)
+    monkeypatch.setattr(line_families, "TILE_VISITORS", 2)
+    assert_removes_as_brute_force(spark, lines)
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
