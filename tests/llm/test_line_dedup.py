@@ -1,5 +1,6 @@
 import random
 import re
+import time
 from functools import cache
 from itertools import combinations
 
@@ -13,6 +14,7 @@ from feeledger.llm.letter_counts import COUNTED_LETTERS, count_gap, letter_count
 from feeledger.llm.line_dedup import remove_repeated_lines, similar_lines
 from feeledger.llm.line_segments import Tolerance
 from feeledger.llm.queries import deduplicated_lines
+from feeledger.operators.joins import BROADCAST_LIMIT_SETTING
 from feeledger.sources.settings import session_settings
 from tests.llm.corpus import documents, edited, levenshtein, prose, words
 from tests.support import assert_same_rows, plan_of
@@ -266,5 +268,22 @@ def test_matches_are_found_across_families_packs_and_waves(spark, monkeypatch):
     assert_removes_as_brute_force(spark, lines)
 
 
+def test_a_few_edits_in_a_long_text_are_counted_without_its_square(spark):
+    line = "".join(random.Random(25).choices("abcdefgé ", k=400_000))
+    rows = [(line, f"X{line[1:200_000]}{line[200_001:]}X"), (line, f"{'X' * 50}{line}X")]
+    pairs, began = spark.createDataFrame(rows, "a string, b string"), time.monotonic()
+    assert pairs.select(limited_edit_distance(F.col("a"), F.col("b"), F.lit(50))).collect() == [(3,), (51,)]
+    assert time.monotonic() - began < 60
+
+
+def test_lines_are_picked_by_a_lookup_of_bits(spark):
+    lines = spark.range(0, 20_000, numPartitions=3).select(F.monotonically_increasing_id().alias("line_id"))
+    chosen = lines.where(F.col("line_id") % 3 == 0)
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "20000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        picked = line_dedup._among(lines, chosen.union(chosen))
+        assert "BroadcastHashJoin" in plan_of(picked)
+        assert_same_rows(picked.collect(), chosen.collect())
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
